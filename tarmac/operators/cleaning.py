@@ -99,8 +99,15 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     ``reason`` is NULL for a kept line, else the first rejection rule that
     applies.  This is the single pass that both the kept flights and the
     quarantine are filtered from.
+
+    Each layer below is its own projection, so every field is split, cleaned
+    and converted once per line.  The last layer emits its row through a
+    one-row ``inline`` generator: a filter on ``reason`` then stays above it
+    instead of being pushed down into the scan with every aliased expression
+    copied into it (which would split the line dozens of times per row).
     """
     carried = [F.col(c) for c in lines.columns]
+    names = list(lines.columns)
     split = lines.select(*carried, split_fields(F.col(value)).alias(_FIELDS))
     text = split.select(
         *carried,
@@ -109,28 +116,26 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
         *[clean_field(field(F.col(_FIELDS), i)).alias(_TEXT + name)
           for i, name in enumerate(FLIGHT_FIELDS)],
     )
-    typed_cols: dict[str, Column] = {}
-    invalid: list[Column] = []
+    typed_cols, flags = [], []
     for name in FLIGHT_FIELDS:
         raw = F.col(_TEXT + name)
         convert = _converter(name)
-        if convert is None:
-            typed_cols[name] = raw
-        else:
-            typed_cols[name] = convert(raw)
-            invalid.append(is_invalid(raw, typed_cols[name]))
-    any_invalid = invalid[0]
-    for flag in invalid[1:]:
+        typed_cols.append((raw if convert is None else convert(raw)).alias(name))
+    typed = text.select(*[F.col(c) for c in names], "_n_fields", "_first",
+                        *[F.col(_TEXT + n) for n in FLIGHT_FIELDS], *typed_cols)
+    for name in FLIGHT_FIELDS:
+        if _converter(name) is not None:
+            flags.append(is_invalid(F.col(_TEXT + name), F.col(name)))
+    any_invalid = flags[0]
+    for flag in flags[1:]:
         any_invalid = any_invalid | flag
     reason = (F.when(is_header(F.col("_first")), F.lit("header"))
               .when(F.col("_n_fields") < len(FLIGHT_FIELDS), F.lit("field_count"))
               .when(F.col(_TEXT + "completion").isNull(), F.lit("incomplete"))
               .when(any_invalid, F.lit("bad_value")))
-    return text.select(
-        *carried,
-        *[typed_cols[name].alias(name) for name in FLIGHT_FIELDS],
-        reason.alias("reason"),
-    )
+    row = F.struct(*[F.col(c) for c in names], *[F.col(n) for n in FLIGHT_FIELDS],
+                   reason.alias("reason"))
+    return typed.select(F.inline(F.array(row)))
 
 
 def refine_flights(lines: DataFrame, value: str = "value",

@@ -356,11 +356,12 @@ def stream_route_carrier_delay_cumulative(spark: SparkSession, tables_dir: str)
 def stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert streamed legs into a legs table seeded from the stored legs."""
     root = fresh_path(spark, "stream-legs")
-    legs.seed_leg_table(spark, f"{root}/table", sources.read_table(spark, tables_dir, "leg_store"))
+    store = sources.read_table(spark, tables_dir, "leg_store")
     stream = _topic_stream(spark, tables_dir, "flight_messages", FLIGHT_TOPICS)
-    query = legs.start_leg_upsert_stream(stream, f"{root}/table", f"{root}/checkpoint", BOUNDED)
+    query = legs.start_leg_upsert_stream(stream, f"{root}/table", f"{root}/checkpoint", store,
+                                         BOUNDED)
     query.awaitTermination()
-    return legs.read_leg_table(spark, f"{root}/table")
+    return legs.read_leg_table(spark, f"{root}/table", store)
 
 
 def stream_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

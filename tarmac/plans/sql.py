@@ -192,10 +192,10 @@ SELECT route, carrier, {_rounded('t', 'n')} AS avg_dep_delay FROM (
   GROUP BY 1, 2)
 ORDER BY route, carrier""")
 
-SPLIT_LABEL_SQL = ROUTE_CARRIER_DELAY_SQL.replace(
-    "SELECT route, carrier, ",
-    "SELECT route, carrier, split_part(route, '-', 1) AS origin, "
-    "substr(route, length(split_part(route, '-', 1)) + 2) AS dest, ", 1)
+SPLIT_LABEL_SQL = f"""
+SELECT route, carrier, split_part(route, '-', 1) AS origin,
+       substr(route, length(split_part(route, '-', 1)) + 2) AS dest
+FROM ({ROUTE_CARRIER_DELAY_SQL})"""
 
 COUNT_BY_SQL = with_flights("""
 SELECT carrier, count(*) AS flights FROM flights WHERE carrier IS NOT NULL GROUP BY carrier""")

@@ -51,15 +51,31 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def _partition_value(text: str, dtype: T.DataType):
+    """A partition folder's value as a Python literal of the column's type."""
+    import datetime
+    from urllib.parse import unquote
+    text = unquote(text)
+    if isinstance(dtype, T.DateType):
+        return datetime.date.fromisoformat(text)
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
+        return int(text)
+    return text
+
+
 class VersionedTable:
     """A keyed serving table stored as versioned parquet folders."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 partition_by: str | None = None):
+                 partition_by: str | None = None, base: DataFrame | None = None):
+        """``base`` is the table's content before its first version (for
+        example an existing store); it is read in place, never copied.  A
+        partition that no version has rewritten is read from it."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
+        self.base = base.select(*schema.names) if base is not None else None
 
     # -- versions -------------------------------------------------------
     def committed(self) -> dict[int, str]:
@@ -89,7 +105,7 @@ class VersionedTable:
         """The current rows, or None if nothing was ever committed."""
         versions = self.committed()
         if not versions:
-            return None
+            return self.base
         if self.partition_by is None:
             return self.spark.read.schema(self.schema).parquet(versions[max(versions)])
         owner: dict[str, str] = {}
@@ -98,15 +114,26 @@ class VersionedTable:
             for name in _list_dirs(self.spark, folder):
                 if name.startswith(f"{self.partition_by}="):
                     owner[name] = folder
+        pcol = self.partition_by
+        ptype = self.schema[pcol].dataType
+        owned = [_partition_value(n.split("=", 1)[1], ptype) for n in owner]
+        untouched = (self.base.where(~F.col(pcol).isin(owned) | F.col(pcol).isNull())
+                     if self.base is not None else None)
         if not owner:
-            return self.empty()
+            return untouched if untouched is not None else self.empty()
         by_folder: dict[str, list[str]] = {}
         for name, folder in owner.items():
             by_folder.setdefault(folder, []).append(name)
-        parts = []
+        parts = [] if untouched is None else [untouched]
         for folder, names in sorted(by_folder.items()):
-            reader = self.spark.read.schema(self.schema).option("basePath", folder)
-            parts.append(reader.parquet(*[f"{folder}/{n}" for n in sorted(names)]))
+            rows = self.spark.read.schema(self.schema).parquet(folder)
+            all_names = [n for n in _list_dirs(self.spark, folder) if n.startswith(f"{pcol}=")]
+            if len(names) < len(all_names):
+                # A filter on the partition column prunes the folders that a
+                # newer version has replaced; no file of theirs is opened.
+                values = [_partition_value(n.split("=", 1)[1], ptype) for n in names]
+                rows = rows.where(F.col(pcol).isin(values))
+            parts.append(rows)
         return reduce(lambda a, b: a.unionByName(b), parts).select(*self.schema.names)
 
     def read_all(self) -> DataFrame:
@@ -188,19 +215,16 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
                  version: int | None = None, keep_newer: bool = False) -> VersionedTable:
     """Upsert ``updates`` into the serving table at ``path``.
 
-    Columns are matched by name.  ``base`` seeds a table that has no version
-    yet (for example the current contents of an external store).  With
+    Columns are matched by name.  ``base`` is the table's content before
+    its first version (for example an existing store), read in place.  With
     ``partition_by`` only the partitions that receive updates are rewritten.
     ``version`` makes the call idempotent: a version already committed is
     not written again.
     """
-    table = VersionedTable(spark, path, schema, partition_by)
+    table = VersionedTable(spark, path, schema, partition_by, base=base)
     if version is not None and table.has_version(version):
         return table
     current = table.read()
-    if current is None and base is not None:
-        table.commit(base.select(*schema.names))
-        current = table.read()
     if current is not None and partition_by:
         touched = updates.select(partition_by).dropna().distinct()
         current = current.join(touched, on=partition_by, how="left_semi")

@@ -42,7 +42,16 @@ def message_legs(messages: DataFrame) -> DataFrame:
                        F.col("ts").alias("_ts"), "_record")
 
 
-def leg_batch_writer(table_path: str, base: DataFrame | None = None):
+def stream_leg_base(store: DataFrame) -> DataFrame:
+    """Stored legs (no stream history) in the streaming legs table's columns."""
+    return store.select(*LEG_COLUMNS, F.lit(None).cast("long").alias("_batch"),
+                        F.lit(None).cast("timestamp").alias("_ts"),
+                        F.lit(None).cast("string").alias("_record"))
+
+
+def leg_batch_writer(table_path: str, store: DataFrame | None = None):
+    base = stream_leg_base(store) if store is not None else None
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         upsert_table(spark, table_path, message_legs(batch), LEG_KEY, STREAM_LEG_SCHEMA,
@@ -51,29 +60,27 @@ def leg_batch_writer(table_path: str, base: DataFrame | None = None):
     return write_batch
 
 
-def seed_leg_table(spark: SparkSession, table_path: str, store: DataFrame) -> None:
-    """Make ``store`` (current legs, no stream history) version 0 of the table."""
-    table = VersionedTable(spark, table_path, STREAM_LEG_SCHEMA, partition_by="flight_date")
-    if table.has_version(0):
-        return
-    seeded = store.select(*LEG_COLUMNS, F.lit(None).cast("long").alias("_batch"),
-                          F.lit(None).cast("timestamp").alias("_ts"),
-                          F.lit(None).cast("string").alias("_record"))
-    table.commit(seeded.hint("rebalance", "flight_date"), 0)
-
-
 def start_leg_upsert_stream(messages: DataFrame, table_path: str, checkpoint: str,
+                            store: DataFrame | None = None,
                             trigger: dict | None = None) -> StreamingQuery:
-    """Upsert the legs of every micro-batch into the legs table at ``table_path``."""
+    """Upsert the legs of every micro-batch into the legs table at ``table_path``.
+
+    ``store`` holds the legs served before the stream started; they are read
+    in place and replaced date by date as the stream rewrites dates.
+    """
     return (messages.writeStream
-            .foreachBatch(leg_batch_writer(table_path))
+            .foreachBatch(leg_batch_writer(table_path, store))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "2 seconds"}))
             .start())
 
 
-def read_leg_table(spark: SparkSession, table_path: str) -> DataFrame:
-    table = VersionedTable(spark, table_path, STREAM_LEG_SCHEMA, partition_by="flight_date")
+def read_leg_table(spark: SparkSession, table_path: str,
+                   store: DataFrame | None = None) -> DataFrame:
+    """The legs as currently served (``store`` as given to the stream)."""
+    base = stream_leg_base(store) if store is not None else None
+    table = VersionedTable(spark, table_path, STREAM_LEG_SCHEMA, partition_by="flight_date",
+                           base=base)
     current = table.read()
     if current is None:
         current = table.empty()
