@@ -78,15 +78,15 @@ def stage_refined(lines: DataFrame, staged_path: str,
 
 def refine_to_folders(lines: DataFrame, out_root: str,
                       keep: tuple[str, ...] = ("line_id",)) -> RefineOutcome:
-    """Clean ``lines``; write kept flights as CSV text and rejects to quarantine.
+    """Clean ``lines``; write kept flights as CSV text, rejects to quarantine.
 
-    Folders under ``out_root``: ``staged`` (typed parquet, by outcome),
-    ``flights_csv`` (headerless comma-separated lines, NULL as ``null``) and
-    ``quarantine`` (rejected lines with their reason, as parquet).
+    Folders under ``out_root``: ``staged`` (typed parquet partitioned by
+    outcome; its ``outcome=<reason>`` folders are the quarantine, holding
+    each rejected line's text) and ``flights_csv`` (headerless
+    comma-separated lines, NULL as ``null``).  The raw lines are parsed once.
     """
     outcome = stage_refined(lines, f"{out_root}/staged", keep)
     write_delimited(outcome.flights(), f"{out_root}/flights_csv", FLIGHT_FIELDS)
-    outcome.rejects().write.parquet(f"{out_root}/quarantine")
     return outcome
 
 

@@ -24,14 +24,19 @@ def _clean(raw: str) -> str:
 _TEXT_FIELDS = ",\n    ".join(f"{_clean(f'a[{i + 1}]')} AS {name}"
                                for i, name in enumerate(FLIGHT_FIELDS))
 
-# Every raw line with its eleven cleaned text fields, typed values and the
-# first rejection reason that applies (NULL for a kept line).
-CLASSIFIED_LINES_CTE = f"""
+def classified_cte(source: str, carried: list[str]) -> str:
+    """Cleaning CTEs over ``source`` (a query yielding ``carried`` and ``value``).
+
+    Defines ``text_fields``, ``typed_fields``, ``classified`` (with the first
+    rejection reason, NULL for a kept line) and ``flights`` (kept rows).
+    """
+    keep = ", ".join(carried)
+    return f"""
 raw_split AS (
-  SELECT line_id, path, value, string_split(value, ',') AS a FROM flight_lines
+  SELECT {keep}, value, string_split(value, ',') AS a FROM ({source})
 ),
 text_fields AS (
-  SELECT line_id, path, value, len(a) AS n_fields, a[1] AS first_field,
+  SELECT {keep}, value, len(a) AS n_fields, a[1] AS first_field,
     {_TEXT_FIELDS}
   FROM raw_split
 ),
@@ -61,13 +66,29 @@ classified AS (
   FROM typed_fields
 ),
 flights AS (
-  SELECT line_id, path, airline_id, carrier, flight_num, flight_date_v AS flight_date, origin, dest,
-         dep_time_v AS dep_time, dep_delay_v AS dep_delay, arr_time_v AS arr_time,
+  SELECT {keep}, value, airline_id, carrier, flight_num, flight_date_v AS flight_date, origin,
+         dest, dep_time_v AS dep_time, dep_delay_v AS dep_delay, arr_time_v AS arr_time,
          arr_delay_v AS arr_delay, completion
   FROM classified WHERE reason IS NULL
 )"""
 
 
+# Every raw line with its eleven cleaned text fields, typed values and the
+# first rejection reason that applies (NULL for a kept line).
+CLASSIFIED_LINES_CTE = classified_cte("SELECT line_id, path, value FROM flight_lines",
+                                      ["line_id", "path"])
+
+# The flight records carried by the flight topics' messages, one per line
+# break separated piece, with the message time.
+MESSAGE_RECORDS_SOURCE = """
+SELECT ts, value FROM (
+  SELECT ts, unnest(string_split(replace(value, chr(13) || chr(10), chr(10)), chr(10))) AS value
+  FROM flight_messages WHERE topic IN ('ontime-east', 'ontime-west') AND value IS NOT NULL)
+WHERE value <> ''"""
+
+CLASSIFIED_RECORDS_CTE = classified_cte(MESSAGE_RECORDS_SOURCE, ["ts"])
+
+
 def with_flights(body: str) -> str:
     """Prefix a query over ``flights`` / ``classified`` with the cleaning CTEs."""
     return f"WITH {CLASSIFIED_LINES_CTE}\n{body}"
@@ -335,3 +356,72 @@ windows AS (
 SELECT make_timestamp((end_pane - 300) * 2000000) AS window_start,
        make_timestamp(end_pane * 2000000) AS window_end, word, CAST(n AS BIGINT) AS n
 FROM windows"""
+
+
+def _stream_delay(keys: str, where: str, cumulative: bool, label: str | None = None) -> str:
+    head = label or keys
+    batch = "0" if cumulative else "epoch_us(ts) // 2000000"
+    return f"""WITH {CLASSIFIED_RECORDS_CTE},
+keyed AS (
+  SELECT {keys}, {batch} AS b, coalesce({_cents('dep_delay')}, 0) AS c
+  FROM flights WHERE {where}),
+per_batch AS (SELECT {keys}, b, sum(c) AS t, count(*) AS n FROM keyed GROUP BY {keys}, b),
+latest AS (
+  SELECT * FROM per_batch
+  QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY b DESC) = 1)
+SELECT {head}, {_rounded('t', 'n')} AS avg_dep_delay FROM latest"""
+
+
+_OC = ("origin, carrier", "origin IS NOT NULL AND carrier IS NOT NULL")
+_OD = ("origin, dest", "origin IS NOT NULL AND dest IS NOT NULL")
+_RC = ("origin || '-' || dest, carrier",
+       "origin IS NOT NULL AND dest IS NOT NULL AND carrier IS NOT NULL")
+
+STREAM_ORIGIN_CARRIER_DELAY_SQL = _stream_delay(*_OC, cumulative=False)
+STREAM_ORIGIN_DEST_DELAY_SQL = _stream_delay(*_OD, cumulative=False)
+STREAM_ORIGIN_CARRIER_DELAY_CUMULATIVE_SQL = _stream_delay(*_OC, cumulative=True)
+STREAM_ORIGIN_DEST_DELAY_CUMULATIVE_SQL = _stream_delay(*_OD, cumulative=True)
+
+
+def _stream_route(cumulative: bool) -> str:
+    batch = "0" if cumulative else "epoch_us(ts) // 2000000"
+    return f"""WITH {CLASSIFIED_RECORDS_CTE},
+keyed AS (
+  SELECT origin || '-' || dest AS route, carrier, {batch} AS b,
+         coalesce({_cents('dep_delay')}, 0) AS c
+  FROM flights WHERE origin IS NOT NULL AND dest IS NOT NULL AND carrier IS NOT NULL),
+per_batch AS (SELECT route, carrier, b, sum(c) AS t, count(*) AS n FROM keyed GROUP BY 1, 2, 3),
+latest AS (
+  SELECT * FROM per_batch
+  QUALIFY row_number() OVER (PARTITION BY route, carrier ORDER BY b DESC) = 1)
+SELECT route, carrier, {_rounded('t', 'n')} AS avg_dep_delay FROM latest"""
+
+
+STREAM_ROUTE_CARRIER_DELAY_SQL = _stream_route(cumulative=False)
+STREAM_ROUTE_CARRIER_DELAY_CUMULATIVE_SQL = _stream_route(cumulative=True)
+
+STREAM_REFINE_FLIGHTS_SQL = f"""WITH {CLASSIFIED_RECORDS_CTE}
+SELECT ts, airline_id, carrier, flight_num, flight_date, origin, dest, dep_time, dep_delay,
+       arr_time, arr_delay, completion FROM flights"""
+
+STREAM_UPSERT_SQL = f"""WITH {CLASSIFIED_RECORDS_CTE},
+fresh AS (
+  SELECT flight_date, origin || '-' || dest AS route, carrier || '-' || flight_num AS flight,
+         dep_time, dep_delay, arr_time, arr_delay, epoch_us(ts) // 2000000 AS b, ts, value
+  FROM flights
+  WHERE origin IS NOT NULL AND dest IS NOT NULL AND carrier IS NOT NULL AND flight_num IS NOT NULL
+    AND flight_date IS NOT NULL AND dep_time IS NOT NULL),
+newest AS (
+  SELECT * FROM fresh
+  QUALIFY row_number() OVER (PARTITION BY flight_date, route, flight, dep_time
+                             ORDER BY b DESC, ts DESC, value DESC) = 1)
+SELECT flight_date, route, flight, dep_time, dep_delay, arr_time, arr_delay FROM newest
+UNION ALL
+SELECT s.* FROM leg_store s
+WHERE NOT EXISTS (SELECT 1 FROM newest n WHERE n.flight_date = s.flight_date AND n.route = s.route
+                  AND n.flight = s.flight AND n.dep_time = s.dep_time)"""
+
+WRITE_TUPLE_TEXT_SQL = f"""
+SELECT '(' || origin || ',' || carrier || ',' || coalesce(CAST(avg_dep_delay AS VARCHAR), 'null')
+       || ')' AS line
+FROM ({ORIGIN_CARRIER_DELAY_SQL})"""
