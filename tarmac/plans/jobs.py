@@ -34,7 +34,7 @@ SECOND_UPSERT_YEAR = 2022
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sources.flight_lines(spark, tables_dir)
+    return sources.spread_small_input(sources.flight_lines(spark, tables_dir))
 
 
 def _flights(spark: SparkSession, tables_dir: str) -> DataFrame:

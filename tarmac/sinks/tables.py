@@ -109,11 +109,13 @@ class VersionedTable:
         if self.partition_by is None:
             return self.spark.read.schema(self.schema).parquet(versions[max(versions)])
         owner: dict[str, str] = {}
+        listed: dict[str, list[str]] = {}
+        prefix = f"{self.partition_by}="
         for number in sorted(versions):
             folder = versions[number]
-            for name in _list_dirs(self.spark, folder):
-                if name.startswith(f"{self.partition_by}="):
-                    owner[name] = folder
+            listed[folder] = [n for n in _list_dirs(self.spark, folder) if n.startswith(prefix)]
+            for name in listed[folder]:
+                owner[name] = folder
         pcol = self.partition_by
         ptype = self.schema[pcol].dataType
         owned = [_partition_value(n.split("=", 1)[1], ptype) for n in owner]
@@ -127,8 +129,7 @@ class VersionedTable:
         parts = [] if untouched is None else [untouched]
         for folder, names in sorted(by_folder.items()):
             rows = self.spark.read.schema(self.schema).parquet(folder)
-            all_names = [n for n in _list_dirs(self.spark, folder) if n.startswith(f"{pcol}=")]
-            if len(names) < len(all_names):
+            if len(names) < len(listed[folder]):
                 # A filter on the partition column prunes the folders that a
                 # newer version has replaced; no file of theirs is opened.
                 values = [_partition_value(n.split("=", 1)[1], ptype) for n in names]

@@ -39,6 +39,24 @@ def flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "flight_lines")
 
 
+def spread_small_input(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread a batch input that arrived in fewer partitions than the cluster has cores.
+
+    Unsplittable inputs (a gzip CSV, a parquet file written as one row group)
+    are read by one task per file, which leaves most cores idle while the
+    lines are parsed.  A round-robin repartition to the cluster's parallelism
+    fixes that for a small shuffle.  An input that already has at least that
+    many partitions, as any large table does, is returned unchanged, so at
+    scale this adds nothing.
+    """
+    if df.isStreaming:
+        return df
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def lines_of_year(lines: DataFrame, year: int, root: str = "ontime") -> DataFrame:
     """Lines delivered under ``<root>/<year>/``, the delivery folder's year."""
     from pyspark.sql import functions as F

@@ -4,23 +4,22 @@ Windows are ``length`` long, start every ``slide``, are aligned to the epoch
 and half-open; a word occurrence counts in every window that holds its
 message time.
 
-Streaming (``start_sliding_word_count``) uses Spark's own sliding
-``window()`` aggregation with a watermark: the state store keeps only
+Streaming (``start_sliding_word_count``) uses Spark's stateful aggregation
+keyed by (window end, word) with a watermark: the state store keeps only
 windows that late data can still reach, and ``update`` mode emits each
 changed count.  Each micro-batch's changes are committed as one version of
 a change log named after the batch id, and readers take the newest count of
 every (window, word), so a replayed batch changes nothing.
 
 The bounded replay (``sliding_word_count``) avoids the 300-fold fan-out of
-raw tokens: it first counts each word per ``slide``-long pane, then spreads
-each pane count over the windows that contain the pane and sums.  The
-shuffle key is (window end, word), so a very common word is spread over
-many tasks rather than landing in one.
+raw tokens: it counts each word per ``slide``-long pane, keeps only the
+points where a word's window count changes, and turns running sums of those
+changes into stretches of window ends with a constant count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -44,36 +43,98 @@ def message_words(messages: DataFrame) -> DataFrame:
 
 
 def sliding_word_count(messages: DataFrame, length_seconds: int = 600,
-                       slide_seconds: int = 2) -> DataFrame:
-    """Word counts per sliding window over a bounded set of messages."""
+                       slide_seconds: int = 2, chunk_windows: int = 6) -> DataFrame:
+    """Word counts per sliding window over a bounded set of messages.
+
+    A word's count in the window ending at pane ``e`` changes only where one
+    of its panes enters (``pane + 1``) or leaves (``pane + 1 + K``, with K
+    panes per window).  The job therefore keeps just those change points,
+    takes running sums to get each stretch of window ends with a constant
+    count, and emits one row per window end of each stretch, so the work is
+    proportional to the output instead of K times the input.
+
+    Running sums are taken per word within time chunks of ``chunk_windows``
+    windows: each chunk starts from a carry (the sum of all earlier changes of
+    the word), so a very common word is spread over many tasks, and no task
+    holds more than one chunk's change points of one word.
+    """
     if length_seconds % slide_seconds:
         raise ValueError("the window length must be a multiple of the slide")
-    panes_per_window = length_seconds // slide_seconds
+    per_window = length_seconds // slide_seconds
+    chunk = per_window * max(int(chunk_windows), 1)
     slide_us = slide_seconds * _MICROS
     words = message_words(messages)
     panes = (words.groupBy(F.floor(F.unix_micros("ts") / F.lit(slide_us)).cast("long")
                            .alias("pane"), "word")
              .agg(F.count(F.lit(1)).alias("n")))
-    # A pane p lies in the windows ending at panes p+1 .. p+panes_per_window.
-    spread = panes.select(
-        F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + panes_per_window))
-        .alias("end_pane"), "word", "n")
-    windows = spread.groupBy("end_pane", "word").agg(F.sum("n").alias("n"))
-    return windows.select(
-        F.timestamp_micros((F.col("end_pane") - panes_per_window) * slide_us).alias("window_start"),
+    changes = panes.select("word", F.inline(F.array(
+        F.struct((F.col("pane") + 1).alias("pos"), F.col("n").alias("d")),
+        F.struct((F.col("pane") + 1 + per_window).alias("pos"), (-F.col("n")).alias("d")))))
+    changes = (changes.groupBy("word", "pos").agg(F.sum("d").alias("d"))
+               .withColumn("chunk", F.floor(F.col("pos") / F.lit(chunk)).cast("long")))
+    # Carry into each chunk: one row per (word, chunk), so the per-word window
+    # below sees a row count bounded by the time span, not by the data.
+    totals = changes.groupBy("word", "chunk").agg(F.sum("d").alias("total"))
+    by_chunk = Window.partitionBy("word").orderBy("chunk").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    carry = totals.select("word", "chunk",
+                          (F.sum("total").over(by_chunk) - F.col("total")).alias("carry"))
+    starts = carry.select("word", "chunk", (F.col("chunk") * chunk).alias("pos"),
+                          F.lit(0).cast("long").alias("d"))
+    points = (changes.unionByName(starts).groupBy("word", "chunk", "pos")
+              .agg(F.sum("d").alias("d"))
+              .join(carry, on=["word", "chunk"]))
+    within = Window.partitionBy("word", "chunk").orderBy("pos")
+    stretches = points.select(
+        "word", "pos",
+        (F.col("carry") + F.sum("d").over(within.rowsBetween(Window.unboundedPreceding,
+                                                            Window.currentRow))).alias("n"),
+        F.coalesce(F.lead("pos").over(within), (F.col("chunk") + 1) * chunk).alias("stop"))
+    ends = (stretches.where(F.col("n") > 0)
+            .select(F.explode(F.sequence("pos", F.col("stop") - 1)).alias("end_pane"), "word", "n"))
+    return ends.select(
+        F.timestamp_micros((F.col("end_pane") - per_window) * slide_us).alias("window_start"),
         F.timestamp_micros(F.col("end_pane") * slide_us).alias("window_end"),
         "word", F.col("n").cast("long").alias("n"))
 
 
+def _seconds(duration: str) -> int:
+    """Whole seconds of a duration such as ``"10 minutes"`` or ``"2 seconds"``."""
+    number, unit = duration.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return int(number) * scale
+
+
 def windowed_counts(messages: DataFrame, length: str = "10 minutes", slide: str = "2 seconds",
                     lateness: str = "30 minutes") -> DataFrame:
-    """The streaming aggregate: counts per (window, word) under a watermark."""
-    words = message_words(messages)
-    counts = (words.withWatermark("ts", lateness)
-              .groupBy(F.window("ts", length, slide), "word")
-              .agg(F.count(F.lit(1)).alias("n")))
-    return counts.select(F.col("window.start").alias("window_start"),
-                         F.col("window.end").alias("window_end"), "word", "n")
+    """The streaming aggregate: counts per (window, word) under a watermark.
+
+    Each word occurrence is spread over the ends of the windows holding it
+    with ``explode(sequence(...))``, a compact generator, rather than
+    ``window()``, whose 300-way expansion exceeds the code generator's method
+    size and falls back to interpreted execution.  The watermark is set on
+    the window end; its delay is ``lateness`` plus the window length, so a
+    message up to ``lateness`` behind the newest one still reaches all of
+    its windows, and windows older than that are evicted from state.
+    """
+    length_s, slide_s = _seconds(length), _seconds(slide)
+    if length_s % slide_s:
+        raise ValueError("the window length must be a multiple of the slide")
+    per_window = length_s // slide_s
+    slide_us = slide_s * _MICROS
+    pane = F.floor(F.unix_micros("ts") / F.lit(slide_us)).cast("long")
+    words = message_words(messages).select(pane.alias("pane"), "word")
+    end_panes = words.select(
+        F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + per_window)).alias("end_pane"),
+        "word")
+    ends = end_panes.select(
+        F.timestamp_micros(F.col("end_pane") * F.lit(slide_us)).alias("window_end"), "word")
+    delay = f"{_seconds(lateness) + length_s} seconds"
+    counts = (ends.withWatermark("window_end", delay)
+              .groupBy("window_end", "word").agg(F.count(F.lit(1)).alias("n")))
+    return counts.select(
+        (F.col("window_end") - F.expr(f"INTERVAL {length_s} SECONDS")).alias("window_start"),
+        "window_end", "word", "n")
 
 
 def word_count_batch_writer(table_path: str):
