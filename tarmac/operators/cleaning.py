@@ -133,9 +133,10 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
               .when(F.col("_n_fields") < len(FLIGHT_FIELDS), F.lit("field_count"))
               .when(F.col(_TEXT + "completion").isNull(), F.lit("incomplete"))
               .when(any_invalid, F.lit("bad_value")))
-    row = F.struct(*[F.col(c) for c in names], *[F.col(n) for n in FLIGHT_FIELDS],
-                   reason.alias("reason"))
-    return typed.select(F.inline(F.array(row)))
+    row = F.struct(*[F.col(n) for n in FLIGHT_FIELDS], reason.alias("reason"))
+    # Input columns pass beside the generator, so a query that does not use
+    # them (the raw text, say) lets column pruning drop them from the scan.
+    return typed.select(*[F.col(c) for c in names], F.inline(F.array(row)))
 
 
 def refine_flights(lines: DataFrame, value: str = "value",

@@ -6,6 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def files_with_byte_order_mark(spark: SparkSession, path: str) -> list[str]:
+    """Files under ``path`` that start with a UTF-8 byte-order mark.
+
+    The listing is distributed and each task reads three bytes per file; the
+    contents are never loaded.  Names come back as Spark's file URIs.
+    """
+    def has_mark(batches):
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        for frame in batches:
+            flagged = []
+            for uri in frame["path"]:
+                target = uri
+                if uri.startswith("file:/") and not uri.startswith("file://"):
+                    target = "file://" + uri[len("file:"):]
+                filesystem, local = pafs.FileSystem.from_uri(target)
+                with filesystem.open_input_stream(local) as stream:
+                    flagged.append(stream.read(3) == b"\xef\xbb\xbf")
+            yield pd.DataFrame({"path": frame["path"], "bom": flagged})
+
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .load(path).select("path"))
+    flagged = listing.mapInPandas(has_mark, "path string, bom boolean")
+    names = [r["path"] for r in flagged.where(F.col("bom")).select("path").collect()]
+    jvm = spark.sparkContext._jvm
+    return [jvm.org.apache.hadoop.fs.Path(n).toUri().toString() for n in names]
+
+
 def scan_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataFrame:
     """Every line of every file under ``path`` (searched recursively).
 
@@ -13,14 +42,36 @@ def scan_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataF
     an empty line gives an empty value.  Large files are split across tasks
     at line boundaries.  ``with_path`` adds the source file as ``path``.
 
-    The underlying Hadoop line reader drops a UTF-8 byte-order mark at the
-    very start of a file, so such a first line is returned without it.
+    Hadoop's line reader drops a UTF-8 byte-order mark at the start of a
+    file.  Files that begin with one are found by reading their first three
+    bytes, and only their rows pass through a small Arrow-batched step that
+    puts the mark back on the first line; all other files are read as usual.
     """
-    df = (spark.read.option("recursiveFileLookup", "true")
-          .option("lineSep", "\n").text(path))
+    raw = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+           .select("value", F.col("_metadata.file_path").alias("_file"),
+                   F.col("_metadata.file_block_start").alias("_start")))
+    marked_files = files_with_byte_order_mark(spark, path)
+
+    def restore_first_mark(batches):
+        # Rows of one split arrive in file order, so the first row seen with
+        # _start == 0 for a file is its first line.
+        seen: set[str] = set()
+        for frame in batches:
+            first_split = frame[frame["_start"] == 0]
+            heads = first_split.drop_duplicates("_file")
+            heads = heads[~heads["_file"].isin(seen)]
+            frame.loc[heads.index, "value"] = "\ufeff" + frame.loc[heads.index, "value"]
+            seen.update(first_split["_file"].unique())
+            yield frame
+
+    if marked_files:
+        plain = raw.where(~F.col("_file").isin(marked_files))
+        marked = raw.where(F.col("_file").isin(marked_files)).mapInPandas(
+            restore_first_mark, "value string, _file string, _start long")
+        raw = plain.unionByName(marked)
     if with_path:
-        df = df.select("value", F.col("_metadata.file_path").alias("path"))
-    return df
+        return raw.select("value", F.col("_file").alias("path"))
+    return raw.select("value")
 
 
 def scan_year(spark: SparkSession, root: str, year: int,
