@@ -42,3 +42,11 @@ def test_preview_limits_rows_before_the_shuffle(spark):
     df = spark.createDataFrame(rows, "value string, ts timestamp")
     text = plan(first_per_batch(df, 10))
     assert "WindowGroupLimit" in text
+
+
+def test_small_input_is_spread_and_large_input_left_alone(spark):
+    from tarmac.sources.tables import spread_small_input
+    small = spark.range(100).coalesce(1)
+    assert spread_small_input(small, 4).rdd.getNumPartitions() == 4
+    large = spark.range(100).repartition(6)
+    assert spread_small_input(large, 4) is large

@@ -165,3 +165,22 @@ def test_preview_shows_at_most_ten_per_batch(spark, scratch):
     per_batch = Counter(r["batch_start"] for r in shown)
     assert sorted(per_batch.values()) == [1, 10]
     assert all(r["value"] is not None for r in shown)
+
+
+def test_word_count_across_many_chunks_matches_brute_force(spark):
+    import random
+    rng = random.Random(7)
+    # Made-up messages spread over three hours, with bursts and long gaps,
+    # so stretches of window ends cross many chunk boundaries.
+    vocabulary = ["taxi", "gate", "Gate", "départ", "a\tb", "1", "2"]
+    messages = []
+    for _ in range(400):
+        second = rng.choice([rng.uniform(0, 600), rng.uniform(3000, 3700), rng.uniform(0, 10800)])
+        text = " ".join(rng.choice(vocabulary + [""]) for _ in range(rng.randint(0, 6)))
+        messages.append((text, T0 + datetime.timedelta(seconds=second)))
+    df = spark.createDataFrame(messages, "value string, ts timestamp").repartition(5)
+    for chunk_windows in (1, 3):
+        got = _as_counts(words.sliding_word_count(df, 600, 2, chunk_windows=chunk_windows).collect())
+        assert got == brute_force_windows(messages)
+    coarse = _as_counts(words.sliding_word_count(df, 60, 4).collect())
+    assert coarse == brute_force_windows(messages, length=60, slide=4)
