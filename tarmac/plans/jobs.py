@@ -124,7 +124,8 @@ def with_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transforms.split_label(route_carrier_delay(spark, tables_dir), "route",
+    report = reports.route_carrier_delay(_flights(spark, tables_dir))
+    return transforms.split_label(report, "route",
                                   ("origin", "dest")).select("route", "carrier", "origin", "dest")
 
 
@@ -174,13 +175,13 @@ def bottom_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sort_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    report = origin_dest_delay(spark, tables_dir)
+    report = reports.origin_dest_delay(_flights(spark, tables_dir))
     numbered = ranking.with_position(report, [F.col("origin"), F.col("dest")])
     return numbered.select("position", "origin", "dest", "avg_dep_delay")
 
 
 def sort_by_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    report = origin_carrier_delay(spark, tables_dir)
+    report = reports.origin_carrier_delay(_flights(spark, tables_dir))
     numbered = ranking.with_position(
         report, [F.col("avg_dep_delay").asc_nulls_last(), F.col("origin"), F.col("carrier")])
     return numbered.select("position", "origin", "carrier", "avg_dep_delay")
@@ -189,7 +190,10 @@ def sort_by_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- reports ------------------------------------------------------------------
 
 def top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_airports(_flights(spark, tables_dir), 10, count="arrivals")
+    """Ten busiest arrival airports; written as CSV and upserted by airport."""
+    report = reports.top_airports(_flights(spark, tables_dir), 10, count="arrivals")
+    return pipelines.deliver_report(spark, report, fresh_path(spark, "top-airports"),
+                                    text="csv", table="top_airports")
 
 
 def top_airports_both_directions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,15 +201,23 @@ def top_airports_both_directions(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def best_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.best_carriers(_flights(spark, tables_dir), 10)
+    """Ten most punctual carriers; written as CSV."""
+    report = reports.best_carriers(_flights(spark, tables_dir), 10)
+    return pipelines.deliver_report(spark, report, fresh_path(spark, "best-carriers"), text="csv")
 
 
 def worst_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.worst_carriers(_flights(spark, tables_dir), 10)
+    """Ten least punctual carriers, ascending; written as tuple text."""
+    report = reports.worst_carriers(_flights(spark, tables_dir), 10)
+    return pipelines.deliver_report(spark, report, fresh_path(spark, "worst-carriers"),
+                                    text="tuple")
 
 
 def origin_carrier_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.origin_carrier_delay(_flights(spark, tables_dir), missing="zero")
+    """Mean departure delay per origin and carrier; tuple text and upsert."""
+    report = reports.origin_carrier_delay(_flights(spark, tables_dir), missing="zero")
+    return pipelines.deliver_report(spark, report, fresh_path(spark, "origin-carrier"),
+                                    text="tuple", table="origin_carrier_delay")
 
 
 def origin_carrier_delay_skip_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,7 +225,10 @@ def origin_carrier_delay_skip_missing(spark: SparkSession, tables_dir: str) -> D
 
 
 def origin_dest_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.origin_dest_delay(_flights(spark, tables_dir), missing="zero")
+    """Mean departure delay per directed airport pair; tuple text and upsert."""
+    report = reports.origin_dest_delay(_flights(spark, tables_dir), missing="zero")
+    return pipelines.deliver_report(spark, report, fresh_path(spark, "origin-dest"),
+                                    text="tuple", table="origin_dest_delay")
 
 
 def origin_dest_delay_skip_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,7 +236,10 @@ def origin_dest_delay_skip_missing(spark: SparkSession, tables_dir: str) -> Data
 
 
 def route_carrier_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.route_carrier_delay(_flights(spark, tables_dir), missing="zero")
+    """Mean departure delay per route and carrier; tuple text and upsert."""
+    report = reports.route_carrier_delay(_flights(spark, tables_dir), missing="zero")
+    return pipelines.deliver_report(spark, report, fresh_path(spark, "route-carrier"),
+                                    text="tuple", table="route_carrier_delay")
 
 
 def flight_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,7 +253,10 @@ def flight_legs_for_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def punctual_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.punctual_legs(_flights(spark, tables_dir), 30)
+    """Legs within thirty minutes either way; written as CSV lines."""
+    report = reports.punctual_legs(_flights(spark, tables_dir), 30)
+    return pipelines.deliver_report(spark, report, fresh_path(spark, "punctual-legs"),
+                                    text="csv", large=True)
 
 
 def punctual_legs_with_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,7 +275,7 @@ def write_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_tuple_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the origin-carrier report as ``(a,b,c)`` lines and read them back."""
     path = fresh_path(spark, "origin-carrier-tuples")
-    text_sinks.write_tuple_text(origin_carrier_delay(spark, tables_dir), path)
+    text_sinks.write_tuple_text(reports.origin_carrier_delay(_flights(spark, tables_dir)), path)
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
@@ -283,8 +304,8 @@ def upsert_origin_carrier_delay(spark: SparkSession, tables_dir: str) -> DataFra
     """Merge the origin-carrier report into the stored delay table."""
     store = sources.read_table(spark, tables_dir, "delay_store")
     path = fresh_path(spark, "delay-table")
-    table = pipelines.upsert_report(spark, path, "origin_carrier_delay",
-                                    origin_carrier_delay(spark, tables_dir), base=store)
+    report = reports.origin_carrier_delay(_flights(spark, tables_dir))
+    table = pipelines.upsert_report(spark, path, "origin_carrier_delay", report, base=store)
     return table.read()
 
 

@@ -167,6 +167,30 @@ def upsert_legs(spark: SparkSession, table_path: str, legs_with_ids: DataFrame,
                         partition_by="flight_date")
 
 
+def deliver_report(spark: SparkSession, rows: DataFrame, out: str, text: str | None = None,
+                   table: str | None = None, large: bool = False) -> DataFrame:
+    """Write a report where its readers expect it, and return its rows.
+
+    ``text`` is ``"csv"`` (comma-separated lines) or ``"tuple"`` (``(a,b,c)``
+    lines), written to ``<out>/text``; ``table`` names the report whose keyed
+    serving table at ``<out>/table`` receives an upsert.  A report bounded by
+    its key count is cached for its writes; a ``large`` one (a row per
+    flight) is staged once as parquet in ``<out>/rows`` and read from there.
+    """
+    if large:
+        rows.write.parquet(f"{out}/rows")
+        rows = spark.read.parquet(f"{out}/rows")
+    else:
+        rows = rows.cache()
+    if text == "csv":
+        write_delimited(rows, f"{out}/text")
+    elif text == "tuple":
+        write_tuple_text(rows, f"{out}/text")
+    if table:
+        upsert_report(spark, f"{out}/table", table, rows)
+    return rows
+
+
 def _write_counted(df: DataFrame, name: str, write) -> int:
     observation = Observation(name)
     write(df.observe(observation, F.count(F.lit(1)).alias("rows")))
