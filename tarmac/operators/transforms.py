@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.labels import flight_label, label_head, label_tail, route_label
+from tarmac.functions.rounding import round_half_up as round_column
 
 
 def within_delay_band(flights: DataFrame, minutes: float = 30) -> DataFrame:
@@ -66,3 +67,13 @@ def message_records(messages: DataFrame, col: str = "value", name: str = "record
     """
     pieces = messages.select(*keep, F.explode(F.split(F.col(col), "\r?\n", -1)).alias(name))
     return pieces.where(F.col(name) != F.lit(""))
+
+
+def round_half_up(df: DataFrame, col: str, scale: int = 2) -> DataFrame:
+    """Round ``col`` to ``scale`` places, halves away from zero, never -0.0.
+
+    For a mean that must be exact whatever the row count, aggregate with
+    ``tarmac.operators.rounded_mean_by`` instead, which rounds the exact
+    ratio of an integer total to a count.
+    """
+    return df.withColumn(col, round_column(col, scale))

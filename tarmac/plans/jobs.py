@@ -25,6 +25,7 @@ from tarmac.sources import tables as sources
 from tarmac.sources.topics import read_topic as subscribe
 from tarmac.streaming import delays, legs, monitor, words
 from tarmac.streaming.records import FLIGHT_TOPICS
+from tarmac.streaming.runner import run_checkpointed
 
 # A year exercised by the per-year jobs, and the one written second by the
 # two-write upsert job.
@@ -334,8 +335,8 @@ def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribe to the flight topics as a stream; return what was received."""
     root = fresh_path(spark, "read-topic")
     stream = _topic_stream(spark, tables_dir, "flight_messages", FLIGHT_TOPICS)
-    query = (stream.writeStream.format("parquet").option("path", f"{root}/out")
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(**BOUNDED).start())
+    writer = stream.writeStream.format("parquet").option("path", f"{root}/out")
+    query = run_checkpointed(writer, f"{root}/checkpoint", trigger=BOUNDED)
     query.awaitTermination()
     return spark.read.parquet(f"{root}/out").select("value", "ts")
 

@@ -46,6 +46,11 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    fs, jpath = _hadoop_fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
@@ -76,6 +81,7 @@ class VersionedTable:
         self.schema = schema
         self.partition_by = partition_by
         self.base = base.select(*schema.names) if base is not None else None
+        self.written: list[str] = []
 
     # -- versions -------------------------------------------------------
     def committed(self) -> dict[int, str]:
@@ -164,8 +170,21 @@ class VersionedTable:
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(folder)
+        self.written.append(folder)
         return version
 
+    def drop_own_old_versions(self, keep: int = 10) -> None:
+        """Delete versions this object wrote, except the newest ``keep``.
+
+        Only an unpartitioned table's versions are full copies, so only then
+        is an older version of no further use.  Versions written by other
+        runs or writers are never touched.
+        """
+        if self.partition_by is not None:
+            return
+        while len(self.written) > keep:
+            _delete(self.spark, self.written.pop(0))
+
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str],
                   order: Sequence[str] | None = None) -> DataFrame:

@@ -27,6 +27,7 @@ from tarmac.functions.labels import route_label
 from tarmac.functions.rounding import rounded_ratio, to_hundredths
 from tarmac.sinks.tables import VersionedTable
 from tarmac.streaming.records import batch_index, batch_start, flight_records
+from tarmac.streaming.runner import run_checkpointed
 
 # Key columns of each delay report.
 REPORT_KEYS = {
@@ -109,17 +110,28 @@ def merge_delays(stored: DataFrame | None, fresh: DataFrame, report: str,
                          batch_start("_batch").alias("batch_start"), "n", "total")
 
 
-def delay_batch_writer(table_path: str, report: str, cumulative: bool = False):
-    """The ``foreachBatch`` function that merges one micro-batch into the table."""
+def delay_batch_writer(table_path: str, report: str, cumulative: bool = False,
+                       keep_versions: int = 10):
+    """The ``foreachBatch`` function that merges one micro-batch into the table.
+
+    Each batch writes a full new version of the (key-bounded) table; the
+    writer deletes the versions it wrote itself beyond the newest
+    ``keep_versions``, so a long-running stream does not pile up copies.
+    """
+    state: dict[str, VersionedTable] = {}
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        table = VersionedTable(spark, table_path, delay_table_schema(report))
+        table = state.get("table")
+        if table is None:
+            table = state["table"] = VersionedTable(spark, table_path, delay_table_schema(report))
         version = batch_id + 1
         if table.has_version(version):
             return
         fresh = batch_sums(batch, report, cumulative)
         merged = merge_delays(table.read(), fresh, report, cumulative)
         table.commit(merged, version)
+        table.drop_own_old_versions(keep_versions)
     return write_batch
 
 
@@ -135,13 +147,10 @@ def start_delay_stream(messages: DataFrame, report: str, table_path: str, checkp
     """
     if report not in REPORT_KEYS:
         raise ValueError(f"unknown report {report!r}")
-    writer = (messages.writeStream
-              .foreachBatch(delay_batch_writer(table_path, report, cumulative))
-              .option("checkpointLocation", checkpoint)
-              .trigger(**(trigger or {"processingTime": "2 seconds"})))
+    writer = messages.writeStream.foreachBatch(delay_batch_writer(table_path, report, cumulative))
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    return run_checkpointed(writer, checkpoint, trigger=trigger)
 
 
 def read_delay_table(spark: SparkSession, table_path: str, report: str) -> DataFrame:

@@ -19,8 +19,9 @@ from tarmac.operators.cleaning import refine_flights
 from tarmac.operators.transforms import message_records
 from tarmac.plans.reports import flight_legs
 from tarmac.schema import LEG_COLUMNS, LEG_KEY, LEG_SCHEMA
-from tarmac.sinks.tables import VersionedTable, upsert_table
+from tarmac.sinks.tables import VersionedTable
 from tarmac.streaming.records import batch_index
+from tarmac.streaming.upserts import stream_upsert
 
 # Columns that order competing versions of one leg.
 LEG_ORDER = ["_batch", "_ts", "_record"]
@@ -49,17 +50,6 @@ def stream_leg_base(store: DataFrame) -> DataFrame:
                         F.lit(None).cast("string").alias("_record"))
 
 
-def leg_batch_writer(table_path: str, store: DataFrame | None = None):
-    base = stream_leg_base(store) if store is not None else None
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        upsert_table(spark, table_path, message_legs(batch), LEG_KEY, STREAM_LEG_SCHEMA,
-                     order=LEG_ORDER, base=base, partition_by="flight_date",
-                     version=batch_id + 1, keep_newer=True)
-    return write_batch
-
-
 def start_leg_upsert_stream(messages: DataFrame, table_path: str, checkpoint: str,
                             store: DataFrame | None = None,
                             trigger: dict | None = None) -> StreamingQuery:
@@ -68,11 +58,10 @@ def start_leg_upsert_stream(messages: DataFrame, table_path: str, checkpoint: st
     ``store`` holds the legs served before the stream started; they are read
     in place and replaced date by date as the stream rewrites dates.
     """
-    return (messages.writeStream
-            .foreachBatch(leg_batch_writer(table_path, store))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "2 seconds"}))
-            .start())
+    base = stream_leg_base(store) if store is not None else None
+    return stream_upsert(messages, table_path, LEG_KEY, STREAM_LEG_SCHEMA, checkpoint,
+                         order=LEG_ORDER, partition_by="flight_date", base=base,
+                         prepare=message_legs, trigger=trigger)
 
 
 def read_leg_table(spark: SparkSession, table_path: str,

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.schema import FLIGHT_FIELDS
 from tarmac.sinks.tables import VersionedTable
 from tarmac.streaming.records import batch_index, batch_start, flight_records
+from tarmac.streaming.runner import run_checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -56,11 +57,8 @@ def preview_batch_writer(capture_path: str | None, n: int = 10, show: bool = Tru
 def start_preview(messages: DataFrame, checkpoint: str, capture_path: str | None = None,
                   n: int = 10, show: bool = True, trigger: dict | None = None) -> StreamingQuery:
     """Print (and optionally capture) up to ``n`` messages per batch."""
-    return (messages.writeStream
-            .foreachBatch(preview_batch_writer(capture_path, n, show))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "2 seconds"}))
-            .start())
+    writer = messages.writeStream.foreachBatch(preview_batch_writer(capture_path, n, show))
+    return run_checkpointed(writer, checkpoint, trigger=trigger)
 
 
 def read_preview(spark: SparkSession, capture_path: str, n: int = 10) -> DataFrame:
@@ -74,9 +72,5 @@ def start_refine_stream(messages: DataFrame, output: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Append the cleaned flight records of ``messages`` to ``output``."""
     flights = flight_records(messages).select("ts", *FLIGHT_FIELDS)
-    return (flights.writeStream.format("parquet")
-            .option("path", output)
-            .option("checkpointLocation", checkpoint)
-            .outputMode("append")
-            .trigger(**(trigger or {"processingTime": "2 seconds"}))
-            .start())
+    writer = flights.writeStream.format("parquet").option("path", output).outputMode("append")
+    return run_checkpointed(writer, checkpoint, trigger=trigger)

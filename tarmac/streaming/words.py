@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.operators.transforms import explode_tokens
 from tarmac.sinks.tables import VersionedTable, latest_by_key
+from tarmac.streaming.runner import run_checkpointed
 
 _MICROS = 1_000_000
 
@@ -153,11 +154,9 @@ def start_sliding_word_count(messages: DataFrame, table_path: str, checkpoint: s
     message, or that message's windows may already be closed.
     """
     counts = windowed_counts(messages, length, slide, lateness)
-    return (counts.writeStream.outputMode("update")
-            .foreachBatch(word_count_batch_writer(table_path))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "2 seconds"}))
-            .start())
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        word_count_batch_writer(table_path))
+    return run_checkpointed(writer, checkpoint, trigger=trigger)
 
 
 def read_word_counts(spark: SparkSession, table_path: str) -> DataFrame:

@@ -184,3 +184,16 @@ def test_word_count_across_many_chunks_matches_brute_force(spark):
         assert got == brute_force_windows(messages)
     coarse = _as_counts(words.sliding_word_count(df, 60, 4).collect())
     assert coarse == brute_force_windows(messages, length=60, slide=4)
+
+
+def test_stream_keeps_only_its_newest_versions(spark, scratch):
+    from tarmac.streaming.delays import delay_batch_writer
+    work = os.path.join(scratch, "work")
+    write = delay_batch_writer(f"{work}/table", "origin_carrier", keep_versions=2)
+    for batch_id in range(5):
+        rows = [(flight("KKK", "AA", 10 * batch_id), T0 + datetime.timedelta(seconds=2 * batch_id))]
+        write(spark.createDataFrame(rows, "value string, ts timestamp"), batch_id)
+    folders = sorted(n for n in os.listdir(f"{work}/table") if n.startswith("v="))
+    assert [n.split("_")[0] for n in folders] == ["v=0000000004", "v=0000000005"]
+    got = delays.read_delay_table(spark, f"{work}/table", "origin_carrier").collect()
+    assert [tuple(r) for r in got] == [("KKK", "AA", 40.0)]
