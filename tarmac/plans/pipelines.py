@@ -11,6 +11,7 @@ the staged copy in the shared folder also survives a lost executor.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -152,7 +153,8 @@ def upsert_report(spark: SparkSession, table_path: str, report: str, rows: DataF
                   base: DataFrame | None = None) -> VersionedTable:
     """Upsert a report's rows into its keyed serving table, by column name."""
     keys, schema = REPORT_TABLES[report]
-    return upsert_table(spark, table_path, rows.select(*schema.names), keys, schema, base=base)
+    return upsert_table(spark, table_path, rows.select(*schema.names), keys, schema, base=base,
+                        unique=True)
 
 
 def upsert_legs(spark: SparkSession, table_path: str, legs_with_ids: DataFrame,
@@ -216,16 +218,22 @@ def run_reports(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame
         "origin_dest_delay": reports.origin_dest_delay(flights),
         "route_carrier_delay": reports.route_carrier_delay(flights),
     }
-    for name, rows in built.items():
+    def deliver(name: str, rows: DataFrame) -> int:
         # Report rows are bounded by the number of keys, so caching them for
         # the text write and the upsert is cheap.
         rows = rows.cache()
         path = f"{output}/text/{name}"
-        if name == "top_airports":
-            counts[name] = _write_counted(rows, name, lambda d, p=path: write_delimited(d, p))
-        else:
-            counts[name] = _write_counted(rows, name, lambda d, p=path: write_tuple_text(d, p))
+        write = write_delimited if name == "top_airports" else write_tuple_text
+        written = _write_counted(rows, name, lambda d: write(d, path))
         if name in REPORT_TABLES:
             upsert_report(spark, f"{output}/tables/{name}", name, rows)
         rows.unpersist()
+        return written
+
+    # The five reports are independent small jobs; submitting them together
+    # lets them share the cluster instead of queueing one after another.
+    with ThreadPoolExecutor(max_workers=len(built)) as pool:
+        futures = {name: pool.submit(deliver, name, rows) for name, rows in built.items()}
+        for name, future in futures.items():
+            counts[name] = future.result()
     return spark.createDataFrame(list(counts.items()), "report string, rows bigint")

@@ -204,7 +204,8 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str],
 
 
 def upsert(current: DataFrame | None, updates: DataFrame, keys: Sequence[str],
-           order: Sequence[str] | None = None, keep_newer: bool = False) -> DataFrame:
+           order: Sequence[str] | None = None, keep_newer: bool = False,
+           unique: bool = False) -> DataFrame:
     """Merge ``updates`` into ``current`` by key; an update replaces a row.
 
     Updates with a NULL key part are dropped; several updates of one key are
@@ -214,11 +215,13 @@ def upsert(current: DataFrame | None, updates: DataFrame, keys: Sequence[str],
     ``order`` columns are part of the table, and a stored row survives when
     its order is greater than the update's (a late, older update loses).
     Running the same merge again on its own result gives the same rows.
+    ``unique`` declares that ``updates`` already hold one row per key (a
+    grouped report, say), which skips the reduction.
     """
     keys = list(keys)
     order = list(order or [])
     clean = updates.dropna(how="any", subset=keys)
-    newest = latest_by_key(clean, keys, order)
+    newest = clean if unique else latest_by_key(clean, keys, order)
     if current is None:
         return newest
     columns = current.columns
@@ -232,7 +235,8 @@ def upsert(current: DataFrame | None, updates: DataFrame, keys: Sequence[str],
 def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
                  schema: T.StructType, order: Sequence[str] | None = None,
                  base: DataFrame | None = None, partition_by: str | None = None,
-                 version: int | None = None, keep_newer: bool = False) -> VersionedTable:
+                 version: int | None = None, keep_newer: bool = False,
+                 unique: bool = False) -> VersionedTable:
     """Upsert ``updates`` into the serving table at ``path``.
 
     Columns are matched by name.  ``base`` is the table's content before
@@ -248,10 +252,27 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     if current is not None and partition_by:
         touched = updates.select(partition_by).dropna().distinct()
         current = current.join(touched, on=partition_by, how="left_semi")
-    merged = upsert(current, updates, keys, order, keep_newer)
+    merged = upsert(current, updates, keys, order, keep_newer, unique)
     if partition_by:
         # Balanced files per partition: AQE splits a hot partition value
         # across tasks and packs small ones together.
         merged = merged.hint("rebalance", partition_by)
     table.commit(merged.select(*schema.names), version)
     return table
+
+
+def upsert_to_store(df: DataFrame, fmt: str, keys: Sequence[str],
+                    rename: dict[str, str] | None = None, **options: str) -> None:
+    """Upsert into an external keyed store through its Spark connector.
+
+    Stores such as Cassandra replace a row with the same primary key on
+    write, so an append is an upsert; ``keys`` are checked to be present and
+    non-NULL.  ``rename`` maps column names to an existing table's names, so
+    columns are always written by name.  Example: ``fmt="org.apache.spark.
+    sql.cassandra", keyspace="ontime", table="origin_carrier"``.  The
+    connector package must be on the classpath.
+    """
+    rows = df.dropna(how="any", subset=list(keys))
+    if rename:
+        rows = rows.select(*[F.col(c).alias(rename.get(c, c)) for c in rows.columns])
+    rows.write.format(fmt).mode("append").options(**options).save()

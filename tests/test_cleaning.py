@@ -113,3 +113,13 @@ def test_strip_line_quotes(spark):
     df = lines_frame(spark, ['a,"b",""c', 'no quotes'])
     got = [r["value"] for r in cleaning.strip_line_quotes(df).orderBy("line_id").collect()]
     assert got == ["a,b,c", "no quotes"]
+
+
+def test_strict_cleaning(spark, scratch):
+    import pytest
+    from tarmac.plans.pipelines import RejectedLinesError, refine_strict
+    with pytest.raises(RejectedLinesError, match="line 6 rejected as incomplete"):
+        refine_strict(golden(spark))
+    clean = golden(spark).where("line_id not in (6, 11, 12)")
+    strict = refine_strict(clean, f"{scratch}/out")
+    assert sorted(strict.collect()) == sorted(cleaning.refine_flights(clean).collect())
