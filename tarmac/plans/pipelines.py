@@ -199,14 +199,22 @@ def _write_counted(df: DataFrame, name: str, write) -> int:
     return int(observation.get["rows"])
 
 
-def run_reports(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame:
+def run_reports(spark: SparkSession, lines: DataFrame | str, output: str) -> DataFrame:
     """From one input, write the lines and five reports as text, upsert four
     reports into serving tables, and return ``report, rows``.
 
-    The input is cleaned once into a staged table that all reports read.
-    Folders under ``output``: ``lines``, ``flights``, ``text/<report>`` and
-    ``tables/<report>``.
+    ``lines`` is a table of raw lines (with ``value``) or the path of a
+    folder of raw CSV files.  The input is cleaned once into a staged table
+    that all reports read.  Folders under ``output``: ``lines``, ``flights``,
+    ``text/<report>`` and ``tables/<report>``.
     """
+    if isinstance(lines, str):
+        from tarmac.sources.lines import scan_lines
+        lines = scan_lines(spark, lines)
+    if "line_id" not in lines.columns:
+        # Lines read from files carry no id; one unique within this run is enough
+        # to tell the staged rows apart.
+        lines = lines.withColumn("line_id", F.monotonically_increasing_id())
     counts: dict[str, int] = {}
     counts["lines"] = _write_counted(lines.select("value"), "lines",
                                      lambda d: write_lines(d, f"{output}/lines"))

@@ -141,3 +141,18 @@ def test_run_reports_counts(spark, scratch, sf0001):
     keys, schema = pipelines.REPORT_TABLES["route_carrier_delay"]
     served = serving.VersionedTable(spark, f"{out}/tables/route_carrier_delay", schema).read()
     assert served.count() == summary["route_carrier_delay"]
+
+
+def test_run_reports_from_a_folder_of_csv_files(spark, scratch):
+    from golden import GOLDEN_LINES
+    folder = os.path.join(scratch, "ontime", "2008", "01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8") as handle:
+        handle.write("\n".join(GOLDEN_LINES) + "\n")
+    out = os.path.join(scratch, "reports")
+    summary = dict((r["report"], r["rows"]) for r in pipelines.run_reports(
+        spark, os.path.join(scratch, "ontime"), out).collect())
+    assert summary == {"lines": 12, "top_airports": 4, "worst_carriers": 3,
+                       "origin_carrier_delay": 4, "origin_dest_delay": 3,
+                       "route_carrier_delay": 4}
+    assert _lines(spark, f"{out}/text/top_airports") == ["ATL,1,4", "LAX,4,1", "ORD,1,3", "SFO,1,2"]
