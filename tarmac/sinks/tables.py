@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.session import ensure_checkpoint_dir
+
 _VERSION_PREFIX = "v="
 
 
@@ -173,6 +175,26 @@ class VersionedTable:
         self.written.append(folder)
         return version
 
+    def compact(self) -> int | None:
+        """Write the current contents as one new full version.
+
+        Afterwards readers take every partition from that version, so the
+        older versions and the base are no longer read.  Older versions this
+        object wrote are deleted; others are left in place.  Returns the new
+        version, or None for a table that has nothing yet.
+        """
+        current = self.read()
+        if current is None:
+            return None
+        if self.partition_by:
+            current = current.hint("rebalance", self.partition_by)
+        older = list(self.written)
+        version = self.commit(current)
+        for folder in older:
+            _delete(self.spark, folder)
+            self.written.remove(folder)
+        return version
+
     def drop_own_old_versions(self, keep: int = 10) -> None:
         """Delete versions this object wrote, except the newest ``keep``.
 
@@ -249,10 +271,19 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     if version is not None and table.has_version(version):
         return table
     current = table.read()
+    clean = updates.dropna(how="any", subset=list(keys))
+    newest = clean if unique else latest_by_key(clean, keys, order).select(*clean.columns)
+    if partition_by:
+        # A partitioned table is the large case (a row per flight): the
+        # reduced updates feed the touched partitions, the anti join and the
+        # union, so they are checkpointed to the shared folder once instead
+        # of recomputing the source for each branch.
+        ensure_checkpoint_dir(spark)
+        newest = newest.checkpoint(eager=True)
     if current is not None and partition_by:
-        touched = updates.select(partition_by).dropna().distinct()
+        touched = newest.select(partition_by).dropna().distinct()
         current = current.join(touched, on=partition_by, how="left_semi")
-    merged = upsert(current, updates, keys, order, keep_newer, unique)
+    merged = upsert(current, newest, keys, order, keep_newer, unique=True)
     if partition_by:
         # Balanced files per partition: AQE splits a hot partition value
         # across tasks and packs small ones together.

@@ -156,3 +156,20 @@ def test_run_reports_from_a_folder_of_csv_files(spark, scratch):
                        "origin_carrier_delay": 4, "origin_dest_delay": 3,
                        "route_carrier_delay": 4}
     assert _lines(spark, f"{out}/text/top_airports") == ["ATL,1,4", "LAX,4,1", "ORD,1,3", "SFO,1,2"]
+
+
+def test_compaction_keeps_the_rows_and_drops_own_versions(spark, scratch):
+    path = os.path.join(scratch, "legs")
+    day1, day2 = datetime.date(2022, 1, 1), datetime.date(2022, 1, 2)
+    store = spark.createDataFrame(
+        [(day1, "A-B", "X-1", 900, 1.0, 1000, 2.0), (day2, "A-B", "X-1", 900, 3.0, 1000, 4.0)],
+        LEG_SCHEMA)
+    table = serving.VersionedTable(spark, path, LEG_SCHEMA, "flight_date", base=store)
+    update = spark.createDataFrame([(day2, "A-B", "X-1", 900, 7.0, 1000, 8.0)], LEG_SCHEMA)
+    table.commit(update)
+    before = sorted(tuple(r) for r in table.read().collect())
+    version = table.compact()
+    assert sorted(tuple(r) for r in table.read().collect()) == before
+    assert list(table.committed()) == [version]
+    plain = serving.VersionedTable(spark, path, LEG_SCHEMA, "flight_date")
+    assert sorted(tuple(r) for r in plain.read().collect()) == before
