@@ -264,6 +264,24 @@ def punctual_legs_with_delays(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.punctual_legs_with_delays(_flights(spark, tables_dir), 30)
 
 
+# -- feed quality and trends ---------------------------------------------------
+
+def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept flight lines delivered more than once."""
+    return reports.duplicate_lines(cleaning.classify_lines(_lines(spark, tables_dir)))
+
+
+def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery folder, kept flights and those dated in an earlier month."""
+    flights = cleaning.refine_flights(_lines(spark, tables_dir), keep=("line_id", "path"))
+    return reports.late_deliveries(flights)
+
+
+def carrier_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly flights and rounded mean arrival delay per carrier."""
+    return reports.carrier_delay_trend(_flights(spark, tables_dir))
+
+
 # -- writing and serving tables -----------------------------------------------
 
 def write_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -153,3 +153,62 @@ def punctual_legs_with_delays(flights: DataFrame, minutes: float = 30) -> DataFr
     legs = _labelled_legs(within_delay_band(drop_any_null(flights), minutes))
     return legs.select("flight_date", "route", "flight", "dep_time", "arr_time",
                        "dep_delay", "arr_delay")
+
+
+# -- feed quality and trends ---------------------------------------------------
+
+def duplicate_lines(classified: DataFrame) -> DataFrame:
+    """Kept flight lines delivered more than once, with their copies.
+
+    ``classified`` is the output of ``tarmac.operators.classify_lines``.
+    Comparing whole line texts would shuffle every line; instead the lines'
+    64-bit hashes are counted first (a shuffle of one small row per hash per
+    task), and only lines whose hash occurs more than once are grouped by
+    their exact text.  Columns: ``value, copies, first_line_id, last_line_id``.
+    """
+    kept = classified.where(F.col("reason").isNull()).select(
+        "line_id", "value", F.xxhash64("value").alias("_hash"))
+    repeated = (kept.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("_hash"))
+    candidates = kept.join(repeated, on="_hash", how="left_semi")
+    groups = candidates.groupBy("value").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("line_id").alias("first_line_id"),
+        F.max("line_id").alias("last_line_id"))
+    return groups.where(F.col("copies") > 1)
+
+
+def late_deliveries(flights_with_path: DataFrame, root: str = "ontime") -> DataFrame:
+    """Per delivery folder, kept flights and how many are dated in an earlier month.
+
+    The folder is ``<root>/<year>/<month>/`` of the line's file; a flight is
+    late when its flight date falls in a month before the folder's month.
+    Columns: ``delivery_year, delivery_month, flights, late``.
+    """
+    folder = F.regexp_extract(F.col("path"), f"^{root}/([0-9]{{4}})/([0-9]{{2}})/", 0)
+    year = F.regexp_extract(F.col("path"), f"^{root}/([0-9]{{4}})/", 1).try_cast("int")
+    month = F.regexp_extract(F.col("path"), f"^{root}/[0-9]{{4}}/([0-9]{{2}})/", 1).try_cast("int")
+    rows = (flights_with_path.where(folder != F.lit(""))
+            .select(year.alias("delivery_year"), month.alias("delivery_month"),
+                    (F.year("flight_date") * 12 + F.month("flight_date")).alias("_flown"),
+                    "flight_date"))
+    is_late = (F.col("_flown") < F.col("delivery_year") * 12 + F.col("delivery_month"))
+    return (rows.groupBy("delivery_year", "delivery_month")
+            .agg(F.count(F.lit(1)).alias("flights"),
+                 F.count(F.when(is_late, 1)).alias("late")))
+
+
+def carrier_delay_trend(flights: DataFrame) -> DataFrame:
+    """Monthly flights and mean arrival delay per carrier.
+
+    The mean covers non-NULL arrival delays, rounded to 0.01 with halves away
+    from zero (NULL when a month has none).  Columns: ``carrier, year, month,
+    flights, avg_arr_delay``.
+    """
+    dated = flights.where(F.col("flight_date").isNotNull()).select(
+        "carrier", F.year("flight_date").alias("year"), F.month("flight_date").alias("month"),
+        "arr_delay")
+    counts = count_by(dated, ["carrier", "year", "month"], "flights")
+    means = rounded_mean_by(dated, ["carrier", "year", "month"], "arr_delay", "avg_arr_delay",
+                            missing="skip")
+    return counts.join(means, on=["carrier", "year", "month"]).select(
+        "carrier", "year", "month", "flights", "avg_arr_delay")

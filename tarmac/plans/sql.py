@@ -425,3 +425,25 @@ WRITE_TUPLE_TEXT_SQL = f"""
 SELECT '(' || origin || ',' || carrier || ',' || coalesce(CAST(avg_dep_delay AS VARCHAR), 'null')
        || ')' AS line
 FROM ({ORIGIN_CARRIER_DELAY_SQL})"""
+
+DUPLICATE_LINES_SQL = with_flights("""
+SELECT value, count(*) AS copies, min(line_id) AS first_line_id, max(line_id) AS last_line_id
+FROM classified WHERE reason IS NULL GROUP BY value HAVING count(*) > 1""")
+
+LATE_DELIVERIES_SQL = with_flights("""
+SELECT CAST(regexp_extract(path, '^ontime/([0-9]{4})/', 1) AS INTEGER) AS delivery_year,
+       CAST(regexp_extract(path, '^ontime/[0-9]{4}/([0-9]{2})/', 1) AS INTEGER) AS delivery_month,
+       count(*) AS flights,
+       count(*) FILTER (WHERE year(flight_date) * 12 + month(flight_date)
+             < CAST(regexp_extract(path, '^ontime/([0-9]{4})/', 1) AS INTEGER) * 12
+               + CAST(regexp_extract(path, '^ontime/[0-9]{4}/([0-9]{2})/', 1) AS INTEGER)) AS late
+FROM flights WHERE regexp_matches(path, '^ontime/[0-9]{4}/[0-9]{2}/')
+GROUP BY 1, 2""")
+
+CARRIER_DELAY_TREND_SQL = with_flights(f"""
+SELECT carrier, year, month, n AS flights,
+       CASE WHEN k > 0 THEN {_rounded('t', 'k')} END AS avg_arr_delay FROM (
+  SELECT carrier, CAST(year(flight_date) AS INTEGER) AS year,
+         CAST(month(flight_date) AS INTEGER) AS month, count(*) AS n,
+         sum({_cents('arr_delay')}) AS t, count(arr_delay) AS k
+  FROM flights WHERE carrier IS NOT NULL AND flight_date IS NOT NULL GROUP BY 1, 2, 3)""")

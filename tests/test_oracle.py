@@ -78,13 +78,17 @@ CASES = {
                                               sql.STREAM_ROUTE_CARRIER_DELAY_CUMULATIVE_SQL),
     "stream_refine_flights": (jobs.stream_refine_flights, sql.STREAM_REFINE_FLIGHTS_SQL),
     "stream_upsert": (jobs.stream_upsert, sql.STREAM_UPSERT_SQL),
+    "duplicate_lines": (jobs.duplicate_lines, sql.DUPLICATE_LINES_SQL),
+    "late_deliveries": (jobs.late_deliveries, sql.LATE_DELIVERIES_SQL),
+    "carrier_delay_trend": (jobs.carrier_delay_trend, sql.CARRIER_DELAY_TREND_SQL),
 }
 
 # Queries also run on the odd tables, which hold nulls and repeated rows.
 ODD_CASES = ["refine_flights", "refine_rejects", "top_airports", "best_carriers",
              "origin_carrier_delay", "route_carrier_delay", "flight_legs", "upsert_flight_legs",
              "upsert_origin_carrier_delay", "explode_tokens", "message_records",
-             "stream_origin_carrier_delay", "stream_upsert", "sliding_word_count_batch"]
+             "stream_origin_carrier_delay", "stream_upsert", "sliding_word_count_batch",
+             "duplicate_lines", "late_deliveries", "carrier_delay_trend"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
