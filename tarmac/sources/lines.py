@@ -13,6 +13,8 @@ def files_with_byte_order_mark(spark: SparkSession, path: str) -> list[str]:
     contents are never loaded.  Names come back as Spark's file URIs.
     """
     def has_mark(batches):
+        import logging
+
         import pandas as pd
         import pyarrow.fs as pafs
 
@@ -22,9 +24,16 @@ def files_with_byte_order_mark(spark: SparkSession, path: str) -> list[str]:
                 target = uri
                 if uri.startswith("file:/") and not uri.startswith("file://"):
                     target = "file://" + uri[len("file:"):]
-                filesystem, local = pafs.FileSystem.from_uri(target)
-                with filesystem.open_input_stream(local) as stream:
-                    flagged.append(stream.read(3) == b"\xef\xbb\xbf")
+                try:
+                    filesystem, local = pafs.FileSystem.from_uri(target)
+                    with filesystem.open_input_stream(local) as stream:
+                        flagged.append(stream.read(3) == b"\xef\xbb\xbf")
+                except (OSError, ValueError) as error:
+                    # A filesystem pyarrow cannot open: read the file as usual,
+                    # without restoring a mark.
+                    logging.getLogger("tarmac.sources").warning(
+                        "cannot check %s for a byte-order mark: %s", uri, error)
+                    flagged.append(False)
             yield pd.DataFrame({"path": frame["path"], "bom": flagged})
 
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -46,6 +55,8 @@ def scan_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataF
     file.  Files that begin with one are found by reading their first three
     bytes, and only their rows pass through a small Arrow-batched step that
     puts the mark back on the first line; all other files are read as usual.
+    A file on a filesystem that pyarrow cannot open is read without the check
+    (a warning is logged).
     """
     raw = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
            .select("value", F.col("_metadata.file_path").alias("_file"),
