@@ -65,6 +65,7 @@ CASES = {
     "read_topic": (jobs.read_topic, sql.READ_TOPIC_SQL),
     "publish_lines": (jobs.publish_lines, sql.PUBLISH_LINES_SQL),
     "sliding_word_count_batch": (jobs.sliding_word_count_batch, sql.SLIDING_WORD_COUNT_SQL),
+    "sliding_word_count": (jobs.sliding_word_count, sql.SLIDING_WORD_COUNT_SQL),
     "stream_origin_carrier_delay": (jobs.stream_origin_carrier_delay,
                                     sql.STREAM_ORIGIN_CARRIER_DELAY_SQL),
     "stream_origin_dest_delay": (jobs.stream_origin_dest_delay, sql.STREAM_ORIGIN_DEST_DELAY_SQL),
@@ -101,3 +102,21 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_odd_tables_match_reference_sql(spark, odd, name):
     job, statement = CASES[name]
     assert_matches_sql(job(spark, odd), odd, statement)
+
+
+def test_stream_preview_shows_real_messages(spark, sf001):
+    from collections import Counter
+
+    from conftest import duck, normalise
+    shown = jobs.stream_preview(spark, sf001).collect()
+    con = duck(sf001)
+    batches = con.execute("""
+        SELECT make_timestamp((epoch_us(ts) // 2000000) * 2000000) AS b, value
+        FROM flight_messages
+        WHERE topic IN ('ontime-east', 'ontime-west') AND value IS NOT NULL""").fetchall()
+    stored = Counter((normalise(b), v) for b, v in batches)
+    per_batch = Counter(normalise(b) for b, _ in batches)
+    got = Counter((normalise(r["batch_start"]), r["value"]) for r in shown)
+    assert all(stored[key] >= n for key, n in got.items())
+    got_per_batch = Counter(normalise(r["batch_start"]) for r in shown)
+    assert got_per_batch == Counter({b: min(10, n) for b, n in per_batch.items()})
