@@ -15,14 +15,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC for timestamps (windows are epoch-aligned),
-# adaptive execution to size shuffle partitions and split skewed joins at run
-# time, and ANSI mode, under which bad casts fail instead of silently nulling.
+# adaptive execution to size shuffle partitions and split skewed joins and
+# rebalanced writes at run time, ANSI mode (bad casts fail instead of silently
+# nulling; the cleaning uses try_cast where a bad value is expected), and the
+# RocksDB state store, which keeps streaming window state off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
