@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from tarmac.operators.cleaning import classify_lines
 from tarmac.plans import reports
 from tarmac.schema import FLIGHT_FIELDS, LEG_COLUMNS, LEG_KEY, LEG_SCHEMA
-from tarmac.sinks.tables import VersionedTable, upsert_table
+from tarmac.sinks.tables import VersionedTable, distribute_for_write, upsert_table
 from tarmac.sinks.text import write_delimited, write_lines, write_tuple_text
 
 log = logging.getLogger(__name__)
@@ -126,7 +126,7 @@ def partition_flights_by_year(lines: DataFrame, out_path: str) -> str:
     """
     flights = classify_lines(lines).where(F.col("reason").isNull())
     with_year = flights.select("line_id", delivery_year().alias("year"), *FLIGHT_FIELDS)
-    with_year.hint("rebalance", "year").write.partitionBy("year").parquet(out_path)
+    distribute_for_write(with_year, "year").write.partitionBy("year").parquet(out_path)
     return out_path
 
 

@@ -70,6 +70,32 @@ def _partition_value(text: str, dtype: T.DataType):
     return text
 
 
+# Inputs estimated below this size are written with every partition value
+# in one task; larger ones are rebalanced by adaptive execution.
+SMALL_WRITE_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def distribute_for_write(df: DataFrame, column: str,
+                         small_bytes: int = SMALL_WRITE_BYTES) -> DataFrame:
+    """Arrange rows so a write partitioned by ``column`` makes few, even files.
+
+    Up to ``small_bytes`` (the optimizer's estimate, checked like a broadcast
+    threshold) rows are hash-partitioned by ``column`` over the cluster's
+    parallelism: each value lands in one task and every core writes at once.
+    A larger input uses the ``rebalance`` hint instead, so adaptive
+    execution splits a hot value (one date holding a third of the rows)
+    across tasks and sizes the files.
+    """
+    if estimated_bytes(df) <= small_bytes:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, column)
+    return df.hint("rebalance", column)
+
+
 class VersionedTable:
     """A keyed serving table stored as versioned parquet folders."""
 
@@ -187,7 +213,7 @@ class VersionedTable:
         if current is None:
             return None
         if self.partition_by:
-            current = current.hint("rebalance", self.partition_by)
+            current = distribute_for_write(current, self.partition_by)
         older = list(self.written)
         version = self.commit(current)
         for folder in older:
@@ -285,9 +311,7 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
         current = current.join(touched, on=partition_by, how="left_semi")
     merged = upsert(current, newest, keys, order, keep_newer, unique=True)
     if partition_by:
-        # Balanced files per partition: AQE splits a hot partition value
-        # across tasks and packs small ones together.
-        merged = merged.hint("rebalance", partition_by)
+        merged = distribute_for_write(merged, partition_by)
     table.commit(merged.select(*schema.names), version)
     return table
 
