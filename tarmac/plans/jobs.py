@@ -244,13 +244,16 @@ def route_carrier_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flight_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.flight_legs(_flights(spark, tables_dir))
+    """One leg per kept flight; upserted into a legs table keyed by leg."""
+    legs = reports.flight_legs(_flights(spark, tables_dir), keep=("line_id",))
+    return pipelines.deliver_legs(spark, legs, fresh_path(spark, "legs"))
 
 
 def flight_legs_for_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legs of the lines delivered in one year's folder (by path, not flight date)."""
     lines = sources.lines_of_year(_lines(spark, tables_dir), LEGS_YEAR)
-    return reports.flight_legs(cleaning.refine_flights(lines))
+    legs = reports.flight_legs(cleaning.refine_flights(lines), keep=("line_id",))
+    return pipelines.deliver_legs(spark, legs, fresh_path(spark, f"legs-{LEGS_YEAR}"))
 
 
 def punctual_legs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -193,6 +193,20 @@ def deliver_report(spark: SparkSession, rows: DataFrame, out: str, text: str | N
     return rows
 
 
+def deliver_legs(spark: SparkSession, legs_with_ids: DataFrame, out: str,
+                 base: DataFrame | None = None) -> DataFrame:
+    """Stage legs once, upsert them into the legs table at ``<out>/table``,
+    and return the staged legs (without ``line_id``).
+
+    Legs are a row per flight, so they are written once as parquet under
+    ``<out>/legs`` and both the upsert and the caller read that copy.
+    """
+    legs_with_ids.write.parquet(f"{out}/legs")
+    staged = spark.read.parquet(f"{out}/legs")
+    upsert_legs(spark, f"{out}/table", staged, base=base)
+    return staged.select(*LEG_COLUMNS)
+
+
 def _write_counted(df: DataFrame, name: str, write) -> int:
     observation = Observation(name)
     write(df.observe(observation, F.count(F.lit(1)).alias("rows")))

@@ -299,11 +299,12 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     current = table.read()
     clean = updates.dropna(how="any", subset=list(keys))
     newest = clean if unique else latest_by_key(clean, keys, order).select(*clean.columns)
-    if partition_by:
+    if partition_by and current is not None:
         # A partitioned table is the large case (a row per flight): the
         # reduced updates feed the touched partitions, the anti join and the
         # union, so they are checkpointed to the shared folder once instead
-        # of recomputing the source for each branch.
+        # of recomputing the source for each branch.  A new table has no
+        # current rows, and then the updates are read only once.
         ensure_checkpoint_dir(spark)
         newest = newest.checkpoint(eager=True)
     if current is not None and partition_by:
