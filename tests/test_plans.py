@@ -28,10 +28,14 @@ def test_aggregates_are_partial_before_the_shuffle(spark, sf0001):
     assert "partial_sum" in text and "partial_count" in text
 
 
-def test_scan_reads_only_needed_columns(spark, sf0001):
-    df = jobs.flight_legs_for_year(spark, sf0001)
-    text = df._jdf.queryExecution().executedPlan().toString()
+def test_year_filter_and_columns_reach_the_scan(spark, sf0001):
+    from tarmac.operators import cleaning
+    from tarmac.plans import reports
+    from tarmac.sources import tables as sources
+    lines = sources.lines_of_year(sources.flight_lines(spark, sf0001), 2021)
+    text = plan(reports.flight_legs(cleaning.refine_flights(lines)))
     assert "StringStartsWith(path,ontime/2021/)" in text
+    assert "ReadSchema: struct<path:string,value:string>" in text
 
 
 def test_preview_limits_rows_before_the_shuffle(spark):
