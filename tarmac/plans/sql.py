@@ -447,3 +447,11 @@ SELECT carrier, year, month, n AS flights,
          CAST(month(flight_date) AS INTEGER) AS month, count(*) AS n,
          sum({_cents('arr_delay')}) AS t, count(arr_delay) AS k
   FROM flights WHERE carrier IS NOT NULL AND flight_date IS NOT NULL GROUP BY 1, 2, 3)""")
+
+RUN_REPORTS_SQL = f"""
+SELECT 'lines' AS report, count(*) AS rows FROM flight_lines
+UNION ALL SELECT 'top_airports', count(*) FROM ({TOP_AIRPORTS_SQL})
+UNION ALL SELECT 'worst_carriers', count(*) FROM ({WORST_CARRIERS_SQL})
+UNION ALL SELECT 'origin_carrier_delay', count(*) FROM ({ORIGIN_CARRIER_DELAY_SQL})
+UNION ALL SELECT 'origin_dest_delay', count(*) FROM ({ORIGIN_DEST_DELAY_SQL})
+UNION ALL SELECT 'route_carrier_delay', count(*) FROM ({ROUTE_CARRIER_DELAY_SQL})"""

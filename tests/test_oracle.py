@@ -79,6 +79,7 @@ CASES = {
                                               sql.STREAM_ROUTE_CARRIER_DELAY_CUMULATIVE_SQL),
     "stream_refine_flights": (jobs.stream_refine_flights, sql.STREAM_REFINE_FLIGHTS_SQL),
     "stream_upsert": (jobs.stream_upsert, sql.STREAM_UPSERT_SQL),
+    "run_reports": (jobs.run_reports, sql.RUN_REPORTS_SQL),
     "duplicate_lines": (jobs.duplicate_lines, sql.DUPLICATE_LINES_SQL),
     "late_deliveries": (jobs.late_deliveries, sql.LATE_DELIVERIES_SQL),
     "carrier_delay_trend": (jobs.carrier_delay_trend, sql.CARRIER_DELAY_TREND_SQL),
