@@ -260,7 +260,7 @@ def punctual_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legs within thirty minutes either way; written as CSV lines."""
     report = reports.punctual_legs(_flights(spark, tables_dir), 30)
     return pipelines.deliver_report(spark, report, fresh_path(spark, "punctual-legs"),
-                                    text="csv", large=True)
+                                    text="csv")
 
 
 def punctual_legs_with_delays(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -170,27 +170,24 @@ def upsert_legs(spark: SparkSession, table_path: str, legs_with_ids: DataFrame,
 
 
 def deliver_report(spark: SparkSession, rows: DataFrame, out: str, text: str | None = None,
-                   table: str | None = None, large: bool = False) -> DataFrame:
+                   table: str | None = None) -> DataFrame:
     """Write a report where its readers expect it, and return its rows.
 
-    ``text`` is ``"csv"`` (comma-separated lines) or ``"tuple"`` (``(a,b,c)``
-    lines), written to ``<out>/text``; ``table`` names the report whose keyed
-    serving table at ``<out>/table`` receives an upsert.  A report bounded by
-    its key count is cached for its writes; a ``large`` one (a row per
-    flight) is staged once as parquet in ``<out>/rows`` and read from there.
+    The report is computed once and staged as parquet in ``<out>/rows``; the
+    text form (``"csv"`` lines or ``"tuple"`` ``(a,b,c)`` lines, in
+    ``<out>/text``), the upsert into the keyed serving table of report
+    ``table`` (at ``<out>/table``) and the returned rows all read that copy,
+    so nothing stays cached and a lost executor re-reads the staged files.
     """
-    if large:
-        rows.write.parquet(f"{out}/rows")
-        rows = spark.read.parquet(f"{out}/rows")
-    else:
-        rows = rows.cache()
+    rows.write.parquet(f"{out}/rows")
+    staged = spark.read.parquet(f"{out}/rows")
     if text == "csv":
-        write_delimited(rows, f"{out}/text")
+        write_delimited(staged, f"{out}/text")
     elif text == "tuple":
-        write_tuple_text(rows, f"{out}/text")
+        write_tuple_text(staged, f"{out}/text")
     if table:
-        upsert_report(spark, f"{out}/table", table, rows)
-    return rows
+        upsert_report(spark, f"{out}/table", table, staged)
+    return staged
 
 
 def deliver_legs(spark: SparkSession, legs_with_ids: DataFrame, out: str,
