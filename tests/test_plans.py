@@ -9,22 +9,37 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _flights(spark, tables_dir):
+    from tarmac.operators import cleaning
+    from tarmac.sources import tables as sources
+    return cleaning.refine_flights(sources.flight_lines(spark, tables_dir))
+
+
 def test_no_python_in_any_batch_report(spark, sf0001):
-    for job in (jobs.refine_flights, jobs.top_airports, jobs.best_carriers,
-                jobs.origin_carrier_delay, jobs.route_carrier_delay, jobs.flight_legs,
-                jobs.punctual_legs, jobs.sliding_word_count_batch, jobs.sort_by_key):
-        text = plan(job(spark, sf0001))
+    from tarmac.plans import reports
+    from tarmac.sources import tables as sources
+    from tarmac.streaming import words
+    flights = _flights(spark, sf0001)
+    built = [flights, reports.top_airports(flights), reports.best_carriers(flights),
+             reports.origin_carrier_delay(flights), reports.route_carrier_delay(flights),
+             reports.flight_legs(flights), reports.punctual_legs(flights),
+             words.sliding_word_count(sources.read_table(spark, sf0001, "word_messages")),
+             jobs.sort_by_key(spark, sf0001)]
+    for df in built:
+        text = plan(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
         assert "MapInPandas" not in text and "FlatMapGroupsInPandas" not in text
 
 
 def test_top_k_is_take_ordered(spark, sf0001):
-    text = plan(jobs.top_airports(spark, sf0001))
+    from tarmac.plans import reports
+    text = plan(reports.top_airports(_flights(spark, sf0001)))
     assert "TakeOrderedAndProject" in text
 
 
 def test_aggregates_are_partial_before_the_shuffle(spark, sf0001):
-    text = plan(jobs.origin_carrier_delay(spark, sf0001))
+    from tarmac.plans import reports
+    text = plan(reports.origin_carrier_delay(_flights(spark, sf0001)))
     assert "partial_sum" in text and "partial_count" in text
 
 
