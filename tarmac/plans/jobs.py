@@ -426,8 +426,10 @@ def stream_refine_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sliding_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_path(spark, "stream-words")
+    # One state partition per core: the window state of a replay is small.
     query = words.start_sliding_word_count(_word_stream(spark, tables_dir), f"{root}/table",
-                                           f"{root}/checkpoint", trigger=BOUNDED)
+                                           f"{root}/checkpoint", trigger=BOUNDED,
+                                           state_partitions=spark.sparkContext.defaultParallelism)
     query.awaitTermination()
     return words.read_word_counts(spark, f"{root}/table")
 

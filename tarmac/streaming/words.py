@@ -146,17 +146,19 @@ def word_count_batch_writer(table_path: str):
 
 def start_sliding_word_count(messages: DataFrame, table_path: str, checkpoint: str,
                              length: str = "10 minutes", slide: str = "2 seconds",
-                             lateness: str = "30 minutes",
-                             trigger: dict | None = None) -> StreamingQuery:
+                             lateness: str = "30 minutes", trigger: dict | None = None,
+                             state_partitions: int | None = None) -> StreamingQuery:
     """Count words per sliding window of a message stream into a change log.
 
-    ``lateness`` is the watermark delay: it must admit the stream's latest
-    message, or that message's windows may already be closed.
+    ``lateness`` is how far behind the newest message a message may arrive
+    and still be counted in all of its windows.  ``state_partitions`` sizes
+    the state store (default: the session's shuffle partitions).
     """
     counts = windowed_counts(messages, length, slide, lateness)
     writer = counts.writeStream.outputMode("update").foreachBatch(
         word_count_batch_writer(table_path))
-    return run_checkpointed(writer, checkpoint, trigger=trigger)
+    return run_checkpointed(writer, checkpoint, trigger=trigger,
+                            state_partitions=state_partitions, spark=messages.sparkSession)
 
 
 def read_word_counts(spark: SparkSession, table_path: str) -> DataFrame:

@@ -197,3 +197,17 @@ def test_stream_keeps_only_its_newest_versions(spark, scratch):
     assert [n.split("_")[0] for n in folders] == ["v=0000000004", "v=0000000005"]
     got = delays.read_delay_table(spark, f"{work}/table", "origin_carrier").collect()
     assert [tuple(r) for r in got] == [("KKK", "AA", 40.0)]
+
+
+def test_state_partitions_apply_to_one_query_only(spark, scratch):
+    folder = os.path.join(scratch, "words")
+    write_batches(spark, folder, WORD_BATCHES[:1], schema=WORD_MESSAGE_SCHEMA)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream = read_topic(spark, folder, "words", schema=WORD_MESSAGE_SCHEMA)
+    work = os.path.join(scratch, "work")
+    query = words.start_sliding_word_count(stream, f"{work}/table", f"{work}/checkpoint",
+                                           trigger={"availableNow": True}, state_partitions=3)
+    query.awaitTermination()
+    used = {s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"]}
+    assert used == {3}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
