@@ -214,13 +214,18 @@ class VersionedTable:
             return None
         if self.partition_by:
             current = distribute_for_write(current, self.partition_by)
-        older = list(self.written)
         version = self.commit(current)
-        for folder in older:
-            _delete(self.spark, folder)
-            self.written.remove(folder)
+        self.drop_own_versions_before_last()
         return version
 
+    def drop_own_versions_before_last(self) -> None:
+        """Delete every version this object wrote except the newest one.
+
+        Call it only after committing a version that holds the whole table.
+        """
+        while len(self.written) > 1:
+            _delete(self.spark, self.written.pop(0))
+
     def drop_own_old_versions(self, keep: int = 10) -> None:
         """Delete versions this object wrote, except the newest ``keep``.
 
@@ -284,16 +289,20 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
                  schema: T.StructType, order: Sequence[str] | None = None,
                  base: DataFrame | None = None, partition_by: str | None = None,
                  version: int | None = None, keep_newer: bool = False,
-                 unique: bool = False) -> VersionedTable:
+                 unique: bool = False, table: VersionedTable | None = None,
+                 rewrite_all: bool = False) -> VersionedTable:
     """Upsert ``updates`` into the serving table at ``path``.
 
     Columns are matched by name.  ``base`` is the table's content before
     its first version (for example an existing store), read in place.  With
-    ``partition_by`` only the partitions that receive updates are rewritten.
-    ``version`` makes the call idempotent: a version already committed is
-    not written again.
+    ``partition_by`` only the partitions that receive updates are rewritten,
+    unless ``rewrite_all`` asks for a version holding every partition (a
+    compaction folded into this commit).  ``version`` makes the call
+    idempotent: a version already committed is not written again.  ``table``
+    reuses a table object across calls, so it remembers what it wrote.
     """
-    table = VersionedTable(spark, path, schema, partition_by, base=base)
+    if table is None:
+        table = VersionedTable(spark, path, schema, partition_by, base=base)
     if version is not None and table.has_version(version):
         return table
     current = table.read()
@@ -307,13 +316,15 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
         # current rows, and then the updates are read only once.
         ensure_checkpoint_dir(spark)
         newest = newest.checkpoint(eager=True)
-    if current is not None and partition_by:
+    if current is not None and partition_by and not rewrite_all:
         touched = newest.select(partition_by).dropna().distinct()
         current = current.join(touched, on=partition_by, how="left_semi")
     merged = upsert(current, newest, keys, order, keep_newer, unique=True)
     if partition_by:
         merged = distribute_for_write(merged, partition_by)
     table.commit(merged.select(*schema.names), version)
+    if rewrite_all:
+        table.drop_own_versions_before_last()
     return table
 
 

@@ -8,26 +8,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.sinks.tables import upsert_table
+from tarmac.sinks.tables import VersionedTable, upsert_table
 from tarmac.streaming.runner import run_checkpointed
 
 
 def upsert_batch_writer(table_path: str, keys: Sequence[str], schema: T.StructType,
                         order: Sequence[str] | None = None, partition_by: str | None = None,
                         base: DataFrame | None = None,
-                        prepare: Callable[[DataFrame], DataFrame] | None = None):
+                        prepare: Callable[[DataFrame], DataFrame] | None = None,
+                        compact_every: int | None = None):
     """A ``foreachBatch`` function upserting each micro-batch by ``keys``.
 
     ``prepare`` turns the raw micro-batch into table rows.  With ``order``,
     rows compete by those columns and a stored row that orders after an
     update survives, so a late update never overwrites a newer one.  The
     batch id names the table version, so a replayed batch is skipped.
+
+    A partitioned table gains a version per batch that readers must list;
+    with ``compact_every`` every such batch writes a full version instead,
+    and the versions this writer wrote before it are deleted.
     """
+    state: dict[str, VersionedTable] = {}
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        table = state.get("table")
+        if table is None:
+            table = state["table"] = VersionedTable(spark, table_path, schema, partition_by,
+                                                    base=base)
         rows = prepare(batch) if prepare else batch
-        upsert_table(batch.sparkSession, table_path, rows, keys, schema, order=order, base=base,
+        full = bool(compact_every) and partition_by is not None and \
+            (batch_id + 1) % int(compact_every) == 0
+        upsert_table(spark, table_path, rows, keys, schema, order=order,
                      partition_by=partition_by, version=batch_id + 1,
-                     keep_newer=bool(order))
+                     keep_newer=bool(order), table=table, rewrite_all=full)
     return write_batch
 
 
@@ -35,8 +49,10 @@ def stream_upsert(stream: DataFrame, table_path: str, keys: Sequence[str],
                   schema: T.StructType, checkpoint: str, order: Sequence[str] | None = None,
                   partition_by: str | None = None, base: DataFrame | None = None,
                   prepare: Callable[[DataFrame], DataFrame] | None = None,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None,
+                  compact_every: int | None = None) -> StreamingQuery:
     """Upsert every micro-batch of ``stream`` into the table at ``table_path``."""
     writer = stream.writeStream.foreachBatch(
-        upsert_batch_writer(table_path, keys, schema, order, partition_by, base, prepare))
+        upsert_batch_writer(table_path, keys, schema, order, partition_by, base, prepare,
+                            compact_every))
     return run_checkpointed(writer, checkpoint, trigger=trigger)

@@ -211,3 +211,28 @@ def test_state_partitions_apply_to_one_query_only(spark, scratch):
     used = {s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"]}
     assert used == {3}
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_periodic_compaction_keeps_rows_and_bounds_versions(spark, scratch):
+    from pyspark.sql import types as T
+    from tarmac.sinks.tables import VersionedTable
+    from tarmac.streaming.upserts import upsert_batch_writer
+    schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("key", T.StringType()),
+                           T.StructField("v", T.LongType()), T.StructField("seq", T.LongType())])
+    day1, day2 = datetime.date(2022, 1, 1), datetime.date(2022, 1, 2)
+    store = spark.createDataFrame([(day1, "a", 0, None), (day2, "z", 0, None)], schema)
+    batches = [[(day1, "a", 1, 1)], [(day2, "b", 2, 2)], [(day1, "a", 3, 3), (day1, "c", 4, 0)]]
+    results = {}
+    for every in (None, 2):
+        path = os.path.join(scratch, f"table-{every}")
+        write = upsert_batch_writer(path, ["day", "key"], schema, order=["seq"],
+                                    partition_by="day", base=store, compact_every=every)
+        for batch_id, rows in enumerate(batches):
+            write(spark.createDataFrame(rows, schema), batch_id)
+        table = VersionedTable(spark, path, schema, "day", base=store)
+        results[every] = sorted(tuple(r) for r in table.read().collect())
+        if every:
+            assert sorted(table.committed()) == [2, 3]
+    assert results[None] == results[2]
+    assert results[2] == [(day1, "a", 3, 3), (day1, "c", 4, 0), (day2, "b", 2, 2),
+                          (day2, "z", 0, None)]
