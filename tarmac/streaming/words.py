@@ -138,16 +138,41 @@ def windowed_counts(messages: DataFrame, length: str = "10 minutes", slide: str
         "window_end", "word", "n")
 
 
-def word_count_batch_writer(table_path: str):
+def word_count_batch_writer(table_path: str, compact_every: int | None = 100):
+    """The ``foreachBatch`` function appending each batch's changed counts.
+
+    Every ``compact_every`` batches the batch's version holds the newest
+    count of every (window, word) instead, and the versions this writer wrote
+    before it are deleted, so readers scan a bounded change log.  The batch
+    id names the version, so a replayed batch is skipped.
+    """
+    state: dict[str, VersionedTable] = {}
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        VersionedTable(batch.sparkSession, table_path, WORD_COUNT_SCHEMA).commit(batch, batch_id)
+        table = state.get("table")
+        if table is None:
+            table = state["table"] = VersionedTable(batch.sparkSession, table_path,
+                                                    WORD_COUNT_SCHEMA)
+        if table.has_version(batch_id):
+            return
+        full = bool(compact_every) and (batch_id + 1) % int(compact_every) == 0
+        if not full:
+            table.commit(batch, batch_id)
+            return
+        changes = table.read_all().unionByName(
+            batch.select(*WORD_COUNT_SCHEMA.names).withColumn("_version", F.lit(batch_id)
+                                                              .cast("long")))
+        newest = latest_by_key(changes, ["window_end", "word"], order=["_version"])
+        table.commit(newest.select(*WORD_COUNT_SCHEMA.names), batch_id)
+        table.drop_own_versions_before_last()
     return write_batch
 
 
 def start_sliding_word_count(messages: DataFrame, table_path: str, checkpoint: str,
                              length: str = "10 minutes", slide: str = "2 seconds",
                              lateness: str = "30 minutes", trigger: dict | None = None,
-                             state_partitions: int | None = None) -> StreamingQuery:
+                             state_partitions: int | None = None,
+                             compact_every: int | None = 100) -> StreamingQuery:
     """Count words per sliding window of a message stream into a change log.
 
     ``lateness`` is how far behind the newest message a message may arrive
@@ -156,7 +181,7 @@ def start_sliding_word_count(messages: DataFrame, table_path: str, checkpoint: s
     """
     counts = windowed_counts(messages, length, slide, lateness)
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        word_count_batch_writer(table_path))
+        word_count_batch_writer(table_path, compact_every))
     return run_checkpointed(writer, checkpoint, trigger=trigger,
                             state_partitions=state_partitions, spark=messages.sparkSession)
 

@@ -236,3 +236,23 @@ def test_periodic_compaction_keeps_rows_and_bounds_versions(spark, scratch):
     assert results[None] == results[2]
     assert results[2] == [(day1, "a", 3, 3), (day1, "c", 4, 0), (day2, "b", 2, 2),
                           (day2, "z", 0, None)]
+
+
+def test_word_count_change_log_compaction(spark, scratch):
+    from tarmac.sinks.tables import VersionedTable
+    from tarmac.streaming.words import WORD_COUNT_SCHEMA, word_count_batch_writer
+    t = [T0 + datetime.timedelta(seconds=s) for s in (0, 600, 2, 602)]
+    batches = [[(t[0], t[1], "taxi", 1), (t[2], t[3], "gate", 1)],
+               [(t[0], t[1], "taxi", 2)],
+               [(t[2], t[3], "gate", 5), (t[0], t[1], "late", 1)]]
+    results = {}
+    for every in (None, 2):
+        path = os.path.join(scratch, f"counts-{every}")
+        write = word_count_batch_writer(path, compact_every=every)
+        for batch_id, rows in enumerate(batches):
+            write(spark.createDataFrame(rows, WORD_COUNT_SCHEMA), batch_id)
+        results[every] = sorted(tuple(r) for r in words.read_word_counts(spark, path).collect())
+        if every:
+            assert sorted(VersionedTable(spark, path, WORD_COUNT_SCHEMA).committed()) == [1, 2]
+    assert results[None] == results[2]
+    assert sorted((r[2], r[3]) for r in results[2]) == [("gate", 5), ("late", 1), ("taxi", 2)]
