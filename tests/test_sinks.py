@@ -173,3 +173,16 @@ def test_compaction_keeps_the_rows_and_drops_own_versions(spark, scratch):
     assert list(table.committed()) == [version]
     plain = serving.VersionedTable(spark, path, LEG_SCHEMA, "flight_date")
     assert sorted(tuple(r) for r in plain.read().collect()) == before
+
+
+def test_upsert_to_store_writes_named_columns(spark, scratch):
+    from tarmac.sinks.tables import upsert_to_store
+    rows = spark.createDataFrame([("ORD", "AA", 1.5), (None, "UA", 2.0)],
+                                 "origin string, carrier string, avg_dep_delay double")
+    path = os.path.join(scratch, "store")
+    # The generic parquet format stands in for a keyed store's connector.
+    upsert_to_store(rows, "parquet", ["origin", "carrier"],
+                    rename={"origin": "orig_airport", "avg_dep_delay": "mean_delay"}, path=path)
+    stored = spark.read.parquet(path)
+    assert stored.columns == ["orig_airport", "carrier", "mean_delay"]
+    assert [tuple(r) for r in stored.collect()] == [("ORD", "AA", 1.5)]
