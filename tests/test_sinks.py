@@ -186,3 +186,27 @@ def test_upsert_to_store_writes_named_columns(spark, scratch):
     stored = spark.read.parquet(path)
     assert stored.columns == ["orig_airport", "carrier", "mean_delay"]
     assert [tuple(r) for r in stored.collect()] == [("ORD", "AA", 1.5)]
+
+
+def _null_first(value):
+    return (value is not None, value)
+
+
+def test_latest_by_key_matches_brute_force(spark):
+    # Repeated keys, a NULL key, NULL versions and a tie on the version.
+    rows = [("a", 1, "p"), ("a", 3, "q"), ("a", 2, "r"),
+            ("b", 5, "x"), ("b", 5, "y"), ("b", None, "z"),
+            ("c", None, "m"), ("c", 1, None),
+            (None, 2, "n1"), (None, 4, "n2"),
+            ("d", None, None)]
+    df = spark.createDataFrame(rows, "k string, ver int, payload string").repartition(5)
+    got = {r["k"]: (r["ver"], r["payload"])
+           for r in serving.latest_by_key(df, ["k"], order=["ver"]).collect()}
+    expected = {}
+    for k, ver, payload in rows:
+        rank = (_null_first(ver), _null_first(payload))
+        if k not in expected or rank > expected[k][0]:
+            expected[k] = (rank, (ver, payload))
+    assert got == {k: best for k, (_, best) in expected.items()}
+    assert got == {"a": (3, "q"), "b": (5, "y"), "c": (1, None), None: (4, "n2"),
+                   "d": (None, None)}
