@@ -175,6 +175,21 @@ def test_compaction_keeps_the_rows_and_drops_own_versions(spark, scratch):
     assert sorted(tuple(r) for r in plain.read().collect()) == before
 
 
+def test_compaction_leaves_other_writers_versions(spark, scratch):
+    path = os.path.join(scratch, "shared")
+    day = datetime.date(2022, 1, 1)
+    mine = serving.VersionedTable(spark, path, LEG_SCHEMA, "flight_date")
+    theirs = serving.VersionedTable(spark, path, LEG_SCHEMA, "flight_date")
+    mine.commit(spark.createDataFrame([(day, "A-B", "X-1", 900, 1.0, 1000, 2.0)], LEG_SCHEMA))
+    theirs.commit(spark.createDataFrame([(day, "C-D", "Y-2", 800, 3.0, 950, 4.0)], LEG_SCHEMA))
+    own_first, foreign = mine.written[0], theirs.written[0]
+    before = sorted(tuple(r) for r in mine.read().collect())
+    mine.compact()
+    assert sorted(tuple(r) for r in mine.read().collect()) == before
+    assert os.path.isdir(foreign)
+    assert not os.path.exists(own_first)
+
+
 def test_upsert_to_store_writes_named_columns(spark, scratch):
     from tarmac.sinks.tables import upsert_to_store
     rows = spark.createDataFrame([("ORD", "AA", 1.5), (None, "UA", 2.0)],
