@@ -9,7 +9,7 @@ from tarmac.llm.staging import staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every node that has an edge with the smallest node it can reach.
+    """Label every node linked to another with the smallest node it can reach.
 
     ``edges`` has two bigint columns ``a`` and ``b``; order, loops and repeats
     do not matter.  Returns ``node, component``.
@@ -20,8 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and the joins carry one small row for each node, so adaptive execution can
     split a node with very many edges.  Each step is staged in the shared folder.
     """
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     now = staged(_ordered(edges), "graph-edges")
+    nodes = now.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     before = None
     while True:
         count, total = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

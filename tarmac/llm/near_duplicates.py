@@ -33,6 +33,7 @@ _RANK_BITS = 23
 _BLOCK = 512
 _COLUMNS_AT_ONCE = 4096
 _DENSE_FROM = 6
+_ID_HASHES = 1 << 20
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, band_rows: int = 7) -> DataFrame:
@@ -81,7 +82,10 @@ def _verified(rows: DataFrame, clusters: DataFrame, width: int, percent: int) ->
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = clusters.join(blocks, "component").select(F.col("node").alias("doc_id"), "component", "blocks", own.alias("own"))
-    full = rows.join(dealt, "doc_id").mapInArrow(
+    # Most documents are in no cluster.  A bounded table of id hashes keeps most of their texts out of the join's shuffle.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_ID_HASHES))
+    likely = rows.withColumn("place", place).join(F.broadcast(dealt.select(place.alias("place")).distinct()), "place", "left_semi")
+    full = likely.drop("place").join(dealt, "doc_id").mapInArrow(
         lambda batches: _sets(batches, width),
         "doc_id bigint, component bigint, blocks int, own int, shingles binary")
     met = full.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
