@@ -122,7 +122,7 @@ def read_token_files(manifest: DataFrame, ids_at_once: int = 1 << 20) -> DataFra
     Returns ``doc_id, start, n_tokens, ids``: start counts the ids of all
     documents before it, ids are little-endian unsigned 32-bit integers.
     """
-    files = manifest.repartition(F.col("ids_file"))
+    files = manifest.repartition(max(1, manifest.count()))  # a task for each pair of files
     return files.mapInArrow(lambda batches: _read(batches, ids_at_once),
                             "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
