@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tarmac.llm.boilerplate import drop_shared_lines
 from tarmac.llm.contamination import contamination
 from tarmac.llm.near_duplicates import near_duplicates
+from tarmac.llm.perplexity import judge_quality
+from tarmac.llm.pieces import decode_pieces, encode_pieces
 from tarmac.llm.resharding import reshard, rewrite_shards
 from tarmac.llm.secrets import find_secrets
 from tarmac.llm.token_files import read_token_files, write_token_files
@@ -41,6 +43,19 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's perplexity, its language's limit, and whether it is accepted."""
+    return judge_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's piece ids, and a checksum of the text that they decode to."""
+    model = _tokenizer("piece_bpe_32k.model")
+    encoded = encode_pieces(_table(spark, tables_dir, "documents"), model)
+    return decode_pieces(encoded, model).select(
+        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+
+
 def unshared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the boilerplate lines that several sources share."""
     return drop_shared_lines(_table(spark, tables_dir, "documents"))

@@ -72,7 +72,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Every
     document ends with ``end_id``; a null or empty text is that id alone.  Rows
-    that share a doc_id keep an entry each.  Returns the manifest: ``ids_file,
+    that share a doc_id keep an entry each; those without one are left out.  Returns the manifest: ``ids_file,
     docs_file, id_bytes, first_doc, n_docs, n_ids, start``; an empty table has
     an empty manifest.
 
@@ -80,7 +80,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     manifest names count, so a lost or repeated task leaves no damage.
     """
     spark = docs.sparkSession
-    ordered = (docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    ordered = (docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
     written = staged(ordered.mapInArrow(
         lambda batches: _write(batches, folder, tokenizer_file, end_id),

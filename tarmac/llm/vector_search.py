@@ -38,12 +38,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_size: int =
     Both tables need ``vec_id`` (bigint, unique) and ``vector`` (array<bigint>);
     other columns are ignored.  Returns ``query_id, rank, vec_id, score``, rank
     from 1, ties to the smaller vec_id.  A query never finds its own id, and
-    has fewer rows if there are fewer candidates.  Vectors that are null or
-    hold a null take no part; only vectors of equal length are compared.
+    has fewer rows if there are fewer candidates.  Vectors that are null,
+    hold a null or have no id take no part; only vectors of equal length are compared.
     Components must keep every inner product below 2**53.
     """
     spark = vectors.sparkSession
-    whole = F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
+    whole = F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
     vectors, queries = (t.select("vec_id", "vector").where(whole) for t in (vectors, queries))
     found = fresh_path(spark, "top-k")
     schema = "query_id bigint, rank int, vec_id bigint, score bigint"

@@ -1,6 +1,6 @@
 """Word and shingle hashes of whole text columns, vectorised over Arrow buffers.
 
-Words are maximal runs of bytes that are not separators; A-Z count as a-z.
+Words are maximal runs of bytes that are not separators; A-Z can count as a-z.
 Working on UTF-8 bytes is exact because every separator is an ASCII byte.
 A word's hash is a 64-bit polynomial over its bytes followed by a bijective
 mix, so equal words have equal hashes in every task and on every machine.
@@ -38,16 +38,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def byte_codes(separators: set[int]) -> np.ndarray:
-    """A 64-bit code for each byte, 0 for separators, A-Z coded as a-z."""
+def byte_codes(separators: set[int], fold: bool = True) -> np.ndarray:
+    """A 64-bit code for each byte, 0 for separators; ``fold`` codes A-Z as a-z."""
     codes = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _GOLDEN)
-    codes[65:91] = codes[97:123]
-    codes[[b for b in separators if not 65 <= b <= 90]] = 0
+    codes[list(separators)] = 0
+    if fold:
+        codes[65:91] = codes[97:123]
     return codes
 
 
 # Words between white space.
 SPACED = byte_codes({0x20, *range(0x09, 0x0E)})
+SPACED_EXACT = byte_codes({0x20, *range(0x09, 0x0E)}, fold=False)
 # Words of letters, digits and non-ASCII characters.
 ALPHANUMERIC = byte_codes({*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)})
 
