@@ -10,19 +10,20 @@ The log-probability of a text is a sum over its n-grams.  With
     log backoff(h)                                           for contexts seen in training
 
 and 0 for all others, log p(w|h) is what the word alone has, plus the gains of
-the n-grams that end in it and the backoffs of its contexts.  So one equi-join
-of a document's n-grams with the count tables' gains, spread over the cluster
-by n-gram, scores every document, and an n-gram common to very many documents
-is one small row on the model's side.
+the n-grams that end in it and the backoffs of its contexts.  Words and pairs
+have tables bounded by the vocabulary, which every task holds.  Trigrams have
+no such bound: one equi-join with their gains, spread over the cluster by
+trigram, scores all documents, and a trigram common to very many of them is one
+small row on the model's side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +31,21 @@ from pyspark.sql import functions as F
 from tarmac.llm.staging import staged
 from tarmac.llm.words import SPACED_EXACT, Hashes, hash_words, text_slices
 
-_BITS = 13  # of a word's number; three of them and a text's place in its slice fit 64 bits
+_BITS = 11  # of a word's number; three of them and a text's place in its slice fit 64 bits
 MAX_WORDS = (1 << _BITS) - 1
+_BROADCAST_IDS = 4_000_000
 
 
-class Vocabulary(NamedTuple):
-    """Known words (at most MAX_WORDS) by hash, with what a word adds by itself."""
+class Model(NamedTuple):
+    """Known words by hash, and what words and pairs add to a text's log-probability.
 
-    hashes: np.ndarray     # sorted; a word's number is its place here plus 1
-    alone: np.ndarray      # log-probability of each word without context, by number; entry 0: unknown words
-    backoff: np.ndarray    # log-backoff of each word as a context, by number
+    At most MAX_WORDS words, so the tables of pairs take 32 MB at most.
+    """
+
+    hashes: np.ndarray   # sorted; a word's number is its place here plus 1
+    alone: np.ndarray    # log-probability of each word without context, by number; entry 0: unknown words
+    pair: np.ndarray     # what a word adds after another: its backoff as context, and the pair's gain
+    context: np.ndarray  # log-backoff of each pair as a context
 
 
 def _numbers(words: Hashes, known: np.ndarray) -> np.ndarray:
@@ -47,18 +53,11 @@ def _numbers(words: Hashes, known: np.ndarray) -> np.ndarray:
     return np.where(known[place] == words.values, place + 1, 0) if len(known) else np.zeros(len(words.values), np.int64)
 
 
-def _ngrams(words: Hashes, numbers: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For 2, 3, ... ``order`` words: starts and keys of all runs of known words within a text."""
+def _trigrams(words: Hashes, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts and keys of all runs of three known words."""
     owner = words.owner()
-    start = np.flatnonzero(numbers)
-    key = numbers[start]
-    for length in range(2, order + 1):
-        last = start + length - 1
-        inside = last < len(numbers)
-        start, key, last = start[inside], key[inside], last[inside]
-        whole = (numbers[last] > 0) & (owner[last] == owner[start])
-        start, key = start[whole], (key[whole] << _BITS) | numbers[last[whole]]
-        yield start, key
+    start = np.flatnonzero((numbers[:-2] > 0) & (numbers[1:-1] > 0) & (numbers[2:] > 0) & (owner[:-2] == owner[2:]))
+    return owner[start], (numbers[start] << 2 * _BITS) | (numbers[start + 1] << _BITS) | numbers[start + 2]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,13 +67,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch], known: np.ndarray, order: int) -> Iterator[pa.RecordBatch]:
+def _count_trigrams(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, "text", 16 << 20):
             words = hash_words(part.column("text"), SPACED_EXACT)
-            for _, key in _ngrams(words, _numbers(words, known), order):
-                pass
-            values, n = np.unique(key, return_counts=True)
+            values, n = np.unique(_trigrams(words, _numbers(words, known))[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(n)], ["key", "n"])
 
 
@@ -101,14 +98,14 @@ def _suffix(key: Column, length: int) -> Column:
     return key.bitwiseAND(F.lit((1 << _BITS * length) - 1))
 
 
-def train(trusted: DataFrame, order: int = 3, vocabulary: int = 2000) -> tuple[Vocabulary, DataFrame]:
-    """Learn from all texts of ``trusted``: the vocabulary, and gains and backoffs by n-gram.
+def train(trusted: DataFrame, vocabulary: int = 2000) -> tuple[Model, DataFrame]:
+    """Learn from all texts of ``trusted``: the model, and gains by trigram (``key, gain``).
 
-    The vocabulary (at most MAX_WORDS words) is the only part that reaches the
-    driver; the tables ``key, gain, backoff`` grow with the text.
+    Only the tables bounded by the vocabulary (at most MAX_WORDS words) reach
+    the driver; the trigrams' grow with the text.
     """
-    if not 2 <= order <= 3 or not 1 <= vocabulary <= MAX_WORDS:
-        raise ValueError(f"order must be 2 or 3 and the vocabulary 1 to {MAX_WORDS} words")
+    if not 1 <= vocabulary <= MAX_WORDS:
+        raise ValueError(f"the vocabulary must have 1 to {MAX_WORDS} words")
     texts = trusted.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     words = staged(texts.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     different, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -116,87 +113,76 @@ def train(trusted: DataFrame, order: int = 3, vocabulary: int = 2000) -> tuple[V
     known = np.sort(np.array([r.word for r in top], np.int64).view(np.uint64))
     unknown = total - sum(r.n for r in top) + 1  # one more than seen, so that no word is impossible
 
-    counts = staged(texts.mapInArrow(lambda batches: _count_ngrams(batches, known, order), "key bigint, n bigint")
-                    .groupBy("key").agg(F.sum("n").alias("n")), "ngram-counts")
-    levels = {order: counts}
-    for length in range(order - 1, 0, -1):  # below the top, count the different words before an n-gram
-        levels[length] = levels[length + 1].groupBy(_suffix(F.col("key"), length).alias("key")).agg(F.count("*").alias("n"))
-
+    trigrams = staged(texts.mapInArrow(lambda batches: _count_trigrams(batches, known), "key bigint, n bigint")
+                      .groupBy("key").agg(F.sum("n").alias("n")), "trigram-counts")
+    # Below the top, an n-gram counts for the different words before it.
+    pairs = trigrams.groupBy(_suffix(F.col("key"), 2).alias("key")).agg(F.count("*").alias("n"))
     before = np.full(len(known) + 1, 0.5)
-    for key, n in levels[1].collect():  # one row for each word of the vocabulary
+    for key, n in pairs.groupBy(_suffix(F.col("key"), 1).alias("key")).count().collect():
         before[key] += n
-    alone = np.log(before / before[1:].sum() * (total + 1 - unknown) / (total + 1)) if len(known) else np.zeros(1)
-    alone[0] = np.log(unknown / (total + 1) / (different - len(known) + 1))
-
-    spark = trusted.sparkSession
-    lower = spark.createDataFrame(list(enumerate((before / max(before[1:].sum(), 1)).tolist())), "suffix bigint, p double")
-    backoff = np.zeros(len(known) + 1)
-    gains = []
-    for length in range(2, order + 1):
-        level = _discounted(levels[length]).withColumn("suffix", _suffix(F.col("key"), length - 1)).join(lower, "suffix")
-        level = staged(level.withColumn("p_lower", F.col("p")).withColumn("p", F.col("own") + F.col("backoff") * F.col("p")), "ngram-level")
-        contexts = level.groupBy("context").agg(F.log(F.max("backoff")).alias("backoff"))
-        if length == 2:
-            for word, value in contexts.collect():  # one row for each word of the vocabulary
-                backoff[word] = value
-        else:
-            gains.append(contexts.select(F.col("context").alias("key"), F.lit(0.0).alias("gain"), "backoff"))
-        gains.append(level.select("key", F.log(F.col("p") / F.col("backoff") / F.col("p_lower")).alias("gain"), F.lit(0.0).alias("backoff")))
-        lower = level.select(F.col("key").alias("suffix"), "p")
-    table = reduce(DataFrame.unionByName, gains).groupBy("key").agg(F.sum("gain").alias("gain"), F.sum("backoff").alias("backoff"))
-    return Vocabulary(known, alone, backoff), staged(table, "ngram-gains")
-
-
-def _look_up(batches: Iterator[pa.RecordBatch], model: Vocabulary, order: int) -> Iterator[pa.RecordBatch]:
-    """A row for each document with what its words have alone, and one for each of its n-grams."""
+    before[0] = 0
+    p_word = before / max(before.sum(), 1)
+    alone = np.full(len(known) + 1, np.log(unknown / (total + 1) / (different - len(known) + 1)))
+    alone[1:] = np.log(p_word[1:] * (total + 1 - unknown) / (total + 1))
+
+    size = len(known) + 1
+    pair, context = np.zeros((size, size), np.float32), np.zeros((size, size), np.float32)
+    seen = _discounted(pairs).select("key", "own", "backoff").toPandas()
+    first, second = seen.key.to_numpy() >> _BITS, seen.key.to_numpy() & MAX_WORDS
+    p_pair = seen.own.to_numpy() + seen.backoff.to_numpy() * p_word[second]
+    backoff = np.zeros(size)
+    backoff[first] = np.log(seen.backoff.to_numpy())
+    pair += backoff[:, None]
+    pair[first, second] = np.log(p_pair / p_word[second])
+
+    lower = trusted.sparkSession.createDataFrame(pd.DataFrame({"suffix": seen.key.to_numpy(np.int64), "p": p_pair}), "suffix bigint, p double")
+    level = staged(_discounted(trigrams), "trigram-level")
+    for key, value in level.groupBy("context").agg(F.log(F.max("backoff"))).toPandas().itertuples(index=False):
+        context[int(key) >> _BITS, int(key) & MAX_WORDS] = value
+    gain = F.log((F.col("own") + F.col("backoff") * F.col("p")) / F.col("backoff") / F.col("p"))
+    gains = level.withColumn("suffix", _suffix(F.col("key"), 2)).join(lower, "suffix").select("key", gain.alias("gain"))
+    return Model(known, alone, pair, context), staged(gains, "trigram-gains")
+
+
+def _look_up(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    """A row for each document with its words' and pairs' part, and one for each of its trigrams."""
     for batch in batches:
         for part in text_slices(batch, "text"):
             words = hash_words(part.column("text"), SPACED_EXACT)
             numbers, owner, texts = _numbers(words, model.hashes), words.owner(), len(part)
             value = model.alone[numbers]
-            follows = (numbers[1:] > 0) & (numbers[:-1] > 0) & (owner[1:] == owner[:-1])
-            value[1:] += np.where(follows, model.backoff[numbers[:-1]], 0)
-            alone = np.bincount(owner, value, minlength=texts)
+            follows = np.append(False, (numbers[1:] > 0) & (numbers[:-1] > 0) & (owner[1:] == owner[:-1]))[:len(numbers)]
+            second = np.flatnonzero(follows)
+            value[second] += model.pair[numbers[second - 1], numbers[second]]
+            third = second[follows[second - 1]]
+            value[third] += model.context[numbers[third - 2], numbers[third - 1]]
+            text, key = _trigrams(words, numbers)
+            both, n = np.unique((text << 3 * _BITS) | key, return_counts=True)
             doc_ids = part.column("doc_id").to_numpy()
-            keys, ends, contexts = [-1 - np.arange(texts)], [np.diff(words.first)], [np.zeros(texts, np.int64)]
-            rows = [np.arange(texts)]
-            found = list(_ngrams(words, numbers, order))
-            for level, (start, key) in enumerate(found):
-                both, n = np.unique((owner[start] << (_BITS * 3)) | key, return_counts=True)
-                as_context = np.zeros(len(both), np.int64)
-                if level + 1 < len(found):
-                    start, key = found[level + 1]
-                    longer = (owner[start] << (_BITS * 3)) | (key >> _BITS)
-                    np.add.at(as_context, np.searchsorted(both, longer), 1)
-                keys.append(both & ((1 << _BITS * 3) - 1))
-                rows.append(both >> (_BITS * 3))
-                ends.append(n)
-                contexts.append(as_context)
-            row = np.concatenate(rows)
-            keys[0] = -1 - np.abs(doc_ids)  # spreads these rows; no n-gram has such a key
-            sums = np.zeros(len(row))
-            sums[:texts] = alone
+            sums = np.concatenate([np.bincount(owner, value, minlength=texts), np.zeros(len(both))])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids[row]), pa.array(np.concatenate(keys)), pa.array(np.concatenate(ends).astype(np.int32)),
-                 pa.array(np.concatenate(contexts).astype(np.int32)), pa.array(sums, mask=np.arange(len(row)) >= texts)],
-                ["doc_id", "key", "n", "n_context", "alone"])
+                [pa.array(doc_ids[np.concatenate([np.arange(texts), both >> 3 * _BITS])]),
+                 # No trigram has a negative key; different ones spread the documents' own rows.
+                 pa.array(np.concatenate([-1 - np.abs(doc_ids), both & ((1 << 3 * _BITS) - 1)])),
+                 pa.array(np.concatenate([np.diff(words.first), n]).astype(np.int32)), pa.array(sums, mask=np.arange(len(sums)) >= texts)],
+                ["doc_id", "key", "n", "alone"])
 
 
-def perplexity(docs: DataFrame, model: Vocabulary, gains: DataFrame, order: int = 3) -> DataFrame:
+def perplexity(docs: DataFrame, model: Model, gains: DataFrame) -> DataFrame:
     """``doc_id, n_words, perplexity`` of every whole text; null where a text has no words.
 
     Rows without a doc_id are left out.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     ngrams = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).mapInArrow(
-        lambda batches: _look_up(batches, shared.value, order), "doc_id bigint, key bigint, n int, n_context int, alone double")
-    part = F.coalesce("alone", F.col("n") * F.col("gain") + F.col("n_context") * F.col("backoff"), F.lit(0.0))
+        lambda batches: _look_up(batches, shared.value), "doc_id bigint, key bigint, n int, alone double")
+    part = F.coalesce("alone", F.col("n") * F.col("gain"), F.lit(0.0))
     scored = ngrams.join(gains, "key", "left").groupBy("doc_id").agg(
         F.sum(part).alias("log_p"), F.sum(F.when(F.col("alone").isNotNull(), F.col("n"))).alias("n_words"))
     return scored.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.exp(-F.col("log_p") / F.col("n_words"))).alias("perplexity"))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, order: int = 3, vocabulary: int = 2000,
+def judge_quality(docs: DataFrame, labels: DataFrame, vocabulary: int = 2000,
                   quantile: float = 0.99, slack: float = 1.1, prior_words: int = 20) -> DataFrame:
     """Accept documents whose perplexity is usual for trusted text of their language.
 
@@ -213,10 +199,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame, order: int = 3, vocabulary
     all of them.  Texts without words (null, empty, blank) have no perplexity
     and are accepted, as is everything if nothing is trusted.
     """
-    trusted = docs.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "lang", "text")
+    chosen = labels.where("quality = 1").select("doc_id").distinct()
+    if chosen.count() <= _BROADCAST_IDS:  # more ids than that meet the texts in a shuffle
+        chosen = F.broadcast(chosen)
+    trusted = docs.join(chosen, "doc_id", "left_semi").select("doc_id", "lang", "text")
     held_out = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
-    model, gains = train(trusted.where(~held_out), order, vocabulary)
-    scored = staged(docs.select("doc_id", "lang").join(perplexity(docs, model, gains, order), "doc_id"), "perplexity")
+    model, gains = train(trusted.where(~held_out), vocabulary)
+    scored = staged(docs.select("doc_id", "lang").join(perplexity(docs, model, gains), "doc_id"), "perplexity")
     usual = staged(trusted.where(held_out).select("doc_id").join(scored, "doc_id"), "trusted-perplexity")
 
     judged = F.exp((F.col("n_words") * F.log("perplexity") + prior_words * F.log("middle")) / (F.col("n_words") + prior_words))
