@@ -1,16 +1,16 @@
-"""SentencePiece encoding as a lattice of pieces, and decoding.
-
-Each slice of documents becomes one row.  Its different words are cut into all
-substrings that start a piece, and an equi-join with the piece table leaves the
-lattice's edges, grouped by word and by the character where they end.  Spark's
-``aggregate`` then folds every word's edges into its best path (Viterbi), and
-the paths replace the words of the documents.  A word is encoded once in a
-slice, and no row leaves its partition.
+"""SentencePiece encoding as a relational lattice, and decoding.
+
+The corpus's different words are cut into all substrings that could be pieces.
+An equi-join with the piece table leaves the lattice's edges; grouped by word,
+Spark's ``aggregate`` folds them into the word's best path (Viterbi).  Documents
+travel as slices: word numbers, and the slice's different words once.  So a
+word costs one row for each slice that has it, not one for each occurrence.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from itertools import chain
 
@@ -20,14 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.shared_files import map_file
+from tarmac.llm.staging import staged
 from tarmac.llm.words import text_slices
 
 SPACE = "▁"  # stands for a space in pieces
 LONGEST_WORD = 128
 _WORD = re.compile(f"(?:{SPACE}{{1,{LONGEST_WORD}}})?[^{SPACE}]{{1,{LONGEST_WORD}}}|{SPACE}{{1,{LONGEST_WORD}}}")
-_EDGE = pa.struct([("begin", pa.int32()), ("score", pa.float64()), ("piece", pa.int32())])
-_LATTICE = pa.list_(pa.list_(pa.list_(_EDGE)))
-_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
+_SLICE = 8 << 20
 
 
 class Pieces:
@@ -46,56 +45,11 @@ class Pieces:
         for byte, i in self.bytes.items():
             self.spelled[i] = bytes([byte])
         scores = np.array([model.get_score(i) for i in range(len(model))])
-        if np.array_equal(scores[usable], -np.arange(len(usable))):  # merge ranks: Zipf's law, and a cost for each piece
-            scores[usable] = -np.log(np.arange(len(usable)) + 2.0) - 5
+        if (scores[usable] == np.round(scores[usable])).all():  # merge ranks: Zipf's law, and a cost for each piece
+            scores[usable] = -np.log(2 - scores[usable]) - 5
         self.scores = scores
         self.fallback = scores[usable].min() - 10
-        # For each length, all strings of that length that begin a piece: their hash and the piece they are, or -1.
-        prefixes: dict[int, dict[int, int]] = {}
-        for i in usable:
-            value = 0
-            for length, char in enumerate(self.names[i], 1):
-                value = (value * int(_MULTIPLIER) + ord(char) + 1) % 2**64
-                whole = i if length == len(self.names[i]) else -1
-                own = prefixes.setdefault(length, {})
-                own[value] = max(own.get(value, -1), whole)
-        self.prefixes = []
-        for _, own in sorted(prefixes.items()):
-            keys = np.array(sorted(own), np.uint64)
-            self.prefixes.append((keys, np.array([own[int(k)] for k in keys])))
-
-    def lattice(self, words: list[str]) -> pa.Array:
-        """For each word and each of its characters, the edges that end there."""
-        chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        first = np.concatenate([[0], np.cumsum(sizes)])
-        stop = np.repeat(first[1:], sizes)
-        at, value = np.arange(len(chars)), np.zeros(len(chars), np.uint64)
-        begins, ends, pieces = [], [], []
-        for length, (keys, whole) in enumerate(self.prefixes, 1):
-            inside = at + length <= stop[at]
-            at, value = at[inside], value[inside]
-            value = value * _MULTIPLIER + chars[at + length - 1] + np.uint64(1)
-            place = np.minimum(np.searchsorted(keys, value), len(keys) - 1)
-            known = keys[place] == value
-            at, value, place = at[known], value[known], place[known]
-            found = whole[place] >= 0
-            begins.append(at[found])
-            ends.append(at[found] + length - 1)
-            pieces.append(whole[place[found]])
-        alone = np.ones(len(chars), bool)  # a character that is no piece gets an edge of its own
-        if begins:
-            alone[begins[0]] = False
-        spare = np.flatnonzero(alone)
-        begin, end = np.concatenate([spare, *begins]), np.concatenate([spare, *ends])
-        piece = np.concatenate([len(self.names) + chars[spare].astype(np.int64), *pieces]).astype(np.int64)
-        score = np.where(piece < len(self.names), self.scores[np.minimum(piece, len(self.names) - 1)], self.fallback)
-        order = np.argsort(end, kind="stable")
-        edges = pa.StructArray.from_arrays(
-            [pa.array((begin - np.repeat(first[:-1], sizes)[begin])[order].astype(np.int32)), pa.array(score[order]),
-             pa.array(piece[order].astype(np.int32))], fields=list(_EDGE))
-        by_end = np.searchsorted(end[order], np.arange(len(chars) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.ListArray.from_arrays(pa.array(by_end), edges))
+        self.usable = usable
 
     def spell(self, char: int) -> list[int]:
         """Byte pieces of a character that is no piece, or the unknown piece."""
@@ -116,21 +70,38 @@ def piece_table(model_file: str) -> Pieces:
     return _tables[model_file]
 
 
-def best_path(word: Column) -> Column:
-    """Fold a word's edges, grouped by end, into the pieces of its best path.
+def best_path(edges: Column) -> Column:
+    """Fold a word's edges ``end, begin, score, piece``, sorted, into the pieces of its best path.
 
-    The state holds the best path to every character so far; ties go to the
-    larger piece ids.
+    The state holds the best path to every character so far.
     """
     start = F.array(F.struct(F.lit(0.0).alias("score"), F.expr("cast(array() as array<int>)").alias("path")))
 
-    def extend(best: Column, edges: Column) -> Column:
-        paths = F.transform(edges, lambda e: F.struct(
-            (F.get(best, e["begin"])["score"] + e["score"]).alias("score"),
-            F.array_append(F.get(best, e["begin"])["path"], e["piece"]).alias("path")))
-        return F.array_append(best, F.array_max(paths))
+    def extend(best: Column, edge: Column) -> Column:
+        score = F.get(best, edge["begin"])["score"] + edge["score"]
+        path = F.struct(score.alias("score"), F.array_append(F.get(best, edge["begin"])["path"], edge["piece"]).alias("path"))
+        return (F.when(F.size(best) == edge["end"], F.array_append(best, path))
+                .when(score > F.element_at(best, -1)["score"], F.array_append(F.slice(best, 1, F.size(best) - 1), path))
+                .otherwise(best))
+
+    return F.aggregate(edges, start, extend, lambda best: F.element_at(best, -1)["path"])
+
 
-    return F.aggregate(word, start, extend, lambda best: F.element_at(best, -1)["path"])
+def encode_words(words: DataFrame, table: Pieces) -> DataFrame:
+    """``word, path`` for a table of different words: the best sequence of pieces.
+
+    A character that is no piece has the number of pieces plus its code point.
+    """
+    pieces = words.sparkSession.createDataFrame(
+        [(table.names[i], i, float(table.scores[i])) for i in table.usable], "part string, piece int, score double")
+    longest = max(len(table.names[i]) for i in table.usable)
+    begins = words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("begin"))
+    parts = begins.select("word", "begin", F.explode(F.sequence(F.lit(1), F.least(F.length("word") - F.col("begin"), F.lit(longest)))).alias("size"))
+    edges = (parts.withColumn("part", F.substring("word", F.col("begin") + 1, F.col("size")))
+             .join(F.broadcast(pieces), "part", "left").where("piece is not null or size = 1"))
+    edge = F.struct((F.col("begin") + F.col("size")).alias("end"), "begin", F.coalesce("score", F.lit(float(table.fallback))).alias("score"),
+                    F.coalesce("piece", F.ascii("part") + len(table.names)).alias("piece"))
+    return edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges")).select("word", best_path(F.col("edges")).alias("path"))
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
@@ -148,25 +119,27 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     Zipf's law, and the result can differ from a merge-by-merge encoding.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    slices = rows.mapInArrow(
-        lambda batches: _lattices(batches, model_file),
-        "doc_ids array<bigint>, words array<array<int>>, lattice array<array<array<struct<begin:int,score:double,piece:int>>>>")
-    paths = slices.select("doc_ids", "words", F.transform("lattice", best_path).alias("paths"))
-    return paths.mapInArrow(lambda batches: _assemble(batches, model_file), "doc_id bigint, pieces array<int>")
+    slices = staged(rows.mapInArrow(_slices, "slice bigint, doc_ids array<bigint>, words array<array<int>>, spelled array<string>"), "word-slices")
+    paths = encode_words(slices.select(F.explode("spelled").alias("word")).distinct(), piece_table(model_file))
+    spelled = (slices.select("slice", F.posexplode("spelled").alias("place", "word")).join(paths, "word")
+               .groupBy("slice").agg(F.sort_array(F.collect_list(F.struct("place", "path"))).alias("paths")))
+    whole = slices.select("slice", "doc_ids", "words").join(spelled, "slice", "left").select(
+        "doc_ids", "words", F.coalesce("paths.path", F.expr("cast(array() as array<array<int>>)")).alias("paths"))
+    return whole.mapInArrow(lambda batches: _assemble(batches, model_file), "doc_id bigint, pieces array<int>")
 
 
-def _lattices(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
-    table = piece_table(model_file)
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each run of documents: their words as numbers, and what the numbers stand for."""
     for batch in batches:
-        for part in text_slices(batch, "text", 1 << 20):
+        for part in text_slices(batch, "text", _SLICE):
             numbers: dict[str, int] = {}
             words = [[numbers.setdefault(w, len(numbers)) for w in _WORD.findall(SPACE + text.replace(" ", SPACE))] if text else []
                      for text in part.column("text").to_pylist()]
             ends = pa.array([0, len(part)], pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(ends, part.column("doc_id")), pa.ListArray.from_arrays(ends, pa.array(words, pa.list_(pa.int32()))),
-                 pa.ListArray.from_arrays(pa.array([0, len(numbers)], pa.int32()), table.lattice(list(numbers))) if numbers
-                 else pa.array([[]], _LATTICE)], ["doc_ids", "words", "lattice"])
+                [pa.array([uuid.uuid4().int >> 65]), pa.ListArray.from_arrays(ends, part.column("doc_id")),
+                 pa.ListArray.from_arrays(ends, pa.array(words, pa.list_(pa.int32()))), pa.array([list(numbers)], pa.list_(pa.string()))],
+                ["slice", "doc_ids", "words", "spelled"])
 
 
 def _assemble(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
