@@ -27,6 +27,7 @@ SPACE = "▁"  # stands for a space in pieces
 LONGEST_WORD = 128
 _WORD = re.compile(f"(?:{SPACE}{{1,{LONGEST_WORD}}})?[^{SPACE}]{{1,{LONGEST_WORD}}}|{SPACE}{{1,{LONGEST_WORD}}}")
 _SLICE = 8 << 20
+_WORDS_PER_TASK = 40_000
 
 
 class Pieces:
@@ -120,7 +121,10 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     slices = staged(rows.mapInArrow(_slices, "slice bigint, doc_ids array<bigint>, words array<array<int>>, spelled array<string>"), "word-slices")
-    paths = encode_words(slices.select(F.explode("spelled").alias("word")).distinct(), piece_table(model_file))
+    # A word has tens of edges, so few enough words go to a task for it to group their edges in memory.
+    spellings = slices.agg(F.coalesce(F.sum(F.size("spelled")), F.lit(0))).first()[0]
+    words = slices.select(F.explode("spelled").alias("word")).repartition(1 + spellings // _WORDS_PER_TASK, "word").distinct()
+    paths = encode_words(words, piece_table(model_file))
     spelled = (slices.select("slice", F.posexplode("spelled").alias("place", "word")).join(paths, "word")
                .groupBy("slice").agg(F.sort_array(F.collect_list(F.struct("place", "path"))).alias("paths")))
     whole = slices.select("slice", "doc_ids", "words").join(spelled, "slice", "left").select(
