@@ -49,7 +49,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, band_row
     A text with fewer than ``width`` words has its whole word sequence as its
     only shingle.  Null, empty and blank texts have no shingles and stand
     alone.  An empty table gives an empty result.  A pair right at the
-    threshold shares no band, and can so be missed, about once in 10,000.
+    threshold shares no band, and can so be missed, about once in 10,000; a lower
+    ``percent`` needs fewer ``band_rows`` for that.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     signed = staged(rows.mapInArrow(

@@ -26,7 +26,7 @@ from tarmac.llm.words import text_slices
 SPACE = "▁"  # stands for a space in pieces
 LONGEST_WORD = 128
 _WORD = re.compile(f"(?:{SPACE}{{1,{LONGEST_WORD}}})?[^{SPACE}]{{1,{LONGEST_WORD}}}|{SPACE}{{1,{LONGEST_WORD}}}")
-_SLICE = 8 << 20
+_SLICE = 16 << 20
 _WORDS_PER_TASK = 40_000
 
 
