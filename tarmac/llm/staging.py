@@ -14,5 +14,5 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     loss of an executor.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
