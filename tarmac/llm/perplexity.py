@@ -23,7 +23,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,21 +125,22 @@ def train(trusted: DataFrame, vocabulary: int = 2000) -> tuple[Model, DataFrame]
     alone[1:] = np.log(p_word[1:] * (total + 1 - unknown) / (total + 1))
 
     size = len(known) + 1
-    pair, context = np.zeros((size, size), np.float32), np.zeros((size, size), np.float32)
-    seen = _discounted(pairs).select("key", "own", "backoff").toPandas()
-    first, second = seen.key.to_numpy() >> _BITS, seen.key.to_numpy() & MAX_WORDS
-    p_pair = seen.own.to_numpy() + seen.backoff.to_numpy() * p_word[second]
-    backoff = np.zeros(size)
-    backoff[first] = np.log(seen.backoff.to_numpy())
+    pair, context, backoff = np.zeros((size, size), np.float32), np.zeros((size, size), np.float32), np.zeros(size)
+    singles = trusted.sparkSession.createDataFrame(list(enumerate(p_word.tolist())), "suffix bigint, p double")
+    lower = staged(_discounted(pairs).withColumn("suffix", _suffix(F.col("key"), 1)).join(F.broadcast(singles), "suffix").select(
+        "key", "backoff", (F.col("own") + F.col("backoff") * F.col("p")).alias("p")), "pairs")
+    seen = lower.toArrow()  # as many rows as the tables of pairs have entries, at most
+    key, p = seen["key"].to_numpy(), seen["p"].to_numpy()
+    backoff[key >> _BITS] = np.log(seen["backoff"].to_numpy())
     pair += backoff[:, None]
-    pair[first, second] = np.log(p_pair / p_word[second])
+    pair[key >> _BITS, key & MAX_WORDS] = np.log(p / p_word[key & MAX_WORDS])
 
-    lower = trusted.sparkSession.createDataFrame(pd.DataFrame({"suffix": seen.key.to_numpy(np.int64), "p": p_pair}), "suffix bigint, p double")
     level = staged(_discounted(trigrams), "trigram-level")
-    for key, value in level.groupBy("context").agg(F.log(F.max("backoff"))).toPandas().itertuples(index=False):
-        context[int(key) >> _BITS, int(key) & MAX_WORDS] = value
+    seen = level.groupBy("context").agg(F.log(F.max("backoff")).alias("backoff")).toArrow()
+    key = seen["context"].to_numpy()
+    context[key >> _BITS, key & MAX_WORDS] = seen["backoff"].to_numpy()
     gain = F.log((F.col("own") + F.col("backoff") * F.col("p")) / F.col("backoff") / F.col("p"))
-    gains = level.withColumn("suffix", _suffix(F.col("key"), 2)).join(lower, "suffix").select("key", gain.alias("gain"))
+    gains = level.withColumn("suffix", _suffix(F.col("key"), 2)).join(lower.select(F.col("key").alias("suffix"), "p"), "suffix").select("key", gain.alias("gain"))
     return Model(known, alone, pair, context), staged(gains, "trigram-gains")
 
 
