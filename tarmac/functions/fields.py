@@ -28,7 +28,7 @@ def field(fields: Column, index: int) -> Column:
 
 def unwrap_quotes(text: Column) -> Column:
     """Remove one pair of double quotes that encloses the whole field."""
-    return F.regexp_replace(text, r'(?s)^"(.*)"$', "$1")
+    return F.regexp_replace(text, r'(?s)^"(.*)"\z', "$1")
 
 
 def strip_quotes(text: Column) -> Column:

@@ -43,9 +43,9 @@ def _flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str, table: str, topics, **options) -> DataFrame:
-    """A stored message table read as a topic stream, one file per offset."""
-    return subscribe(spark, tables_dir, topics, stream=True,
-                     pathGlobFilter=f"{table}.parquet", **options)
+    """A stored message table, one file or a folder of files, read as a topic stream."""
+    # File streams take patterns and folders only; the braces make a pattern of one path.
+    return subscribe(spark, f"{tables_dir}/{{{table}.parquet}}", topics, stream=True, **options)
 
 
 def _word_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,7 +217,7 @@ def worst_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def origin_carrier_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean departure delay per origin and carrier; tuple text and upsert."""
     report = reports.origin_carrier_delay(_flights(spark, tables_dir), missing="zero")
-    return pipelines.deliver_report(spark, report, fresh_path(spark, "origin-carrier"),
+    return pipelines.deliver_report(spark, report, fresh_path(spark, "origin-carrier"), order=["origin", "carrier"],
                                     text="tuple", table="origin_carrier_delay")
 
 
@@ -228,7 +228,7 @@ def origin_carrier_delay_skip_missing(spark: SparkSession, tables_dir: str) -> D
 def origin_dest_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean departure delay per directed airport pair; tuple text and upsert."""
     report = reports.origin_dest_delay(_flights(spark, tables_dir), missing="zero")
-    return pipelines.deliver_report(spark, report, fresh_path(spark, "origin-dest"),
+    return pipelines.deliver_report(spark, report, fresh_path(spark, "origin-dest"), order=["origin", "dest"],
                                     text="tuple", table="origin_dest_delay")
 
 
@@ -239,7 +239,7 @@ def origin_dest_delay_skip_missing(spark: SparkSession, tables_dir: str) -> Data
 def route_carrier_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean departure delay per route and carrier; tuple text and upsert."""
     report = reports.route_carrier_delay(_flights(spark, tables_dir), missing="zero")
-    return pipelines.deliver_report(spark, report, fresh_path(spark, "route-carrier"),
+    return pipelines.deliver_report(spark, report, fresh_path(spark, "route-carrier"), order=["route", "carrier"],
                                     text="tuple", table="route_carrier_delay")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.operators.cleaning import classify_lines
+from tarmac.operators.ranking import sort_by_key
 from tarmac.plans import reports
 from tarmac.schema import FLIGHT_FIELDS, LEG_COLUMNS, LEG_KEY, LEG_SCHEMA
 from tarmac.sinks.tables import VersionedTable, distribute_for_write, upsert_table
@@ -170,7 +171,7 @@ def upsert_legs(spark: SparkSession, table_path: str, legs_with_ids: DataFrame,
 
 
 def deliver_report(spark: SparkSession, rows: DataFrame, out: str, text: str | None = None,
-                   table: str | None = None) -> DataFrame:
+                   table: str | None = None, order: list[str] | None = None) -> DataFrame:
     """Write a report where its readers expect it, and return its rows.
 
     The report is computed once and staged as parquet in ``<out>/rows``; the
@@ -178,9 +179,13 @@ def deliver_report(spark: SparkSession, rows: DataFrame, out: str, text: str | N
     ``<out>/text``), the upsert into the keyed serving table of report
     ``table`` (at ``<out>/table``) and the returned rows all read that copy,
     so nothing stays cached and a lost executor re-reads the staged files.
+    Files are not read back in order, so rows that have one (the columns
+    ``order``) are sorted after reading.
     """
     rows.write.parquet(f"{out}/rows")
     staged = spark.read.parquet(f"{out}/rows")
+    if order:
+        staged = sort_by_key(staged, order)
     if text == "csv":
         write_delimited(staged, f"{out}/text")
     elif text == "tuple":
