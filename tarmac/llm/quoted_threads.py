@@ -65,13 +65,16 @@ def link_quotes(messages: DataFrame) -> DataFrame:
 
 
 def _roots(linked: DataFrame) -> DataFrame:
-    """Follow parents to the first message, doubling the steps in each round."""
+    """Follow parents to the first message, doubling the steps in each round.
+
+    Only messages that have not reached it take part in the next round.
+    """
     reached = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("conversation_id"),
-                            F.col("parent_id").isNotNull().cast("int").alias("depth"))
-    while True:
-        ahead = reached.select(F.col("message_id").alias("conversation_id"), F.col("conversation_id").alias("next"), F.col("depth").alias("more"))
-        further = staged(reached.join(ahead, "conversation_id").select(
-            "message_id", F.col("next").alias("conversation_id"), (F.col("depth") + F.col("more")).alias("depth"), "more"), "message-roots")
-        reached = further.drop("more")
-        if further.where("more > 0").isEmpty():
-            return reached
+                            F.col("parent_id").isNotNull().cast("int").alias("depth"), F.col("parent_id").isNull().alias("done"))
+    while not reached.where("not done").isEmpty():
+        ahead = reached.select(F.col("message_id").alias("conversation_id"), F.col("conversation_id").alias("next"),
+                               F.col("depth").alias("more"), F.col("done").alias("ends"))
+        further = reached.where("not done").join(ahead, "conversation_id").select(
+            "message_id", F.col("next").alias("conversation_id"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("done"))
+        reached = staged(reached.where("done").unionByName(further), "message-roots")
+    return reached.drop("done")
