@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.rounding import rounded_ratio, to_hundredths
+from tarmac.functions.rounding import exact_sum, rounded_ratio
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -55,19 +55,15 @@ def rounded_mean_by(df: DataFrame, keys: str | Sequence[str], value: str,
 
     ``missing="zero"`` counts a NULL value as 0; ``missing="skip"`` ignores it
     (a key whose values are all NULL gets a NULL mean).  The mean is computed
-    from an exact integer total, see ``tarmac.functions.rounding``.
+    from the exact total, see ``tarmac.functions.rounding``; a key with a value
+    of more than 22 digits before the point gets a NULL mean.
     """
     if missing not in ("zero", "skip"):
         raise ValueError("missing must be 'zero' or 'skip'")
     k = _keys(keys)
-    cents = to_hundredths(value)
-    if missing == "zero":
-        cents = F.coalesce(cents, F.lit(0).cast("long"))
-        n = F.count(F.lit(1))
-    else:
-        n = F.count(cents)
+    counted = F.coalesce(value, F.lit(0.0)) if missing == "zero" else F.col(value)
     sums = (_without_null_keys(df, k).groupBy(*k)
-            .agg(F.sum(cents).alias("_total"), n.alias("_n")))
+            .agg(exact_sum(counted).alias("_total"), F.count(counted).alias("_n")))
     return sums.select(*k, rounded_ratio("_total", "_n").alias(name or f"avg_{value}"))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.labels import route_label
-from tarmac.functions.rounding import rounded_ratio, to_hundredths
+from tarmac.functions.rounding import EXACT, add_exact, exact_sum, rounded_ratio
 from tarmac.sinks.tables import VersionedTable
 from tarmac.streaming.records import batch_index, batch_start, flight_records
 from tarmac.streaming.runner import run_checkpointed
@@ -44,7 +44,7 @@ def delay_table_schema(report: str) -> T.StructType:
         T.StructField("avg_dep_delay", T.DoubleType()),
         T.StructField("batch_start", T.TimestampType()),
         T.StructField("n", T.LongType()),
-        T.StructField("total", T.LongType()),
+        T.StructField("total", EXACT),
     ]
     return T.StructType(fields)
 
@@ -65,13 +65,13 @@ def batch_sums(messages: DataFrame, report: str, cumulative: bool = False) -> Da
     keys = REPORT_KEYS[report]
     rows = _keyed(flight_records(messages), report).select(
         *keys, batch_index("ts").alias("_batch"),
-        F.coalesce(to_hundredths("dep_delay"), F.lit(0).cast("long")).alias("_cents"))
+        F.coalesce("dep_delay", F.lit(0.0)).alias("_delay"))
     if cumulative:
         return rows.groupBy(*keys).agg(F.max("_batch").alias("_batch"),
                                        F.count(F.lit(1)).alias("n"),
-                                       F.sum("_cents").alias("total"))
+                                       exact_sum("_delay").alias("total"))
     per_batch = rows.groupBy(*keys, "_batch").agg(F.count(F.lit(1)).alias("n"),
-                                                  F.sum("_cents").alias("total"))
+                                                  exact_sum("_delay").alias("total"))
     latest = per_batch.groupBy(*keys).agg(F.max(F.struct("_batch", "n", "total")).alias("_l"))
     return latest.select(*keys, "_l._batch", "_l.n", "_l.total")
 
@@ -85,16 +85,18 @@ def merge_delays(stored: DataFrame | None, fresh: DataFrame, report: str,
     if stored is None:
         joined = fresh.select(*keys, F.lit(None).cast("long").alias("s_batch"),
                               F.lit(None).cast("long").alias("s_n"),
-                              F.lit(None).cast("long").alias("s_total"), "f_batch", "f_n",
+                              F.lit(None).cast(EXACT).alias("s_total"), "f_batch", "f_n",
                               "f_total")
     else:
         old = stored.select(*keys, batch_index("batch_start").alias("s_batch"),
                             F.col("n").alias("s_n"), F.col("total").alias("s_total"))
         joined = old.join(fresh, on=keys, how="full_outer")
     s_batch, f_batch = F.col("s_batch"), F.col("f_batch")
+    both = add_exact(F.col("s_total"), F.col("f_total"))
     if cumulative:
         n = F.coalesce(F.col("s_n"), F.lit(0)) + F.coalesce(F.col("f_n"), F.lit(0))
-        total = F.coalesce(F.col("s_total"), F.lit(0)) + F.coalesce(F.col("f_total"), F.lit(0))
+        total = (F.when(F.col("s_n").isNull(), F.col("f_total")).when(F.col("f_n").isNull(), F.col("s_total"))
+                 .otherwise(both))
         batch = F.greatest(s_batch, f_batch)
     else:
         take_fresh = s_batch.isNull() | (f_batch > s_batch)
@@ -102,10 +104,10 @@ def merge_delays(stored: DataFrame | None, fresh: DataFrame, report: str,
         n = (F.when(f_batch.isNull(), F.col("s_n")).when(take_fresh, F.col("f_n"))
              .when(combine, F.col("s_n") + F.col("f_n")).otherwise(F.col("s_n")))
         total = (F.when(f_batch.isNull(), F.col("s_total")).when(take_fresh, F.col("f_total"))
-                 .when(combine, F.col("s_total") + F.col("f_total")).otherwise(F.col("s_total")))
+                 .when(combine, both).otherwise(F.col("s_total")))
         batch = F.greatest(s_batch, f_batch)
     merged = joined.select(*keys, batch.alias("_batch"), n.cast("long").alias("n"),
-                           total.cast("long").alias("total"))
+                           total.cast(EXACT).alias("total"))
     return merged.select(*keys, rounded_ratio("total", "n").alias("avg_dep_delay"),
                          batch_start("_batch").alias("batch_start"), "n", "total")
 

@@ -32,7 +32,8 @@ def test_rounded_ratio_is_exact(spark):
         base = count * rng.randint(-10**4, 10**4) + count // 2
         pairs.append((base + rng.choice([-1, 0, 1]), count))
     df = spark.createDataFrame(pairs, "t long, n long")
-    got = [(r["t"], r["n"], r["m"]) for r in df.select("t", "n", rounded_ratio("t", "n").alias("m"))
+    exact = df.withColumn("minutes", F.expr("cast(t AS DECIMAL(20,0)) * 0.01").cast("decimal(38,16)"))
+    got = [(r["t"], r["n"], r["m"]) for r in exact.select("t", "n", rounded_ratio("minutes", "n").alias("m"))
            .collect()]
     for total, count, value in got:
         assert value == half_up_hundredths(total, count), (total, count, value)

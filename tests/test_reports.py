@@ -86,6 +86,30 @@ def test_exact_half_up_rounding(spark):
     assert got["c"] == 0.0 and str(got["d"]) == "0.0"
 
 
+def test_means_use_every_decimal_and_survive_enormous_delays(spark):
+    from tarmac.operators.aggregates import rounded_mean_by
+    values = [("a", 1.004), ("a", 1.004), ("a", 1.007), ("big", 99999999999999999999.0), ("big", None),
+              ("too big", 1e30), ("too big", 1.0), ("none", None)]
+    df = spark.createDataFrame(values, "k string, v double")
+    assert dict(rows(rounded_mean_by(df, "k", "v", "m"))) == {"a": 1.01, "big": 1e20, "too big": None, "none": None}
+    assert dict(rows(rounded_mean_by(df, "k", "v", "m", missing="zero"))) == {"a": 1.01, "big": 5e19, "too big": None, "none": 0.0}
+
+
+def test_cumulative_means_add_exact_totals(spark):
+    import datetime
+    from tarmac.schema import MESSAGE_SCHEMA
+    from tarmac.streaming.delays import batch_sums, merge_delays
+
+    def sums(*delays):  # flight records made up for the test
+        at = datetime.datetime(2022, 12, 31)
+        messages = [("ontime-east", None, f"1,AA,10,2022-01-01,ORD,LAX,0805,{d},1030,0.00,1.00", at) for d in delays]
+        return batch_sums(spark.createDataFrame(messages, MESSAGE_SCHEMA), "origin_carrier", cumulative=True)
+
+    stored = merge_delays(None, sums("1.004", "1.004"), "origin_carrier", cumulative=True)
+    merged = merge_delays(stored, sums("1.007"), "origin_carrier", cumulative=True)
+    assert [r.avg_dep_delay for r in merged.collect()] == [1.01]
+
+
 def test_top_k_ties_and_nulls(spark):
     from tarmac.operators.ranking import bottom_k, top_k
     df = spark.createDataFrame([("A", 3), ("B", 3), ("C", 1), ("D", None)], "k string, m long")
