@@ -50,21 +50,25 @@ def mean_by(df: DataFrame, keys: str | Sequence[str], value: str,
 
 
 def rounded_mean_by(df: DataFrame, keys: str | Sequence[str], value: str,
-                    name: str | None = None, missing: str = "skip") -> DataFrame:
+                    name: str | None = None, missing: str = "skip",
+                    count_name: str | None = None) -> DataFrame:
     """Mean of ``value`` per key, rounded to 0.01 with halves away from zero.
 
     ``missing="zero"`` counts a NULL value as 0; ``missing="skip"`` ignores it
     (a key whose values are all NULL gets a NULL mean).  The mean is computed
     from the exact total, see ``tarmac.functions.rounding``; a key with a value
-    of more than 22 digits before the point gets a NULL mean.
+    of more than 22 digits before the point gets a NULL mean.  ``count_name``
+    adds the number of rows, missing values included.
     """
     if missing not in ("zero", "skip"):
         raise ValueError("missing must be 'zero' or 'skip'")
     k = _keys(keys)
     counted = F.coalesce(value, F.lit(0.0)) if missing == "zero" else F.col(value)
     sums = (_without_null_keys(df, k).groupBy(*k)
-            .agg(exact_sum(counted).alias("_total"), F.count(counted).alias("_n")))
-    return sums.select(*k, rounded_ratio("_total", "_n").alias(name or f"avg_{value}"))
+            .agg(exact_sum(counted).alias("_total"), F.count(counted).alias("_n"),
+                 F.count(F.lit(1)).alias("_rows")))
+    rows = [F.col("_rows").alias(count_name)] if count_name else []
+    return sums.select(*k, *rows, rounded_ratio("_total", "_n").alias(name or f"avg_{value}"))
 
 
 def join_aggregates(counts: DataFrame, sums: DataFrame, keys: str | Sequence[str]) -> DataFrame:

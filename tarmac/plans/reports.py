@@ -161,17 +161,10 @@ def duplicate_lines(classified: DataFrame) -> DataFrame:
     """Kept flight lines delivered more than once, with their copies.
 
     ``classified`` is the output of ``tarmac.operators.classify_lines``.
-    Comparing whole line texts would shuffle every line; instead the lines'
-    64-bit hashes are counted first (a shuffle of one small row per hash per
-    task), and only lines whose hash occurs more than once are grouped by
-    their exact text.  Columns: ``value, copies, first_line_id, last_line_id``.
+    Lines are parsed once and grouped by their exact text.  Columns: ``value,
+    copies, first_line_id, last_line_id``.
     """
-    kept = classified.where(F.col("reason").isNull()).select(
-        "line_id", "value", F.xxhash64("value").alias("_hash"))
-    repeated = (kept.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("_hash"))
-    candidates = kept.join(repeated, on="_hash", how="left_semi")
-    groups = candidates.groupBy("value").agg(
+    groups = classified.where(F.col("reason").isNull()).groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"), F.min("line_id").alias("first_line_id"),
         F.max("line_id").alias("last_line_id"))
     return groups.where(F.col("copies") > 1)
@@ -207,8 +200,5 @@ def carrier_delay_trend(flights: DataFrame) -> DataFrame:
     dated = flights.where(F.col("flight_date").isNotNull()).select(
         "carrier", F.year("flight_date").alias("year"), F.month("flight_date").alias("month"),
         "arr_delay")
-    counts = count_by(dated, ["carrier", "year", "month"], "flights")
-    means = rounded_mean_by(dated, ["carrier", "year", "month"], "arr_delay", "avg_arr_delay",
-                            missing="skip")
-    return counts.join(means, on=["carrier", "year", "month"]).select(
-        "carrier", "year", "month", "flights", "avg_arr_delay")
+    return rounded_mean_by(dated, ["carrier", "year", "month"], "arr_delay", "avg_arr_delay",
+                           missing="skip", count_name="flights")
