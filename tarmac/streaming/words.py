@@ -4,22 +4,22 @@ Windows are ``length`` long, start every ``slide``, are aligned to the epoch
 and half-open; a word occurrence counts in every window that holds its
 message time.
 
-Streaming (``start_sliding_word_count``) uses Spark's stateful aggregation
-keyed by (window end, word) with a watermark: the state store keeps only
-windows that late data can still reach, and ``update`` mode emits each
-changed count.  Each micro-batch's changes are committed as one version of
-a change log named after the batch id, and readers take the newest count of
-every (window, word), so a replayed batch changes nothing.
-
-The bounded replay (``sliding_word_count``) avoids the 300-fold fan-out of
-raw tokens: it counts each word per ``slide``-long pane, keeps only the
-points where a word's window count changes, and turns running sums of those
-changes into stretches of window ends with a constant count.
+Both forms count each word once per ``slide``-long pane and build the windows
+from those counts, which avoids the 300-fold fan-out of raw tokens: only the
+points where a word's window count changes are kept, and running sums of those
+changes give stretches of window ends with a constant count.
+
+Streaming (``start_sliding_word_count``) keeps the pane counts in Spark's
+stateful aggregation with a watermark: the state store holds only panes that
+late data can still reach, and ``update`` mode emits each changed count.  Each
+micro-batch's changes are committed as one version of a change log named after
+the batch id, so a replayed batch changes nothing.  Readers take the newest
+count of every pane and word and build the windows (``read_word_counts``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -30,9 +30,8 @@ from tarmac.streaming.runner import run_checkpointed
 
 _MICROS = 1_000_000
 
-WORD_COUNT_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()),
+PANE_COUNT_SCHEMA = T.StructType([
+    T.StructField("pane_end", T.TimestampType()),
     T.StructField("word", T.StringType()),
     T.StructField("n", T.LongType()),
 ])
@@ -45,7 +44,21 @@ def message_words(messages: DataFrame) -> DataFrame:
 
 def sliding_word_count(messages: DataFrame, length_seconds: int = 600,
                        slide_seconds: int = 2, chunk_windows: int = 6) -> DataFrame:
-    """Word counts per sliding window over a bounded set of messages.
+    """Word counts per sliding window over a bounded set of messages."""
+    words = message_words(messages)
+    panes = (words.groupBy(_pane(slide_seconds).alias("pane"), "word")
+             .agg(F.count(F.lit(1)).alias("n")))
+    return windows_of_panes(panes, length_seconds, slide_seconds, chunk_windows)
+
+
+def _pane(slide_seconds: int) -> Column:
+    """Number of the ``slide``-long pane since the epoch that holds ``ts``."""
+    return F.floor(F.unix_micros("ts") / F.lit(slide_seconds * _MICROS)).cast("long")
+
+
+def windows_of_panes(panes: DataFrame, length_seconds: int = 600, slide_seconds: int = 2,
+                     chunk_windows: int = 6) -> DataFrame:
+    """Word counts per sliding window from counts per pane (``pane, word, n``).
 
     A word's count in the window ending at pane ``e`` changes only where one
     of its panes enters (``pane + 1``) or leaves (``pane + 1 + K``, with K
@@ -64,10 +77,6 @@ def sliding_word_count(messages: DataFrame, length_seconds: int = 600,
     per_window = length_seconds // slide_seconds
     chunk = per_window * max(int(chunk_windows), 1)
     slide_us = slide_seconds * _MICROS
-    words = message_words(messages)
-    panes = (words.groupBy(F.floor(F.unix_micros("ts") / F.lit(slide_us)).cast("long")
-                           .alias("pane"), "word")
-             .agg(F.count(F.lit(1)).alias("n")))
     changes = panes.select("word", F.inline(F.array(
         F.struct((F.col("pane") + 1).alias("pos"), F.col("n").alias("d")),
         F.struct((F.col("pane") + 1 + per_window).alias("pos"), (-F.col("n")).alias("d")))))
@@ -106,88 +115,59 @@ def _seconds(duration: str) -> int:
     return int(number) * scale
 
 
-def windowed_counts(messages: DataFrame, length: str = "10 minutes", slide: str = "2 seconds",
-                    lateness: str = "30 minutes") -> DataFrame:
-    """The streaming aggregate: counts per (window, word) under a watermark.
+def pane_counts(messages: DataFrame, slide: str = "2 seconds",
+                lateness: str = "30 minutes") -> DataFrame:
+    """The streaming aggregate: counts per pane and word under a watermark.
 
-    Each word occurrence is spread over the ends of the windows holding it
-    with ``explode(sequence(...))``, a compact generator, rather than
-    ``window()``, whose 300-way expansion exceeds the code generator's method
-    size and falls back to interpreted execution.  The watermark is set on
-    the window end; its delay is ``lateness`` plus the window length, so a
-    message up to ``lateness`` behind the newest one still reaches all of
-    its windows, and windows older than that are evicted from state.
+    The watermark is set on the pane's end, so its delay is ``lateness`` plus
+    one pane; panes older than that are evicted from state.
     """
-    length_s, slide_s = _seconds(length), _seconds(slide)
-    if length_s % slide_s:
-        raise ValueError("the window length must be a multiple of the slide")
-    per_window = length_s // slide_s
-    slide_us = slide_s * _MICROS
-    pane = F.floor(F.unix_micros("ts") / F.lit(slide_us)).cast("long")
-    words = message_words(messages).select(pane.alias("pane"), "word")
-    end_panes = words.select(
-        F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + per_window)).alias("end_pane"),
-        "word")
-    ends = end_panes.select(
-        F.timestamp_micros(F.col("end_pane") * F.lit(slide_us)).alias("window_end"), "word")
-    delay = f"{_seconds(lateness) + length_s} seconds"
-    counts = (ends.withWatermark("window_end", delay)
-              .groupBy("window_end", "word").agg(F.count(F.lit(1)).alias("n")))
-    return counts.select(
-        (F.col("window_end") - F.expr(f"INTERVAL {length_s} SECONDS")).alias("window_start"),
-        "window_end", "word", "n")
-
-
-def word_count_batch_writer(table_path: str, compact_every: int | None = 100):
+    slide_s = _seconds(slide)
+    end = F.timestamp_micros((_pane(slide_s) + 1) * F.lit(slide_s * _MICROS))
+    return (message_words(messages).select(end.alias("pane_end"), "word")
+            .withWatermark("pane_end", f"{_seconds(lateness) + slide_s} seconds")
+            .groupBy("pane_end", "word").agg(F.count(F.lit(1)).alias("n")))
+
+
+def pane_count_batch_writer(table_path: str):
     """The ``foreachBatch`` function appending each batch's changed counts.
 
-    Every ``compact_every`` batches the batch's version holds the newest
-    count of every (window, word) instead, and the versions this writer wrote
-    before it are deleted, so readers scan a bounded change log.  The batch
-    id names the version, so a replayed batch is skipped.
+    The batch id names the version, so a replayed batch is skipped.
     """
-    state: dict[str, VersionedTable] = {}
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table = state.get("table")
-        if table is None:
-            table = state["table"] = VersionedTable(batch.sparkSession, table_path,
-                                                    WORD_COUNT_SCHEMA)
-        if table.has_version(batch_id):
-            return
-        full = bool(compact_every) and (batch_id + 1) % int(compact_every) == 0
-        if not full:
-            table.commit(batch, batch_id)
-            return
-        changes = table.read_all().unionByName(
-            batch.select(*WORD_COUNT_SCHEMA.names).withColumn("_version", F.lit(batch_id)
-                                                              .cast("long")))
-        newest = latest_by_key(changes, ["window_end", "word"], order=["_version"])
-        table.commit(newest.select(*WORD_COUNT_SCHEMA.names), batch_id)
-        table.drop_own_versions_before_last()
+        VersionedTable(batch.sparkSession, table_path, PANE_COUNT_SCHEMA).commit(batch, batch_id)
     return write_batch
 
 
 def start_sliding_word_count(messages: DataFrame, table_path: str, checkpoint: str,
-                             length: str = "10 minutes", slide: str = "2 seconds",
+                             slide: str = "2 seconds",
                              lateness: str = "30 minutes", trigger: dict | None = None,
-                             state_partitions: int | None = None,
-                             compact_every: int | None = 100) -> StreamingQuery:
-    """Count words per sliding window of a message stream into a change log.
+                             state_partitions: int | None = None) -> StreamingQuery:
+    """Count the words of a message stream into a change log of panes.
+
+    ``read_word_counts`` turns the log into sliding windows of any length that
+    is a multiple of ``slide``.
 
     ``lateness`` is how far behind the newest message a message may arrive
     and still be counted in all of its windows.  ``state_partitions`` sizes
     the state store (default: the session's shuffle partitions).
     """
-    counts = windowed_counts(messages, length, slide, lateness)
+    counts = pane_counts(messages, slide, lateness)
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        word_count_batch_writer(table_path, compact_every))
+        pane_count_batch_writer(table_path))
     return run_checkpointed(writer, checkpoint, trigger=trigger,
                             state_partitions=state_partitions, spark=messages.sparkSession)
 
 
-def read_word_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current count per (window, word): the newest change of each."""
-    changes = VersionedTable(spark, table_path, WORD_COUNT_SCHEMA).read_all()
-    newest = latest_by_key(changes, ["window_end", "word"], order=["_version"])
-    return newest.select("window_start", "window_end", "word", "n")
+def read_word_counts(spark: SparkSession, table_path: str, length: str = "10 minutes",
+                     slide: str = "2 seconds") -> DataFrame:
+    """Current count per (window, word), from the newest count of each pane.
+
+    ``slide`` is the one that the stream was started with.
+    """
+    slide_s = _seconds(slide)
+    changes = VersionedTable(spark, table_path, PANE_COUNT_SCHEMA).read_all()
+    newest = latest_by_key(changes, ["pane_end", "word"], order=["_version"])
+    pane = F.floor(F.unix_micros("pane_end") / F.lit(slide_s * _MICROS)).cast("long") - 1
+    return windows_of_panes(newest.select(pane.alias("pane"), "word", "n"),
+                            _seconds(length), slide_s)
