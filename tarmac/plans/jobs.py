@@ -33,9 +33,12 @@ LEGS_YEAR = 2021
 FIRST_UPSERT_YEAR = 2021
 SECOND_UPSERT_YEAR = 2022
 
+# A backlog is read in micro-batches of at most this many files.
+FILES_PER_BATCH = 1000
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sources.spread_small_input(sources.flight_lines(spark, tables_dir))
+    return sources.spread_input(sources.flight_lines(spark, tables_dir))
 
 
 def _flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +48,8 @@ def _flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _topic_stream(spark: SparkSession, tables_dir: str, table: str, topics, **options) -> DataFrame:
     """A stored message table, one file or a folder of files, read as a topic stream."""
     # File streams take patterns and folders only; the braces make a pattern of one path.
-    return subscribe(spark, f"{tables_dir}/{{{table}.parquet}}", topics, stream=True, **options)
+    return subscribe(spark, f"{tables_dir}/{{{table}.parquet}}", topics, stream=True,
+                     maxFilesPerTrigger=FILES_PER_BATCH, **options)
 
 
 def _word_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,8 +70,7 @@ def refine_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines with the first reason that applies, from the quarantine."""
-    outcome = pipelines.refine_to_folders(_lines(spark, tables_dir), fresh_path(spark, "refine"))
-    return outcome.rejects()
+    return pipelines.quarantine(_lines(spark, tables_dir), fresh_path(spark, "quarantine"))
 
 
 def refine_flights_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +155,10 @@ def sum_by(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.carrier_counts_with_totals(_flights(spark, tables_dir))
+    # Both aggregates read the staged columns, so the lines are parsed once.
+    path = fresh_path(spark, "carrier-delays")
+    _flights(spark, tables_dir).select("carrier", "arr_delay").write.parquet(path)
+    return reports.carrier_counts_with_totals(spark.read.parquet(path))
 
 
 def mean_by(spark: SparkSession, tables_dir: str) -> DataFrame:

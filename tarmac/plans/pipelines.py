@@ -22,7 +22,7 @@ from tarmac.operators.cleaning import classify_lines
 from tarmac.operators.ranking import sort_by_key
 from tarmac.plans import reports
 from tarmac.schema import FLIGHT_FIELDS, LEG_COLUMNS, LEG_KEY, LEG_SCHEMA
-from tarmac.sinks.tables import VersionedTable, distribute_for_write, upsert_table
+from tarmac.sinks.tables import VersionedTable, distribute_for_write, upsert_table, upsert_to_store
 from tarmac.sinks.text import write_delimited, write_lines, write_tuple_text
 
 log = logging.getLogger(__name__)
@@ -92,6 +92,17 @@ def refine_to_folders(lines: DataFrame, out_root: str,
     return outcome
 
 
+def quarantine(lines: DataFrame, out_path: str) -> DataFrame:
+    """Write the rejected lines alone, in a folder for each reason, and return them.
+
+    Columns: ``line_id, value, reason``.
+    """
+    rejects = (classify_lines(lines).where(F.col("reason").isNotNull())
+               .select("line_id", "value", "reason"))
+    rejects.write.partitionBy("reason").parquet(out_path)
+    return lines.sparkSession.read.schema(rejects.schema).parquet(out_path)
+
+
 class RejectedLinesError(ValueError):
     """Raised by strict cleaning when a line other than a header is rejected."""
 
@@ -171,7 +182,8 @@ def upsert_legs(spark: SparkSession, table_path: str, legs_with_ids: DataFrame,
 
 
 def deliver_report(spark: SparkSession, rows: DataFrame, out: str, text: str | None = None,
-                   table: str | None = None, order: list[str] | None = None) -> DataFrame:
+                   table: str | None = None, order: list[str] | None = None,
+                   store: dict | None = None) -> DataFrame:
     """Write a report where its readers expect it, and return its rows.
 
     The report is computed once and staged as parquet in ``<out>/rows``; the
@@ -180,7 +192,8 @@ def deliver_report(spark: SparkSession, rows: DataFrame, out: str, text: str | N
     ``table`` (at ``<out>/table``) and the returned rows all read that copy,
     so nothing stays cached and a lost executor re-reads the staged files.
     Files are not read back in order, so rows that have one (the columns
-    ``order``) are sorted after reading.
+    ``order``) are sorted after reading.  ``store`` holds the arguments of
+    ``upsert_to_store`` for a report that also goes to a connector's table.
     """
     rows.write.parquet(f"{out}/rows")
     staged = spark.read.parquet(f"{out}/rows")
@@ -192,6 +205,8 @@ def deliver_report(spark: SparkSession, rows: DataFrame, out: str, text: str | N
         write_tuple_text(staged, f"{out}/text")
     if table:
         upsert_report(spark, f"{out}/table", table, staged)
+    if store:
+        upsert_to_store(staged, **store)
     return staged
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.session import ensure_checkpoint_dir
+from tarmac.session import fresh_path
 
 _VERSION_PREFIX = "v="
 
@@ -70,29 +70,12 @@ def _partition_value(text: str, dtype: T.DataType):
     return text
 
 
-# Inputs estimated below this size are written with every partition value
-# in one task; larger ones are rebalanced by adaptive execution.
-SMALL_WRITE_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (no job is run)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def distribute_for_write(df: DataFrame, column: str,
-                         small_bytes: int = SMALL_WRITE_BYTES) -> DataFrame:
+def distribute_for_write(df: DataFrame, column: str) -> DataFrame:
     """Arrange rows so a write partitioned by ``column`` makes few, even files.
 
-    Up to ``small_bytes`` (the optimizer's estimate, checked like a broadcast
-    threshold) rows are hash-partitioned by ``column`` over the cluster's
-    parallelism: each value lands in one task and every core writes at once.
-    A larger input uses the ``rebalance`` hint instead, so adaptive
-    execution splits a hot value (one date holding a third of the rows)
-    across tasks and sizes the files.
+    Adaptive execution sizes the tasks from the rows it sees, and splits a hot
+    value (one date holding a third of the rows) over several of them.
     """
-    if estimated_bytes(df) <= small_bytes:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, column)
     return df.hint("rebalance", column)
 
 
@@ -172,14 +155,16 @@ class VersionedTable:
         return reduce(lambda a, b: a.unionByName(b), parts).select(*self.schema.names)
 
     def read_all(self) -> DataFrame:
-        """Every committed version's rows, with the version number as ``_version``."""
+        """Every committed version's rows, with the version number as ``_version``.
+
+        One scan reads all versions of an unpartitioned table.
+        """
         versions = self.committed()
-        parts = [self.spark.read.schema(self.schema).parquet(folder)
-                 .withColumn("_version", F.lit(number).cast("long"))
-                 for number, folder in sorted(versions.items())]
-        if not parts:
+        if not versions:
             return self.empty().withColumn("_version", F.lit(None).cast("long"))
-        return reduce(lambda a, b: a.unionByName(b), parts)
+        number = F.regexp_extract(F.col("_metadata.file_path"), f"/{_VERSION_PREFIX}([0-9]+)_[^/]*/[^/]*$", 1)
+        return (self.spark.read.schema(self.schema).parquet(*versions.values())
+                .withColumn("_version", number.cast("long")))
 
     # -- writing --------------------------------------------------------
     def commit(self, df: DataFrame, version: int | None = None) -> int:
@@ -227,16 +212,33 @@ class VersionedTable:
             _delete(self.spark, self.written.pop(0))
 
     def drop_own_old_versions(self, keep: int = 10) -> None:
-        """Delete versions this object wrote, except the newest ``keep``.
+        """Delete what has been replaced in versions this object wrote, except its newest ``keep``.
 
-        Only an unpartitioned table's versions are full copies, so only then
-        is an older version of no further use.  Versions written by other
-        runs or writers are never touched.
+        Every version of an unpartitioned table replaces the ones before it.
+        In a partitioned table a partition's folder goes once a newer version
+        has that partition, and a version goes with its last partition.
+        Versions written by other runs or writers are never touched.
         """
-        if self.partition_by is not None:
+        old = self.written[:max(len(self.written) - keep, 0)]
+        if not old:
             return
-        while len(self.written) > keep:
-            _delete(self.spark, self.written.pop(0))
+        if self.partition_by is None:
+            for folder in old:
+                _delete(self.spark, folder)
+                self.written.remove(folder)
+            return
+        prefix = f"{self.partition_by}="
+        newer: set[str] = set()
+        for _, folder in sorted(self.committed().items(), reverse=True):
+            names = {n for n in _list_dirs(self.spark, folder) if n.startswith(prefix)}
+            if folder in old:
+                if names <= newer:
+                    _delete(self.spark, folder)
+                    self.written.remove(folder)
+                else:
+                    for name in names & newer:
+                        _delete(self.spark, f"{folder}/{name}")
+            newer |= names
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str],
@@ -289,16 +291,13 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
                  schema: T.StructType, order: Sequence[str] | None = None,
                  base: DataFrame | None = None, partition_by: str | None = None,
                  version: int | None = None, keep_newer: bool = False,
-                 unique: bool = False, table: VersionedTable | None = None,
-                 rewrite_all: bool = False) -> VersionedTable:
+                 unique: bool = False, table: VersionedTable | None = None) -> VersionedTable:
     """Upsert ``updates`` into the serving table at ``path``.
 
     Columns are matched by name.  ``base`` is the table's content before
     its first version (for example an existing store), read in place.  With
-    ``partition_by`` only the partitions that receive updates are rewritten,
-    unless ``rewrite_all`` asks for a version holding every partition (a
-    compaction folded into this commit).  ``version`` makes the call
-    idempotent: a version already committed is not written again.  ``table``
+    ``partition_by`` only the partitions that receive updates are read and
+    rewritten.  ``version`` makes the call idempotent: a version already committed is not written again.  ``table``
     reuses a table object across calls, so it remembers what it wrote.
     """
     if table is None:
@@ -308,23 +307,25 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     current = table.read()
     clean = updates.dropna(how="any", subset=list(keys))
     newest = clean if unique else latest_by_key(clean, keys, order).select(*clean.columns)
+    staged = None
     if partition_by and current is not None:
         # A partitioned table is the large case (a row per flight): the
         # reduced updates feed the touched partitions, the anti join and the
-        # union, so they are checkpointed to the shared folder once instead
-        # of recomputing the source for each branch.  A new table has no
-        # current rows, and then the updates are read only once.
-        ensure_checkpoint_dir(spark)
-        newest = newest.checkpoint(eager=True)
-    if current is not None and partition_by and not rewrite_all:
-        touched = newest.select(partition_by).dropna().distinct()
-        current = current.join(touched, on=partition_by, how="left_semi")
+        # union, so they are written to the shared folder once instead of
+        # recomputing the source for each branch.  The touched partitions are
+        # as few as the folders this commit writes; as literals they keep the
+        # scan from opening any other.
+        staged = fresh_path(spark, "updates")
+        newest.write.parquet(staged)
+        newest = spark.read.schema(newest.schema).parquet(staged)
+        touched = [r[0] for r in newest.select(partition_by).dropna().distinct().collect()]
+        current = current.where(F.col(partition_by).isin(touched))
     merged = upsert(current, newest, keys, order, keep_newer, unique=True)
     if partition_by:
         merged = distribute_for_write(merged, partition_by)
     table.commit(merged.select(*schema.names), version)
-    if rewrite_all:
-        table.drop_own_versions_before_last()
+    if staged:
+        _delete(spark, staged)
     return table
 
 

@@ -5,43 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.session import fresh_path
 
-def files_with_byte_order_mark(spark: SparkSession, path: str) -> list[str]:
-    """Files under ``path`` that start with a UTF-8 byte-order mark.
 
-    The listing is distributed and each task reads three bytes per file; the
-    contents are never loaded.  Names come back as Spark's file URIs.
+def files_with_byte_order_mark(spark: SparkSession, path: str) -> DataFrame:
+    """Files under ``path`` that start with a UTF-8 byte-order mark, as ``_file``.
+
+    The tasks read three bytes of each file, never its contents.  A file on a
+    filesystem that pyarrow cannot open fails the job.
     """
-    def has_mark(batches):
-        import logging
+    def marked(batches):
+        import re
 
-        import pandas as pd
         import pyarrow.fs as pafs
 
         for frame in batches:
-            flagged = []
-            for uri in frame["path"]:
-                target = uri
-                if uri.startswith("file:/") and not uri.startswith("file://"):
-                    target = "file://" + uri[len("file:"):]
-                try:
-                    filesystem, local = pafs.FileSystem.from_uri(target)
-                    with filesystem.open_input_stream(local) as stream:
-                        flagged.append(stream.read(3) == b"\xef\xbb\xbf")
-                except (OSError, ValueError) as error:
-                    # A filesystem pyarrow cannot open: read the file as usual,
-                    # without restoring a mark.
-                    logging.getLogger("tarmac.sources").warning(
-                        "cannot check %s for a byte-order mark: %s", uri, error)
-                    flagged.append(False)
-            yield pd.DataFrame({"path": frame["path"], "bom": flagged})
+            flags = []
+            for uri in frame["_file"]:
+                filesystem, name = pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+                with filesystem.open_input_stream(name) as stream:
+                    flags.append(stream.read(3) == b"\xef\xbb\xbf")
+            yield frame[flags]
 
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .load(path).select("path"))
-    flagged = listing.mapInPandas(has_mark, "path string, bom boolean")
-    names = [r["path"] for r in flagged.where(F.col("bom")).select("path").collect()]
-    jvm = spark.sparkContext._jvm
-    return [jvm.org.apache.hadoop.fs.Path(n).toUri().toString() for n in names]
+               .load(path).select(F.col("_metadata.file_path").alias("_file")))
+    found = fresh_path(spark, "marked-files")
+    listing.mapInPandas(marked, "_file string").write.parquet(found)
+    return spark.read.schema("_file string").parquet(found)
 
 
 def scan_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataFrame:
@@ -55,13 +45,14 @@ def scan_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataF
     file.  Files that begin with one are found by reading their first three
     bytes, and only their rows pass through a small Arrow-batched step that
     puts the mark back on the first line; all other files are read as usual.
-    A file on a filesystem that pyarrow cannot open is read without the check
-    (a warning is logged).
+    A filesystem that pyarrow cannot open raises an error.
     """
     raw = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
            .select("value", F.col("_metadata.file_path").alias("_file"),
                    F.col("_metadata.file_block_start").alias("_start")))
-    marked_files = files_with_byte_order_mark(spark, path)
+    # A broadcast keeps the lines in file order.  These are some of the file
+    # names that the listing of the scan holds anyway.
+    marked_files = F.broadcast(files_with_byte_order_mark(spark, path))
 
     def restore_first_mark(batches):
         # Rows of one split arrive in file order, so the first row seen with
@@ -75,9 +66,9 @@ def scan_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataF
             seen.update(first_split["_file"].unique())
             yield frame
 
-    if marked_files:
-        plain = raw.where(~F.col("_file").isin(marked_files))
-        marked = raw.where(F.col("_file").isin(marked_files)).mapInPandas(
+    if not marked_files.isEmpty():
+        plain = raw.join(marked_files, "_file", "left_anti")
+        marked = raw.join(marked_files, "_file", "left_semi").mapInPandas(
             restore_first_mark, "value string, _file string, _start long")
         raw = plain.unionByName(marked)
     if with_path:

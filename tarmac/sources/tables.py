@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 from tarmac.schema import (DELAY_STORE_SCHEMA, FLIGHT_LINES_SCHEMA, LEG_SCHEMA,
                            MESSAGE_SCHEMA, WORD_MESSAGE_SCHEMA)
 
+# Session setting: partitions to spread raw lines over before they are parsed.
+INPUT_PARTITIONS = "spark.tarmac.inputPartitions"
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "flight_lines": FLIGHT_LINES_SCHEMA,
     "flight_messages": MESSAGE_SCHEMA,
@@ -39,22 +42,16 @@ def flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "flight_lines")
 
 
-def spread_small_input(df: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Spread a batch input that arrived in fewer partitions than the cluster has cores.
+def spread_input(df: DataFrame) -> DataFrame:
+    """Deal rows over as many partitions as the setting ``INPUT_PARTITIONS`` says.
 
     Unsplittable inputs (a gzip CSV, a parquet file written as one row group)
-    are read by one task per file, which leaves most cores idle while the
-    lines are parsed.  A round-robin repartition to the cluster's parallelism
-    fixes that for a small shuffle.  An input that already has at least that
-    many partitions, as any large table does, is returned unchanged, so at
-    scale this adds nothing.
+    are read by one task per file, which leaves most cores idle while lines
+    are parsed.  Set it where that is so, at the price of a shuffle of the
+    raw text.  Unset, the input stays as it is read.
     """
-    if df.isStreaming:
-        return df
-    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def lines_of_year(lines: DataFrame, year: int, root: str = "ontime") -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.labels import route_label
 from tarmac.functions.rounding import EXACT, add_exact, exact_sum, rounded_ratio
-from tarmac.sinks.tables import VersionedTable
+from tarmac.sinks.tables import VersionedTable, upsert_to_store
 from tarmac.streaming.records import batch_index, batch_start, flight_records
 from tarmac.streaming.runner import run_checkpointed
 
@@ -113,12 +113,16 @@ def merge_delays(stored: DataFrame | None, fresh: DataFrame, report: str,
 
 
 def delay_batch_writer(table_path: str, report: str, cumulative: bool = False,
-                       keep_versions: int = 10):
+                       keep_versions: int = 10, store: dict | None = None):
     """The ``foreachBatch`` function that merges one micro-batch into the table.
 
     Each batch writes a full new version of the (key-bounded) table; the
     writer deletes the versions it wrote itself beyond the newest
     ``keep_versions``, so a long-running stream does not pile up copies.
+
+    ``store`` holds the arguments of ``upsert_to_store``: the means that a
+    batch changed then also go to that connector's table.  A replayed batch
+    sends its rows again, which leaves the same rows there.
     """
     state: dict[str, VersionedTable] = {}
 
@@ -128,28 +132,33 @@ def delay_batch_writer(table_path: str, report: str, cumulative: bool = False,
         if table is None:
             table = state["table"] = VersionedTable(spark, table_path, delay_table_schema(report))
         version = batch_id + 1
-        if table.has_version(version):
-            return
         fresh = batch_sums(batch, report, cumulative)
-        merged = merge_delays(table.read(), fresh, report, cumulative)
-        table.commit(merged, version)
-        table.drop_own_old_versions(keep_versions)
+        if not table.has_version(version):
+            table.commit(merge_delays(table.read(), fresh, report, cumulative), version)
+            table.drop_own_old_versions(keep_versions)
+        if store:
+            keys = REPORT_KEYS[report]
+            changed = table.read().join(fresh.select(*keys), keys, "left_semi")
+            upsert_to_store(changed.select(*keys, "avg_dep_delay"), **store)
     return write_batch
 
 
 def start_delay_stream(messages: DataFrame, report: str, table_path: str, checkpoint: str,
                        cumulative: bool = False, trigger: dict | None = None,
-                       query_name: str | None = None) -> StreamingQuery:
+                       query_name: str | None = None,
+                       store: dict | None = None) -> StreamingQuery:
     """Start the streaming delay report ``report`` over ``messages``.
 
     ``messages`` is a streaming DataFrame with ``value`` and ``ts`` (see
     ``tarmac.sources.read_topic``).  ``trigger`` defaults to two-second
     micro-batches; pass ``{"availableNow": True}`` to process what is there
-    and stop.  The query resumes from ``checkpoint`` after a stop.
+    and stop.  The query resumes from ``checkpoint`` after a stop.  ``store``
+    is passed to ``delay_batch_writer``.
     """
     if report not in REPORT_KEYS:
         raise ValueError(f"unknown report {report!r}")
-    writer = messages.writeStream.foreachBatch(delay_batch_writer(table_path, report, cumulative))
+    writer = messages.writeStream.foreachBatch(
+        delay_batch_writer(table_path, report, cumulative, store=store))
     if query_name:
         writer = writer.queryName(query_name)
     return run_checkpointed(writer, checkpoint, trigger=trigger)

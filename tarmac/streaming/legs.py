@@ -53,19 +53,18 @@ def stream_leg_base(store: DataFrame) -> DataFrame:
 def start_leg_upsert_stream(messages: DataFrame, table_path: str, checkpoint: str,
                             store: DataFrame | None = None,
                             trigger: dict | None = None,
-                            compact_every: int | None = 100) -> StreamingQuery:
+                            keep_versions: int | None = 10) -> StreamingQuery:
     """Upsert the legs of every micro-batch into the legs table at ``table_path``.
 
     ``store`` holds the legs served before the stream started; they are read
-    in place and replaced date by date as the stream rewrites dates.  Every
-    ``compact_every`` batches the table is rewritten whole, so readers list
-    a bounded number of versions.
+    in place and replaced date by date as the stream rewrites dates.  Date
+    folders replaced more than ``keep_versions`` batches ago are deleted.
     """
     base = stream_leg_base(store) if store is not None else None
     return stream_upsert(messages, table_path, LEG_KEY, STREAM_LEG_SCHEMA, checkpoint,
                          order=LEG_ORDER, partition_by="flight_date", base=base,
                          prepare=message_legs, trigger=trigger,
-                         compact_every=compact_every)
+                         keep_versions=keep_versions)
 
 
 def read_leg_table(spark: SparkSession, table_path: str,

@@ -16,7 +16,7 @@ def upsert_batch_writer(table_path: str, keys: Sequence[str], schema: T.StructTy
                         order: Sequence[str] | None = None, partition_by: str | None = None,
                         base: DataFrame | None = None,
                         prepare: Callable[[DataFrame], DataFrame] | None = None,
-                        compact_every: int | None = None):
+                        keep_versions: int | None = 10):
     """A ``foreachBatch`` function upserting each micro-batch by ``keys``.
 
     ``prepare`` turns the raw micro-batch into table rows.  With ``order``,
@@ -24,9 +24,9 @@ def upsert_batch_writer(table_path: str, keys: Sequence[str], schema: T.StructTy
     update survives, so a late update never overwrites a newer one.  The
     batch id names the table version, so a replayed batch is skipped.
 
-    A partitioned table gains a version per batch that readers must list;
-    with ``compact_every`` every such batch writes a full version instead,
-    and the versions this writer wrote before it are deleted.
+    Whatever newer versions have replaced is deleted from the versions this
+    writer wrote, except its newest ``keep_versions`` (None keeps all), so
+    readers list few more versions than the table has partitions.
     """
     state: dict[str, VersionedTable] = {}
 
@@ -37,11 +37,11 @@ def upsert_batch_writer(table_path: str, keys: Sequence[str], schema: T.StructTy
             table = state["table"] = VersionedTable(spark, table_path, schema, partition_by,
                                                     base=base)
         rows = prepare(batch) if prepare else batch
-        full = bool(compact_every) and partition_by is not None and \
-            (batch_id + 1) % int(compact_every) == 0
         upsert_table(spark, table_path, rows, keys, schema, order=order,
                      partition_by=partition_by, version=batch_id + 1,
-                     keep_newer=bool(order), table=table, rewrite_all=full)
+                     keep_newer=bool(order), table=table)
+        if keep_versions:
+            table.drop_own_old_versions(keep_versions)
     return write_batch
 
 
@@ -50,9 +50,9 @@ def stream_upsert(stream: DataFrame, table_path: str, keys: Sequence[str],
                   partition_by: str | None = None, base: DataFrame | None = None,
                   prepare: Callable[[DataFrame], DataFrame] | None = None,
                   trigger: dict | None = None,
-                  compact_every: int | None = None) -> StreamingQuery:
+                  keep_versions: int | None = 10) -> StreamingQuery:
     """Upsert every micro-batch of ``stream`` into the table at ``table_path``."""
     writer = stream.writeStream.foreachBatch(
         upsert_batch_writer(table_path, keys, schema, order, partition_by, base, prepare,
-                            compact_every))
+                            keep_versions))
     return run_checkpointed(writer, checkpoint, trigger=trigger)

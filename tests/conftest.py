@@ -24,6 +24,9 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.driver.memory", "6g")
+               # Small tables: let all cores parse the lines and write the date folders.
+               .config("spark.tarmac.inputPartitions", "8")
+               .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):

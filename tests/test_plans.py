@@ -40,7 +40,7 @@ def test_top_k_is_take_ordered(spark, sf0001):
 def test_aggregates_are_partial_before_the_shuffle(spark, sf0001):
     from tarmac.plans import reports
     text = plan(reports.origin_carrier_delay(_flights(spark, sf0001)))
-    assert "partial_sum" in text and "partial_count" in text
+    assert "partial_try_sum" in text and "partial_count" in text
 
 
 def test_year_filter_and_columns_reach_the_scan(spark, sf0001):
@@ -63,9 +63,43 @@ def test_preview_limits_rows_before_the_shuffle(spark):
     assert "WindowGroupLimit" in text
 
 
-def test_small_input_is_spread_and_large_input_left_alone(spark):
-    from tarmac.sources.tables import spread_small_input
-    small = spark.range(100).coalesce(1)
-    assert spread_small_input(small, 4).rdd.getNumPartitions() == 4
-    large = spark.range(100).repartition(6)
-    assert spread_small_input(large, 4) is large
+def test_input_is_spread_only_where_the_setting_says(spark):
+    from tarmac.sources.tables import INPUT_PARTITIONS, spread_input
+    rows = spark.range(100).coalesce(1)
+    before = spark.conf.get(INPUT_PARTITIONS, None)
+    try:
+        spark.conf.unset(INPUT_PARTITIONS)
+        assert spread_input(rows) is rows
+        spark.conf.set(INPUT_PARTITIONS, "4")
+        assert spread_input(rows).rdd.getNumPartitions() == 4
+    finally:
+        spark.conf.unset(INPUT_PARTITIONS)
+        if before:
+            spark.conf.set(INPUT_PARTITIONS, before)
+
+
+def test_byte_order_marks_are_kept(spark, tmp_path):
+    from tarmac.sources.lines import scan_lines
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "with mark.csv").write_bytes(b"\xef\xbb\xbfa\nb\n")
+    (tmp_path / "in" / "plain.csv").write_bytes(b"c\nd\n")
+    got = sorted(r.value for r in scan_lines(spark, str(tmp_path / "in")).collect())
+    assert got == ["b", "c", "d", "\ufeffa"]
+
+
+def test_upsert_reads_only_touched_dates(spark, tmp_path, monkeypatch):
+    import datetime
+    from pyspark.sql import types as T
+    from tarmac.sinks import tables
+    schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("key", T.StringType())])
+    days = [datetime.date(2022, 1, d) for d in (1, 2)]
+    path, plans = str(tmp_path / "table"), []
+    tables.upsert_table(spark, path, spark.createDataFrame([(d, "a") for d in days], schema),
+                        ["day", "key"], schema, partition_by="day")
+    spread = tables.distribute_for_write
+    monkeypatch.setattr(tables, "distribute_for_write", lambda df, column: plans.append(plan(df)) or spread(df, column))
+    table = tables.upsert_table(spark, path, spark.createDataFrame([(days[1], "b")], schema),
+                                ["day", "key"], schema, partition_by="day")
+    filters = [line for line in plans[0].splitlines() if "PartitionFilters: [" in line and "PartitionFilters: []" not in line]
+    assert filters and all("2022-01-02" in f and "2022-01-01" not in f for f in filters)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(days[0], "a"), (days[1], "a"), (days[1], "b")]

@@ -213,7 +213,7 @@ def test_state_partitions_apply_to_one_query_only(spark, scratch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
-def test_periodic_compaction_keeps_rows_and_bounds_versions(spark, scratch):
+def test_replaced_partitions_are_deleted_and_rows_kept(spark, scratch):
     from pyspark.sql import types as T
     from tarmac.sinks.tables import VersionedTable
     from tarmac.streaming.upserts import upsert_batch_writer
@@ -223,36 +223,55 @@ def test_periodic_compaction_keeps_rows_and_bounds_versions(spark, scratch):
     store = spark.createDataFrame([(day1, "a", 0, None), (day2, "z", 0, None)], schema)
     batches = [[(day1, "a", 1, 1)], [(day2, "b", 2, 2)], [(day1, "a", 3, 3), (day1, "c", 4, 0)]]
     results = {}
-    for every in (None, 2):
+    for every in (None, 1):
         path = os.path.join(scratch, f"table-{every}")
         write = upsert_batch_writer(path, ["day", "key"], schema, order=["seq"],
-                                    partition_by="day", base=store, compact_every=every)
+                                    partition_by="day", base=store, keep_versions=every)
         for batch_id, rows in enumerate(batches):
             write(spark.createDataFrame(rows, schema), batch_id)
         table = VersionedTable(spark, path, schema, "day", base=store)
         results[every] = sorted(tuple(r) for r in table.read().collect())
         if every:
             assert sorted(table.committed()) == [2, 3]
-    assert results[None] == results[2]
-    assert results[2] == [(day1, "a", 3, 3), (day1, "c", 4, 0), (day2, "b", 2, 2),
+    assert results[None] == results[1]
+    assert results[1] == [(day1, "a", 3, 3), (day1, "c", 4, 0), (day2, "b", 2, 2),
                           (day2, "z", 0, None)]
 
 
-def test_word_count_change_log_compaction(spark, scratch):
-    from tarmac.sinks.tables import VersionedTable
-    from tarmac.streaming.words import WORD_COUNT_SCHEMA, word_count_batch_writer
-    t = [T0 + datetime.timedelta(seconds=s) for s in (0, 600, 2, 602)]
-    batches = [[(t[0], t[1], "taxi", 1), (t[2], t[3], "gate", 1)],
-               [(t[0], t[1], "taxi", 2)],
-               [(t[2], t[3], "gate", 5), (t[0], t[1], "late", 1)]]
-    results = {}
-    for every in (None, 2):
-        path = os.path.join(scratch, f"counts-{every}")
-        write = word_count_batch_writer(path, compact_every=every)
-        for batch_id, rows in enumerate(batches):
-            write(spark.createDataFrame(rows, WORD_COUNT_SCHEMA), batch_id)
-        results[every] = sorted(tuple(r) for r in words.read_word_counts(spark, path).collect())
-        if every:
-            assert sorted(VersionedTable(spark, path, WORD_COUNT_SCHEMA).committed()) == [1, 2]
-    assert results[None] == results[2]
-    assert sorted((r[2], r[3]) for r in results[2]) == [("gate", 5), ("late", 1), ("taxi", 2)]
+def test_word_count_change_log_takes_the_newest_count_once(spark, scratch):
+    from tarmac.streaming.words import PANE_COUNT_SCHEMA, pane_count_batch_writer
+    t = [T0 + datetime.timedelta(seconds=s) for s in (2, 4)]
+    batches = [[(t[0], "taxi", 1), (t[1], "gate", 1)], [(t[0], "taxi", 2)],
+               [(t[1], "gate", 5), (t[0], "late", 1)]]
+    path = os.path.join(scratch, "counts")
+    write = pane_count_batch_writer(path)
+    for batch_id, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, PANE_COUNT_SCHEMA), batch_id)
+    write(spark.createDataFrame([(t[0], "taxi", 9)], PANE_COUNT_SCHEMA), 1)  # a replay
+    got = words.read_word_counts(spark, path, length="2 seconds").collect()
+    assert sorted((r["word"], r["window_end"], r["n"]) for r in got) == [
+        ("gate", t[1], 5), ("late", t[0], 1), ("taxi", t[0], 2)]
+
+
+def test_word_count_restarts_with_late_messages(spark, scratch):
+    folder, work = os.path.join(scratch, "words"), os.path.join(scratch, "work")
+    for start, batches in ((0, WORD_BATCHES[:2]), (2, WORD_BATCHES[2:])):
+        write_batches(spark, folder, batches, start=start, schema=WORD_MESSAGE_SCHEMA)
+        stream = read_topic(spark, folder, "words", schema=WORD_MESSAGE_SCHEMA, maxFilesPerTrigger=1)
+        words.start_sliding_word_count(stream, f"{work}/table", f"{work}/checkpoint",
+                                       trigger={"availableNow": True}).awaitTermination()
+    got = _as_counts(words.read_word_counts(spark, f"{work}/table").collect())
+    messages = [(v, T0 + datetime.timedelta(seconds=s)) for b in WORD_BATCHES for _, v, s in b]
+    assert got == brute_force_windows(messages)
+
+
+def test_delay_stream_sends_changed_means_to_a_store(spark, scratch):
+    folder, work = os.path.join(scratch, "topic"), os.path.join(scratch, "work")
+    write_batches(spark, folder, BATCHES)
+    stream = read_topic(spark, folder, "ontime-east,ontime-west")
+    store = {"fmt": "parquet", "keys": ["origin", "carrier"], "path": f"{work}/store",
+             "rename": {"origin": "airport", "avg_dep_delay": "mean"}}
+    delays.start_delay_stream(stream, "origin_carrier", f"{work}/table", f"{work}/checkpoint", cumulative=True,
+                              trigger={"availableNow": True}, store=store).awaitTermination()
+    got = spark.read.parquet(f"{work}/store").select("airport", "carrier", "mean").collect()
+    assert {(r[0], r[1]): r[2] for r in got} == {("KKK", "AA"): 30.0, ("JJJ", "AA"): 4.0}
