@@ -225,3 +225,14 @@ def test_latest_by_key_matches_brute_force(spark):
     assert got == {k: best for k, (_, best) in expected.items()}
     assert got == {"a": (3, "q"), "b": (5, "y"), "c": (1, None), None: (4, "n2"),
                    "d": (None, None)}
+
+
+def test_report_also_goes_to_a_connector_store(spark, scratch):
+    from tarmac.plans.pipelines import deliver_report
+    rows = spark.createDataFrame([("KKK", "AA", 1.5), ("JJJ", "AA", 4.0)],
+                                 "origin string, carrier string, avg_dep_delay double")
+    store = {"fmt": "parquet", "keys": ["origin", "carrier"], "path": f"{scratch}/store",
+             "rename": {"origin": "airport", "avg_dep_delay": "mean"}}
+    deliver_report(spark, rows, f"{scratch}/out", order=["origin", "carrier"], store=store)
+    got = spark.read.parquet(f"{scratch}/store").select("airport", "carrier", "mean").collect()
+    assert sorted(tuple(r) for r in got) == [("JJJ", "AA", 4.0), ("KKK", "AA", 1.5)]
