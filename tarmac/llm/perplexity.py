@@ -1,8 +1,7 @@
 """Quality by perplexity under an interpolated modified Kneser-Ney model.
 
-The model learns from trusted documents over their most frequent words.  Any
-other word has an escape probability: the share of such words in trusted text,
-spread over all the different ones seen.
+The model learns from trusted documents and knows all their words.  A word that
+they lack takes its share of the mass that the discounts leave.
 
 The log-probability of a text is a sum over its n-grams.  With
 
@@ -10,11 +9,11 @@ The log-probability of a text is a sum over its n-grams.  With
     log backoff(h)                                           for contexts seen in training
 
 and 0 for all others, log p(w|h) is what the word alone has, plus the gains of
-the n-grams that end in it and the backoffs of its contexts.  Words and pairs
-have tables bounded by the vocabulary, which every task holds.  Trigrams have
-no such bound: one equi-join with their gains, spread over the cluster by
-trigram, scores all documents, and a trigram common to very many of them is one
-small row on the model's side.
+the n-grams that end in it and the backoffs of its contexts.  So each n-gram
+has one value, its gain and its backoff together.  Words, pairs and trigrams
+are rows of one table, which grows with the trusted text, and one equi-join by
+hash scores all documents: an n-gram common to very many of them is one small
+row on the model's side.
 """
 
 from __future__ import annotations
@@ -28,50 +27,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.staging import staged
-from tarmac.llm.words import SPACED_EXACT, Hashes, hash_words, text_slices
+from tarmac.llm.words import SPACED_EXACT, Hashes, hash_words, mix, text_slices
 
-_BITS = 11  # of a word's number; three of them and a text's place in its slice fit 64 bits
-MAX_WORDS = (1 << _BITS) - 1
+_BEGIN, _END = 1, 2  # stand for hashes of words: two before every text, one after it
+_TURN = 21  # bits that a hash rotates by when a word follows
 _BROADCAST_IDS = 4_000_000
 
 
 class Model(NamedTuple):
-    """Known words by hash, and what words and pairs add to a text's log-probability.
-
-    At most MAX_WORDS words, so the tables of pairs take 32 MB at most.
-    """
-
-    hashes: np.ndarray   # sorted; a word's number is its place here plus 1
-    alone: np.ndarray    # log-probability of each word without context, by number; entry 0: unknown words
-    pair: np.ndarray     # what a word adds after another: its backoff as context, and the pair's gain
-    context: np.ndarray  # log-backoff of each pair as a context
+    """What n-grams add to a text's log-probability."""
 
+    values: DataFrame  # key, value: of each word, pair and trigram of the trusted texts
+    unknown: float     # log-probability of a word that they lack; the known words' values are relative to it
+    begin: float       # log-backoffs of the marks before a text
 
-def _numbers(words: Hashes, known: np.ndarray) -> np.ndarray:
-    place = np.minimum(np.searchsorted(known, words.values), len(known) - 1)
-    return np.where(known[place] == words.values, place + 1, 0) if len(known) else np.zeros(len(words.values), np.int64)
 
+def _followed(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The key of an n-gram from that of its context and its last word."""
+    return ((before << np.uint64(_TURN)) | (before >> np.uint64(64 - _TURN))) ^ word
 
-def _trigrams(words: Hashes, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Texts and keys of all runs of three known words."""
-    owner = words.owner()
-    start = np.flatnonzero((numbers[:-2] > 0) & (numbers[1:-1] > 0) & (numbers[2:] > 0) & (owner[:-2] == owner[2:]))
-    return owner[start], (numbers[start] << 2 * _BITS) | (numbers[start + 1] << _BITS) | numbers[start + 2]
 
+def _key(*words: str) -> Column:
+    """The same from columns with the hashes of the words."""
+    key = F.col(words[0])
+    for word in words[1:]:
+        key = F.shiftleft(key, _TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - _TURN)).bitwiseXOR(F.col(word))
+    return key
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch, "text", 16 << 20):
-            values, n = np.unique(hash_words(part.column("text"), SPACED_EXACT).values, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["word", "n"])
 
+def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word and end of a text: the text, and the hashes of the two words before and its own.
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
+    Texts without words have none.
+    """
+    words = hash_words(texts, SPACED_EXACT)
+    sizes = np.diff(words.first)
+    first = np.append(0, np.cumsum(np.where(sizes > 0, sizes + 3, 0)))
+    values = np.full(first[-1], _BEGIN, np.uint64)
+    values[first[1:][sizes > 0] - 1] = _END
+    values[np.arange(len(words.values)) + np.repeat(first[:-1] - words.first[:-1] + 2, sizes)] = words.values
+    owner = Hashes(values, first).owner()
+    start = np.flatnonzero(owner[2:] == owner[:-2])
+    return owner[start], values[start], values[start + 1], values[start + 2]
+
+
+def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, "text", 16 << 20):
-            words = hash_words(part.column("text"), SPACED_EXACT)
-            values, n = np.unique(_trigrams(words, _numbers(words, known))[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(n)], ["key", "n"])
+            _, a, b, c = _trigrams(part.column("text"))
+            _, place, n = np.unique(_followed(_followed(a, b), c), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([*(pa.array(x[place].view(np.int64)) for x in (a, b, c)), pa.array(n)], ["a", "b", "c", "n"])
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -83,107 +88,82 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(i + 1 - part, 0.05), i + 0.95) for i, part in enumerate(rest)]
 
 
-def _discounted(counts: DataFrame) -> DataFrame:
-    """``key, context, own, backoff``: discounted relative frequency, and the mass left for shorter contexts."""
+def _cut(counts: DataFrame) -> DataFrame:
+    """Add ``cut``, what is taken from each count for n-grams not seen."""
     one, two, more = _discounts(counts)
-    cut = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-    rows = counts.withColumn("context", F.shiftright("key", _BITS)).withColumn("cut", cut)
-    contexts = rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("left"))
-    return rows.join(contexts, "context").select(
-        "key", "context", ((F.col("n") - F.col("cut")) / F.col("total")).alias("own"), (F.col("left") / F.col("total")).alias("backoff"))
+    return counts.withColumn("cut", F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more))
 
 
-def _suffix(key: Column, length: int) -> Column:
-    return key.bitwiseAND(F.lit((1 << _BITS * length) - 1))
+def _contexts(rows: DataFrame, *context: str) -> DataFrame:
+    """Each context's count, and the mass it leaves for shorter ones."""
+    return rows.groupBy(*context).agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("backoff"))
 
 
-def train(trusted: DataFrame, vocabulary: int = 2000) -> tuple[Model, DataFrame]:
-    """Learn from all texts of ``trusted``: the model, and gains by trigram (``key, gain``).
+def train(trusted: DataFrame) -> Model:
+    """Learn from all texts of ``trusted``.
 
-    Only the tables bounded by the vocabulary (at most MAX_WORDS words) reach
-    the driver; the trigrams' grow with the text.
+    All counts stay in distributed tables; only sums reach the driver.
     """
-    if not 1 <= vocabulary <= MAX_WORDS:
-        raise ValueError(f"the vocabulary must have 1 to {MAX_WORDS} words")
     texts = trusted.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    words = staged(texts.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    different, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    top = words.orderBy(F.col("n").desc(), "word").limit(vocabulary).collect()
-    known = np.sort(np.array([r.word for r in top], np.int64).view(np.uint64))
-    unknown = total - sum(r.n for r in top) + 1  # one more than seen, so that no word is impossible
-
-    trigrams = staged(texts.mapInArrow(lambda batches: _count_trigrams(batches, known), "key bigint, n bigint")
-                      .groupBy("key").agg(F.sum("n").alias("n")), "trigram-counts")
-    # Below the top, an n-gram counts for the different words before it.
-    pairs = trigrams.groupBy(_suffix(F.col("key"), 2).alias("key")).agg(F.count("*").alias("n"))
-    before = np.full(len(known) + 1, 0.5)
-    for key, n in pairs.groupBy(_suffix(F.col("key"), 1).alias("key")).count().collect():
-        before[key] += n
-    before[0] = 0
-    p_word = before / max(before.sum(), 1)
-    alone = np.full(len(known) + 1, np.log(unknown / (total + 1) / (different - len(known) + 1)))
-    alone[1:] = np.log(p_word[1:] * (total + 1 - unknown) / (total + 1))
-
-    size = len(known) + 1
-    pair, context, backoff = np.zeros((size, size), np.float32), np.zeros((size, size), np.float32), np.zeros(size)
-    singles = trusted.sparkSession.createDataFrame(list(enumerate(p_word.tolist())), "suffix bigint, p double")
-    lower = staged(_discounted(pairs).withColumn("suffix", _suffix(F.col("key"), 1)).join(F.broadcast(singles), "suffix").select(
-        "key", "backoff", (F.col("own") + F.col("backoff") * F.col("p")).alias("p")), "pairs")
-    seen = lower.toArrow()  # as many rows as the tables of pairs have entries, at most
-    key, p = seen["key"].to_numpy(), seen["p"].to_numpy()
-    backoff[key >> _BITS] = np.log(seen["backoff"].to_numpy())
-    pair += backoff[:, None]
-    pair[key >> _BITS, key & MAX_WORDS] = np.log(p / p_word[key & MAX_WORDS])
-
-    level = staged(_discounted(trigrams), "trigram-level")
-    seen = level.groupBy("context").agg(F.log(F.max("backoff")).alias("backoff")).toArrow()
-    key = seen["context"].to_numpy()
-    context[key >> _BITS, key & MAX_WORDS] = seen["backoff"].to_numpy()
-    gain = F.log((F.col("own") + F.col("backoff") * F.col("p")) / F.col("backoff") / F.col("p"))
-    gains = level.withColumn("suffix", _suffix(F.col("key"), 2)).join(lower.select(F.col("key").alias("suffix"), "p"), "suffix").select("key", gain.alias("gain"))
-    return Model(known, alone, pair, context), staged(gains, "trigram-gains")
-
-
-def _look_up(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    """A row for each document with its words' and pairs' part, and one for each of its trigrams."""
+    trigrams = _cut(staged(texts.mapInArrow(_count_trigrams, "a bigint, b bigint, c bigint, n bigint")
+                           .groupBy("a", "b", "c").agg(F.sum("n").alias("n")), "trigram-counts"))
+    # Below the top, an n-gram counts for the different words before it; a text's first word has none.
+    pairs = _cut(staged(trigrams.groupBy("b", "c").agg(
+        F.when(F.col("b") == _BEGIN, F.sum("n")).otherwise(F.count("*")).alias("n")), "pair-counts"))
+    words = _cut(staged(pairs.groupBy("c").agg(F.count("*").alias("n")), "word-counts"))
+    different, total, left = words.agg(F.count("*"), F.sum("n"), F.sum("cut")).first()
+    unknown = (left / total if total else 1.0) / (different + 1)
+
+    after_one = staged(_contexts(pairs, "b"), "word-contexts")
+    after_two = staged(_contexts(trigrams, "a", "b"), "pair-contexts")
+    begin = [r.backoff for r in after_one.where(F.col("b") == _BEGIN).collect() + after_two.where((F.col("a") == _BEGIN) & (F.col("b") == _BEGIN)).collect()]
+
+    own = (F.col("n") - F.col("cut")) / F.col("total")
+    p = own + F.col("backoff") * F.col("shorter")
+    gain = F.log(p / F.col("backoff") / F.col("shorter"))
+    alone = words.select("c", ((F.col("n") - F.col("cut")) / F.lit(total or 1) + unknown).alias("shorter"))
+    level = staged(pairs.join(after_one, "b").join(alone, "c").select("b", "c", p.alias("p"), gain.alias("gain")), "pairs")
+
+    def values(rows: DataFrame, contexts: DataFrame, key: Column, value: Column) -> DataFrame:
+        """With the backoff of those that are contexts too."""
+        on = [c for c in ("b", "c") if c in contexts.columns]
+        return rows.join(contexts, on, "left").select(key.alias("key"), (value + F.coalesce(F.log("backoff"), F.lit(0.0))).cast("float").alias("value"))
+
+    of_words = values(alone, after_one.select(F.col("b").alias("c"), "backoff"), _key("c"), F.log(F.col("shorter") / unknown))
+    of_pairs = values(level, after_two.select(F.col("a").alias("b"), F.col("b").alias("c"), "backoff"), _key("b", "c"), F.col("gain"))
+    of_trigrams = (trigrams.join(after_two, ["a", "b"]).join(level.select("b", "c", F.col("p").alias("shorter")), ["b", "c"])
+                   .select(_key("a", "b", "c").alias("key"), gain.cast("float").alias("value")))
+    return Model(staged(of_words.unionByName(of_pairs).unionByName(of_trigrams), "n-gram-values"), float(np.log(unknown)), float(np.log(begin).sum()))
+
+
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each different word, pair and trigram of a document; ``words`` counts the words alone."""
     for batch in batches:
         for part in text_slices(batch, "text"):
-            words = hash_words(part.column("text"), SPACED_EXACT)
-            numbers, owner, texts = _numbers(words, model.hashes), words.owner(), len(part)
-            value = model.alone[numbers]
-            follows = np.append(False, (numbers[1:] > 0) & (numbers[:-1] > 0) & (owner[1:] == owner[:-1]))[:len(numbers)]
-            second = np.flatnonzero(follows)
-            value[second] += model.pair[numbers[second - 1], numbers[second]]
-            third = second[follows[second - 1]]
-            value[third] += model.context[numbers[third - 2], numbers[third - 1]]
-            text, key = _trigrams(words, numbers)
-            both, n = np.unique((text << 3 * _BITS) | key, return_counts=True)
-            doc_ids = part.column("doc_id").to_numpy()
-            sums = np.concatenate([np.bincount(owner, value, minlength=texts), np.zeros(len(both))])
+            text, a, b, c = _trigrams(part.column("text"))
+            pair = _followed(b, c)
+            keys, owner = np.concatenate([c, pair, _followed(_followed(a, b), c)]), np.tile(text, 3)
+            _, place, n = np.unique(keys ^ mix(owner.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
+            n = n.astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids[np.concatenate([np.arange(texts), both >> 3 * _BITS])]),
-                 # No trigram has a negative key; different ones spread the documents' own rows.
-                 pa.array(np.concatenate([-1 - np.abs(doc_ids), both & ((1 << 3 * _BITS) - 1)])),
-                 pa.array(np.concatenate([np.diff(words.first), n]).astype(np.int32)), pa.array(sums, mask=np.arange(len(sums)) >= texts)],
-                ["doc_id", "key", "n", "alone"])
+                [part.column("doc_id").take(pa.array(owner[place])), pa.array(keys[place].view(np.int64)), pa.array(n), pa.array(np.where(place < len(c), n, 0))],
+                ["doc_id", "key", "n", "words"])
 
 
-def perplexity(docs: DataFrame, model: Model, gains: DataFrame) -> DataFrame:
-    """``doc_id, n_words, perplexity`` of every whole text; null where a text has no words.
+def perplexity(docs: DataFrame, model: Model) -> DataFrame:
+    """``doc_id, n_words, perplexity`` of every whole text that has words; its end counts as one more.
 
     Rows without a doc_id are left out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     ngrams = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).mapInArrow(
-        lambda batches: _look_up(batches, shared.value), "doc_id bigint, key bigint, n int, alone double")
-    part = F.coalesce("alone", F.col("n") * F.col("gain"), F.lit(0.0))
-    scored = ngrams.join(gains, "key", "left").groupBy("doc_id").agg(
-        F.sum(part).alias("log_p"), F.sum(F.when(F.col("alone").isNotNull(), F.col("n"))).alias("n_words"))
-    return scored.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.exp(-F.col("log_p") / F.col("n_words"))).alias("perplexity"))
+        _look_up, "doc_id bigint, key bigint, n int, words int")
+    scored = ngrams.join(model.values, "key", "left").groupBy("doc_id").agg(
+        F.sum(F.col("n") * F.coalesce(F.col("value").cast("double"), F.lit(0.0))).alias("gains"), F.sum("words").alias("steps"))
+    log_p = F.col("gains") + model.begin + F.col("steps") * model.unknown
+    return scored.select("doc_id", (F.col("steps") - 1).alias("n_words"), F.exp(-log_p / F.col("steps")).alias("perplexity"))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, vocabulary: int = 2000,
-                  quantile: float = 0.99, slack: float = 1.1, prior_words: int = 20) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, slack: float = 1.1, prior_words: int = 20) -> DataFrame:
     """Accept documents whose perplexity is usual for trusted text of their language.
 
     ``docs`` needs ``doc_id`` (unique), ``text`` and ``lang``; ``labels`` needs
@@ -204,8 +184,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, vocabulary: int = 2000,
         chosen = F.broadcast(chosen)
     trusted = docs.join(chosen, "doc_id", "left_semi").select("doc_id", "lang", "text")
     held_out = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
-    model, gains = train(trusted.where(~held_out), vocabulary)
-    scored = staged(docs.select("doc_id", "lang").join(perplexity(docs, model, gains), "doc_id"), "perplexity")
+    model = train(trusted.where(~held_out))
+    scored = staged(docs.where("doc_id is not null").select("doc_id", "lang").join(perplexity(docs, model), "doc_id", "left")
+                    .withColumn("n_words", F.coalesce("n_words", F.lit(0))), "perplexity")
     usual = staged(trusted.where(held_out).select("doc_id").join(scored, "doc_id"), "trusted-perplexity")
 
     judged = F.exp((F.col("n_words") * F.log("perplexity") + prior_words * F.log("middle")) / (F.col("n_words") + prior_words))

@@ -11,6 +11,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.llm.boilerplate import drop_shared_lines
 from tarmac.llm.contamination import contamination
@@ -180,13 +181,27 @@ def test_quality_on_held_out_text(spark):
 
     texts = [usual() for _ in range(400)] + [" ".join(f"zz{rng.random()}" for _ in range(60)) for _ in range(40)] + [None, "", "w1"]
     labels = spark.createDataFrame([(i, int(i < 200)) for i in range(0, 440)], "doc_id bigint, quality int")
-    rows = judge_quality(documents(spark, texts), labels, vocabulary=30).orderBy("doc_id").collect()
+    rows = judge_quality(documents(spark, texts), labels).orderBy("doc_id").collect()
     assert len(rows) == len(texts)
     assert sum(r.accepted for r in rows[200:400]) >= 190
     assert not any(r.accepted for r in rows[400:440])
     assert all(r.accepted for r in rows[440:]) and rows[440].perplexity is None
 
 
+def test_quality_knows_the_words_of_a_small_language(spark):
+    rng = random.Random(4)
+    large = [f"w{i}" for i in range(2500)] * 60  # each more frequent than any word of the small language
+    rng.shuffle(large)
+    small = [" ".join(f"v{rng.randrange(40)}" for _ in range(20)) for _ in range(100)]
+    junk = [" ".join(f"zz{rng.random()}" for _ in range(20)) for _ in range(20)]
+    docs = documents(spark, small + junk, "small").unionByName(
+        documents(spark, [" ".join(large[i::300]) for i in range(300)], "large").withColumn("doc_id", F.col("doc_id") + 1000))
+    labels = docs.where("doc_id < 100 or doc_id >= 1000").selectExpr("doc_id", "1 as quality")
+    rows = judge_quality(docs, labels).where("lang = 'small'").orderBy("doc_id").collect()
+    assert sum(r.accepted for r in rows[:100]) >= 95
+    assert not any(r.accepted for r in rows[100:])
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).where("doc_id < 0")
     benchmark = spark.createDataFrame([], "item_id string, text string")
