@@ -175,9 +175,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, sl
     Returns ``doc_id, lang, n_words, perplexity, judged, limit, accepted``,
     where judged is the perplexity with those words.
 
-    A language without held-out texts, or null, takes the median and limit of
-    all of them.  Texts without words (null, empty, blank) have no perplexity
-    and are accepted, as is everything if nothing is trusted.
+    A language without held-out texts, or null, has no limit: its documents are
+    accepted, and judged and limit are null to show that they were not judged.
+    So are texts without words (null, empty, blank), which have no perplexity.
     """
     chosen = labels.where("quality = 1").select("doc_id").distinct()
     if chosen.count() <= _BROADCAST_IDS:  # more ids than that meet the texts in a shuffle
@@ -202,8 +202,5 @@ def _middle(column: str) -> Column:
 
 
 def _by_language(rows: DataFrame, usual: DataFrame, value: Column, name: str) -> DataFrame:
-    """Add a statistic of ``usual`` for each row's language, or for all if the language has none."""
-    own = usual.groupBy("lang").agg(value.alias("own"))
-    overall = usual.agg(value.alias("overall")).first().overall
-    return (rows.join(F.broadcast(own), "lang", "left")
-            .withColumn(name, F.coalesce("own", F.lit(overall).cast("double"))).drop("own"))
+    """Add a statistic of ``usual`` for each row's language; null if the language has none."""
+    return rows.join(F.broadcast(usual.groupBy("lang").agg(value.alias(name))), "lang", "left")

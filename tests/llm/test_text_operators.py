@@ -202,6 +202,16 @@ def test_quality_knows_the_words_of_a_small_language(spark):
     assert not any(r.accepted for r in rows[100:])
 
 
+def test_quality_does_not_judge_languages_without_trusted_text(spark):
+    rng = random.Random(6)
+    known = documents(spark, [" ".join(f"w{rng.randrange(40)}" for _ in range(60)) for _ in range(100)])
+    other = [" ".join(f"v{rng.randrange(40)}" for _ in range(60)) for _ in range(5)]
+    docs = known.unionByName(documents(spark, other, "rare").withColumn("doc_id", F.col("doc_id") + 100)).unionByName(
+        documents(spark, other, None).withColumn("doc_id", F.col("doc_id") + 200))
+    rows = judge_quality(docs, known.selectExpr("doc_id", "1 as quality")).where("doc_id >= 100").collect()
+    assert [(r.judged, r.limit, r.accepted) for r in rows] == [(None, None, True)] * 10
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).where("doc_id < 0")
     benchmark = spark.createDataFrame([], "item_id string, text string")
