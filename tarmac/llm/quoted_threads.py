@@ -4,12 +4,15 @@ A line's quote level is the number of ``>`` before it.  What a message says
 itself has level 0, what it answers level 1, what that answered level 2.
 Normalised passages are hashed: a message's own text together with what it
 answers, and every line of its own.  A reply's quotes are hashed alike one
-level down, and an equi-join finds who said them.
+level down.  Holders and quotes of a passage meet in the order of time, and a quote
+belongs to the latest holder before it.  Time is cut into periods of about as
+many messages each, so that a passage which very many messages hold is spread
+over as many tasks as there are periods.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.staging import staged
@@ -43,27 +46,45 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     between, and the text without quoted lines.  Ordered by conversation_id,
     depth and sent, each conversation reads in reply order.
 
-    Of several quoted passages the one that the fewest messages hold decides.  A
-    passage belongs to the first message that had it, so equal texts never
-    multiply, and only earlier messages can be replied to.  Null and empty texts
-    quote nothing; messages without an id are left out.
+    Of several quoted passages the one that the fewest
+    messages hold decides, and of its holders the latest before the reply.  Null
+    and empty texts quote nothing; messages without an id are left out.
     """
-    lines = messages.where("message_id is not null").select(
-        "message_id", "sent", F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "\n").alias("lines"))
+    periods = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = (messages.where("message_id is not null").select("message_id", "sent", F.col("text").cast("string").alias("text"))
+             .repartitionByRange(periods, "sent", "message_id")
+             .select("message_id", "sent", F.spark_partition_id().alias("period"), F.split(F.coalesce("text", F.lit("")), "\n").alias("lines")))
     parsed = staged(lines.select(
-        "message_id", "sent", *[_at_level("lines", level).alias(f"level_{level}") for level in range(3)],
+        "message_id", "sent", "period", _at_level("lines", 0).alias("said"), _at_level("lines", 1).alias("answered"),
+        _at_level("lines", 1).alias("quoted"), _at_level("lines", 2).alias("quoted_answered"),
         F.array_join(F.filter("lines", lambda line: _level(line) == 0), "\n").alias("text")), "messages")
-    place = F.struct("sent", "message_id")
-    held = (parsed.select(place.alias("place"), F.explode(_passages("level_0", "level_1")).alias("passage"))
-            .groupBy("passage").agg(F.count("*").alias("holders"), F.min("place").alias("first")))
-    quotes = parsed.select("message_id", place.alias("place"), F.explode(_passages("level_1", "level_2")).alias("passage"))
-    parents = (quotes.join(held, "passage").where("first < place").groupBy("message_id")
-               .agg(F.min(F.struct("holders", (-F.col("first.message_id")).alias("later"))).alias("best"))
-               .select("message_id", (-F.col("best.later")).alias("parent_id")))
+    parents = _parents(parsed)
     linked = staged(parsed.join(parents, "message_id", "left").select("message_id", "parent_id", "text"), "linked-messages")
     return linked.join(_roots(linked), "message_id").select("message_id", "parent_id", "conversation_id", "depth", "text")
 
 
+def _parents(parsed: DataFrame) -> DataFrame:
+    """``message_id, parent_id`` of the messages that quote an earlier one."""
+    place = F.struct("sent", "message_id")
+    holds = parsed.select("message_id", "sent", "period", F.explode(_passages("said", "answered")).alias("passage"), place.alias("holder"))
+    quotes = parsed.select("message_id", "sent", "period", F.explode(_passages("quoted", "quoted_answered")).alias("passage"),
+                           F.lit(None).cast(holds.schema["holder"].dataType).alias("holder"))
+    both = staged(holds.unionByName(quotes), "passages")
+
+    # Within a period the latest holder is found row by row; a message's quotes come before what it says itself.
+    in_order = Window.partitionBy("passage", "period").orderBy("sent", "message_id", F.col("holder").isNotNull())
+    near = both.withColumn("near", F.last("holder", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))).where("holder is null")
+    # Before it, each period's last holder is enough.
+    by_period = both.groupBy("passage", "period").agg(F.count("holder").alias("held"), F.max("holder").alias("last"))
+    passage = Window.partitionBy("passage")
+    before = by_period.select(
+        "passage", "period", F.sum("held").over(passage).alias("holders"),
+        F.max("last").over(passage.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)).alias("far"))
+    found = near.join(before, ["passage", "period"]).withColumn("parent", F.coalesce("near", "far")).where("parent is not null")
+    return (found.groupBy("message_id").agg(F.max(F.struct((-F.col("holders")).alias("rare"), "parent")).alias("best"))
+            .select("message_id", F.col("best.parent.message_id").alias("parent_id")))
+
+
 def _roots(linked: DataFrame) -> DataFrame:
     """Follow parents to the first message, doubling the steps in each round.
 

@@ -172,6 +172,20 @@ def test_quotes_link_replies(spark):
     assert rows[2].text == "See you there."
 
 
+def parents_of(spark, mail):
+    rows = link_quotes(spark.createDataFrame(mail, "message_id bigint, sent int, text string")).collect()
+    return {r.message_id: r.parent_id for r in rows}
+
+
+def test_a_quote_belongs_to_the_latest_holder(spark):
+    # Made-up mail: 50 conversations that open alike; the last opening is answered again much later.
+    mail = [m for i in range(50) for m in ((2 * i, 2 * i, "Hello there."), (2 * i + 1, 2 * i + 1, f"> Hello there.\nAnswer {i}"))]
+    late = [(1000 + i, 1000 + i, f"Other {i}") for i in range(100)] + [(2000, 2000, "> Hello there.\nSorry, I was away.")]
+    parents = parents_of(spark, mail + late)
+    assert [parents[2 * i + 1] for i in range(50)] == [2 * i for i in range(50)]
+    assert parents[2000] == 98
+
+
 def test_quality_on_held_out_text(spark):
     rng = random.Random(3)
     common = [f"w{i}" for i in range(40)]
