@@ -22,7 +22,7 @@ def _level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, r"^[>\s]*", 0), r"\s", ""))
 
 
-def _at_level(lines: str, level: int) -> Column:
+def _at_level(lines: str, level: int | Column) -> Column:
     """The lines of one quote level: without marks and blank lines, in lower case, single-spaced."""
     own = F.filter(lines, lambda line: _level(line) == level)
     plain = F.transform(own, lambda line: F.trim(F.lower(F.regexp_replace(F.regexp_replace(line, r"^[>\s]*", ""), r"\s+", " "))))
@@ -46,7 +46,8 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     between, and the text without quoted lines.  Ordered by conversation_id,
     depth and sent, each conversation reads in reply order.
 
-    Of several quoted passages the one that the fewest
+    What a reply answers is its first quote level that has text: a blank message
+    between is passed over.  Of several quoted passages the one that the fewest
     messages hold decides, and of its holders the latest before the reply.  Null
     and empty texts quote nothing; messages without an id are left out.
     """
@@ -54,9 +55,11 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     lines = (messages.where("message_id is not null").select("message_id", "sent", F.col("text").cast("string").alias("text"))
              .repartitionByRange(periods, "sent", "message_id")
              .select("message_id", "sent", F.spark_partition_id().alias("period"), F.split(F.coalesce("text", F.lit("")), "\n").alias("lines")))
-    parsed = staged(lines.select(
+    with_text = F.filter("lines", lambda line: line.rlike(r"[^>\s]"))
+    answers = lines.withColumn("answers", F.array_min(F.filter(F.transform(with_text, _level), lambda level: level > 0)))
+    parsed = staged(answers.select(
         "message_id", "sent", "period", _at_level("lines", 0).alias("said"), _at_level("lines", 1).alias("answered"),
-        _at_level("lines", 1).alias("quoted"), _at_level("lines", 2).alias("quoted_answered"),
+        _at_level("lines", F.col("answers")).alias("quoted"), _at_level("lines", F.col("answers") + 1).alias("quoted_answered"),
         F.array_join(F.filter("lines", lambda line: _level(line) == 0), "\n").alias("text")), "messages")
     parents = _parents(parsed)
     linked = staged(parsed.join(parents, "message_id", "left").select("message_id", "parent_id", "text"), "linked-messages")

@@ -186,6 +186,12 @@ def test_a_quote_belongs_to_the_latest_holder(spark):
     assert parents[2000] == 98
 
 
+def test_a_blank_message_does_not_end_a_conversation(spark):
+    # Made-up mail.
+    mail = [(1, 1, "Are you there?"), (2, 2, "> Are you there?\n"), (3, 3, ">> Are you there?\n> \nHello?"), (4, 4, ">> \n> Hello?\nYes.")]
+    assert parents_of(spark, mail) == {1: None, 2: 1, 3: 1, 4: 3}
+
+
 def test_quality_on_held_out_text(spark):
     rng = random.Random(3)
     common = [f"w{i}" for i in range(40)]
