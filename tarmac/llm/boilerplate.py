@@ -8,7 +8,7 @@ distinct sites are counted exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.staging import staged
@@ -28,15 +28,15 @@ def drop_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 5,
     """Remove lines found on ``min_sites`` sites or more, but for their first copy.
 
     ``docs`` needs ``doc_id``, ``text`` and the column ``site``.  Lines compare
-    without outer white space and in lower case; shorter lines than
-    ``min_chars`` always stay.  The copy with the smallest doc_id and line
+    without outer white space and in lower case; shorter ones than ``min_chars``
+    go only next to a line that goes, as parts of the same block.  The copy with the smallest doc_id and line
     number stays, so no text is lost from the corpus.  Returns the same columns;
     a document that had nothing but such lines is left out.  Null, empty and
     unaffected texts stay as they are; rows without a site count for no site.
     """
     lines = (docs.select("doc_id", F.col(site).alias("site"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-             .where(F.length(F.trim("line")) >= min_chars)
-             .select("doc_id", "place", "site", _key(F.col("line")).alias("key")))
+             .where(F.trim("line") != "")
+             .select("doc_id", "place", "site", _key(F.col("line")).alias("key"), (F.length(F.trim("line")) >= min_chars).alias("long")))
     spread = lines.groupBy("key").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("site"), F.lit(_LG_REGISTERS))).alias("sites"),
         F.count("site").alias("copies"), F.min(F.struct("doc_id", "place")).alias("first"))
@@ -47,7 +47,10 @@ def drop_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 5,
              .groupBy("key").count().where(F.col("count") >= min_sites).select("key"))
     shared = staged(likely.where(certain).select("key", "first")
                     .unionByName(likely.join(exact, "key").select("key", "first")), "shared-lines")
-    dropped = (lines.join(shared, "key").where(F.struct("doc_id", "place") != F.col("first"))
+    found = lines.join(shared, "key").where(F.struct("doc_id", "place") != F.col("first")).select("doc_id", "place", "long")
+    # Lines that follow each other are as far from their rank: such a block goes if it has a long line.
+    block = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
+    dropped = (found.withColumn("block", block).withColumn("goes", F.max("long").over(Window.partitionBy("doc_id", "block"))).where("goes")
                .groupBy("doc_id").agg(F.sort_array(F.collect_list("place")).alias("places")))
 
     # Keep the runs of lines between dropped ones: linear in the number of lines.

@@ -150,6 +150,13 @@ def test_shared_lines_leave_their_first_copy(spark):
     assert got == want
 
 
+def test_short_shared_lines_go_with_their_block(spark):
+    footer = "Home\nAbout\nAll rights reserved by the publisher"
+    docs = documents(spark, [f"Yes\nText {i}\n{footer}" for i in range(6)]).withColumn("source", F.col("doc_id").cast("string"))
+    texts = [r.text for r in drop_shared_lines(docs).orderBy("doc_id").collect()]
+    assert texts == [f"Yes\nText 0\n{footer}", *(f"Yes\nText {i}" for i in range(1, 6))]
+
+
 def test_secrets(spark):
     # Invented credentials.
     key = "AKIA" + "Q7" * 8
