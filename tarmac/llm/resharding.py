@@ -4,8 +4,7 @@ Each old shard is cut into blocks by a hash of the document id; only the
 blocks' sizes go to the driver, a number fixed by the parameters.  A
 minimum-cost flow from old shard sizes to new capacities says how many bytes
 go from where to where; staying costs nothing.  Whole blocks then fill those
-transfers, largest first.  Only shards that lose or gain documents are
-rewritten.
+transfers, largest first.  All shards are then written anew.
 """
 
 from __future__ import annotations
@@ -125,11 +124,11 @@ def reshard(docs: DataFrame, old_shard: Column, capacities: list[int]) -> DataFr
 
 
 def rewrite_shards(dealt: DataFrame) -> DataFrame:
-    """Write every shard that lost or gained documents; the others stay as they are.
+    """Write all shards anew, also those that neither lost nor gained documents.
 
     ``dealt`` comes from ``reshard``.  Returns its columns and ``slot``: the
-    document's place in its shard, gapless from 0.  Rewritten shards lie in one
-    folder each, in files that adaptive execution sizes, so a large shard is
+    document's place in its shard, gapless from 0.  Shards lie in one folder
+    each, in files that adaptive execution sizes, so a large shard is
     written by many tasks; a file's first slot is the prefix sum of the rows in
     the shard's files before it.
     """
