@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.boilerplate import drop_shared_lines
 from tarmac.llm.contamination import contamination
+from tarmac.llm.context_tree import score_texts
 from tarmac.llm.near_duplicates import near_duplicates
 from tarmac.llm.perplexity import judge_quality
 from tarmac.llm.pieces import decode_pieces, encode_pieces
@@ -95,3 +96,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = contamination(docs, _table(spark, tables_dir, "benchmark"), width=13, percent=5)
     return found.select("row.doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log-probability under a byte model of six sevenths of them."""
+    return score_texts(_table(spark, tables_dir, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
