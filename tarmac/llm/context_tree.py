@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.staging import staged
-from tarmac.llm.words import SPACED, hash_words, mix, text_bytes, text_slices
+from tarmac.llm.words import SPACED, hash_words, mix, text_bytes, text_slices, word_starts
 
 _DEPTH = 5
 _CUTS = (0, 1, 3, _DEPTH)  # depths where the tree is cut into bands
@@ -70,9 +70,7 @@ def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     data, first = text_bytes(texts)
     kept = np.append(_IN_WORD[data], False)
-    begins = np.flatnonzero(kept[:-1] & ~np.append(True, kept[:-2])) if len(data) else first[:0]
-    edges = first[:-1][np.diff(first) > 0]
-    begins = np.union1d(begins, edges[kept[edges]])
+    begins = word_starts(kept[:-1], first)
     text = np.searchsorted(first, begins, "right") - 1
     kept[begins[1:][text[1:] == text[:-1]] - 1] = True  # the space before each word but a text's first
     place = np.flatnonzero(kept)

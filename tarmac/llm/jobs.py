@@ -15,6 +15,7 @@ from tarmac.llm.perplexity import judge_quality
 from tarmac.llm.pieces import decode_pieces, encode_pieces
 from tarmac.llm.resharding import reshard, rewrite_shards
 from tarmac.llm.secrets import find_secrets
+from tarmac.llm.source_divergence import compare_sources
 from tarmac.llm.token_files import read_token_files, write_token_files
 from tarmac.llm.vector_search import top_k
 from tarmac.session import fresh_path
@@ -101,3 +102,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log-probability under a byte model of six sevenths of them."""
     return score_texts(_table(spark, tables_dir, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each language's sources are apart in their words, and which words set one apart."""
+    return compare_sources(_table(spark, tables_dir, "documents"), min_docs=10, top=10)

@@ -76,15 +76,19 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[first[0]:first[-1]], first - first[0]
 
 
-def hash_words(texts: pa.Array, codes: np.ndarray) -> Hashes:
-    """The hash of every word of every text."""
-    data, first = text_bytes(texts)
-    in_word = (codes != 0)[data]
+def word_starts(in_word: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Where words begin, given which bytes are in words and where texts begin."""
     begins = in_word.copy()
     begins[1:] &= ~in_word[:-1]
-    edges = first[first < len(data)]
+    edges = first[first < len(in_word)]
     begins[edges] = in_word[edges]  # a text's first byte never continues the text before
-    starts = np.flatnonzero(begins)
+    return np.flatnonzero(begins)
+
+
+def hash_words(texts: pa.Array, codes: np.ndarray) -> Hashes:
+    """The hash of every word of every text."""
+    data, first = text_bytes(texts)
+    starts = word_starts((codes != 0)[data], first)
     values = np.empty(len(starts), np.uint64)
     for lo in range(0, len(starts), _WORDS_AT_ONCE):
         own = starts[lo:lo + _WORDS_AT_ONCE]
