@@ -158,6 +158,20 @@ def _scatter(top: int):
 _LONGS = pa.list_(pa.int64())
 _SCATTERED = pa.schema([("lang", pa.string()), ("source_id", pa.int64()), ("peers", _LONGS), ("alone", _LONGS), ("both", _LONGS),
                         ("items", pa.list_(pa.string())), ("values", _LONGS)])
+_SCATTERED_ROW = "lang string, source_id bigint, peers array<bigint>, alone array<bigint>, both array<bigint>, items array<string>, values array<bigint>"
+
+
+def _add_shards(top: int):
+    """Sum a source's dense arrays over all shards, and keep its most unusual terms of all."""
+    def add(table: pa.Table) -> pa.Table:
+        peers = table["peers"][:1]
+        alone, both = (table[c].combine_chunks().flatten().to_numpy().reshape(len(table), -1).sum(axis=0) for c in ("alone", "both"))
+        terms = zip(table["values"].combine_chunks().flatten().to_pylist(), table["items"].combine_chunks().flatten().to_pylist())
+        best = sorted(terms, key=lambda t: (-t[0], t[1].encode()))[:top]
+        return pa.table([table["lang"][:1], table["source_id"][:1], peers, *(pa.array([x], _LONGS) for x in (alone, both)),
+                         pa.array([[t[1] for t in best]], pa.list_(pa.string())), pa.array([[t[0] for t in best]], _LONGS)], schema=_SCATTERED)
+
+    return add
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
@@ -193,9 +207,9 @@ def compare_sources(docs: DataFrame, min_docs: int = 10, top: int = 10) -> DataF
     sources = staged(named.select("lang", "source", "source_id").distinct().join(totals, "source_id", "left").join(n_terms, "lang", "left")
                      .select("lang", "source", "source_id", F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("n_terms", F.lit(0)).alias("n_terms")), "sources")
     listed = sources.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source_id", "total"))).alias("all"), F.first("n_terms").alias("n_terms"))
-    scattered = staged(index.drop("sources", "totals").join(listed, "lang").select(
+    known = index.drop("sources", "totals").join(listed, "lang").select(
         "lang", "terms", "term", "source", "n", "n_terms", F.col("all.source_id").alias("peers"), F.col("all.total").alias("sizes"))
-        .mapInArrow(_scatter(top), "lang string, source_id bigint, peers array<bigint>, alone array<bigint>, both array<bigint>, items array<string>, values array<bigint>"), "scattered")
+    scattered = staged(known.mapInArrow(_scatter(top), _SCATTERED_ROW).groupBy("source_id").applyInArrow(_add_shards(top), _SCATTERED_ROW), "source-distances")
 
     # What a source's own terms add counts for the pair in both directions.
     parts = scattered.select("source_id", F.explode(F.arrays_zip("peers", "alone", "both")).alias("p")).select(F.inline(F.array(
@@ -213,4 +227,4 @@ def compare_sources(docs: DataFrame, min_docs: int = 10, top: int = 10) -> DataF
              .withColumn("value", F.expr("n_terms * ((p - q) * (p - q) div (p + q)) + coalesce(apart, 0)")))
     terms = (scattered.select("source_id", F.explode(F.arrays_zip("items", "values")).alias("t")).join(sources, "source_id")
              .select("lang", "source", F.lit("term").alias("part"), F.col("t.items").alias("item"), F.col("t.values").alias("value")))
-    return _ranked(pairs.select("lang", "source", "part", "item", "value")).unionByName(_ranked(terms).where(F.col("rank") <= top))
+    return _ranked(pairs.select("lang", "source", "part", "item", "value")).unionByName(_ranked(terms))
