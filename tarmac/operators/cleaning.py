@@ -93,12 +93,13 @@ def strip_line_quotes(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.withColumn(value, strip_quotes(F.col(value)))
 
 
-def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+def classify_lines(lines: DataFrame, value: str = "value", need_completion: bool = True) -> DataFrame:
     """Every input column, the eleven typed flight columns and ``reason``.
 
     ``reason`` is NULL for a kept line, else the first rejection rule that
     applies.  This is the single pass that both the kept flights and the
-    quarantine are filtered from.
+    quarantine are filtered from.  Without ``need_completion`` a line may lack
+    its completion, as cancelled flights do.
 
     Each layer below is its own projection, so every field is split, cleaned
     and converted once per line.  The last layer emits its row through a
@@ -131,7 +132,7 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
         any_invalid = any_invalid | flag
     reason = (F.when(is_header(F.col("_first")), F.lit("header"))
               .when(F.col("_n_fields") < len(FLIGHT_FIELDS), F.lit("field_count"))
-              .when(F.col(_TEXT + "completion").isNull(), F.lit("incomplete"))
+              .when(F.lit(need_completion) & F.col(_TEXT + "completion").isNull(), F.lit("incomplete"))
               .when(any_invalid, F.lit("bad_value")))
     row = F.struct(*[F.col(n) for n in FLIGHT_FIELDS], reason.alias("reason"))
     # Input columns pass beside the generator, so a query that does not use

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import cleaning, ranking, transforms
-from tarmac.plans import pipelines, reports
+from tarmac.plans import network, pipelines, reports
 from tarmac.schema import FLIGHT_FIELDS, LEG_COLUMNS
 from tarmac.session import fresh_path
 from tarmac.sinks import tables as serving
@@ -23,6 +23,7 @@ from tarmac.sinks import text as text_sinks
 from tarmac.sinks import topics as topic_sinks
 from tarmac.sources import tables as sources
 from tarmac.sources.topics import read_topic as subscribe
+from tarmac.sources.topics import store_in_time_order
 from tarmac.streaming import delays, legs, monitor, words
 from tarmac.streaming.records import FLIGHT_TOPICS
 from tarmac.streaming.runner import run_checkpointed
@@ -53,8 +54,11 @@ def _topic_stream(spark: SparkSession, tables_dir: str, table: str, topics, **op
 
 
 def _word_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _topic_stream(spark, tables_dir, "word_messages", ["words"],
-                         schema=sources.TABLE_SCHEMAS["word_messages"])
+    """The stored messages as a stream in time order, as a broker would deliver them."""
+    folder = fresh_path(spark, "word-topic")
+    store_in_time_order(sources.read_table(spark, tables_dir, "word_messages"), folder)
+    return subscribe(spark, folder, ["words"], stream=True, maxFilesPerTrigger=FILES_PER_BATCH,
+                     schema=sources.TABLE_SCHEMAS["word_messages"])
 
 
 BOUNDED = {"availableNow": True}
@@ -291,6 +295,33 @@ def carrier_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.carrier_delay_trend(_flights(spark, tables_dir))
 
 
+# -- how flights depend on each other -------------------------------------------
+
+def overnight_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The least delayed trip with one night on the way, per date, origin and destination."""
+    return network.overnight_trips(_flights(spark, tables_dir))
+
+
+def turnaround_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airport, how often an aircraft that comes in late also leaves late."""
+    return network.turnaround_delays(_flights(spark, tables_dir), 30)
+
+
+def audit_leg_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legs that the serving table lacks, has outdated, or has alone."""
+    return network.audit_legs(_flights(spark, tables_dir), sources.read_table(spark, tables_dir, "leg_store"))
+
+
+def cancelled_and_diverted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights that the delay reports leave out, per origin and carrier."""
+    return network.cancelled_and_diverted(cleaning.classify_lines(_lines(spark, tables_dir), need_completion=False))
+
+
+def disrupted_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which an airport's departures were far later than in the four weeks before."""
+    return network.disrupted_days(_flights(spark, tables_dir))
+
+
 # -- writing and serving tables -----------------------------------------------
 
 def write_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,6 +380,20 @@ def run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipelines.run_reports(spark, _lines(spark, tables_dir), fresh_path(spark, "reports"))
 
 
+def save_reports_to_store(spark: SparkSession, tables_dir: str, store: str = serving.FILE_STORE,
+                          **options: str) -> DataFrame:
+    """Save four reports to an external keyed store and return what it then holds.
+
+    ``store`` names the store's connector and ``options`` are its options; files
+    in the shared folder stand in for it by default.
+    """
+    if store == serving.FILE_STORE:
+        options.setdefault("path", fresh_path(spark, "report-store"))
+    flights = pipelines.stage_refined(_lines(spark, tables_dir), fresh_path(spark, "flights")).flights()
+    pipelines.save_reports_to_store(flights, store, **options)
+    return pipelines.read_reports_from_store(spark, store, list(pipelines.STORE_TABLES), **options)
+
+
 def publish_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every raw line to a topic folder in chunks of 100; read them back."""
     folder = fresh_path(spark, "topics")
@@ -422,6 +467,27 @@ def stream_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitor.read_preview(spark, f"{root}/capture", 10)
 
 
+def stream_route_carrier_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All flight records of every two-second batch, in order by route and carrier."""
+    root = fresh_path(spark, "stream-routes")
+    stream = _topic_stream(spark, tables_dir, "flight_messages", FLIGHT_TOPICS)
+    monitor.start_route_preview(stream, f"{root}/checkpoint", f"{root}/capture", show=False,
+                                trigger=BOUNDED).awaitTermination()
+    return monitor.read_route_preview(spark, f"{root}/capture")
+
+
+def stream_delays_to_store(spark: SparkSession, tables_dir: str, store: str = serving.FILE_STORE,
+                           **options: str) -> DataFrame:
+    """Keep a store's three delay tables current from the topics; ``store`` as for ``save_reports_to_store``."""
+    root = fresh_path(spark, "stream-store")
+    if store == serving.FILE_STORE:
+        options.setdefault("path", f"{root}/store")
+    stores = {report: pipelines.STORE_TABLES[f"{report}_delay"].arguments(store, **options) for report in delays.REPORT_KEYS}
+    stream = _topic_stream(spark, tables_dir, "flight_messages", FLIGHT_TOPICS)
+    delays.start_delays_to_store(stream, f"{root}/state", f"{root}/checkpoint", stores, BOUNDED).awaitTermination()
+    return pipelines.read_reports_from_store(spark, store, [f"{report}_delay" for report in stores], **options)
+
+
 def stream_refine_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_path(spark, "stream-refine")
     stream = _topic_stream(spark, tables_dir, "flight_messages", FLIGHT_TOPICS)

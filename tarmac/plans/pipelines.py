@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from tarmac.operators.cleaning import classify_lines
 from tarmac.operators.ranking import sort_by_key
 from tarmac.plans import reports
 from tarmac.schema import FLIGHT_FIELDS, LEG_COLUMNS, LEG_KEY, LEG_SCHEMA
-from tarmac.sinks.tables import VersionedTable, distribute_for_write, upsert_table, upsert_to_store
+from tarmac.sinks.tables import (VersionedTable, distribute_for_write, read_from_store, upsert_table,
+                                 upsert_to_store)
 from tarmac.sinks.text import write_delimited, write_lines, write_tuple_text
 
 log = logging.getLogger(__name__)
@@ -196,20 +198,68 @@ def deliver_report(spark: SparkSession, rows: DataFrame, out: str, text: str | N
     ``upsert_to_store`` for a report that also goes to a connector's table.
     """
     rows.write.parquet(f"{out}/rows")
-    staged = spark.read.parquet(f"{out}/rows")
+    stored = staged = spark.read.parquet(f"{out}/rows")
     if order:
-        staged = sort_by_key(staged, order)
+        staged = sort_by_key(stored, order)
     if text == "csv":
         write_delimited(staged, f"{out}/text")
     elif text == "tuple":
         write_tuple_text(staged, f"{out}/text")
     if table:
-        upsert_report(spark, f"{out}/table", table, staged)
+        upsert_report(spark, f"{out}/table", table, stored)
     if store:
-        upsert_to_store(staged, **store)
+        upsert_to_store(stored, **store)
     return staged
 
 
+@dataclass(frozen=True)
+class StoreTable:
+    """A report's table in the external store: its name, its key columns and their names there."""
+
+    name: str
+    keys: dict[str, str]
+    measure: str
+
+    def arguments(self, fmt: str, **options: str) -> dict:
+        """What ``upsert_to_store`` needs to save the report."""
+        return {"fmt": fmt, "keys": list(self.keys), "rename": {**self.keys, self.measure: "cnt"}, "table": self.name, **options}
+
+
+# The tables that the store's readers know, by report.
+STORE_TABLES = {
+    "top_airports": StoreTable("group1_1", {"airport": "airport_code"}, "flights"),
+    "origin_carrier_delay": StoreTable("group2_1", {"origin": "orig_airport", "carrier": "carrier"}, "avg_dep_delay"),
+    "origin_dest_delay": StoreTable("group2_2", {"origin": "orig_airport", "dest": "dest_airport"}, "avg_dep_delay"),
+    "route_carrier_delay": StoreTable("group2_3", {"route": "airportx_y", "carrier": "carrier"}, "avg_dep_delay"),
+}
+
+
+def save_reports_to_store(flights: DataFrame, fmt: str, **options: str) -> None:
+    """Save the airport report and the three delay reports to an external keyed store.
+
+    ``fmt`` and ``options`` are those of ``upsert_to_store``.  ``flights`` is read
+    once for each report, so it should be a stored table.
+    """
+    for name, table in STORE_TABLES.items():
+        rows = getattr(reports, name)(flights).select(*table.keys, table.measure)
+        upsert_to_store(rows, **table.arguments(fmt, **options))
+
+
+def read_reports_from_store(spark: SparkSession, fmt: str, report_names: list[str], **options: str) -> DataFrame:
+    """What the store holds of these reports: ``store_table, key_1, key_2, cnt``."""
+    stored = []
+    for name in report_names:
+        table = STORE_TABLES[name]
+        names = list(table.keys.values())
+        count = T.LongType() if table.measure == "flights" else T.DoubleType()
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in names] + [T.StructField("cnt", count)])
+        second = F.col(names[1]) if len(names) > 1 else F.lit("")
+        stored.append(read_from_store(spark, fmt, schema, table=table.name, **options).select(
+            F.lit(table.name).alias("store_table"), F.col(names[0]).alias("key_1"), second.alias("key_2"),
+            F.col("cnt").cast("double")))
+    return reduce(DataFrame.unionByName, stored)
+
+
 def deliver_legs(spark: SparkSession, legs_with_ids: DataFrame, out: str,
                  base: DataFrame | None = None) -> DataFrame:
     """Stage legs once, upsert them into the legs table at ``<out>/table``,

@@ -4,8 +4,8 @@ A serving table holds one row per key; an upsert replaces the stored row of
 every key it carries and keeps all other rows.  Without a table format such
 as Delta on the classpath, a table is a folder of versions::
 
-    <table>/v=0000000003_<attempt>/part-*.parquet     (unpartitioned)
-    <table>/v=0000000004_<attempt>/flight_date=.../   (partitioned)
+    <table>/_v=0000000003_<attempt>/part-*.parquet     (unpartitioned)
+    <table>/_v=0000000004_<attempt>/flight_date=.../   (partitioned)
 
 Each commit writes a brand-new attempt folder, so a table is never
 overwritten while it is read, and the Hadoop committer's ``_SUCCESS`` marker
@@ -22,6 +22,7 @@ through it.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 
 from tarmac.session import fresh_path
 
-_VERSION_PREFIX = "v="
+_VERSION_PREFIX = "_v="
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -41,11 +42,23 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
+def _matching(spark: SparkSession, root: str, pattern: str) -> list[list[str]]:
+    """Paths under ``root`` that match ``pattern``, as lists of their parts below it.
+
+    The listing crosses to Python as one text, so its price hardly grows with
+    the number of folders.
+    """
+    fs, jpath = _hadoop_fs(spark, f"{root}/{pattern}")
+    found = fs.globStatus(jpath)
+    if found is None or not len(found):
         return []
-    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+    # A job's list of input paths is the form in which Hadoop joins and escapes them.
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop
+    job = hadoop.mapred.JobConf(False)
+    hadoop.mapred.FileInputFormat.setInputPaths(job, hadoop.fs.FileUtil.stat2Paths(found))
+    paths = re.split(r"(?<!\\),", job.get("mapreduce.input.fileinputformat.inputdir"))
+    depth = pattern.count("/") + 1
+    return [re.sub(r"\\(.)", r"\1", path).rsplit("/", depth)[1:] for path in paths]
 
 
 def _delete(spark: SparkSession, path: str) -> None:
@@ -53,11 +66,6 @@ def _delete(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def _partition_value(text: str, dtype: T.DataType):
     """A partition folder's value as a Python literal of the column's type."""
     import datetime
@@ -95,64 +103,63 @@ class VersionedTable:
         self.written: list[str] = []
 
     # -- versions -------------------------------------------------------
-    def committed(self) -> dict[int, str]:
-        """Committed versions and their folders (first attempt wins)."""
+    def committed(self, version: int | None = None) -> dict[int, str]:
+        """Committed versions, or the one asked for, and their folders (first attempt wins)."""
+        number = "*" if version is None else f"{version:010d}_*"
+        names = sorted(name for name, _ in _matching(self.spark, self.path, f"{_VERSION_PREFIX}{number}/_SUCCESS"))
         found: dict[int, str] = {}
-        for name in sorted(_list_dirs(self.spark, self.path)):
-            if not name.startswith(_VERSION_PREFIX):
-                continue
-            number = int(name[len(_VERSION_PREFIX):].split("_", 1)[0])
-            folder = f"{self.path}/{name}"
-            if number not in found and _exists(self.spark, f"{folder}/_SUCCESS"):
-                found[number] = folder
+        for name in names:
+            found.setdefault(int(name[len(_VERSION_PREFIX):].split("_", 1)[0]), f"{self.path}/{name}")
         return found
 
     def latest_version(self) -> int | None:
-        versions = self.committed()
-        return max(versions) if versions else None
+        return max(self.committed(), default=None)
 
     def has_version(self, version: int) -> bool:
-        return version in self.committed()
+        return bool(self.committed(version))
+
+    def _partitions(self) -> dict[str, set[str]]:
+        """The partition folders of every version folder."""
+        found: dict[str, set[str]] = {}
+        for version, partition in _matching(self.spark, self.path, f"{_VERSION_PREFIX}*/{self.partition_by}=*"):
+            found.setdefault(f"{self.path}/{version}", set()).add(partition)
+        return found
 
     # -- reading --------------------------------------------------------
     def empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
-    def read(self) -> DataFrame | None:
-        """The current rows, or None if nothing was ever committed."""
+    def read(self, only: Sequence | None = None) -> DataFrame | None:
+        """The current rows, or None if nothing was ever committed.
+
+        ``only`` names the partitions to read of a partitioned table; nothing
+        of the others is listed or opened.
+        """
         versions = self.committed()
-        if not versions:
-            return self.base
         if self.partition_by is None:
+            if not versions:
+                return self.base
             return self.spark.read.schema(self.schema).parquet(versions[max(versions)])
-        owner: dict[str, str] = {}
-        listed: dict[str, list[str]] = {}
-        prefix = f"{self.partition_by}="
-        for number in sorted(versions):
-            folder = versions[number]
-            listed[folder] = [n for n in _list_dirs(self.spark, folder) if n.startswith(prefix)]
-            for name in listed[folder]:
-                owner[name] = folder
-        pcol = self.partition_by
-        ptype = self.schema[pcol].dataType
-        owned = [_partition_value(n.split("=", 1)[1], ptype) for n in owner]
-        untouched = (self.base.where(~F.col(pcol).isin(owned) | F.col(pcol).isNull())
-                     if self.base is not None else None)
-        if not owner:
-            return untouched if untouched is not None else self.empty()
-        by_folder: dict[str, list[str]] = {}
-        for name, folder in owner.items():
-            by_folder.setdefault(folder, []).append(name)
-        parts = [] if untouched is None else [untouched]
-        for folder, names in sorted(by_folder.items()):
-            rows = self.spark.read.schema(self.schema).parquet(folder)
-            if len(names) < len(listed[folder]):
-                # A filter on the partition column prunes the folders that a
-                # newer version has replaced; no file of theirs is opened.
-                values = [_partition_value(n.split("=", 1)[1], ptype) for n in names]
-                rows = rows.where(F.col(pcol).isin(values))
-            parts.append(rows)
-        return reduce(lambda a, b: a.unionByName(b), parts).select(*self.schema.names)
+        if not versions and self.base is None:
+            return None
+        column = F.col(self.partition_by)
+        base = self.base
+        if base is not None and only is not None:
+            base = base.where(column.isin(list(only)))
+        held = self._partitions() if versions else {}
+        owner = {name: versions[number] for number in sorted(versions) for name in held.get(versions[number], ())}
+        ptype = self.schema[self.partition_by].dataType
+        value = {name: _partition_value(name.split("=", 1)[1], ptype) for name in owner}
+        if base is not None and owner:
+            base = base.where(~column.isin(list(value.values())) | column.isNull())
+        wanted = None if only is None else set(only)
+        folders = [f"{folder}/{name}" for name, folder in sorted(owner.items()) if wanted is None or value[name] in wanted]
+        if not folders:
+            return base if base is not None else self.empty()
+        # One scan of just these folders, however many versions they lie in.
+        schema = T.StructType([*self.schema.fields, T.StructField(_VERSION_PREFIX[:-1], T.StringType())])
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*self.schema.names)
+        return rows if base is None else base.unionByName(rows)
 
     def read_all(self) -> DataFrame:
         """Every committed version's rows, with the version number as ``_version``.
@@ -173,10 +180,9 @@ class VersionedTable:
         For a partitioned table ``df`` holds only the partitions it replaces.
         An existing committed ``version`` is left as it is.
         """
-        versions = self.committed()
         if version is None:
-            version = (max(versions) + 1) if versions else 0
-        elif version in versions:
+            version = max(self.committed(), default=-1) + 1
+        elif self.has_version(version):
             return version
         folder = f"{self.path}/{_VERSION_PREFIX}{version:010d}_{uuid.uuid4().hex[:8]}"
         writer = df.select(*self.schema.names).write.mode("errorifexists")
@@ -186,31 +192,6 @@ class VersionedTable:
         self.written.append(folder)
         return version
 
-    def compact(self) -> int | None:
-        """Write the current contents as one new full version.
-
-        Afterwards readers take every partition from that version, so the
-        older versions and the base are no longer read.  Older versions this
-        object wrote are deleted; others are left in place.  Returns the new
-        version, or None for a table that has nothing yet.
-        """
-        current = self.read()
-        if current is None:
-            return None
-        if self.partition_by:
-            current = distribute_for_write(current, self.partition_by)
-        version = self.commit(current)
-        self.drop_own_versions_before_last()
-        return version
-
-    def drop_own_versions_before_last(self) -> None:
-        """Delete every version this object wrote except the newest one.
-
-        Call it only after committing a version that holds the whole table.
-        """
-        while len(self.written) > 1:
-            _delete(self.spark, self.written.pop(0))
-
     def drop_own_old_versions(self, keep: int = 10) -> None:
         """Delete what has been replaced in versions this object wrote, except its newest ``keep``.
 
@@ -227,10 +208,10 @@ class VersionedTable:
                 _delete(self.spark, folder)
                 self.written.remove(folder)
             return
-        prefix = f"{self.partition_by}="
         newer: set[str] = set()
+        held = self._partitions()
         for _, folder in sorted(self.committed().items(), reverse=True):
-            names = {n for n in _list_dirs(self.spark, folder) if n.startswith(prefix)}
+            names = held.get(folder, set())
             if folder in old:
                 if names <= newer:
                     _delete(self.spark, folder)
@@ -304,11 +285,13 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
         table = VersionedTable(spark, path, schema, partition_by, base=base)
     if version is not None and table.has_version(version):
         return table
-    current = table.read()
     clean = updates.dropna(how="any", subset=list(keys))
     newest = clean if unique else latest_by_key(clean, keys, order).select(*clean.columns)
     staged = None
-    if partition_by and current is not None:
+    current = None
+    if not partition_by:
+        current = table.read()
+    elif table.base is not None or table.committed():
         # A partitioned table is the large case (a row per flight): the
         # reduced updates feed the touched partitions, the anti join and the
         # union, so they are written to the shared folder once instead of
@@ -319,7 +302,7 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
         newest.write.parquet(staged)
         newest = spark.read.schema(newest.schema).parquet(staged)
         touched = [r[0] for r in newest.select(partition_by).dropna().distinct().collect()]
-        current = current.where(F.col(partition_by).isin(touched))
+        current = table.read(only=touched)
     merged = upsert(current, newest, keys, order, keep_newer, unique=True)
     if partition_by:
         merged = distribute_for_write(merged, partition_by)
@@ -329,18 +312,40 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     return table
 
 
+FILE_STORE = "files"
+
+
 def upsert_to_store(df: DataFrame, fmt: str, keys: Sequence[str],
-                    rename: dict[str, str] | None = None, **options: str) -> None:
-    """Upsert into an external keyed store through its Spark connector.
-
-    Stores such as Cassandra replace a row with the same primary key on
-    write, so an append is an upsert; ``keys`` are checked to be present and
-    non-NULL.  ``rename`` maps column names to an existing table's names, so
-    columns are always written by name.  Example: ``fmt="org.apache.spark.
-    sql.cassandra", keyspace="ontime", table="origin_carrier"``.  The
-    connector package must be on the classpath.
+                    rename: dict[str, str] | None = None,
+                    opened: dict[str, VersionedTable] | None = None, **options: str) -> None:
+    """Upsert rows into table ``options["table"]`` of an external keyed store.
+
+    ``fmt`` names the store's Spark connector, which must be on the classpath.
+    Stores such as Cassandra replace a row with the same primary key on write,
+    so an append is an upsert.  ``"files"`` keeps tables as parquet folders under
+    ``options["path"]`` instead and replaces rows by key itself.  ``rename`` maps
+    column names to the store's, so columns are always written by name; rows with
+    a NULL in ``keys`` are left out.  A caller that saves again and again passes
+    the same dict as ``opened``, so that file tables drop the versions it has
+    replaced.  Example: ``fmt="org.apache.spark.sql.
+    cassandra", keyspace="ontime", table="origin_carrier"``.
     """
+    rename = rename or {}
     rows = df.dropna(how="any", subset=list(keys))
-    if rename:
-        rows = rows.select(*[F.col(c).alias(rename.get(c, c)) for c in rows.columns])
-    rows.write.format(fmt).mode("append").options(**options).save()
+    rows = rows.select(*[F.col(c).alias(rename.get(c, c)) for c in rows.columns])
+    if fmt == FILE_STORE:
+        path = f"{options['path']}/{options['table']}"
+        opened = {} if opened is None else opened
+        opened[path] = upsert_table(df.sparkSession, path, rows, [rename.get(k, k) for k in keys], rows.schema,
+                                    unique=True, table=opened.get(path))
+        opened[path].drop_own_old_versions()
+    else:
+        rows.write.format(fmt).mode("append").options(**options).save()
+
+
+def read_from_store(spark: SparkSession, fmt: str, schema: T.StructType, **options: str) -> DataFrame:
+    """The rows of a store's table, with the arguments of ``upsert_to_store``; empty before the first save."""
+    if fmt == FILE_STORE:
+        table = VersionedTable(spark, f"{options['path']}/{options['table']}", schema)
+        return table.read() if table.committed() else table.empty()
+    return spark.read.format(fmt).options(**options).load().select(*schema.names)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.schema import MESSAGE_SCHEMA
+from tarmac.session import fresh_path
 
 
 def topic_list(topics: str | list[str]) -> list[str]:
@@ -44,3 +45,21 @@ def read_topic(spark: SparkSession, source: str, topics: str | list[str],
     reader = spark.readStream if stream else spark.read
     raw = reader.schema(schema).options(**options).parquet(source)
     return raw.where(F.col("topic").isin(names)).select("value", "ts")
+
+
+def store_in_time_order(messages: DataFrame, folder: str, minutes: int = 15) -> None:
+    """Write stored messages to a topic folder so that a file stream meets them by their time.
+
+    A file stream reads the oldest files first and a watermark drops what comes
+    much later than the rest.  Files of a stored table may each span its whole
+    period; here a file holds at most ``minutes`` of it, and files of later times
+    are finished later.  Rows are shuffled once; then each stretch of time is a
+    small job of its own, since only the order of those jobs fixes the files' ages.
+    """
+    spark = messages.sparkSession
+    cut = fresh_path(spark, "by-time")
+    stretch = F.floor(F.unix_seconds("ts") / (60 * minutes)).cast("long")
+    messages.withColumn("_stretch", stretch).hint("rebalance", "_stretch").write.partitionBy("_stretch").parquet(cut)
+    rows = spark.read.parquet(cut)
+    for (number,) in sorted(rows.select("_stretch").distinct().collect()):
+        rows.where(F.col("_stretch") == number).drop("_stretch").write.mode("append").parquet(folder)

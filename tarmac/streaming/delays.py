@@ -125,6 +125,7 @@ def delay_batch_writer(table_path: str, report: str, cumulative: bool = False,
     sends its rows again, which leaves the same rows there.
     """
     state: dict[str, VersionedTable] = {}
+    opened: dict[str, VersionedTable] = {}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -139,7 +140,7 @@ def delay_batch_writer(table_path: str, report: str, cumulative: bool = False,
         if store:
             keys = REPORT_KEYS[report]
             changed = table.read().join(fresh.select(*keys), keys, "left_semi")
-            upsert_to_store(changed.select(*keys, "avg_dep_delay"), **store)
+            upsert_to_store(changed.select(*keys, "avg_dep_delay"), opened=opened, **store)
     return write_batch
 
 
@@ -164,6 +165,28 @@ def start_delay_stream(messages: DataFrame, report: str, table_path: str, checkp
     return run_checkpointed(writer, checkpoint, trigger=trigger)
 
 
+def start_delays_to_store(messages: DataFrame, state_path: str, checkpoint: str, stores: dict[str, dict],
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Keep several delay tables of an external store current with one stream.
+
+    ``stores`` has, for each report, the arguments of ``upsert_to_store``.  Every
+    micro-batch is received once and saved to all of them; the counts behind the
+    means stay in tables under ``state_path``.  A batch that was cut short is
+    saved again after a restart, which leaves the same rows in the store.
+    """
+    writers = [delay_batch_writer(f"{state_path}/{report}", report, store=store) for report, store in stores.items()]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for write in writers:
+                write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run_checkpointed(messages.writeStream.foreachBatch(write_batch), checkpoint, trigger=trigger)
+
+
 def read_delay_table(spark: SparkSession, table_path: str, report: str) -> DataFrame:
     """The report as currently served: keys and ``avg_dep_delay``."""
     table = VersionedTable(spark, table_path, delay_table_schema(report))

@@ -5,6 +5,9 @@ message time.  The cut is a ``row_number() <= n`` filter, which Spark plans
 with a partial group limit in every map task, so a crowded batch sends at
 most n rows per task to the final step.
 
+``start_route_preview`` shows all flight records by route and carrier, so that
+one busy route can be watched.
+
 ``start_refine_stream`` appends every cleaned record to a parquet folder.
 The file sink records each committed micro-batch in its metadata log, so a
 restart from the checkpoint neither loses nor repeats a record.
@@ -19,6 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tarmac.functions.labels import route_label
+from tarmac.operators.cleaning import refine_flights
+from tarmac.operators.transforms import message_records
 from tarmac.schema import FLIGHT_FIELDS
 from tarmac.sinks.tables import VersionedTable
 from tarmac.streaming.records import batch_index, batch_start, flight_records
@@ -68,6 +74,53 @@ def read_preview(spark: SparkSession, capture_path: str, n: int = 10) -> DataFra
         "batch_start", "value")
 
 
+ROUTE_PREVIEW_SCHEMA = T.StructType([
+    T.StructField("batch_start", T.TimestampType()),
+    T.StructField("route", T.StringType()),
+    T.StructField("carrier", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("record", T.StringType()),
+])
+
+
+def route_records(messages: DataFrame) -> DataFrame:
+    """Kept flight records with their route, carrier and two-second batch."""
+    records = message_records(messages).withColumn("text", F.col("record"))
+    flights = refine_flights(records, value="record", keep=("ts", "text"))
+    return (flights.select(batch_start(batch_index("ts")).alias("batch_start"), route_label().alias("route"),
+                           "carrier", "ts", F.col("text").alias("record"))
+            .dropna(subset=["route", "carrier"]))
+
+
+def route_batch_writer(capture_path: str, show: bool = True):
+    """The ``foreachBatch`` function that captures, and prints the start of, each micro-batch."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = route_records(batch)
+        VersionedTable(batch.sparkSession, capture_path, ROUTE_PREVIEW_SCHEMA).commit(rows, batch_id)
+        if show:
+            log.info("routes of micro-batch %d", batch_id)
+            rows.orderBy("batch_start", "route", "carrier", "ts", "record").show(truncate=False)
+    return write_batch
+
+
+def start_route_preview(messages: DataFrame, checkpoint: str, capture_path: str, show: bool = True,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Capture the flight records of every micro-batch for ``read_route_preview``."""
+    return run_checkpointed(messages.writeStream.foreachBatch(route_batch_writer(capture_path, show)), checkpoint,
+                            trigger=trigger)
+
+
+def read_route_preview(spark: SparkSession, capture_path: str) -> DataFrame:
+    """The captured records, numbered within each two-second batch, route and carrier.
+
+    Numbers follow message time, then the record's text.  They are given on
+    reading, so a record that arrives late gets the place its time asks for.
+    """
+    captured = VersionedTable(spark, capture_path, ROUTE_PREVIEW_SCHEMA).read_all()
+    order = Window.partitionBy("batch_start", "route", "carrier").orderBy("ts", "record")
+    return captured.select("batch_start", "route", "carrier", F.row_number().over(order).alias("position"), "ts", "record")
+
+
 def start_refine_stream(messages: DataFrame, output: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Append the cleaned flight records of ``messages`` to ``output``."""

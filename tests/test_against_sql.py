@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_matches_sql
-from tarmac.plans import jobs, sql
+from tarmac.plans import jobs, network_sql, sql
 
 CASES = {
     "refine_flights": (jobs.refine_flights, sql.REFINE_FLIGHTS_SQL),
@@ -83,6 +83,13 @@ CASES = {
     "duplicate_lines": (jobs.duplicate_lines, sql.DUPLICATE_LINES_SQL),
     "late_deliveries": (jobs.late_deliveries, sql.LATE_DELIVERIES_SQL),
     "carrier_delay_trend": (jobs.carrier_delay_trend, sql.CARRIER_DELAY_TREND_SQL),
+    "overnight_trips": (jobs.overnight_trips, network_sql.OVERNIGHT_TRIPS_SQL),
+    "turnaround_delays": (jobs.turnaround_delays, network_sql.TURNAROUND_DELAYS_SQL),
+    "audit_leg_store": (jobs.audit_leg_store, network_sql.AUDIT_LEG_STORE_SQL),
+    "cancelled_and_diverted": (jobs.cancelled_and_diverted, network_sql.CANCELLED_AND_DIVERTED_SQL),
+    "disrupted_days": (jobs.disrupted_days, network_sql.DISRUPTED_DAYS_SQL),
+    "save_reports_to_store": (jobs.save_reports_to_store, network_sql.SAVE_REPORTS_TO_STORE_SQL),
+    "stream_delays_to_store": (jobs.stream_delays_to_store, network_sql.STREAM_DELAYS_TO_STORE_SQL),
 }
 
 # Queries also run on the odd tables, which hold nulls and repeated rows.
@@ -90,7 +97,8 @@ ODD_CASES = ["refine_flights", "refine_rejects", "top_airports", "best_carriers"
              "origin_carrier_delay", "route_carrier_delay", "flight_legs", "upsert_flight_legs",
              "upsert_origin_carrier_delay", "explode_tokens", "message_records",
              "stream_origin_carrier_delay", "stream_upsert", "sliding_word_count_batch",
-             "duplicate_lines", "late_deliveries", "carrier_delay_trend"]
+             "duplicate_lines", "late_deliveries", "carrier_delay_trend", "overnight_trips",
+             "turnaround_delays", "audit_leg_store", "cancelled_and_diverted", "disrupted_days"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

@@ -158,36 +158,33 @@ def test_run_reports_from_a_folder_of_csv_files(spark, scratch):
     assert _lines(spark, f"{out}/text/top_airports") == ["ATL,1,4", "LAX,4,1", "ORD,1,3", "SFO,1,2"]
 
 
-def test_compaction_keeps_the_rows_and_drops_own_versions(spark, scratch):
-    path = os.path.join(scratch, "legs")
-    day1, day2 = datetime.date(2022, 1, 1), datetime.date(2022, 1, 2)
-    store = spark.createDataFrame(
-        [(day1, "A-B", "X-1", 900, 1.0, 1000, 2.0), (day2, "A-B", "X-1", 900, 3.0, 1000, 4.0)],
-        LEG_SCHEMA)
-    table = serving.VersionedTable(spark, path, LEG_SCHEMA, "flight_date", base=store)
-    update = spark.createDataFrame([(day2, "A-B", "X-1", 900, 7.0, 1000, 8.0)], LEG_SCHEMA)
-    table.commit(update)
-    before = sorted(tuple(r) for r in table.read().collect())
-    version = table.compact()
-    assert sorted(tuple(r) for r in table.read().collect()) == before
-    assert list(table.committed()) == [version]
-    plain = serving.VersionedTable(spark, path, LEG_SCHEMA, "flight_date")
-    assert sorted(tuple(r) for r in plain.read().collect()) == before
-
-
-def test_compaction_leaves_other_writers_versions(spark, scratch):
+def test_replaced_versions_go_but_not_other_writers(spark, scratch):
     path = os.path.join(scratch, "shared")
-    day = datetime.date(2022, 1, 1)
+    days = [datetime.date(2022, 1, d) for d in (1, 2)]
     mine = serving.VersionedTable(spark, path, LEG_SCHEMA, "flight_date")
     theirs = serving.VersionedTable(spark, path, LEG_SCHEMA, "flight_date")
-    mine.commit(spark.createDataFrame([(day, "A-B", "X-1", 900, 1.0, 1000, 2.0)], LEG_SCHEMA))
-    theirs.commit(spark.createDataFrame([(day, "C-D", "Y-2", 800, 3.0, 950, 4.0)], LEG_SCHEMA))
-    own_first, foreign = mine.written[0], theirs.written[0]
+    mine.commit(spark.createDataFrame([(day, "A-B", "X-1", 900, 1.0, 1000, 2.0) for day in days], LEG_SCHEMA))
+    theirs.commit(spark.createDataFrame([(days[0], "C-D", "Y-2", 800, 3.0, 950, 4.0)], LEG_SCHEMA))
+    mine.commit(spark.createDataFrame([(days[0], "E-F", "Z-3", 700, 5.0, 850, 6.0)], LEG_SCHEMA))
     before = sorted(tuple(r) for r in mine.read().collect())
-    mine.compact()
+    own_first, foreign = mine.written[0], theirs.written[0]
+    mine.drop_own_old_versions(keep=1)
     assert sorted(tuple(r) for r in mine.read().collect()) == before
-    assert os.path.isdir(foreign)
-    assert not os.path.exists(own_first)
+    assert [r.route for r in mine.read(only=[days[1]]).collect()] == ["A-B"]
+    assert sorted(n for n in os.listdir(own_first) if "=" in n) == ["flight_date=2022-01-02"]
+    assert os.path.isdir(os.path.join(foreign, "flight_date=2022-01-01"))
+
+
+def test_a_file_store_replaces_rows_by_key(spark, scratch):
+    from tarmac.sinks.tables import read_from_store, upsert_to_store
+    schema = "origin string, carrier string, avg_dep_delay double"
+    opened = {}
+    for rows in ([("ORD", "AA", 1.5), ("LAX", "AA", 4.0)], [("ORD", "AA", 2.5), (None, "UA", 2.0)], [("ORD", "AA", 2.5)]):
+        upsert_to_store(spark.createDataFrame(rows, schema), "files", ["origin", "carrier"], rename={"origin": "airport"},
+                        opened=opened, table="delays", path=scratch)
+    stored = read_from_store(spark, "files", spark.createDataFrame([], "airport string, carrier string, avg_dep_delay double").schema,
+                             table="delays", path=scratch)
+    assert sorted(tuple(r) for r in stored.collect()) == [("LAX", "AA", 4.0), ("ORD", "AA", 2.5)]
 
 
 def test_upsert_to_store_writes_named_columns(spark, scratch):

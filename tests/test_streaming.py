@@ -193,8 +193,8 @@ def test_stream_keeps_only_its_newest_versions(spark, scratch):
     for batch_id in range(5):
         rows = [(flight("KKK", "AA", 10 * batch_id), T0 + datetime.timedelta(seconds=2 * batch_id))]
         write(spark.createDataFrame(rows, "value string, ts timestamp"), batch_id)
-    folders = sorted(n for n in os.listdir(f"{work}/table") if n.startswith("v="))
-    assert [n.split("_")[0] for n in folders] == ["v=0000000004", "v=0000000005"]
+    folders = sorted(n for n in os.listdir(f"{work}/table") if n.startswith("_v="))
+    assert [n.split("_")[1] for n in folders] == ["v=0000000004", "v=0000000005"]
     got = delays.read_delay_table(spark, f"{work}/table", "origin_carrier").collect()
     assert [tuple(r) for r in got] == [("KKK", "AA", 40.0)]
 
@@ -275,3 +275,44 @@ def test_delay_stream_sends_changed_means_to_a_store(spark, scratch):
                               trigger={"availableNow": True}, store=store).awaitTermination()
     got = spark.read.parquet(f"{work}/store").select("airport", "carrier", "mean").collect()
     assert {(r[0], r[1]): r[2] for r in got} == {("KKK", "AA"): 30.0, ("JJJ", "AA"): 4.0}
+
+
+def test_word_count_of_many_files_counts_every_message(spark, sf0001, scratch, monkeypatch):
+    # Each file spans the whole period, as the files of a stored table may.
+    from tarmac.plans import jobs
+    from tarmac.sources.tables import read_table
+    read_table(spark, sf0001, "word_messages").repartition(3).write.parquet(f"{scratch}/word_messages.parquet")
+    monkeypatch.setattr(jobs, "FILES_PER_BATCH", 1)
+    streamed, replayed = (job(spark, scratch) for job in (jobs.sliding_word_count, jobs.sliding_word_count_batch))
+    assert streamed.exceptAll(replayed).isEmpty() and replayed.exceptAll(streamed).isEmpty()
+
+
+def test_route_preview_does_not_depend_on_arrival(spark, sf0001, scratch, monkeypatch):
+    from tarmac.plans import jobs
+    from tarmac.sources.tables import read_table
+    read_table(spark, sf0001, "flight_messages").repartition(3).write.parquet(f"{scratch}/flight_messages.parquet")
+    expected = jobs.stream_route_carrier_preview(spark, sf0001)
+    monkeypatch.setattr(jobs, "FILES_PER_BATCH", 1)
+    found = jobs.stream_route_carrier_preview(spark, scratch)
+    assert not expected.isEmpty()
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_store_tables_follow_the_delay_streams(spark, sf0001, scratch):
+    from tarmac.plans import jobs
+    stored = jobs.stream_delays_to_store(spark, sf0001, path=scratch)
+    again = jobs.stream_delays_to_store(spark, sf0001, path=scratch)
+    assert again.exceptAll(stored).isEmpty() and stored.count() == again.count()
+    for table, job in (("group2_1", jobs.stream_origin_carrier_delay), ("group2_2", jobs.stream_origin_dest_delay),
+                       ("group2_3", jobs.stream_route_carrier_delay)):
+        rows = stored.where(stored.store_table == table).drop("store_table")
+        assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, job(spark, sf0001).collect()))
+
+
+def test_saving_reports_again_changes_nothing(spark, sf0001, scratch):
+    from tarmac.plans import jobs
+    first = jobs.save_reports_to_store(spark, sf0001, path=scratch).collect()
+    assert sorted(first) == sorted(jobs.save_reports_to_store(spark, sf0001, path=scratch).collect())
+    for table, job, columns in (("group1_1", jobs.top_airports, ["airport", "flights"]), ("group2_2", jobs.origin_dest_delay, ["origin", "dest", "avg_dep_delay"])):
+        found = sorted(tuple(v for v in r[1:] if v != "") for r in first if r.store_table == table)
+        assert found == sorted(tuple(r) for r in job(spark, sf0001).select(*columns).collect())
