@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import cleaning, ranking, transforms
-from tarmac.plans import network, pipelines, reports
+from tarmac.plans import network, pipelines, prediction, reports
 from tarmac.schema import FLIGHT_FIELDS, LEG_COLUMNS
 from tarmac.session import fresh_path
 from tarmac.sinks import tables as serving
@@ -322,6 +322,12 @@ def disrupted_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.disrupted_days(_flights(spark, tables_dir))
 
 
+def predict_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival delays of 2022's flights as predicted at departure from earlier years."""
+    flights = pipelines.stage_refined(_lines(spark, tables_dir), fresh_path(spark, "flights")).flights()
+    return prediction.predict_arrivals(flights, "2022-01-01")
+
+
 # -- writing and serving tables -----------------------------------------------
 
 def write_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
