@@ -16,11 +16,17 @@ from tarmac.llm.staging import staged
 _LG_REGISTERS = 8
 # Three standard errors of a sketch with 2**8 registers (1.04 / 16 each).
 _SLACK = 0.2
+# All characters that count as white space in Unicode.
+_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def _stripped(text: str | Column) -> Column:
+    return F.btrim(text, F.lit(_SPACE))
 
 
 def _key(line: Column) -> Column:
     """128 bits of the line without outer white space, in lower case."""
-    plain = F.lower(F.trim(line))
+    plain = F.lower(_stripped(line))
     return F.struct(F.xxhash64(plain).alias("a"), F.xxhash64(F.lit(1), plain).alias("b"))
 
 
@@ -35,8 +41,8 @@ def drop_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 5,
     unaffected texts stay as they are; rows without a site count for no site.
     """
     lines = (docs.select("doc_id", F.col(site).alias("site"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-             .where(F.trim("line") != "")
-             .select("doc_id", "place", "site", _key(F.col("line")).alias("key"), (F.length(F.trim("line")) >= min_chars).alias("long")))
+             .where(_stripped("line") != "")
+             .select("doc_id", "place", "site", _key(F.col("line")).alias("key"), (F.length(_stripped("line")) >= min_chars).alias("long")))
     spread = lines.groupBy("key").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("site"), F.lit(_LG_REGISTERS))).alias("sites"),
         F.count("site").alias("copies"), F.min(F.struct("doc_id", "place")).alias("first"))
@@ -59,5 +65,5 @@ def drop_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 5,
     runs = F.zip_with(F.concat(F.array(F.lit(-1)), "places"), F.concat("places", F.array(F.size(split))),
                       lambda a, b: F.slice(split, a + 2, b - a - 1))
     kept = F.when(F.col("places").isNull(), F.col("row.text")).otherwise(F.array_join(F.flatten(runs), "\n"))
-    return (row.select("row", "places", kept.alias("kept")).where("places is null or trim(kept) != ''")
+    return (row.select("row", "places", kept.alias("kept")).where(F.col("places").isNull() | (_stripped("kept") != ""))
             .select(*[F.col("kept").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]))
