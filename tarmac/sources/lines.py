@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,6 @@ def files_with_byte_order_mark(spark: SparkSession, path: str) -> DataFrame:
     filesystem that pyarrow cannot open fails the job.
     """
     def marked(batches):
-        import re
-
         import pyarrow.fs as pafs
 
         for frame in batches:
@@ -34,6 +35,11 @@ def files_with_byte_order_mark(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("_file string").parquet(found)
 
 
+def _exact_path(uri: str) -> str:
+    """A file's URI as a path that a reader takes literally, not as a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(uri))
+
+
 def scan_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataFrame:
     """Every line of every file under ``path`` (searched recursively).
 
@@ -43,16 +49,19 @@ def scan_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataF
 
     Hadoop's line reader drops a UTF-8 byte-order mark at the start of a
     file.  Files that begin with one are found by reading their first three
-    bytes, and only their rows pass through a small Arrow-batched step that
-    puts the mark back on the first line; all other files are read as usual.
+    bytes and read on their own, through a small Arrow-batched step that puts the
+    mark back on the first line; all other files are read as usual.
     A filesystem that pyarrow cannot open raises an error.
     """
-    raw = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
-           .select("value", F.col("_metadata.file_path").alias("_file"),
-                   F.col("_metadata.file_block_start").alias("_start")))
-    # A broadcast keeps the lines in file order.  These are some of the file
-    # names that the listing of the scan holds anyway.
-    marked_files = F.broadcast(files_with_byte_order_mark(spark, path))
+    def read(paths: str | list[str]) -> DataFrame:
+        return (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
+                .select("value", F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.file_block_start").alias("_start")))
+
+    raw = read(path)
+    # Some of the file names that the scan's own listing holds anyway.
+    found = files_with_byte_order_mark(spark, path)
+    marked_files = [row["_file"] for row in found.collect()]
 
     def restore_first_mark(batches):
         # Rows of one split arrive in file order, so the first row seen with
@@ -66,9 +75,10 @@ def scan_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataF
             seen.update(first_split["_file"].unique())
             yield frame
 
-    if not marked_files.isEmpty():
-        plain = raw.join(marked_files, "_file", "left_anti")
-        marked = raw.join(marked_files, "_file", "left_semi").mapInPandas(
+    if marked_files:
+        # A broadcast keeps the lines in file order.
+        plain = raw.join(F.broadcast(found), "_file", "left_anti")
+        marked = read([_exact_path(uri) for uri in marked_files]).mapInPandas(
             restore_first_mark, "value string, _file string, _start long")
         raw = plain.unionByName(marked)
     if with_path:

@@ -83,8 +83,11 @@ def test_byte_order_marks_are_kept(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "with mark.csv").write_bytes(b"\xef\xbb\xbfa\nb\n")
     (tmp_path / "in" / "plain.csv").write_bytes(b"c\nd\n")
+    # A name that is a pattern, and a file that the pattern would also match.
+    (tmp_path / "in" / "odd[1]*.csv").write_bytes(b"\xef\xbb\xbfe\n")
+    (tmp_path / "in" / "odd1 twin.csv").write_bytes(b"f\n")
     got = sorted(r.value for r in scan_lines(spark, str(tmp_path / "in")).collect())
-    assert got == ["b", "c", "d", "\ufeffa"]
+    assert got == ["b", "c", "d", "f", "\ufeffa", "\ufeffe"]
 
 
 def test_upsert_reads_only_touched_dates(spark, tmp_path, monkeypatch):
@@ -93,13 +96,13 @@ def test_upsert_reads_only_touched_dates(spark, tmp_path, monkeypatch):
     from tarmac.sinks import tables
     schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("key", T.StringType())])
     days = [datetime.date(2022, 1, d) for d in (1, 2)]
-    path, plans = str(tmp_path / "table"), []
+    path, files = str(tmp_path / "table"), []
     tables.upsert_table(spark, path, spark.createDataFrame([(d, "a") for d in days], schema),
                         ["day", "key"], schema, partition_by="day")
     spread = tables.distribute_for_write
-    monkeypatch.setattr(tables, "distribute_for_write", lambda df, column: plans.append(plan(df)) or spread(df, column))
+    monkeypatch.setattr(tables, "distribute_for_write", lambda df, column: files.extend(df.inputFiles()) or spread(df, column))
     table = tables.upsert_table(spark, path, spark.createDataFrame([(days[1], "b")], schema),
                                 ["day", "key"], schema, partition_by="day")
-    filters = [line for line in plans[0].splitlines() if "PartitionFilters: [" in line and "PartitionFilters: []" not in line]
-    assert filters and all("2022-01-02" in f and "2022-01-01" not in f for f in filters)
+    opened = [name for name in files if "/table/" in name]
+    assert opened and all("day=2022-01-02" in name for name in opened)
     assert sorted(tuple(r) for r in table.read().collect()) == [(days[0], "a"), (days[1], "a"), (days[1], "b")]
