@@ -78,9 +78,11 @@ def secret_spans(text: str, rank_file: str, chars_per_token: float) -> list[tupl
     spans = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [("access", m.start(), m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     spans += [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
-    fixed = list(spans)
+    fixed, passed, reach = sorted((a, b) for _, a, b in spans), 0, 0
     for m in CANDIDATE.finditer(text):
-        if (MIXED.match(m[0]) and not KNOWN.fullmatch(m[0]) and all(m.end() <= a or b <= m.start() for _, a, b in fixed)
+        while passed < len(fixed) and fixed[passed][0] < m.end():
+            reach, passed = max(reach, fixed[passed][1]), passed + 1
+        if (MIXED.match(m[0]) and not KNOWN.fullmatch(m[0]) and reach <= m.start()
                 and len(m[0]) <= chars_per_token * len(vocabulary(rank_file).encode_ordinary(m[0]))):
             spans.append(("random", m.start(), m.end()))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
