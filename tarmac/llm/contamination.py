@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.staging import staged
 from tarmac.llm.words import ALPHANUMERIC, hash_words, mix, text_slices
 
 _PIECE = 1024
@@ -50,14 +51,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, percen
     Texts that are null or have no words have no hits; such items match
     nothing.  Repeated items count once; an item without an id marks words but
     is not listed.  The benchmark is searched for in portions of at most
-    ``items_at_once`` texts, each broadcast by itself and applied in turn to
-    the same partitions, so it may be larger than a task's memory.
+    ``items_at_once`` texts, each broadcast by itself.  What one portion found is
+    written before the next, so that a task only ever holds one.
     """
     found = docs.select(F.struct("*").alias("row")).select(
         "row", F.col("row.text").cast("string").alias("text"), F.lit(0).cast("bigint").alias("doc_words"),
         F.expr("cast(array() as array<struct<begin:bigint,end:bigint>>)").alias("spans"),
         F.expr("cast(array() as array<string>)").alias("items"))
-    for portion in _portions(benchmark, items_at_once):
+    for number, portion in enumerate(_portions(benchmark, items_at_once)):
+        if number:
+            found = staged(found, "portion-hits")
         shared = docs.sparkSession.sparkContext.broadcast(build_patterns(portion, width))
         found = found.mapInArrow(lambda batches, shared=shared: _search(batches, shared.value), found.schema)
     hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["begin"])
