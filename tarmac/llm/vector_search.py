@@ -53,9 +53,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_size: int =
     sizes = queries.groupBy(F.size("vector").alias("n")).count().collect()
     for size, count in sizes:
         blocks = -(-count // block_size)
-        own = queries.where(F.size("vector") == size)
+        own = fresh_path(spark, "query-blocks")
+        (queries.where(F.size("vector") == size).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+         .repartition("block").write.partitionBy("block").parquet(own))
         for number in range(blocks):
-            rows = own.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).collect()  # one bounded block
+            rows = spark.read.parquet(own).where(F.col("block") == number).collect()  # one bounded block, in its own folder
             if rows and size in longest:
                 _search(vectors.where(F.size("vector") == size), rows, longest[size], k).write.mode("append").parquet(found)
     return spark.read.schema(schema).parquet(found)
