@@ -8,6 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tarmac.schema import DATE_FIELDS, TIME_FIELDS
+
+# All characters that count as white space in Unicode.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
+FULL_WIDTH_DIGITS = "０１２３４５６７８９"
+
 # Whitespace-only text, including the empty string.
 _BLANK = r"^\s*$"
 
@@ -41,6 +48,23 @@ def blank_to_null(text: Column) -> Column:
     return F.when(~(text.rlike(_BLANK) | (text == F.lit("null"))), text)
 
 
+def repair_field(raw: Column, name: str) -> Column:
+    """A field's text in its usual spelling, by the kind of field ``name``.
+
+    Quotes and outer white space go and full-width digits become plain ones; codes
+    are put in upper case (a to z only), dates get ``-`` for ``/``, and times lose
+    the colon of ``h:mm``.
+    """
+    text = F.btrim(F.translate(raw, FULL_WIDTH_DIGITS + '"', "0123456789"), F.lit(WHITE_SPACE))
+    if name in ("carrier", "origin", "dest"):
+        return F.translate(text, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    if name in DATE_FIELDS:
+        return F.translate(text, "/", "-")
+    if name in TIME_FIELDS:
+        return F.regexp_replace(text, r"^([0-9]{1,2}):([0-9]{2})\z", "$1$2")
+    return text
+
+
 def clean_field(raw: Column) -> Column:
     """The text of a field as the reports see it: unquoted, blanks as NULL."""
     return blank_to_null(strip_quotes(raw))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.casting import is_invalid, to_date, to_double, to_int
-from tarmac.functions.fields import (clean_field, field, is_header, split_fields,
+from tarmac.functions.fields import (clean_field, field, is_header, repair_field, split_fields,
                                      strip_quotes, unwrap_quotes)
 from tarmac.functions.fields import blank_to_null as blank_expr
 from tarmac.schema import DATE_FIELDS, DELAY_FIELDS, FLIGHT_FIELDS, TIME_FIELDS
@@ -155,3 +155,15 @@ def refine_rejects(lines: DataFrame, value: str = "value",
     """The rejected lines: ``keep`` columns, the raw text and the reason."""
     classified = classify_lines(lines, value)
     return classified.where(F.col("reason").isNotNull()).select(*keep, value, "reason")
+
+
+def repair_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Put the fields of raw lines in their usual spelling (see ``repair_field``).
+
+    Short lines stay as they are, and fields after the eleventh go; the cleaning
+    rules then decide as usual which lines are kept.
+    """
+    fields = split_fields(F.col(value))
+    repaired = F.concat_ws(",", *[repair_field(F.get("_fields", i), name) for i, name in enumerate(FLIGHT_FIELDS)])
+    return (lines.withColumn("_fields", fields)
+            .withColumn(value, F.when(F.size("_fields") >= len(FLIGHT_FIELDS), repaired).otherwise(F.col(value))).drop("_fields"))

@@ -277,6 +277,11 @@ def punctual_legs_with_delays(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.punctual_legs_with_delays(_flights(spark, tables_dir), 30)
 
 
+def conform_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every flight once, with codes, dates and times in their usual spelling."""
+    return network.each_flight_once(cleaning.refine_flights(cleaning.repair_lines(_lines(spark, tables_dir))))
+
+
 # -- feed quality and trends ---------------------------------------------------
 
 def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,3 +129,16 @@ def disrupted_days(flights: DataFrame, days: int = 28, errors: float = 3, least:
     usual = F.col("t") / F.col("n")
     return (rows.withColumn("usual_dep_delay", usual).where(F.col("avg_dep_delay") > usual + errors * spread / F.sqrt("flights"))
             .select("origin", "flight_date", "flights", "avg_dep_delay", "usual_dep_delay"))
+
+
+def each_flight_once(flights: DataFrame) -> DataFrame:
+    """Of lines with the same date, carrier, number and airports, the one with the largest ``line_id``.
+
+    A line that lacks one of them is never merged with another.
+    """
+    same = ["flight_date", "carrier", "flight_num", "origin", "dest"]
+    lacking = F.lit(False)
+    for name in same:
+        lacking = lacking | F.col(name).isNull()
+    alone = flights.withColumn("alone", F.when(lacking, F.col("line_id")))
+    return latest_by_key(alone, [*same, "alone"], ["line_id"]).select(*flights.columns)

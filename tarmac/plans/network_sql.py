@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from tarmac.functions.fields import FULL_WIDTH_DIGITS, WHITE_SPACE
 from tarmac.plans.sql import ORIGIN_CARRIER_DELAY_SQL, ORIGIN_DEST_DELAY_SQL, ROUTE_CARRIER_DELAY_SQL
 from tarmac.plans.sql import STREAM_ORIGIN_CARRIER_DELAY_SQL, STREAM_ORIGIN_DEST_DELAY_SQL, STREAM_ROUTE_CARRIER_DELAY_SQL
 from tarmac.plans.sql import TOP_AIRPORTS_SQL, classified_cte, with_flights
+from tarmac.schema import DATE_FIELDS, FLIGHT_FIELDS, TIME_FIELDS
 
 _LEGS = """
 , newest AS (
@@ -66,6 +68,23 @@ GROUP BY origin, d.flight_date
 HAVING count(*) >= 20 AND any_value(avg_dep_delay) > avg(k.dep_delay) + 3 * stddev_samp(k.dep_delay) / sqrt(any_value(flights))""")
 
 
+def _repaired(name: str, i: int) -> str:
+    text = f"trim(translate(replace(a[{i}], '\"', ''), '{FULL_WIDTH_DIGITS}', '0123456789'), '{WHITE_SPACE}')"
+    if name in ("carrier", "origin", "dest"):
+        return f"translate({text}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+    if name in DATE_FIELDS:
+        return f"replace({text}, '/', '-')"
+    return f"regexp_replace({text}, '^([0-9]{{1,2}}):([0-9]{{2}})$', '\\1\\2')" if name in TIME_FIELDS else text
+
+
+CONFORM_FLIGHTS_SQL = "WITH " + classified_cte(
+    "SELECT line_id, CASE WHEN len(a) < 11 THEN value ELSE concat_ws(',', " + ", ".join(_repaired(name, i) for i, name in enumerate(FLIGHT_FIELDS, 1))
+    + ") END AS value FROM (SELECT *, string_split(value, ',') AS a FROM flight_lines)", ["line_id"]) + f"""
+SELECT line_id, {", ".join(FLIGHT_FIELDS)} FROM flights
+QUALIFY flight_date IS NULL OR carrier || flight_num || origin || dest IS NULL
+     OR row_number() OVER (PARTITION BY flight_date, carrier, flight_num, origin, dest ORDER BY line_id DESC) = 1"""
+
+
 def _stored(tables: dict[str, tuple[str, str, str, str]]) -> str:
     return " UNION ALL ".join(f"SELECT '{name}' AS store_table, {first} AS key_1, {second} AS key_2, CAST({value} AS DOUBLE) AS cnt FROM ({rows})"
                               for name, (rows, first, second, value) in tables.items())

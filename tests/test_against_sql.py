@@ -83,6 +83,7 @@ CASES = {
     "duplicate_lines": (jobs.duplicate_lines, sql.DUPLICATE_LINES_SQL),
     "late_deliveries": (jobs.late_deliveries, sql.LATE_DELIVERIES_SQL),
     "carrier_delay_trend": (jobs.carrier_delay_trend, sql.CARRIER_DELAY_TREND_SQL),
+    "conform_flights": (jobs.conform_flights, network_sql.CONFORM_FLIGHTS_SQL),
     "overnight_trips": (jobs.overnight_trips, network_sql.OVERNIGHT_TRIPS_SQL),
     "turnaround_delays": (jobs.turnaround_delays, network_sql.TURNAROUND_DELAYS_SQL),
     "audit_leg_store": (jobs.audit_leg_store, network_sql.AUDIT_LEG_STORE_SQL),
@@ -97,7 +98,7 @@ ODD_CASES = ["refine_flights", "refine_rejects", "top_airports", "best_carriers"
              "origin_carrier_delay", "route_carrier_delay", "flight_legs", "upsert_flight_legs",
              "upsert_origin_carrier_delay", "explode_tokens", "message_records",
              "stream_origin_carrier_delay", "stream_upsert", "sliding_word_count_batch",
-             "duplicate_lines", "late_deliveries", "carrier_delay_trend", "overnight_trips",
+             "duplicate_lines", "late_deliveries", "carrier_delay_trend", "conform_flights", "overnight_trips",
              "turnaround_delays", "audit_leg_store", "cancelled_and_diverted", "disrupted_days"]
 
 
