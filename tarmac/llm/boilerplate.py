@@ -11,17 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.fields import WHITE_SPACE
 from tarmac.llm.staging import staged
 
 _LG_REGISTERS = 8
 # Three standard errors of a sketch with 2**8 registers (1.04 / 16 each).
 _SLACK = 0.2
-# All characters that count as white space in Unicode.
-_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-
 
 def _stripped(text: str | Column) -> Column:
-    return F.btrim(text, F.lit(_SPACE))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def _key(line: Column) -> Column:
