@@ -316,3 +316,35 @@ def test_saving_reports_again_changes_nothing(spark, sf0001, scratch):
     for table, job, columns in (("group1_1", jobs.top_airports, ["airport", "flights"]), ("group2_2", jobs.origin_dest_delay, ["origin", "dest", "avg_dep_delay"])):
         found = sorted(tuple(v for v in r[1:] if v != "") for r in first if r.store_table == table)
         assert found == sorted(tuple(r) for r in job(spark, sf0001).select(*columns).collect())
+
+
+def _stop_before_last_commit(checkpoint):
+    """Leave the checkpoint as a stop between a batch's last write and its commit does."""
+    commits = sorted((n for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()), key=int)
+    for name in (commits[-1], f".{commits[-1]}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
+
+
+def test_leg_and_record_streams_resume_after_a_stop(spark, scratch):
+    from tarmac.streaming import legs
+    topic = f"{scratch}/topic"
+    runs = {
+        "legs": lambda stream, out, checkpoint: legs.start_leg_upsert_stream(stream, out, checkpoint, trigger={"availableNow": True}),
+        "records": lambda stream, out, checkpoint: monitor.start_refine_stream(stream, out, checkpoint, {"availableNow": True}),
+    }
+
+    def run():
+        for name, start in runs.items():
+            stream = read_topic(spark, topic, "ontime-east,ontime-west", maxFilesPerTrigger=1)
+            start(stream, f"{scratch}/{name}", f"{scratch}/{name}-checkpoint").awaitTermination()
+
+    write_batches(spark, topic, [[("ontime-east", flight("ORD", "AA", 5), 0)], [("ontime-west", flight("ORD", "AA", 7), 2), ("ontime-east", flight("LAX", "UA", 1), 2)]])
+    run()
+    for name in runs:
+        _stop_before_last_commit(f"{scratch}/{name}-checkpoint")
+    write_batches(spark, topic, [[("ontime-east", flight("LAX", "UA", 3), 4)]], start=2)
+    run()
+    served = {r.route: r.dep_delay for r in legs.read_leg_table(spark, f"{scratch}/legs").collect()}
+    assert served == {"ORD-XYZ": 7.0, "LAX-XYZ": 3.0}
+    assert sorted(r.dep_delay for r in spark.read.parquet(f"{scratch}/records").collect()) == [1.0, 3.0, 5.0, 7.0]
