@@ -24,7 +24,7 @@ from tarmac.sinks import topics as topic_sinks
 from tarmac.sources import tables as sources
 from tarmac.sources.topics import read_topic as subscribe
 from tarmac.sources.topics import store_in_time_order
-from tarmac.streaming import delays, legs, monitor, words
+from tarmac.streaming import alerts, delays, legs, monitor, words
 from tarmac.streaming.records import FLIGHT_TOPICS
 from tarmac.streaming.runner import run_checkpointed
 
@@ -53,12 +53,12 @@ def _topic_stream(spark: SparkSession, tables_dir: str, table: str, topics, **op
                      maxFilesPerTrigger=FILES_PER_BATCH, **options)
 
 
-def _word_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _timed_stream(spark: SparkSession, tables_dir: str, table: str, topics) -> DataFrame:
     """The stored messages as a stream in time order, as a broker would deliver them."""
-    folder = fresh_path(spark, "word-topic")
-    store_in_time_order(sources.read_table(spark, tables_dir, "word_messages"), folder)
-    return subscribe(spark, folder, ["words"], stream=True, maxFilesPerTrigger=FILES_PER_BATCH,
-                     schema=sources.TABLE_SCHEMAS["word_messages"])
+    folder = fresh_path(spark, f"{table}-by-time")
+    store_in_time_order(sources.read_table(spark, tables_dir, table), folder)
+    return subscribe(spark, folder, topics, stream=True, maxFilesPerTrigger=FILES_PER_BATCH,
+                     schema=sources.TABLE_SCHEMAS[table])
 
 
 BOUNDED = {"availableNow": True}
@@ -327,6 +327,16 @@ def disrupted_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.disrupted_days(_flights(spark, tables_dir))
 
 
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airport and carrier, planned connections and those missed because the first flight was late."""
+    return network.missed_connections(_flights(spark, tables_dir))
+
+
+def airport_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How central each airport is, given how central the airports are that feed it."""
+    return network.airport_importance(_flights(spark, tables_dir))
+
+
 def predict_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrival delays of 2022's flights as predicted at departure from earlier years."""
     flights = pipelines.stage_refined(_lines(spark, tables_dir), fresh_path(spark, "flights")).flights()
@@ -507,11 +517,20 @@ def stream_refine_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/flights").select("ts", *FLIGHT_FIELDS)
 
 
+def stream_delay_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts while many departures from an airport run late, from the flight topics."""
+    root = fresh_path(spark, "stream-alerts")
+    stream = _timed_stream(spark, tables_dir, "flight_messages", FLIGHT_TOPICS)
+    alerts.start_delay_alerts(stream, f"{root}/table", f"{root}/checkpoint", BOUNDED,
+                              state_partitions=spark.sparkContext.defaultParallelism).awaitTermination()
+    return alerts.read_delay_alerts(spark, f"{root}/table")
+
+
 def sliding_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_path(spark, "stream-words")
     # One state partition per core: the window state of a replay is small.
-    query = words.start_sliding_word_count(_word_stream(spark, tables_dir), f"{root}/table",
-                                           f"{root}/checkpoint", trigger=BOUNDED,
+    stream = _timed_stream(spark, tables_dir, "word_messages", ["words"])
+    query = words.start_sliding_word_count(stream, f"{root}/table", f"{root}/checkpoint", trigger=BOUNDED,
                                            state_partitions=spark.sparkContext.defaultParallelism)
     query.awaitTermination()
     return words.read_word_counts(spark, f"{root}/table")

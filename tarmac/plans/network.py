@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.casting import to_double
 from tarmac.functions.labels import flight_label, route_label
 from tarmac.functions.rounding import exact_sum
-from tarmac.schema import LEG_COLUMNS, LEG_KEY
+from tarmac.schema import LEG_KEY
+from tarmac.session import fresh_path
 from tarmac.sinks.tables import latest_by_key
 
 _DAY = 1440
@@ -142,3 +143,89 @@ def each_flight_once(flights: DataFrame) -> DataFrame:
         lacking = lacking | F.col(name).isNull()
     alone = flights.withColumn("alone", F.when(lacking, F.col("line_id")))
     return latest_by_key(alone, [*same, "alone"], ["line_id"]).select(*flights.columns)
+
+
+def missed_connections(flights: DataFrame, shortest: int = 45, longest: int = 180) -> DataFrame:
+    """Per airport and carrier, how many planned connections there were and how many were missed.
+
+    A connection is two flights of one carrier, where the second is planned to
+    leave ``shortest`` to ``longest`` minutes after the first is planned to arrive
+    and goes on to a third airport.  It is missed if the second leaves before the
+    first is in.
+
+    Flights with the same times are counted before they meet, so the join grows
+    with the different times and not with the square of the traffic.  Pairs with
+    one flight label and pairs that go back are among those counts; the same join
+    counts them under keys of their own, and they are taken off again.
+    """
+    departed, arrived = _minute("dep_time"), _minute("arr_time")
+    legs = current_legs(flights).where(departed.isNotNull() & arrived.isNotNull()).dropna(subset=["dep_delay", "arr_delay"])
+    leave, land = F.pmod(departed - F.col("dep_delay"), F.lit(float(_DAY))), F.pmod(arrived - F.col("arr_delay"), F.lit(float(_DAY)))
+    midnight = F.unix_date("flight_date") * _DAY
+    legs = legs.select("carrier", "flight", "origin", "dest", "dep_delay", "arr_delay", (midnight + leave).alias("leaves"),
+                       (midnight + land + F.when(land < leave, _DAY).otherwise(0)).alias("lands"))
+
+    def counted(airport: str, other: str, planned: str, delay: str) -> DataFrame:
+        label, back, none = F.col("flight"), F.col(other), F.lit(None).cast("string")
+        kinds = F.array(*[F.struct(F.lit(sign).alias("sign"), a.alias("same_flight"), b.alias("same_airport"))
+                          for sign, a, b in [(1, none, none), (-1, label, none), (-1, none, back), (1, label, back)]])
+        return (legs.select("carrier", F.col(airport).alias("airport"), F.col(planned).alias("planned"),
+                            (F.col(planned) + F.col(delay)).alias("actual"), F.inline(kinds))
+                .groupBy("carrier", "airport", "sign", "same_flight", "same_airport", "planned", "actual").agg(F.count("*").alias("n")))
+
+    span = max(longest - shortest, 1)
+    first = counted("dest", "origin", "lands", "arr_delay").withColumn("stretch", F.explode(F.sequence(
+        F.floor((F.col("planned") + shortest) / span), F.floor((F.col("planned") + longest) / span))))
+    onward = counted("origin", "dest", "leaves", "dep_delay").withColumn("stretch", F.floor(F.col("planned") / span))
+    a, b = first.alias("a"), onward.alias("b")
+    meet = F.col("b.planned").between(F.col("a.planned") + shortest, F.col("a.planned") + longest)
+    for name in ["carrier", "airport", "stretch", "sign", "same_flight", "same_airport"]:
+        meet = meet & F.col(f"a.{name}").eqNullSafe(F.col(f"b.{name}"))
+    pairs = F.col("a.sign") * F.col("a.n") * F.col("b.n")
+    return (a.join(b, meet).groupBy("a.airport", "a.carrier")
+            .agg(F.sum(pairs).alias("connections"), F.sum(F.when(F.col("b.actual") < F.col("a.actual"), pairs).otherwise(0)).alias("missed"))
+            .where("connections > 0"))
+
+
+def airport_importance(flights: DataFrame, follow: float = 0.85, precision: float = 1e-7) -> DataFrame:
+    """Score airports by where a traveller who keeps taking flights at random ends up.
+
+    With probability ``follow`` the traveller takes one of the flights that leave;
+    otherwise, or where none leaves, the journey goes on at any airport.  Columns:
+    ``airport, arrivals, score``; the scores sum to 1.
+
+    Flights shrink to one row per pair of airports, and every round is one join
+    over those rows.  Its result is written to the shared folder, so the plan stays
+    short.  Rounds end when no score can still move by more than ``precision`` of
+    itself.
+    """
+    spark = flights.sparkSession
+    folder = fresh_path(spark, "airport-importance")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    pairs = stored(flights.where("origin != dest").groupBy("origin", "dest").agg(F.count("*").alias("n")), "pairs")
+    leaving = pairs.groupBy("origin").agg(F.sum("n").alias("total"))
+    shares = stored(pairs.join(leaving, "origin").select("origin", "dest", (F.col("n") / F.col("total")).alias("share")), "shares")
+    arrivals = pairs.select(F.col("dest").alias("airport"), "n").union(pairs.select("origin", F.lit(0).cast("long")))
+    airports = stored(arrivals.groupBy("airport").agg(F.sum("n").alias("arrivals")), "airports")
+    number = airports.count()
+    if not number:
+        return airports.withColumn("score", F.lit(0.0))
+    scores, spare, rounds, moved = airports.withColumn("score", F.lit(1 / number)), 0.0, 0, 1.0
+    # Each round shrinks what is still to move by ``follow`` at least, and no score is below ``least``.
+    least = (1 - follow) / number
+    while min(moved * follow / (1 - follow), 2 * follow ** rounds) > precision * least:
+        rounds += 1
+        old = scores.withColumn("score", F.col("score") + spare)
+        fed = shares.join(old, F.col("origin") == F.col("airport")).groupBy("dest").agg(F.sum(F.col("score") * F.col("share") * follow).alias("fed"))
+        new = old.join(fed, F.col("airport") == F.col("dest"), "left").select(
+            "airport", "arrivals", F.coalesce("fed", F.lit(0.0)).alias("score"), F.col("score").alias("before"))
+        new = stored(new, f"round-{rounds}")
+        # What no flight carries goes to all airports alike.
+        spare = (1 - new.agg(F.sum("score")).first()[0]) / number
+        moved = new.agg(F.sum(F.abs(F.col("score") + spare - F.col("before")))).first()[0]
+        scores = new.select("airport", "arrivals", "score")
+    return scores.withColumn("score", F.col("score") + spare)

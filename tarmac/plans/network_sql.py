@@ -5,7 +5,7 @@ from __future__ import annotations
 from tarmac.functions.fields import FULL_WIDTH_DIGITS, WHITE_SPACE
 from tarmac.plans.sql import ORIGIN_CARRIER_DELAY_SQL, ORIGIN_DEST_DELAY_SQL, ROUTE_CARRIER_DELAY_SQL
 from tarmac.plans.sql import STREAM_ORIGIN_CARRIER_DELAY_SQL, STREAM_ORIGIN_DEST_DELAY_SQL, STREAM_ROUTE_CARRIER_DELAY_SQL
-from tarmac.plans.sql import TOP_AIRPORTS_SQL, classified_cte, with_flights
+from tarmac.plans.sql import CLASSIFIED_RECORDS_CTE, TOP_AIRPORTS_SQL, classified_cte, with_flights
 from tarmac.schema import DATE_FIELDS, FLIGHT_FIELDS, TIME_FIELDS
 
 _LEGS = """
@@ -68,6 +68,31 @@ GROUP BY origin, d.flight_date
 HAVING count(*) >= 20 AND any_value(avg_dep_delay) > avg(k.dep_delay) + 3 * stddev_samp(k.dep_delay) / sqrt(any_value(flights))""")
 
 
+MISSED_CONNECTIONS_SQL = with_flights(_LEGS + """
+, clocked AS (
+  SELECT *, ((dep_time // 100 * 60 + dep_time % 100 - dep_delay) % 1440 + 1440) % 1440 AS leave,
+         ((arr_time // 100 * 60 + arr_time % 100 - arr_delay) % 1440 + 1440) % 1440 AS land
+  FROM newest WHERE dep_delay IS NOT NULL AND arr_delay IS NOT NULL AND dep_time BETWEEN 0 AND 2400 AND dep_time % 100 < 60
+                AND arr_time BETWEEN 0 AND 2400 AND arr_time % 100 < 60),
+planned AS (
+  SELECT *, (flight_date - DATE '1970-01-01') * 1440 + leave AS leaves,
+         (flight_date - DATE '1970-01-01') * 1440 + land + CASE WHEN land < leave THEN 1440 ELSE 0 END AS lands FROM clocked)
+SELECT a.dest AS airport, a.carrier, count(*) AS connections, count(*) FILTER (b.leaves + b.dep_delay < a.lands + a.arr_delay) AS missed
+FROM planned a JOIN planned b ON a.carrier = b.carrier AND a.dest = b.origin AND b.flight_date BETWEEN a.flight_date AND a.flight_date + 2
+WHERE a.flight <> b.flight AND b.dest <> a.origin AND b.leaves - a.lands BETWEEN 45 AND 180
+GROUP BY ALL""")
+
+STREAM_DELAY_ALERTS_SQL = f"""WITH {CLASSIFIED_RECORDS_CTE},
+known AS (SELECT origin, ts, dep_delay FROM flights WHERE origin IS NOT NULL AND dep_delay IS NOT NULL),
+times AS (SELECT unnest(generate_series(min(epoch_us(ts)) // 300000000, max(epoch_us(ts)) // 300000000 + 7)) AS t FROM known),
+checks AS (
+  SELECT origin, t, count(*) FILTER (dep_delay > 30) AS late
+  FROM times JOIN known ON epoch_us(ts) >= (t - 6) * 300000000 AND epoch_us(ts) < t * 300000000
+  GROUP BY ALL HAVING late >= 3 AND late >= count(*) / 5),
+runs AS (SELECT *, t - row_number() OVER (PARTITION BY origin ORDER BY t) AS run FROM checks)
+SELECT origin, make_timestamp(min(t) * 300000000) AS raised_at, make_timestamp((max(t) + 1) * 300000000) AS cleared_at, max(late) AS peak_late
+FROM runs GROUP BY origin, run"""
+
 def _repaired(name: str, i: int) -> str:
     text = f"trim(translate(replace(a[{i}], '\"', ''), '{FULL_WIDTH_DIGITS}', '0123456789'), '{WHITE_SPACE}')"
     if name in ("carrier", "origin", "dest"):

@@ -89,6 +89,8 @@ CASES = {
     "audit_leg_store": (jobs.audit_leg_store, network_sql.AUDIT_LEG_STORE_SQL),
     "cancelled_and_diverted": (jobs.cancelled_and_diverted, network_sql.CANCELLED_AND_DIVERTED_SQL),
     "disrupted_days": (jobs.disrupted_days, network_sql.DISRUPTED_DAYS_SQL),
+    "missed_connections": (jobs.missed_connections, network_sql.MISSED_CONNECTIONS_SQL),
+    "stream_delay_alerts": (jobs.stream_delay_alerts, network_sql.STREAM_DELAY_ALERTS_SQL),
     "save_reports_to_store": (jobs.save_reports_to_store, network_sql.SAVE_REPORTS_TO_STORE_SQL),
     "stream_delays_to_store": (jobs.stream_delays_to_store, network_sql.STREAM_DELAYS_TO_STORE_SQL),
 }
@@ -99,7 +101,8 @@ ODD_CASES = ["refine_flights", "refine_rejects", "top_airports", "best_carriers"
              "upsert_origin_carrier_delay", "explode_tokens", "message_records",
              "stream_origin_carrier_delay", "stream_upsert", "sliding_word_count_batch",
              "duplicate_lines", "late_deliveries", "carrier_delay_trend", "conform_flights", "overnight_trips",
-             "turnaround_delays", "audit_leg_store", "cancelled_and_diverted", "disrupted_days"]
+             "turnaround_delays", "audit_leg_store", "cancelled_and_diverted", "disrupted_days",
+             "missed_connections", "stream_delay_alerts"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
