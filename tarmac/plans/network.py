@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.casting import to_double
@@ -223,9 +223,9 @@ def airport_importance(flights: DataFrame, follow: float = 0.85, precision: floa
         fed = shares.join(old, F.col("origin") == F.col("airport")).groupBy("dest").agg(F.sum(F.col("score") * F.col("share") * follow).alias("fed"))
         new = old.join(fed, F.col("airport") == F.col("dest"), "left").select(
             "airport", "arrivals", F.coalesce("fed", F.lit(0.0)).alias("score"), F.col("score").alias("before"))
-        new = stored(new, f"round-{rounds}")
-        # What no flight carries goes to all airports alike.
-        spare = (1 - new.agg(F.sum("score")).first()[0]) / number
-        moved = new.agg(F.sum(F.abs(F.col("score") + spare - F.col("before")))).first()[0]
-        scores = new.select("airport", "arrivals", "score")
+        seen = Observation()
+        stored(new.observe(seen, F.sum("score").alias("carried"), F.sum(F.abs(F.col("score") + spare - F.col("before"))).alias("moved")), f"round-{rounds}")
+        scores = spark.read.schema("airport string, arrivals bigint, score double").parquet(f"{folder}/round-{rounds}")
+        # What no flight carries goes to all airports alike; that part moves no more than the rest.
+        spare, moved = (1 - seen.get["carried"]) / number, 2 * seen.get["moved"]
     return scores.withColumn("score", F.col("score") + spare)

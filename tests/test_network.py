@@ -42,9 +42,9 @@ def test_airport_scores_solve_their_equations(spark, request, folder):
     assert_solves(network.airport_importance(flights).collect(), pairs)
 
 
-def test_airport_scores_of_a_chain_with_a_dead_end(spark):
-    # Made-up network: a pair that only exchanges flights, and a way out of it that ends.
-    pairs = Counter({("AAA", "BBB"): 9, ("BBB", "AAA"): 8, ("BBB", "CCC"): 1})
+def test_airport_scores_with_a_dead_end(spark):
+    # Made-up network: three airports that exchange flights, and a way out that ends.
+    pairs = Counter({("AAA", "BBB"): 4, ("BBB", "AAA"): 3, ("BBB", "EEE"): 3, ("EEE", "AAA"): 2, ("AAA", "EEE"): 4, ("EEE", "BBB"): 2, ("BBB", "CCC"): 1})
     rows = [*pairs.elements(), ("DDD", "DDD"), (None, "AAA")]
     assert_solves(network.airport_importance(spark.createDataFrame(rows, "origin string, dest string")).collect(), pairs)
     assert network.airport_importance(spark.createDataFrame([], "origin string, dest string")).collect() == []
