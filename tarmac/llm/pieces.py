@@ -9,7 +9,6 @@ word costs one row for each slice that has it, not one for each occurrence.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -25,11 +24,17 @@ from tarmac.llm.words import text_slices
 
 SPACE = "▁"  # stands for a space in pieces
 LONGEST_WORD = 128
-_WORD = re.compile(f"(?:{SPACE}{{1,{LONGEST_WORD}}})?[^{SPACE}]{{1,{LONGEST_WORD}}}|{SPACE}{{1,{LONGEST_WORD}}}")
+_PAIR_BITS = 22
 _SLICE = 16 << 20
 _WORDS_PER_TASK = 40_000
 
 
+def _pair_hashes(text: str) -> np.ndarray:
+    """A place in the table of pairs for every two neighbouring characters."""
+    chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return (chars[:-1] * np.uint32(0x9E3779B1) + chars[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(32 - _PAIR_BITS)
+
+
 class Pieces:
     """The piece table of a SentencePiece model."""
 
@@ -51,6 +56,20 @@ class Pieces:
         self.scores = scores
         self.fallback = scores[usable].min() - 10
         self.usable = usable
+        self.joined = np.zeros(1 << _PAIR_BITS, bool)
+        self.joined[_pair_hashes("\0".join(self.names[i] for i in usable))] = True
+
+    def words(self, text: str) -> list[str]:
+        """Cut a text between characters that stand side by side in no piece, so that no piece is cut.
+
+        Pairs with equal hashes share a place; at worst a word is left uncut there.
+        """
+        cuts = np.concatenate([[0], np.flatnonzero(~self.joined[_pair_hashes(text)]) + 1, [len(text)]])
+        long = np.flatnonzero(np.diff(cuts) > LONGEST_WORD)
+        if len(long):
+            cuts = np.unique(np.concatenate([cuts, *(np.arange(cuts[i], cuts[i + 1], LONGEST_WORD) for i in long)]))
+        cuts = cuts.tolist()
+        return [text[begin:end] for begin, end in zip(cuts, cuts[1:])]
 
     def spell(self, char: int) -> list[int]:
         """Byte pieces of a character that is no piece, or the unknown piece."""
@@ -109,9 +128,10 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id, pieces``: the piece ids of every whole text.
 
     ``docs`` needs ``doc_id`` (bigint) and ``text``; other columns are ignored.
-    A space goes before the text, as the models expect.  Pieces never cross
-    from a word to the next space; words and runs of spaces longer than
-    LONGEST_WORD characters are encoded in parts of that length.  Characters
+    A space goes before the text, as the models expect.  A word ends where no
+    piece has both neighbouring characters, so words can be encoded one by one;
+    where that leaves more than LONGEST_WORD characters, as in a long run of one
+    letter, they are encoded in parts of that length.  Characters
     that no piece covers become their UTF-8 bytes' pieces.  Null and empty
     texts have no pieces.
 
@@ -120,7 +140,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     Zipf's law, and the result can differ from a merge-by-merge encoding.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    slices = staged(rows.mapInArrow(_slices, "slice bigint, doc_ids array<bigint>, words array<array<int>>, spelled array<string>"), "word-slices")
+    slices = staged(rows.mapInArrow(lambda batches: _slices(batches, model_file), "slice bigint, doc_ids array<bigint>, words array<array<int>>, spelled array<string>"), "word-slices")
     # A word has tens of edges, so few enough words go to a task for it to group their edges in memory.
     spellings = slices.agg(F.coalesce(F.sum(F.size("spelled")), F.lit(0))).first()[0]
     words = slices.select(F.explode("spelled").alias("word")).repartition(1 + spellings // _WORDS_PER_TASK, "word").distinct()
@@ -132,12 +152,13 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     return whole.mapInArrow(lambda batches: _assemble(batches, model_file), "doc_id bigint, pieces array<int>")
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
     """A row for each run of documents: their words as numbers, and what the numbers stand for."""
+    table = piece_table(model_file)
     for batch in batches:
         for part in text_slices(batch, "text", _SLICE):
             numbers: dict[str, int] = {}
-            words = [[numbers.setdefault(w, len(numbers)) for w in _WORD.findall(SPACE + text.replace(" ", SPACE))] if text else []
+            words = [[numbers.setdefault(w, len(numbers)) for w in table.words(SPACE + text.replace(" ", SPACE))] if text else []
                      for text in part.column("text").to_pylist()]
             ends = pa.array([0, len(part)], pa.int32())
             yield pa.RecordBatch.from_arrays(

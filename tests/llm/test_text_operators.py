@@ -120,6 +120,18 @@ def test_token_files_round_trip(spark):
         assert sorted((r.doc_id, r.start, r.n_tokens, np.frombuffer(r.ids, "<u4").tolist()) for r in rows) == want
 
 
+def test_words_are_cut_only_where_no_piece_goes_on():
+    from tarmac.llm.pieces import LONGEST_WORD, SPACE, piece_table
+    table = piece_table(PIECES)
+    pairs = {a + b for i in table.usable for a, b in zip(table.names[i], table.names[i][1:])}
+    # Made-up text with runs of punctuation, spaces and digits, other scripts and a very long run.
+    text = f"{SPACE}Well,{SPACE}{SPACE}3.14--so({SPACE}naïve)...日本語{SPACE}\U0001f600\n\tx=[1,2];" + "a" * 1000
+    words = table.words(text)
+    assert "".join(words) == text and len(words) > 12 and max(map(len, words)) <= LONGEST_WORD
+    assert all(left[-1] + right[0] not in pairs for left, right in zip(words, words[1:]) if "aa" not in left)
+    assert table.words(SPACE) == [SPACE]
+
+
 def test_pieces_decode_to_the_text_and_take_the_best_path(spark):
     from tarmac.llm.pieces import SPACE, piece_table
 
