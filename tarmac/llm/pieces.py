@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ LONGEST_WORD = 128
 _PAIR_BITS = 22
 _SLICE = 16 << 20
 _WORDS_PER_TASK = 40_000
+_WORDS_AT_ONCE = 250_000
 
 
 def _pair_hashes(text: str) -> np.ndarray:
@@ -69,7 +70,7 @@ class Pieces:
         if len(long):
             cuts = np.unique(np.concatenate([cuts, *(np.arange(cuts[i], cuts[i + 1], LONGEST_WORD) for i in long)]))
         cuts = cuts.tolist()
-        return [text[begin:end] for begin, end in zip(cuts, cuts[1:])]
+        return [text[begin:end] for begin, end in pairwise(cuts)]
 
     def spell(self, char: int) -> list[int]:
         """Byte pieces of a character that is no piece, or the unknown piece."""
@@ -158,12 +159,13 @@ def _slices(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.R
     for batch in batches:
         for part in text_slices(batch, "text", _SLICE):
             numbers: dict[str, int] = {}
-            words = [[numbers.setdefault(w, len(numbers)) for w in table.words(SPACE + text.replace(" ", SPACE))] if text else []
-                     for text in part.column("text").to_pylist()]
-            ends = pa.array([0, len(part)], pa.int32())
+            words = [np.fromiter((numbers.setdefault(w, len(numbers)) for w in table.words(SPACE + text.replace(" ", SPACE))), np.int32)
+                     if text else np.zeros(0, np.int32) for text in (value.as_py() for value in part.column("text"))]
+            ends, firsts = pa.array([0, len(part)], pa.int32()), np.cumsum([0, *map(len, words)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([uuid.uuid4().int >> 65]), pa.ListArray.from_arrays(ends, part.column("doc_id")),
-                 pa.ListArray.from_arrays(ends, pa.array(words, pa.list_(pa.int32()))), pa.array([list(numbers)], pa.list_(pa.string()))],
+                 pa.ListArray.from_arrays(ends, pa.ListArray.from_arrays(pa.array(firsts), pa.array(np.concatenate(words)))),
+                 pa.array([list(numbers)], pa.list_(pa.string()))],
                 ["slice", "doc_ids", "words", "spelled"])
 
 
@@ -175,14 +177,16 @@ def _assemble(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa
             ids, cuts = paths.flatten().to_numpy(), np.concatenate([[0], np.cumsum(paths.value_lengths().to_numpy())]).astype(np.int64)
             if len(ids) and ids.max() >= len(table.names):
                 ids, cuts = _spelled(ids, cuts, table)
-            word = words.flatten().to_numpy()
-            size = np.diff(cuts)[word]
-            ends = np.concatenate([[0], np.cumsum(size)])
-            place = np.arange(ends[-1]) - np.repeat(ends[:-1] - cuts[word], size)
+            word, size = words.flatten().to_numpy(), np.diff(cuts)
             docs = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])
-            yield pa.RecordBatch.from_arrays(
-                [doc_ids, pa.ListArray.from_arrays(pa.array(ends[docs].astype(np.int32)), pa.array(ids[place].astype(np.int32)))],
-                ["doc_id", "pieces"])
+            runs = np.flatnonzero(np.diff(docs[1:] // _WORDS_AT_ONCE)) + 1
+            for lo, hi in pairwise([0, *runs.tolist(), len(doc_ids)]):
+                own = word[docs[lo]:docs[hi]]
+                ends = np.concatenate([[0], np.cumsum(size[own])])
+                place = np.arange(ends[-1]) - np.repeat(ends[:-1] - cuts[own], size[own])
+                firsts = ends[docs[lo:hi + 1] - docs[lo]].astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [doc_ids[lo:hi], pa.ListArray.from_arrays(pa.array(firsts), pa.array(ids[place].astype(np.int32)))], ["doc_id", "pieces"])
 
 
 def _spelled(ids: np.ndarray, cuts: np.ndarray, table: Pieces) -> tuple[np.ndarray, np.ndarray]:
