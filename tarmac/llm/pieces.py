@@ -15,6 +15,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ _PAIR_BITS = 22
 _SLICE = 16 << 20
 _WORDS_PER_TASK = 40_000
 _WORDS_AT_ONCE = 250_000
+_WORDS_PER_ROW = 100
 
 
 def _pair_hashes(text: str) -> np.ndarray:
@@ -141,52 +143,60 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     Zipf's law, and the result can differ from a merge-by-merge encoding.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    slices = staged(rows.mapInArrow(lambda batches: _slices(batches, model_file), "slice bigint, doc_ids array<bigint>, words array<array<int>>, spelled array<string>"), "word-slices")
+    slices = staged(rows.mapInArrow(lambda batches: _slices(batches, model_file), "slice bigint, doc_id bigint, words array<int>, first int, spelled array<string>"), "word-slices")
+    spelled = slices.where("spelled is not null")
     # A word has tens of edges, so few enough words go to a task for it to group their edges in memory.
-    spellings = slices.agg(F.coalesce(F.sum(F.size("spelled")), F.lit(0))).first()[0]
-    words = slices.select(F.explode("spelled").alias("word")).repartition(1 + spellings // _WORDS_PER_TASK, "word").distinct()
+    spellings = spelled.agg(F.coalesce(F.sum(F.size("spelled")), F.lit(0))).first()[0]
+    words = spelled.select(F.explode("spelled").alias("word")).repartition(1 + spellings // _WORDS_PER_TASK, "word").distinct()
     paths = encode_words(words, piece_table(model_file))
-    spelled = (slices.select("slice", F.posexplode("spelled").alias("place", "word")).join(paths, "word")
-               .groupBy("slice").agg(F.sort_array(F.collect_list(F.struct("place", "path"))).alias("paths")))
-    whole = slices.select("slice", "doc_ids", "words").join(spelled, "slice", "left").select(
-        "doc_ids", "words", F.coalesce("paths.path", F.expr("cast(array() as array<array<int>>)")).alias("paths"))
-    return whole.mapInArrow(lambda batches: _assemble(batches, model_file), "doc_id bigint, pieces array<int>")
+    places = (spelled.select("slice", "first", F.posexplode("spelled").alias("place", "word")).join(paths, "word")
+              .select(F.col("slice").alias("of"), (F.col("first") + F.col("place")).alias("place"), "path"))
+    return (slices.where("spelled is null").select("slice", "doc_id", "words").groupBy("slice").cogroup(places.groupBy("of"))
+            .applyInArrow(lambda texts, found: _assemble(texts, found, piece_table(model_file)), "doc_id bigint, pieces array<int>"))
 
 
 def _slices(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
-    """A row for each run of documents: their words as numbers, and what the numbers stand for."""
-    table = piece_table(model_file)
+    """For each run of documents, their words as numbers, and then what the numbers stand for.
+
+    Both take many short rows, as readers and writers hold thousands of rows at once.
+    """
+    table, names = piece_table(model_file), ["slice", "doc_id", "words", "first", "spelled"]
     for batch in batches:
         for part in text_slices(batch, "text", _SLICE):
             numbers: dict[str, int] = {}
             words = [np.fromiter((numbers.setdefault(w, len(numbers)) for w in table.words(SPACE + text.replace(" ", SPACE))), np.int32)
                      if text else np.zeros(0, np.int32) for text in (value.as_py() for value in part.column("text"))]
-            ends, firsts = pa.array([0, len(part)], pa.int32()), np.cumsum([0, *map(len, words)]).astype(np.int32)
+            number, n = uuid.uuid4().int >> 65, len(part)
+            ends = pa.array(np.cumsum([0, *map(len, words)]).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([uuid.uuid4().int >> 65]), pa.ListArray.from_arrays(ends, part.column("doc_id")),
-                 pa.ListArray.from_arrays(ends, pa.ListArray.from_arrays(pa.array(firsts), pa.array(np.concatenate(words)))),
-                 pa.array([list(numbers)], pa.list_(pa.string()))],
-                ["slice", "doc_ids", "words", "spelled"])
-
-
-def _assemble(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
-    table = piece_table(model_file)
-    for batch in batches:
-        for i in range(len(batch)):
-            doc_ids, words, paths = (batch.column(c)[i].values for c in ("doc_ids", "words", "paths"))
-            ids, cuts = paths.flatten().to_numpy(), np.concatenate([[0], np.cumsum(paths.value_lengths().to_numpy())]).astype(np.int64)
-            if len(ids) and ids.max() >= len(table.names):
-                ids, cuts = _spelled(ids, cuts, table)
-            word, size = words.flatten().to_numpy(), np.diff(cuts)
-            docs = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])
-            runs = np.flatnonzero(np.diff(docs[1:] // _WORDS_AT_ONCE)) + 1
-            for lo, hi in pairwise([0, *runs.tolist(), len(doc_ids)]):
-                own = word[docs[lo]:docs[hi]]
-                ends = np.concatenate([[0], np.cumsum(size[own])])
-                place = np.arange(ends[-1]) - np.repeat(ends[:-1] - cuts[own], size[own])
-                firsts = ends[docs[lo:hi + 1] - docs[lo]].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [doc_ids[lo:hi], pa.ListArray.from_arrays(pa.array(firsts), pa.array(ids[place].astype(np.int32)))], ["doc_id", "pieces"])
+                [pa.array([number] * n, pa.int64()), part.column("doc_id"), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(words))),
+                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.list_(pa.string()))], names)
+            first = np.arange(0, len(numbers), _WORDS_PER_ROW, np.int32)
+            n = len(first)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([number] * n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.list_(pa.int32())), pa.array(first),
+                 pa.ListArray.from_arrays(pa.array(np.append(first, np.int32(len(numbers)))), pa.array(list(numbers), pa.string()))], names)
+
+
+def _assemble(texts: pa.Table, found: pa.Table, table: Pieces) -> pa.Table:
+    """The pieces of a slice's documents, from their word numbers and each number's path."""
+    paths = found.column("path").take(pc.sort_indices(found.column("place"))).combine_chunks()
+    words, doc_ids = texts.column("words").combine_chunks(), texts.column("doc_id").combine_chunks()
+    ids, cuts = paths.flatten().to_numpy(), np.concatenate([[0], np.cumsum(paths.value_lengths().to_numpy())]).astype(np.int64)
+    if len(ids) and ids.max() >= len(table.names):
+        ids, cuts = _spelled(ids, cuts, table)
+    word, size = words.flatten().to_numpy(), np.diff(cuts)
+    docs = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())]).astype(np.int64)
+    runs = np.flatnonzero(np.diff(docs[1:] // _WORDS_AT_ONCE)) + 1
+    parts = []
+    for lo, hi in pairwise([0, *runs.tolist(), len(doc_ids)]):
+        own = word[docs[lo]:docs[hi]]
+        ends = np.concatenate([[0], np.cumsum(size[own])]).astype(np.int64)
+        place = np.arange(ends[-1]) - np.repeat(ends[:-1] - cuts[own], size[own])
+        firsts = ends[docs[lo:hi + 1] - docs[lo]].astype(np.int32)
+        parts.append(pa.RecordBatch.from_arrays(
+            [doc_ids[lo:hi], pa.ListArray.from_arrays(pa.array(firsts), pa.array(ids[place].astype(np.int32)))], ["doc_id", "pieces"]))
+    return pa.Table.from_batches(parts)
 
 
 def _spelled(ids: np.ndarray, cuts: np.ndarray, table: Pieces) -> tuple[np.ndarray, np.ndarray]:

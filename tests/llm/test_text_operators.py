@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,6 +133,14 @@ def test_words_are_cut_only_where_no_piece_goes_on():
     assert table.words(SPACE) == [SPACE]
 
 
+def test_word_slices_travel_in_short_rows():
+    from tarmac.llm.pieces import _slices
+    texts = pa.RecordBatch.from_pydict({"doc_id": list(range(500)), "text": [f"word{i} {i * 7919} text" for i in range(500)]})
+    rows = [row for batch in _slices(iter([texts]), PIECES) for row in batch.to_pylist()]
+    assert [r["doc_id"] for r in rows if r["spelled"] is None] == list(range(500))
+    assert max(len(r["words"] or r["spelled"]) for r in rows) <= 100
+
+
 def test_pieces_decode_to_the_text_and_take_the_best_path(spark):
     from tarmac.llm.pieces import SPACE, piece_table
 
