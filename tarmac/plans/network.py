@@ -6,6 +6,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from tarmac.session import fresh_path
 from tarmac.sinks.tables import latest_by_key
 
 _DAY = 1440
+_PAIRS_AT_ONCE = 2_000_000
 
 
 def current_legs(flights: DataFrame) -> DataFrame:
@@ -35,20 +39,59 @@ def overnight_trips(flights: DataFrame) -> DataFrame:
 
     The second flight leaves the stop on the day after the first.  For a given
     stop the best trip has the best flight on either side, so both sides shrink
-    to one flight per date and airport pair before they meet; a hub then joins no
-    more rows than it has neighbours.  Ties go to the smaller stop, then to the
-    smaller first and second flight.
+    to one flight per date and airport pair before they meet.  They meet by date,
+    so that only flights travel, and not the many more trips that they make.  Ties
+    go to the smaller stop, then to the smaller first and second flight.
     """
     known = flights.dropna(subset=["flight_date", "origin", "dest", "carrier", "flight_num", "arr_delay"])
     best = known.where("origin != dest").groupBy("flight_date", "origin", "dest").agg(
         F.min(F.struct((F.col("arr_delay") + 0.0).alias("delay"), flight_label().alias("flight"))).alias("best"))
-    first = best.select("flight_date", "origin", F.col("dest").alias("stop"), F.col("best").alias("a"))
-    second = best.select(F.date_sub("flight_date", 1).alias("flight_date"), F.col("origin").alias("stop"), "dest", F.col("best").alias("b"))
-    trip = F.struct((F.col("a.delay") + F.col("b.delay")).alias("total_arr_delay"), "stop",
-                    F.col("a.flight").alias("first_flight"), F.col("b.flight").alias("second_flight"))
-    trips = first.join(second, ["flight_date", "stop"]).where("origin != dest")
-    return (trips.groupBy("flight_date", "origin", "dest").agg(F.min(trip).alias("t"))
-            .select("flight_date", "origin", "dest", "t.stop", "t.first_flight", "t.second_flight", "t.total_arr_delay"))
+    days = F.array(F.struct(F.col("flight_date").alias("day"), F.lit(True).alias("first")),
+                   F.struct(F.date_sub("flight_date", 1).alias("day"), F.lit(False).alias("first")))
+    return best.select(F.inline(days), "origin", "dest", "best.delay", "best.flight").groupBy("day").applyInArrow(
+        _trips_of_day, "flight_date date, origin string, dest string, stop string, first_flight string, second_flight string, total_arr_delay double")
+
+
+def _trips_of_day(flights: pa.Table) -> pa.Table:
+    """The best trip between any two airports, from a day's ``first`` flights and the next day's others.
+
+    Stops are tried in binary order, and a later one has to be better.
+    """
+    airports = pc.unique(pa.chunked_array([*flights["origin"].chunks, *flights["dest"].chunks], pa.string()))
+    airports = airports.take(pc.sort_indices(airports))
+    n = len(airports)
+
+    def side(first: bool, stop: str, other: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ChunkedArray]:
+        """Sorted by stop and other airport: these two in one number, the other, delays and flights; one row per pair."""
+        rows = flights.filter(pc.equal(flights["first"], first))
+        at, to = (pc.index_in(rows[c], value_set=airports).to_numpy().astype(np.int64) for c in (stop, other))
+        order = np.argsort(at * n + to)
+        return (at * n + to)[order], to[order], rows["delay"].to_numpy()[order], rows["flight"].take(pa.array(order))
+
+    in_key, origin, in_delay, in_flight = side(True, "dest", "origin")
+    out_key, dest, out_delay, out_flight = side(False, "origin", "dest")
+    edges = np.arange(n + 1) * n
+    ins, outs = np.searchsorted(in_key, edges), np.searchsorted(out_key, edges)
+    stops = np.flatnonzero((np.diff(ins) > 0) & (np.diff(outs) > 0))
+    parts = []
+    step = max(1, _PAIRS_AT_ONCE // max(n, 1))
+    for lo in range(0, n, step):
+        total, via = np.zeros((min(step, n - lo), n)), np.full((min(step, n - lo), n), -1)
+        for stop in stops.tolist():
+            i, j = ins[stop] + np.searchsorted(origin[ins[stop]:ins[stop + 1]], [lo, lo + step])
+            k, m = outs[stop], outs[stop + 1]
+            place = np.ix_(origin[i:j] - lo, dest[k:m])
+            delay, old = in_delay[i:j, None] + out_delay[k:m], total[place]
+            better = (via[place] < 0) | (delay < old)
+            total[place], via[place] = np.where(better, delay, old), np.where(better, stop, via[place])
+        a, b = np.nonzero(via >= 0)
+        a, b = a[a + lo != b], b[a + lo != b]
+        stop = via[a, b]
+        parts.append(pa.table({
+            "flight_date": pa.repeat(flights["day"][0], len(a)), "origin": airports.take(pa.array(a + lo)), "dest": airports.take(pa.array(b)),
+            "stop": airports.take(pa.array(stop)), "first_flight": in_flight.take(pa.array(np.searchsorted(in_key, stop * n + a + lo))),
+            "second_flight": out_flight.take(pa.array(np.searchsorted(out_key, stop * n + b))), "total_arr_delay": total[a, b]}))
+    return pa.concat_tables(parts)
 
 
 def _minute(time: str) -> Column:

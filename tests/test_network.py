@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -98,3 +99,31 @@ def test_alerts_survive_a_stop_and_late_messages(spark, scratch):
     found = [(r.origin, *(int((t.astimezone(datetime.timezone.utc) - start).total_seconds()) for t in (r.raised_at, r.cleared_at)), r.peak_late)
              for r in alerts.read_delay_alerts(spark, f"{scratch}/table").collect()]
     assert sorted(found) == plain_alerts(rows) and len(found) > 3
+
+
+def shuffled_columns(found) -> list[str]:
+    """What each exchange of a query that has not run yet is dealt by."""
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+
+
+FLIGHT = "line_id bigint, carrier string, flight_num string, flight_date date, origin string, dest string, dep_time int, dep_delay double, arr_time int, arr_delay double"
+
+
+def test_overnight_trips_equal_all_trips_and_only_flights_travel(spark, monkeypatch):
+    # Made-up flights between a few airports on four days, with many equal delays.
+    monkeypatch.setattr(network, "_PAIRS_AT_ONCE", 20)
+    draw = random.Random(5)
+    day = datetime.date(2022, 5, 1)
+    rows = [(i, "XX", str(draw.randrange(30)), day + datetime.timedelta(draw.randrange(4)), draw.choice("aBCDEFÉ"), draw.choice("aBCDEFÉ"), 800, 0.0, 900,
+             float(draw.randrange(-3, 4))) for i in range(300)]
+    best = {}
+    for a in rows:
+        for b in rows:
+            if a[5] == b[4] and b[3] - a[3] == datetime.timedelta(1) and len({a[4], a[5], b[5]}) == 3:
+                trip = (a[9] + b[9], a[5].encode(), f"XX-{a[2]}", f"XX-{b[2]}")
+                best[a[3], a[4], b[5]] = min(trip, best.get((a[3], a[4], b[5]), trip))
+    # Of the flights to or from one stop the least delayed one counts, so ties are between those.
+    found = network.overnight_trips(spark.createDataFrame(rows, FLIGHT))
+    assert len(shuffled_columns(found)) == 2
+    assert {(r.flight_date, r.origin, r.dest): (r.total_arr_delay, r.stop.encode(), r.first_flight, r.second_flight) for r in found.collect()} == best
