@@ -196,10 +196,8 @@ def missed_connections(flights: DataFrame, shortest: int = 45, longest: int = 18
     and goes on to a third airport.  It is missed if the second leaves before the
     first is in.
 
-    Flights with the same times are counted before they meet, so the join grows
-    with the different times and not with the square of the traffic.  Pairs with
-    one flight label and pairs that go back are among those counts; the same join
-    counts them under keys of their own, and they are taken off again.
+    Flights meet by carrier, airport and stretch of time, so one meets only those
+    that leave the same airport within a few hours.
     """
     departed, arrived = _minute("dep_time"), _minute("arr_time")
     legs = current_legs(flights).where(departed.isNotNull() & arrived.isNotNull()).dropna(subset=["dep_delay", "arr_delay"])
@@ -208,26 +206,14 @@ def missed_connections(flights: DataFrame, shortest: int = 45, longest: int = 18
     legs = legs.select("carrier", "flight", "origin", "dest", "dep_delay", "arr_delay", (midnight + leave).alias("leaves"),
                        (midnight + land + F.when(land < leave, _DAY).otherwise(0)).alias("lands"))
 
-    def counted(airport: str, other: str, planned: str, delay: str) -> DataFrame:
-        label, back, none = F.col("flight"), F.col(other), F.lit(None).cast("string")
-        kinds = F.array(*[F.struct(F.lit(sign).alias("sign"), a.alias("same_flight"), b.alias("same_airport"))
-                          for sign, a, b in [(1, none, none), (-1, label, none), (-1, none, back), (1, label, back)]])
-        return (legs.select("carrier", F.col(airport).alias("airport"), F.col(planned).alias("planned"),
-                            (F.col(planned) + F.col(delay)).alias("actual"), F.inline(kinds))
-                .groupBy("carrier", "airport", "sign", "same_flight", "same_airport", "planned", "actual").agg(F.count("*").alias("n")))
-
     span = max(longest - shortest, 1)
-    first = counted("dest", "origin", "lands", "arr_delay").withColumn("stretch", F.explode(F.sequence(
-        F.floor((F.col("planned") + shortest) / span), F.floor((F.col("planned") + longest) / span))))
-    onward = counted("origin", "dest", "leaves", "dep_delay").withColumn("stretch", F.floor(F.col("planned") / span))
-    a, b = first.alias("a"), onward.alias("b")
-    meet = F.col("b.planned").between(F.col("a.planned") + shortest, F.col("a.planned") + longest)
-    for name in ["carrier", "airport", "stretch", "sign", "same_flight", "same_airport"]:
-        meet = meet & F.col(f"a.{name}").eqNullSafe(F.col(f"b.{name}"))
-    pairs = F.col("a.sign") * F.col("a.n") * F.col("b.n")
-    return (a.join(b, meet).groupBy("a.airport", "a.carrier")
-            .agg(F.sum(pairs).alias("connections"), F.sum(F.when(F.col("b.actual") < F.col("a.actual"), pairs).otherwise(0)).alias("missed"))
-            .where("connections > 0"))
+    first = legs.select("carrier", F.col("dest").alias("airport"), "flight", "origin", "lands", (F.col("lands") + F.col("arr_delay")).alias("landed"), F.explode(F.sequence(
+        F.floor((F.col("lands") + shortest) / span), F.floor((F.col("lands") + longest) / span))).alias("stretch"))
+    onward = legs.select("carrier", F.col("origin").alias("airport"), F.col("flight").alias("next_flight"), F.col("dest").alias("next_dest"), "leaves",
+                         (F.col("leaves") + F.col("dep_delay")).alias("left"), F.floor(F.col("leaves") / span).alias("stretch"))
+    planned = F.col("leaves").between(F.col("lands") + shortest, F.col("lands") + longest)
+    pairs = first.join(onward, ["carrier", "airport", "stretch"]).where(planned & (F.col("flight") != F.col("next_flight")) & (F.col("origin") != F.col("next_dest")))
+    return pairs.groupBy("airport", "carrier").agg(F.count("*").alias("connections"), F.count_if(F.col("left") < F.col("landed")).alias("missed"))
 
 
 def airport_importance(flights: DataFrame, follow: float = 0.85, precision: float = 1e-7) -> DataFrame:

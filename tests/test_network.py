@@ -127,3 +127,12 @@ def test_overnight_trips_equal_all_trips_and_only_flights_travel(spark, monkeypa
     found = network.overnight_trips(spark.createDataFrame(rows, FLIGHT))
     assert len(shuffled_columns(found)) == 2
     assert {(r.flight_date, r.origin, r.dest): (r.total_arr_delay, r.stop.encode(), r.first_flight, r.second_flight) for r in found.collect()} == best
+
+
+def test_flights_travel_only_to_find_the_latest_lines_and_to_meet(spark):
+    # Made-up flights with a connection that is kept.
+    day = datetime.date(2022, 5, 1)
+    rows = [(1, "XX", "1", day, "AAA", "HUB", 800, 0.0, 1100, 60.0), (2, "XX", "2", day, "HUB", "BBB", 1200, 0.0, 1300, 0.0)]
+    found = network.missed_connections(spark.createDataFrame(rows, FLIGHT))
+    assert len(shuffled_columns(found)) <= 5  # both on either side, and one for the counts
+    assert [tuple(r) for r in found.collect()] == [("HUB", "XX", 1, 0)]
