@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame
 
 from tarmac.session import fresh_path
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as parquet under ``spark.checkpoint.dir`` and read it back.
 
     Later stages then re-read files instead of recomputing, also after the
-    loss of an executor.
+    loss of an executor.  What was shuffled for the table is of no more use, so
+    Spark drops it from the executors' disks as soon as the table is written.
     """
-    path = fresh_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    path, conf = fresh_path(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(_DROP_SHUFFLES, "false")
+    conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(_DROP_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -133,6 +134,22 @@ def test_words_are_cut_only_where_no_piece_goes_on():
     assert table.words(SPACE) == [SPACE]
 
 
+def test_a_staged_table_leaves_no_shuffle_files(spark):
+    from tarmac.llm.staging import staged
+    folders = [str(d) for d in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def files() -> set[str]:
+        return {name for folder in folders for _, _, names in os.walk(folder) for name in names if name.startswith("shuffle_")}
+
+    before = files()
+    table = staged(spark.range(100_000).groupBy(F.col("id") % 1000).count().toDF("k", "n"), "counts")
+    until = time.monotonic() + 10
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not files() - before
+    assert table.count() == 1000
+
+
 def test_word_slices_travel_in_short_rows():
     from tarmac.llm.pieces import _slices
     texts = pa.RecordBatch.from_pydict({"doc_id": list(range(500)), "text": [f"word{i} {i * 7919} text" for i in range(500)]})
