@@ -3,22 +3,21 @@
 The model learns from trusted documents and knows all their words.  A word that
 they lack takes its share of the mass that the discounts leave.
 
-The log-probability of a text is a sum over its n-grams.  With
-
-    gain(hw) = log p(w|h) - log backoff(h) - log p(w|h')     for n-grams seen in training
-    log backoff(h)                                           for contexts seen in training
-
-and 0 for all others, log p(w|h) is what the word alone has, plus the gains of
-the n-grams that end in it and the backoffs of its contexts.  So each n-gram
-has one value, its gain and its backoff together.  Words, pairs and trigrams
-are rows of one table, which grows with the trusted text, and one equi-join by
-hash scores all documents: an n-gram common to very many of them is one small
-row on the model's side.
+What a word's probability needs hangs on the word before it: how often both
+follow each context, how often others do, and how many contexts there are.  So
+every word of every text goes, with the two before it, to the group of the word
+before.  A group counts what its trusted words show and scores all of them with
+that.  Only two things come from other groups, and each group gets just its own
+part of them: the share of a word by itself, and the counts of pairs whose first
+word is so common that its words are dealt over many groups.
+
+The groups take turns, so that the disk holds a part of all words at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -32,14 +31,9 @@ from tarmac.llm.words import SPACED_EXACT, Hashes, hash_words, mix, text_slices
 _BEGIN, _END = 1, 2  # stand for hashes of words: two before every text, one after it
 _TURN = 21  # bits that a hash rotates by when a word follows
 _BROADCAST_IDS = 4_000_000
-
-
-class Model(NamedTuple):
-    """What n-grams add to a text's log-probability."""
-
-    values: DataFrame  # key, value: of each word, pair and trigram of the trusted texts
-    unknown: float     # log-probability of a word that they lack; the known words' values are relative to it
-    begin: float       # log-backoffs of the marks before a text
+_SLICE = 4 << 20
+_TURNS = 4
+_OF_TRIGRAMS, _OF_PAIRS, _OF_CONTEXTS = -3, -2, -1  # stand for groups: what is summed over all of them
 
 
 def _followed(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -47,12 +41,9 @@ def _followed(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return ((before << np.uint64(_TURN)) | (before >> np.uint64(64 - _TURN))) ^ word
 
 
-def _key(*words: str) -> Column:
-    """The same from columns with the hashes of the words."""
-    key = F.col(words[0])
-    for word in words[1:]:
-        key = F.shiftleft(key, _TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - _TURN)).bitwiseXOR(F.col(word))
-    return key
+def _pair_key(before: str, word: str) -> Column:
+    """The same from columns with the hashes of two words."""
+    return F.shiftleft(before, _TURN).bitwiseOR(F.shiftrightunsigned(before, 64 - _TURN)).bitwiseXOR(F.col(word))
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -71,99 +62,233 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return owner[start], values[start], values[start + 1], values[start + 2]
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch, "text", 16 << 20):
-            _, a, b, c = _trigrams(part.column("text"))
-            _, place, n = np.unique(_followed(_followed(a, b), c), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([*(pa.array(x[place].view(np.int64)) for x in (a, b, c)), pa.array(n)], ["a", "b", "c", "n"])
+def _among(keys: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Which keys are in a short sorted array."""
+    return common[np.minimum(np.searchsorted(common, keys), len(common) - 1)] == keys if len(common) else np.zeros(len(keys), bool)
 
 
-def _discounts(counts: DataFrame) -> list[float]:
-    """Modified Kneser-Ney discounts of n-grams seen once, twice, and more often."""
-    seen = dict(counts.where("n <= 4").groupBy("n").count().collect())
-    n1, n2, n3, n4 = (seen.get(i, 0) for i in range(1, 5))
-    share = n1 / (n1 + 2 * n2) if n1 else 0.5
-    rest = [(i + 1) * share * more / few if few and more else share for i, (few, more) in enumerate(((n1, n2), (n2, n3), (n3, n4)))]
-    return [min(max(i + 1 - part, 0.05), i + 0.95) for i, part in enumerate(rest)]
+class Groups(NamedTuple):
+    """How the words of all texts are dealt."""
+
+    number: int
+    turns: int
+    common: np.ndarray  # sorted keys of contexts too common for one group
 
+    def of(self, a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+        """By the word before; if that is common by both words before, and then by all three."""
+        place = b.copy()
+        apart = np.flatnonzero(_among(b, self.common))
+        place[apart] ^= mix(a[apart])
+        apart = apart[_among(_followed(a[apart], b[apart]), self.common)]
+        place[apart] ^= mix(c[apart] + np.uint64(1))
+        return (mix(place) % np.uint64(self.number)).astype(np.int32)
 
-def _cut(counts: DataFrame) -> DataFrame:
-    """Add ``cut``, what is taken from each count for n-grams not seen."""
-    one, two, more = _discounts(counts)
-    return counts.withColumn("cut", F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more))
 
+def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Contexts that are common in a slice of the texts; null counts all words."""
+    for batch in batches:
+        for part in text_slices(batch, "text", _SLICE):
+            _, a, b, _ = _trigrams(part.column("text"))
+            for contexts in (b, _followed(a, b)):
+                key, n = np.unique(contexts, return_counts=True)
+                often = n * 4000 >= len(b)
+                yield pa.RecordBatch.from_arrays([pa.array(key[often].view(np.int64)), pa.array(n[often])], ["key", "n"])
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array([len(b)])], ["key", "n"])
+
+
+def plan_groups(texts: DataFrame, group_words: int) -> Groups:
+    """Groups of about ``group_words`` words."""
+    counts = texts.select("text").mapInArrow(_count_contexts, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    rows = counts.where((F.col("n") * 4 > group_words) | F.col("key").isNull()).collect()
+    total = sum(r.n for r in rows if r.key is None)
+    number = 1 + total // group_words
+    return Groups(number, min(number, _TURNS), np.sort(np.array([r.key for r in rows if r.key is not None], np.int64).view(np.uint64)))
+
+
+def _deal(texts: DataFrame, groups: Groups, turn: int) -> DataFrame:
+    """``group, words`` for the groups whose turn it is: arrays of the words, their contexts and documents."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text", _SLICE):
+                text, a, b, c = _trigrams(part.column("text"))
+                group = groups.of(a, b, c)
+                own = np.flatnonzero(group % groups.turns == turn)
+                key = _followed(_followed(a[own], b[own]), c[own]) ^ mix(text[own].astype(np.uint64) + np.uint64(1))
+                _, place, times = np.unique(key, return_index=True, return_counts=True)
+                order = np.lexsort((own[place], group[own[place]]))
+                own, times = own[place[order]], times[order]
+                doc_id, trusted = (part.column(name).cast(pa.int64()).to_numpy().view(np.uint64)[text[own]] for name in ("doc_id", "trusted"))
+                words = np.stack([a[own], b[own], c[own], doc_id, times.astype(np.uint64), trusted])
+                first = np.flatnonzero(np.diff(group[own], prepend=-1))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(group[own[first]]), pa.array([x.tobytes() for x in np.split(words, first[1:], axis=1)] if len(first) else [], pa.binary())],
+                    ["group", "words"])
+
+    return texts.mapInArrow(run, "group int, words binary")
+
+
+class Counts(NamedTuple):
+    """A group's words, and what the trusted ones show."""
+
+    doc_id: np.ndarray   # of each word
+    times: np.ndarray    # that the document has it after the same two
+    trigram: np.ndarray  # its place among the different trigrams
+    n: np.ndarray        # count of each trigram
+    context: np.ndarray  # key of its first two words
+    pair: np.ndarray     # place of its last two among the different pairs
+    before: np.ndarray   # first word of each pair
+    word: np.ndarray     # its second word
+    n_before: np.ndarray  # different words before the pair; at the start of a text there is none, and texts count
+
+
+def _count(dealt: pa.Table) -> Counts:
+    a, b, c, doc_id, times, trusted = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64).reshape(6, -1) for x in dealt.column("words")], axis=1)
+    context = _followed(a, b)
+    _, place, trigram = np.unique(_followed(context, c), return_index=True, return_inverse=True)
+    n = np.bincount(trigram, times * trusted)
+    b, c = b[place], c[place]
+    _, first, pair = np.unique(_followed(b, c), return_index=True, return_inverse=True)
+    return Counts(doc_id.view(np.int64), times, trigram, n, context[place], pair, b[first], c[first], np.bincount(pair, np.where(b == _BEGIN, n, n > 0)))
+
+
+def _summarise(dealt: pa.Table, common: np.ndarray) -> pa.Table:
+    """What other groups need to know: ``group, before, word, n``.
+
+    For each word, how many different words come before it; for pairs with a
+    common first word, the pair's own count; and how many n-grams have which count.
+    """
+    counts, group = _count(dealt), dealt.column("group")[0].as_py()
+    apart = _among(counts.before, common)
+    words, place = np.unique(counts.word[~apart], return_inverse=True)
+    up_to_4 = np.arange(1, 5, dtype=np.uint64)
+    none = np.zeros(4, np.uint64)
+    rows = [(group, np.zeros_like(words), words, np.bincount(place, counts.n_before[~apart] > 0, len(words))),
+            (group, counts.before[apart], counts.word[apart], counts.n_before[apart]),
+            (_OF_TRIGRAMS, none, up_to_4, (counts.n == up_to_4[:, None]).sum(1)),
+            (_OF_PAIRS, none, up_to_4, (counts.n_before[~apart] == up_to_4[:, None]).sum(1))]
+    shared = _among(counts.context, common)
+    contexts, place = np.unique(counts.context[shared], return_inverse=True)
+    n = counts.n[shared]
+    for i, part in enumerate((n, n == 1, n == 2, n > 2)):
+        rows.append((_OF_CONTEXTS, contexts, np.full(len(contexts), i, np.uint64), np.bincount(place, part, len(contexts))))
+    return pa.table({"group": np.concatenate([np.full(len(r[1]), r[0], np.int32) for r in rows]),
+                     **{name: np.concatenate([r[i].astype(kind) for r in rows]).view(np.int64)
+                        for i, name, kind in ((1, "before", np.uint64), (2, "word", np.uint64), (3, "n", np.int64))}})
+
+
+def _discounts(seen: dict[int, int]) -> list[float]:
+    """Modified Kneser-Ney discounts of n-grams not seen, seen once, twice, and more often, from how many have which count."""
+    n1, n2, n3, n4 = (seen.get(i, 0) for i in range(1, 5))
+    share = n1 / (n1 + 2 * n2) if n1 else 0.5
+    rest = [(i + 1) * share * more / few if few and more else share for i, (few, more) in enumerate(((n1, n2), (n2, n3), (n3, n4)))]
+    return [0.0, *(min(max(i + 1 - part, 0.05), i + 0.95) for i, part in enumerate(rest))]
 
-def _contexts(rows: DataFrame, *context: str) -> DataFrame:
-    """Each context's count, and the mass it leaves for shorter ones."""
-    return rows.groupBy(*context).agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("backoff"))
 
+def _cut(discounts: list[float]) -> Column:
+    """What is taken from each count for n-grams not seen."""
+    return F.get(F.array(*map(F.lit, discounts)), F.least("n", F.lit(3)).cast("int"))
 
-def train(trusted: DataFrame) -> Model:
-    """Learn from all texts of ``trusted``.
 
-    All counts stay in distributed tables; only sums reach the driver.
-    """
-    texts = trusted.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    trigrams = _cut(staged(texts.mapInArrow(_count_trigrams, "a bigint, b bigint, c bigint, n bigint")
-                           .groupBy("a", "b", "c").agg(F.sum("n").alias("n")), "trigram-counts"))
-    # Below the top, an n-gram counts for the different words before it; a text's first word has none.
-    pairs = _cut(staged(trigrams.groupBy("b", "c").agg(
-        F.when(F.col("b") == _BEGIN, F.sum("n")).otherwise(F.count("*")).alias("n")), "pair-counts"))
-    words = _cut(staged(pairs.groupBy("c").agg(F.count("*").alias("n")), "word-counts"))
-    different, total, left = words.agg(F.count("*"), F.sum("n"), F.sum("cut")).first()
-    unknown = (left / total if total else 1.0) / (different + 1)
+def _number_by_count(counts: DataFrame) -> dict[int, int]:
+    return dict(counts.where("n between 1 and 4").groupBy("n").count().collect())
 
-    after_one = staged(_contexts(pairs, "b"), "word-contexts")
-    after_two = staged(_contexts(trigrams, "a", "b"), "pair-contexts")
-    begin = [r.backoff for r in after_one.where(F.col("b") == _BEGIN).collect() + after_two.where((F.col("a") == _BEGIN) & (F.col("b") == _BEGIN)).collect()]
 
-    own = (F.col("n") - F.col("cut")) / F.col("total")
-    p = own + F.col("backoff") * F.col("shorter")
-    gain = F.log(p / F.col("backoff") / F.col("shorter"))
-    alone = words.select("c", ((F.col("n") - F.col("cut")) / F.lit(total or 1) + unknown).alias("shorter"))
-    level = staged(pairs.join(after_one, "b").join(alone, "c").select("b", "c", p.alias("p"), gain.alias("gain")), "pairs")
+class Model(NamedTuple):
+    """What a group needs from others to score its words."""
 
-    def values(rows: DataFrame, contexts: DataFrame, key: Column, value: Column) -> DataFrame:
-        """With the backoff of those that are contexts too."""
-        on = [c for c in ("b", "c") if c in contexts.columns]
-        return rows.join(contexts, on, "left").select(key.alias("key"), (value + F.coalesce(F.log("backoff"), F.lit(0.0))).cast("float").alias("value"))
+    shares: DataFrame  # group, key, share: of words alone, and of pairs with a common first word
+    trigram_discounts: list[float]
+    pair_discounts: list[float]
+    contexts: dict[int, tuple[float, float]]  # of common pairs of words: count, and what is taken from it
 
-    of_words = values(alone, after_one.select(F.col("b").alias("c"), "backoff"), _key("c"), F.log(F.col("shorter") / unknown))
-    of_pairs = values(level, after_two.select(F.col("a").alias("b"), F.col("b").alias("c"), "backoff"), _key("b", "c"), F.col("gain"))
-    of_trigrams = (trigrams.join(after_two, ["a", "b"]).join(level.select("b", "c", F.col("p").alias("shorter")), ["b", "c"])
-                   .select(_key("a", "b", "c").alias("key"), gain.cast("float").alias("value")))
-    return Model(staged(of_words.unionByName(of_pairs).unionByName(of_trigrams), "n-gram-values"), float(np.log(unknown)), float(np.log(begin).sum()))
 
+def _train(texts: DataFrame, groups: Groups) -> Model:
+    """Learn from the trusted texts.
 
-def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each different word, pair and trigram of a document; ``words`` counts the words alone."""
-    for batch in batches:
-        for part in text_slices(batch, "text"):
-            text, a, b, c = _trigrams(part.column("text"))
-            pair = _followed(b, c)
-            keys, owner = np.concatenate([c, pair, _followed(_followed(a, b), c)]), np.tile(text, 3)
-            _, place, n = np.unique(keys ^ mix(owner.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
-            n = n.astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(owner[place])), pa.array(keys[place].view(np.int64)), pa.array(n), pa.array(np.where(place < len(c), n, 0))],
-                ["doc_id", "key", "n", "words"])
-
-
-def perplexity(docs: DataFrame, model: Model) -> DataFrame:
+    All counts stay in distributed tables; only sums, and the few contexts too
+    common for one group, reach the driver.
+    """
+    found = reduce(DataFrame.unionByName, [
+        staged(_deal(texts, groups, turn).groupBy("group").applyInArrow(
+            lambda dealt: _summarise(dealt, groups.common), "group int, before bigint, word bigint, n bigint"), "word-counts")
+        for turn in range(groups.turns)])
+    sums = found.where("group < 0").groupBy("group", "before", "word").agg(F.sum("n").alias("n")).collect()
+    found = found.where("group >= 0")
+    pairs = staged(found.where("before != 0").groupBy("before", "word").agg(F.sum("n").alias("n")), "common-pairs")
+    words = staged(found.where("before = 0").select("word", "n").unionByName(pairs.select("word", (F.col("n") > 0).cast("bigint").alias("n")))
+                   .groupBy("word").agg(F.sum("n").alias("n")), "words")
+
+    of_trigrams = _discounts({r.word: r.n for r in sums if r.group == _OF_TRIGRAMS})
+    more = _number_by_count(pairs)
+    of_pairs = _discounts({r.word: r.n + more.get(r.word, 0) for r in sums if r.group == _OF_PAIRS})
+    contexts: dict[int, tuple[float, float]] = {}
+    for r in sums:
+        if r.group == _OF_CONTEXTS:
+            total, left = contexts.get(r.before, (0.0, 0.0))
+            contexts[r.before] = (total + r.n, left) if r.word == 0 else (total, left + r.n * of_trigrams[r.word])
+
+    cut = _cut(_discounts(_number_by_count(words)))
+    different, total, left = words.where("n > 0").agg(F.count("*"), F.sum("n"), F.sum(cut)).first()
+    unknown = (left / total if total else 1.0) / (different + 1)
+    alone = words.select("word", ((F.col("n") - cut) / F.lit(total or 1) + unknown).alias("share"))
+
+    cut = _cut(of_pairs)
+    after = pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum(cut).alias("left"))
+    share = F.when(F.col("total") > 0, (F.col("n") - cut + F.col("left") * F.col("share")) / F.col("total")).otherwise(F.col("share"))
+    together = pairs.join(F.broadcast(after), "before").join(alone, "word").select("before", "word", share.alias("share"))
+    shares = (found.where("before = 0").join(alone, "word").select("group", F.col("word").alias("key"), "share")
+              .unionByName(found.where("before != 0").join(together, ["before", "word"]).select("group", _pair_key("before", "word").alias("key"), "share")))
+    return Model(shares, of_trigrams, of_pairs, contexts)
+
+
+def _interpolated(n: np.ndarray, discounts: list[float], context: np.ndarray, shorter: np.ndarray,
+                  known: dict[int, tuple[float, float]]) -> np.ndarray:
+    """Probabilities after each context; ``known`` has the sums of contexts whose n-grams are not all here."""
+    cut = np.array(discounts)[np.minimum(n, 3).astype(int)]
+    keys, place = np.unique(context, return_inverse=True)
+    total, left = np.bincount(place, n), np.bincount(place, cut)
+    for i in np.flatnonzero(np.isin(keys, np.array(list(known), np.int64).view(np.uint64))):
+        total[i], left[i] = known[int(keys[i].view(np.int64))]
+    total, left = total[place], left[place]
+    return np.where(total > 0, (n - cut + left * shorter) / np.maximum(total, 1), shorter)
+
+
+def _score(dealt: pa.Table, shares: pa.Table, model: Model, common: np.ndarray) -> pa.Table:
+    """``doc_id, log_p, steps``: each document's sum over the group's words."""
+    counts = _count(dealt)
+    apart = _among(counts.before, common)
+    keys, share = shares.column("key").to_numpy().view(np.uint64), shares.column("share").to_numpy()
+    order = np.argsort(keys)
+    share = share[order[np.searchsorted(keys, np.where(apart, _followed(counts.before, counts.word), counts.word), sorter=order)]]
+    of_pairs = np.where(apart, share, _interpolated(counts.n_before, model.pair_discounts, counts.before, share, {}))
+    p = _interpolated(counts.n, model.trigram_discounts, counts.context, of_pairs[counts.pair], model.contexts)
+    doc_id, place = np.unique(counts.doc_id, return_inverse=True)
+    return pa.table({"doc_id": doc_id, "log_p": np.bincount(place, np.log(p)[counts.trigram] * counts.times),
+                     "steps": np.bincount(place, counts.times).astype(np.int64)})
+
+
+def perplexity(docs: DataFrame, group_words: int = 500_000) -> DataFrame:
     """``doc_id, n_words, perplexity`` of every whole text that has words; its end counts as one more.
 
-    Rows without a doc_id are left out.
+    ``docs`` needs ``doc_id``, ``text`` and ``trusted``, which is true for texts
+    to learn from; it is read once for every turn.  Rows without a doc_id are left out.
     """
-    ngrams = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).mapInArrow(
-        _look_up, "doc_id bigint, key bigint, n int, words int")
-    scored = ngrams.join(model.values, "key", "left").groupBy("doc_id").agg(
-        F.sum(F.col("n") * F.coalesce(F.col("value").cast("double"), F.lit(0.0))).alias("gains"), F.sum("words").alias("steps"))
-    log_p = F.col("gains") + model.begin + F.col("steps") * model.unknown
-    return scored.select("doc_id", (F.col("steps") - 1).alias("n_words"), F.exp(-log_p / F.col("steps")).alias("perplexity"))
-
-
-def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, slack: float = 1.1, prior_words: int = 20) -> DataFrame:
+    texts = docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("trusted").cast("bigint"))
+    groups = plan_groups(texts, group_words)
+    model = _train(texts, groups)
+    here, common = model._replace(shares=None), groups.common
+    sums = [F.sum("log_p").alias("log_p"), F.sum("steps").alias("steps")]
+    scored = reduce(DataFrame.unionByName, [
+        staged(_deal(texts, groups, turn).groupBy("group").cogroup(model.shares.where(F.col("group") % groups.turns == turn).groupBy("group"))
+               .applyInArrow(lambda dealt, shares: _score(dealt, shares, here, common), "doc_id bigint, log_p double, steps bigint")
+               .groupBy("doc_id").agg(*sums), "text-scores")
+        for turn in range(groups.turns)]).groupBy("doc_id").agg(*sums)
+    return scored.select("doc_id", (F.col("steps") - 1).alias("n_words"), F.exp(-F.col("log_p") / F.col("steps")).alias("perplexity"))
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, slack: float = 1.1, prior_words: int = 20,
+                  group_words: int = 500_000) -> DataFrame:
     """Accept documents whose perplexity is usual for trusted text of their language.
 
     ``docs`` needs ``doc_id`` (unique), ``text`` and ``lang``; ``labels`` needs
@@ -179,15 +304,16 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, sl
     accepted, and judged and limit are null to show that they were not judged.
     So are texts without words (null, empty, blank), which have no perplexity.
     """
-    chosen = labels.where("quality = 1").select("doc_id").distinct()
-    if chosen.count() <= _BROADCAST_IDS:  # more ids than that meet the texts in a shuffle
-        chosen = F.broadcast(chosen)
-    trusted = docs.join(chosen, "doc_id", "left_semi").select("doc_id", "lang", "text")
+    chosen = labels.where("quality = 1").select("doc_id", F.lit(True).alias("chosen")).distinct()
+    few = chosen.count() <= _BROADCAST_IDS
+    docs = docs.where("doc_id is not null").select("doc_id", "lang", "text").join(F.broadcast(chosen) if few else chosen, "doc_id", "left")
     held_out = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
-    model = train(trusted.where(~held_out))
-    scored = staged(docs.where("doc_id is not null").select("doc_id", "lang").join(perplexity(docs, model), "doc_id", "left")
+    docs = docs.select("doc_id", "lang", "text", F.coalesce("chosen", F.lit(False)).alias("chosen")).withColumn("trusted", F.col("chosen") & ~held_out)
+    if not few:  # so many ids meet the texts in a shuffle, which is not to be repeated
+        docs = staged(docs, "marked-texts")
+    scored = staged(docs.select("doc_id", "lang", (F.col("chosen") & held_out).alias("held_out")).join(perplexity(docs, group_words), "doc_id", "left")
                     .withColumn("n_words", F.coalesce("n_words", F.lit(0))), "perplexity")
-    usual = staged(trusted.where(held_out).select("doc_id").join(scored, "doc_id"), "trusted-perplexity")
+    usual = scored.where("held_out")
 
     judged = F.exp((F.col("n_words") * F.log("perplexity") + prior_words * F.log("middle")) / (F.col("n_words") + prior_words))
     rows = _by_language(scored, usual, _middle("perplexity"), "middle").withColumn("judged", judged)

@@ -5,10 +5,12 @@ All texts, quotes and credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import time
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.boilerplate import drop_shared_lines
 from tarmac.llm.contamination import contamination
 from tarmac.llm.near_duplicates import near_duplicates
-from tarmac.llm.perplexity import judge_quality
+from tarmac.llm.perplexity import judge_quality, perplexity
 from tarmac.llm.pieces import decode_pieces, encode_pieces
 from tarmac.llm.quoted_threads import link_quotes
 from tarmac.llm.secrets import find_secrets, secret_spans
@@ -267,6 +269,45 @@ def test_quality_knows_the_words_of_a_small_language(spark):
     assert not any(r.accepted for r in rows[100:])
 
 
+def plain_perplexity(trusted, text):
+    """Interpolated modified Kneser-Ney over trigrams, counted in dictionaries."""
+    def trigrams(text):
+        words = ["<", "<", *text.split(), ">"]
+        return list(zip(words, words[1:], words[2:]))
+
+    def learn(counts):
+        n1, n2, n3, n4 = (sum(n == i for n in counts.values()) for i in range(1, 5))
+        share = n1 / (n1 + 2 * n2)
+        cuts = [min(max(i - share * (i * more / few if few and more else 1), 0.05), i - 0.05)
+                for i, few, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        total, left = Counter(), Counter()
+        for gram, n in counts.items():
+            total[gram[:-1]] += n
+            left[gram[:-1]] += cuts[min(n, 3) - 1]
+        return lambda gram, shorter: (
+            (counts[gram] - (cuts[min(counts[gram], 3) - 1] if counts[gram] else 0) + left[gram[:-1]] * shorter) / total[gram[:-1]]
+            if total[gram[:-1]] else shorter), left[()] / max(total[()], 1)
+
+    threes = Counter(g for t in trusted for g in trigrams(t))
+    twos = Counter()
+    for (_, b, c), n in threes.items():
+        twos[b, c] += n if b == "<" else 1
+    ones = Counter((c,) for _, c in twos)
+    (three, _), (two, _), (one, unseen) = learn(threes), learn(twos), learn(ones)
+    unknown = unseen / (len(ones) + 1)
+    logs = [math.log(three(g, two(g[1:], one(g[2:], 1 / (len(ones) + 1)) if g[2:] in ones else unknown))) for g in trigrams(text)]
+    return math.exp(-sum(logs) / len(logs))
+
+
+@pytest.mark.parametrize("group_words", [40, 1_000_000])
+def test_perplexity_is_exact_however_words_are_dealt(spark, group_words):
+    rng = random.Random(8)
+    texts = ["of the " + " ".join(f"w{int(rng.expovariate(0.1))}" for _ in range(rng.randrange(1, 40))) for _ in range(120)]
+    docs = documents(spark, texts).withColumn("trusted", F.col("doc_id") < 80)
+    found = {r.doc_id: r.perplexity for r in perplexity(docs, group_words).collect()}
+    assert found == pytest.approx({i: plain_perplexity(texts[:80], t) for i, t in enumerate(texts)})
+
+
 def test_quality_does_not_judge_languages_without_trusted_text(spark):
     rng = random.Random(6)
     known = documents(spark, [" ".join(f"w{rng.randrange(40)}" for _ in range(60)) for _ in range(100)])
