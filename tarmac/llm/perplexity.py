@@ -313,7 +313,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, sl
         docs = staged(docs, "marked-texts")
     scored = staged(docs.select("doc_id", "lang", (F.col("chosen") & held_out).alias("held_out")).join(perplexity(docs, group_words), "doc_id", "left")
                     .withColumn("n_words", F.coalesce("n_words", F.lit(0))), "perplexity")
-    usual = scored.where("held_out")
+    usual = staged(scored.where("held_out").select("doc_id").join(scored, "doc_id"), "trusted-perplexity")
 
     judged = F.exp((F.col("n_words") * F.log("perplexity") + prior_words * F.log("middle")) / (F.col("n_words") + prior_words))
     rows = _by_language(scored, usual, _middle("perplexity"), "middle").withColumn("judged", judged)
