@@ -1,33 +1,29 @@
-"""SentencePiece encoding as a relational lattice, and decoding.
+"""SentencePiece encoding by the best path through a lattice of pieces, and decoding.
 
-The corpus's different words are cut into all substrings that could be pieces.
-An equi-join with the piece table leaves the lattice's edges; grouped by word,
-Spark's ``aggregate`` folds them into the word's best path (Viterbi).  Documents
-travel as slices: word numbers, and the slice's different words once.  So a
-word costs one row for each slice that has it, not one for each occurrence.
+A word's lattice has an edge for every substring that is a piece.  Each task
+encodes its own texts in slices, and each different word of a slice once, so
+neither texts nor words move between machines.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.shared_files import map_file
-from tarmac.llm.staging import staged
 from tarmac.llm.words import text_slices
 
 SPACE = "▁"  # stands for a space in pieces
 LONGEST_WORD = 128
 _PAIR_BITS = 22
-_SLICE = 16 << 20
-_WORDS_PER_TASK = 40_000
+_CHAR_BITS = 21
+_SLICE = 8 << 20
 _WORDS_AT_ONCE = 250_000
 _WORDS_PER_ROW = 100
 
@@ -61,6 +57,25 @@ class Pieces:
         self.usable = usable
         self.joined = np.zeros(1 << _PAIR_BITS, bool)
         self.joined[_pair_hashes("\0".join(self.names[i] for i in usable))] = True
+        self._build_trie()
+
+    def _build_trie(self) -> None:
+        """Number all beginnings of pieces, so that a piece can be found character by character."""
+        nodes = {"": 0}
+        for i in self.usable:
+            for end in range(1, len(self.names[i]) + 1):
+                nodes.setdefault(self.names[i][:end], len(nodes))
+        steps = np.array([(nodes[begin[:-1]] << _CHAR_BITS) + ord(begin[-1]) for begin in nodes if begin], np.int64)
+        order = np.argsort(steps)
+        self._steps, self._next = steps[order], order + 1
+        self.piece_at = np.full(len(nodes) + 1, -1)  # the last is for node -1
+        self.piece_at[[nodes[self.names[i]] for i in self.usable]] = self.usable
+
+    def follow(self, node: np.ndarray, char: np.ndarray) -> np.ndarray:
+        """The beginnings of pieces that are longer by one character; -1 where no piece goes on so."""
+        step = (node << _CHAR_BITS) + char
+        place = np.minimum(np.searchsorted(self._steps, step), len(self._steps) - 1)
+        return np.where(self._steps[place] == step, self._next[place], -1)
 
     def words(self, text: str) -> list[str]:
         """Cut a text between characters that stand side by side in no piece, so that no piece is cut.
@@ -82,6 +97,18 @@ class Pieces:
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
+    def decode_all(self, pieces: pa.ListArray) -> pa.Array:
+        """The same for many texts: what their pieces spell already stands in one row."""
+        spelled = pa.array(self.spelled, pa.large_binary()).take(pieces.flatten())
+        _, offsets, data = spelled.buffers()
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(pieces), 0).to_pylist()])
+        first = np.frombuffer(offsets, np.int64)[ends] if len(spelled) else np.zeros(len(ends), np.int64)
+        raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(first), data])
+        try:
+            return pc.utf8_slice_codeunits(pc.replace_substring(raw.cast(pa.large_string()), SPACE, " "), 1).cast(pa.string())
+        except pa.ArrowInvalid:  # bytes that are no text
+            return pa.array([self.decode(ids or []) for ids in pieces.to_pylist()], pa.string())
+
 
 _tables: dict[str, Pieces] = {}
 
@@ -93,38 +120,46 @@ def piece_table(model_file: str) -> Pieces:
     return _tables[model_file]
 
 
-def best_path(edges: Column) -> Column:
-    """Fold a word's edges ``end, begin, score, piece``, sorted, into the pieces of its best path.
-
-    The state holds the best path to every character so far.
-    """
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.expr("cast(array() as array<int>)").alias("path")))
-
-    def extend(best: Column, edge: Column) -> Column:
-        score = F.get(best, edge["begin"])["score"] + edge["score"]
-        path = F.struct(score.alias("score"), F.array_append(F.get(best, edge["begin"])["path"], edge["piece"]).alias("path"))
-        return (F.when(F.size(best) == edge["end"], F.array_append(best, path))
-                .when(score > F.element_at(best, -1)["score"], F.array_append(F.slice(best, 1, F.size(best) - 1), path))
-                .otherwise(best))
-
-    return F.aggregate(edges, start, extend, lambda best: F.element_at(best, -1)["path"])
+def best_paths(words: pa.Array, table: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of each word's best path (Viterbi), and where each word's begin and the last one's end.
 
-
-def encode_words(words: DataFrame, table: Pieces) -> DataFrame:
-    """``word, path`` for a table of different words: the best sequence of pieces.
-
-    A character that is no piece has the number of pieces plus its code point.
+    All words advance together by one character.  A character that is no piece
+    has the number of pieces plus its code point.
     """
-    pieces = words.sparkSession.createDataFrame(
-        [(table.names[i], i, float(table.scores[i])) for i in table.usable], "part string, piece int, score double")
-    longest = max(len(table.names[i]) for i in table.usable)
-    begins = words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("begin"))
-    parts = begins.select("word", "begin", F.explode(F.sequence(F.lit(1), F.least(F.length("word") - F.col("begin"), F.lit(longest)))).alias("size"))
-    edges = (parts.withColumn("part", F.substring("word", F.col("begin") + 1, F.col("size")))
-             .join(F.broadcast(pieces), "part", "left").where("piece is not null or size = 1"))
-    edge = F.struct((F.col("begin") + F.col("size")).alias("end"), "begin", F.coalesce("score", F.lit(float(table.fallback))).alias("score"),
-                    F.coalesce("piece", F.ascii("part") + len(table.names)).alias("piece"))
-    return edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges")).select("word", best_path(F.col("edges")).alias("path"))
+    size = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+    chars = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.int64)
+    first = np.cumsum(size) - size
+    start = table.follow(np.zeros(len(chars), np.int64), chars)
+    alone = table.piece_at[start]
+    cost = np.where(alone >= 0, table.scores[alone], table.fallback)
+    alone = np.where(alone >= 0, alone, len(table.names) + chars)
+
+    # The best path to the end of each character: its score, its last piece, and where that begins.
+    best, piece, since = np.full(len(chars), -np.inf), np.zeros(len(chars), np.int64), np.zeros(len(chars), np.int64)
+    order = np.argsort(-size, kind="stable")
+    for begin in range(int(size.max(initial=0))):
+        order = order[:np.searchsorted(-size[order], -begin)]  # words that have so many characters and more
+        at = end = first[order] + begin
+        last, before = first[order] + size[order] - 1, best[at - 1] if begin else np.zeros(len(at))
+        node, found, score = start[at], alone[at], cost[at]
+        while len(end):
+            total = np.where(found >= 0, before + score, -np.inf)
+            better = np.flatnonzero(total > best[end])
+            to = end[better]
+            best[to], piece[to], since[to] = total[better], found[better], at[better]
+            on = np.flatnonzero((node >= 0) & (end < last))
+            at, end, last, before = at[on], end[on] + 1, last[on], before[on]
+            node = table.follow(node[on], chars[end])
+            found = table.piece_at[node]
+            score = table.scores[found]
+
+    used = np.zeros(len(chars), bool)
+    begin, end = first, first + size - 1
+    while len(end):
+        used[end] = True
+        on = since[end] > begin
+        begin, end = begin[on], since[end[on]] - 1
+    return piece[used], np.concatenate([[0], np.cumsum(used)])[np.append(first, len(chars))]
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
@@ -143,60 +178,44 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     Zipf's law, and the result can differ from a merge-by-merge encoding.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    slices = staged(rows.mapInArrow(lambda batches: _slices(batches, model_file), "slice bigint, doc_id bigint, words array<int>, first int, spelled array<string>"), "word-slices")
-    spelled = slices.where("spelled is not null")
-    # A word has tens of edges, so few enough words go to a task for it to group their edges in memory.
-    spellings = spelled.agg(F.coalesce(F.sum(F.size("spelled")), F.lit(0))).first()[0]
-    words = spelled.select(F.explode("spelled").alias("word")).repartition(1 + spellings // _WORDS_PER_TASK, "word").distinct()
-    paths = encode_words(words, piece_table(model_file))
-    places = (spelled.select("slice", "first", F.posexplode("spelled").alias("place", "word")).join(paths, "word")
-              .select(F.col("slice").alias("of"), (F.col("first") + F.col("place")).alias("place"), "path"))
-    return (slices.where("spelled is null").select("slice", "doc_id", "words").groupBy("slice").cogroup(places.groupBy("of"))
-            .applyInArrow(lambda texts, found: _assemble(texts, found, piece_table(model_file)), "doc_id bigint, pieces array<int>"))
+    return rows.mapInArrow(lambda batches: _encode(_slices(batches, model_file), model_file), "doc_id bigint, pieces array<int>")
 
 
 def _slices(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
-    """For each run of documents, their words as numbers, and then what the numbers stand for.
-
-    Both take many short rows, as readers and writers hold thousands of rows at once.
-    """
-    table, names = piece_table(model_file), ["slice", "doc_id", "words", "first", "spelled"]
+    """For each run of documents, their words as numbers, and then what the numbers stand for, a few words a row."""
+    table, names = piece_table(model_file), ["doc_id", "words", "spelled"]
     for batch in batches:
         for part in text_slices(batch, "text", _SLICE):
             numbers: dict[str, int] = {}
             words = [np.fromiter((numbers.setdefault(w, len(numbers)) for w in table.words(SPACE + text.replace(" ", SPACE))), np.int32)
                      if text else np.zeros(0, np.int32) for text in (value.as_py() for value in part.column("text"))]
-            number, n = uuid.uuid4().int >> 65, len(part)
             ends = pa.array(np.cumsum([0, *map(len, words)]).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number] * n, pa.int64()), part.column("doc_id"), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(words))),
-                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.list_(pa.string()))], names)
-            first = np.arange(0, len(numbers), _WORDS_PER_ROW, np.int32)
-            n = len(first)
+                [part.column("doc_id"), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(words))), pa.nulls(len(part), pa.list_(pa.string()))], names)
+            ends = np.append(np.arange(0, len(numbers), _WORDS_PER_ROW, np.int32), np.int32(len(numbers)))
+            n = len(ends) - 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(n, pa.int64()), pa.nulls(n, pa.list_(pa.int32())), pa.ListArray.from_arrays(pa.array(ends), pa.array(list(numbers), pa.string()))], names)
+
+
+def _encode(slices: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
+    """The pieces of each slice's documents, from their word numbers and each word's best path."""
+    table = piece_table(model_file)
+    for texts in slices:
+        ids, cuts = best_paths(next(slices).column("spelled").flatten(), table)
+        if len(ids) and ids.max() >= len(table.names):
+            ids, cuts = _spelled(ids, cuts, table)
+        words, doc_ids = texts.column("words"), texts.column("doc_id")
+        word, size = words.flatten().to_numpy(), np.diff(cuts)
+        docs = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())]).astype(np.int64)
+        runs = np.flatnonzero(np.diff(docs[1:] // _WORDS_AT_ONCE)) + 1
+        for lo, hi in pairwise([0, *runs.tolist(), len(doc_ids)]):
+            own = word[docs[lo]:docs[hi]]
+            ends = np.concatenate([[0], np.cumsum(size[own])]).astype(np.int64)
+            place = np.arange(ends[-1]) - np.repeat(ends[:-1] - cuts[own], size[own])
+            firsts = ends[docs[lo:hi + 1] - docs[lo]].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number] * n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.list_(pa.int32())), pa.array(first),
-                 pa.ListArray.from_arrays(pa.array(np.append(first, np.int32(len(numbers)))), pa.array(list(numbers), pa.string()))], names)
-
-
-def _assemble(texts: pa.Table, found: pa.Table, table: Pieces) -> pa.Table:
-    """The pieces of a slice's documents, from their word numbers and each number's path."""
-    paths = found.column("path").take(pc.sort_indices(found.column("place"))).combine_chunks()
-    words, doc_ids = texts.column("words").combine_chunks(), texts.column("doc_id").combine_chunks()
-    ids, cuts = paths.flatten().to_numpy(), np.concatenate([[0], np.cumsum(paths.value_lengths().to_numpy())]).astype(np.int64)
-    if len(ids) and ids.max() >= len(table.names):
-        ids, cuts = _spelled(ids, cuts, table)
-    word, size = words.flatten().to_numpy(), np.diff(cuts)
-    docs = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())]).astype(np.int64)
-    runs = np.flatnonzero(np.diff(docs[1:] // _WORDS_AT_ONCE)) + 1
-    parts = []
-    for lo, hi in pairwise([0, *runs.tolist(), len(doc_ids)]):
-        own = word[docs[lo]:docs[hi]]
-        ends = np.concatenate([[0], np.cumsum(size[own])]).astype(np.int64)
-        place = np.arange(ends[-1]) - np.repeat(ends[:-1] - cuts[own], size[own])
-        firsts = ends[docs[lo:hi + 1] - docs[lo]].astype(np.int32)
-        parts.append(pa.RecordBatch.from_arrays(
-            [doc_ids[lo:hi], pa.ListArray.from_arrays(pa.array(firsts), pa.array(ids[place].astype(np.int32)))], ["doc_id", "pieces"]))
-    return pa.Table.from_batches(parts)
+                [doc_ids[lo:hi], pa.ListArray.from_arrays(pa.array(firsts), pa.array(ids[place].astype(np.int32)))], ["doc_id", "pieces"])
 
 
 def _spelled(ids: np.ndarray, cuts: np.ndarray, table: Pieces) -> tuple[np.ndarray, np.ndarray]:
@@ -212,7 +231,10 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = piece_table(model_file)
         for batch in batches:
-            texts = [table.decode(ids or []) for ids in batch.column("pieces").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "pieces", "text"])
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(batch.column("pieces")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            runs = np.flatnonzero(np.diff(ends // _WORDS_AT_ONCE)) + 1
+            for lo, hi in pairwise([0, *runs.tolist(), len(batch)]):
+                part = batch.slice(lo, hi - lo)
+                yield pa.RecordBatch.from_arrays([*part.columns, table.decode_all(part.column("pieces"))], ["doc_id", "pieces", "text"])
 
     return encoded.select("doc_id", "pieces").mapInArrow(run, "doc_id bigint, pieces array<int>, text string")

@@ -178,6 +178,19 @@ def test_pieces_decode_to_the_text_and_take_the_best_path(spark):
         assert sum(table.scores[i] for i in row.pieces) == pytest.approx(best[-1])
 
 
+def test_pieces_are_found_where_the_texts_are(spark):
+    plan = decode_pieces(encode_pieces(documents(spark, ["some text", "more text"]), PIECES), PIECES)._jdf.queryExecution().toString()
+    assert "MapInArrow" in plan and "Exchange" not in plan and "parquet" not in plan.lower()
+
+
+def test_bytes_that_are_no_text_decode_to_replacement_characters(spark):
+    from tarmac.llm.pieces import piece_table
+    table = piece_table(PIECES)
+    rows = [(0, [table.bytes[0xC3]]), (1, None), (2, []), (3, [*table.spell(ord("x")), table.bytes[0xC3], table.bytes[0xA9]])]
+    decoded = decode_pieces(spark.createDataFrame(rows, "doc_id bigint, pieces array<int>"), PIECES)
+    assert {r.doc_id: r.text for r in decoded.collect()} == {i: table.decode(ids or []) for i, ids in rows}
+
+
 def test_shared_lines_leave_their_first_copy(spark):
     line, near = "This line stands on every page of the web.", "This one stands on four sites and no more."
     rows = [(i, f"{line}\nown text of page {i}", f"site{i % 7}") for i in range(14)]
