@@ -7,9 +7,10 @@ What a word's probability needs hangs on the word before it: how often both
 follow each context, how often others do, and how many contexts there are.  So
 every word of every text goes, with the two before it, to the group of the word
 before.  A group counts what its trusted words show and scores all of them with
-that.  Only two things come from other groups, and each group gets just its own
-part of them: the share of a word by itself, and the counts of pairs whose first
-word is so common that its words are dealt over many groups.
+that.  Only counts that hang on the word itself come from other groups: how many
+different words come before it, and for contexts so common that their words are
+dealt over many groups, how often it follows them.  Each group asks for just its
+own words, in packed rows by the word's hash, and gets the counts in that order.
 
 The groups take turns, so that the disk holds a part of all words at a time.
 """
@@ -33,7 +34,8 @@ _TURN = 21  # bits that a hash rotates by when a word follows
 _BROADCAST_IDS = 4_000_000
 _SLICE = 4 << 20
 _TURNS = 4
-_OF_TRIGRAMS, _OF_PAIRS, _OF_CONTEXTS = -3, -2, -1  # stand for groups: what is summed over all of them
+_OF_TRIGRAMS, _OF_PAIRS, _OF_WORDS, _OF_CONTEXTS, _OF_FIRSTS = range(-5, 0)  # stand for groups: what is summed over all of them
+_FOUND = "group int, part int, words binary, key bigint, place int, n bigint"
 
 
 def _followed(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -41,11 +43,6 @@ def _followed(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return ((before << np.uint64(_TURN)) | (before >> np.uint64(64 - _TURN))) ^ word
 
 
-def _pair_key(before: str, word: str) -> Column:
-    """The same from columns with the hashes of two words."""
-    return F.shiftleft(before, _TURN).bitwiseOR(F.shiftrightunsigned(before, 64 - _TURN)).bitwiseXOR(F.col(word))
-
-
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each word and end of a text: the text, and the hashes of the two words before and its own.
 
@@ -72,6 +69,7 @@ class Groups(NamedTuple):
 
     number: int
     turns: int
+    parts: int  # that all words are cut into by their hash, to ask about them
     common: np.ndarray  # sorted keys of contexts too common for one group
 
     def of(self, a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -102,26 +100,33 @@ def plan_groups(texts: DataFrame, group_words: int) -> Groups:
     rows = counts.where((F.col("n") * 4 > group_words) | F.col("key").isNull()).collect()
     total = sum(r.n for r in rows if r.key is None)
     number = 1 + total // group_words
-    return Groups(number, min(number, _TURNS), np.sort(np.array([r.key for r in rows if r.key is not None], np.int64).view(np.uint64)))
+    return Groups(number, min(number, _TURNS), 1 + number // 4, np.sort(np.array([r.key for r in rows if r.key is not None], np.int64).view(np.uint64)))
 
 
-def _deal(texts: DataFrame, groups: Groups, turn: int) -> DataFrame:
-    """``group, words`` for the groups whose turn it is: arrays of the words, their contexts and documents."""
+def _deal(texts: DataFrame, groups: Groups, turn: int, by_document: bool) -> DataFrame:
+    """``group, words`` for the groups whose turn it is: arrays of the words, their contexts and documents.
+
+    Without documents it is what there is to learn: texts that are not trusted
+    then only show which words, and which after common ones, a group will meet.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", _SLICE):
                 text, a, b, c = _trigrams(part.column("text"))
                 group = groups.of(a, b, c)
                 own = np.flatnonzero(group % groups.turns == turn)
-                key = _followed(_followed(a[own], b[own]), c[own]) ^ mix(text[own].astype(np.uint64) + np.uint64(1))
-                _, place, times = np.unique(key, return_index=True, return_counts=True)
-                order = np.lexsort((own[place], group[own[place]]))
-                own, times = own[place[order]], times[order]
-                doc_id, trusted = (part.column(name).cast(pa.int64()).to_numpy().view(np.uint64)[text[own]] for name in ("doc_id", "trusted"))
-                words = np.stack([a[own], b[own], c[own], doc_id, times.astype(np.uint64), trusted])
-                first = np.flatnonzero(np.diff(group[own], prepend=-1))
+                text, a, b, c, group = text[own], a[own], b[own], c[own], group[own]
+                doc_id, trusted = (part.column(name).cast(pa.int64()).to_numpy().view(np.uint64)[text] for name in ("doc_id", "trusted"))
+                if not by_document:
+                    text, doc_id, a = group, np.zeros_like(doc_id), a * trusted
+                    b = np.where((trusted > 0) | _among(b, groups.common), b, np.uint64(0))
+                _, place, times = np.unique(_followed(_followed(a, b), c) ^ mix(text.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
+                order = np.lexsort((place, group[place]))
+                place, times = place[order], times[order].astype(np.uint64)
+                words = np.stack([a[place], b[place], c[place], doc_id[place], times, trusted[place]])
+                first = np.flatnonzero(np.diff(group[place], prepend=-1))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(group[own[first]]), pa.array([x.tobytes() for x in np.split(words, first[1:], axis=1)] if len(first) else [], pa.binary())],
+                    [pa.array(group[place[first]]), pa.array([x.tobytes() for x in np.split(words, first[1:], axis=1)] if len(first) else [], pa.binary())],
                     ["group", "words"])
 
     return texts.mapInArrow(run, "group int, words binary")
@@ -141,8 +146,12 @@ class Counts(NamedTuple):
     n_before: np.ndarray  # different words before the pair; at the start of a text there is none, and texts count
 
 
+def _unpack(rows: pa.ChunkedArray, columns: int, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x.as_buffer(), kind).reshape(columns, -1) for x in rows], axis=1)
+
+
 def _count(dealt: pa.Table) -> Counts:
-    a, b, c, doc_id, times, trusted = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64).reshape(6, -1) for x in dealt.column("words")], axis=1)
+    a, b, c, doc_id, times, trusted = _unpack(dealt.column("words"), 6, np.uint64)
     context = _followed(a, b)
     _, place, trigram = np.unique(_followed(context, c), return_index=True, return_inverse=True)
     n = np.bincount(trigram, times * trusted)
@@ -151,94 +160,108 @@ def _count(dealt: pa.Table) -> Counts:
     return Counts(doc_id.view(np.int64), times, trigram, n, context[place], pair, b[first], c[first], np.bincount(pair, np.where(b == _BEGIN, n, n > 0)))
 
 
-def _summarise(dealt: pa.Table, common: np.ndarray) -> pa.Table:
-    """What other groups need to know: ``group, before, word, n``.
+def _asked(counts: Counts, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What a group asks others about, sorted by word: words, and the common ones before them or 0; and each pair's place there."""
+    before = np.where(_among(counts.before, common), counts.before, np.uint64(0))
+    order = np.lexsort((before, counts.word))
+    before, word = before[order], counts.word[order]
+    new = np.append(True, (before[1:] != before[:-1]) | (word[1:] != word[:-1]))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return before[new], word[new], place
 
-    For each word, how many different words come before it; for pairs with a
-    common first word, the pair's own count; and how many n-grams have which count.
-    """
+
+def _spread(kind: int, key: np.ndarray, n: np.ndarray) -> pa.Table:
+    """For each key the sum of its counts, and how many are 1, 2, 3, 4 and more than 2."""
+    keys, place = np.unique(key[n > 0], return_inverse=True)
+    n = n[n > 0]
+    sums = np.concatenate([np.bincount(place, x, len(keys)) for x in (n, n == 1, n == 2, n == 3, n == 4, n > 2)]).astype(np.int64)
+    return pa.table({"group": np.full(len(sums), kind, np.int32), "part": pa.nulls(len(sums), pa.int32()), "words": pa.nulls(len(sums), pa.binary()),
+                     "key": np.tile(keys, 6).astype(np.uint64).view(np.int64), "place": np.repeat(np.arange(6, dtype=np.int32), len(keys)), "n": sums})
+
+
+def _packed(group: list[int], part: list[int], words: list[bytes]) -> pa.Table:
+    none = pa.nulls(len(group), pa.int64())
+    return pa.table({"group": pa.array(group, pa.int32()), "part": pa.array(part, pa.int32()), "words": pa.array(words, pa.binary()),
+                     "key": none, "place": none.cast(pa.int32()), "n": none})
+
+
+def _summarise(dealt: pa.Table, groups: Groups) -> pa.Table:
+    """What a group asks, with its own share of the counts, and how its n-grams' counts are spread."""
     counts, group = _count(dealt), dealt.column("group")[0].as_py()
-    apart = _among(counts.before, common)
-    words, place = np.unique(counts.word[~apart], return_inverse=True)
-    up_to_4 = np.arange(1, 5, dtype=np.uint64)
-    none = np.zeros(4, np.uint64)
-    rows = [(group, np.zeros_like(words), words, np.bincount(place, counts.n_before[~apart] > 0, len(words))),
-            (group, counts.before[apart], counts.word[apart], counts.n_before[apart]),
-            (_OF_TRIGRAMS, none, up_to_4, (counts.n == up_to_4[:, None]).sum(1)),
-            (_OF_PAIRS, none, up_to_4, (counts.n_before[~apart] == up_to_4[:, None]).sum(1))]
-    shared = _among(counts.context, common)
-    contexts, place = np.unique(counts.context[shared], return_inverse=True)
-    n = counts.n[shared]
-    for i, part in enumerate((n, n == 1, n == 2, n > 2)):
-        rows.append((_OF_CONTEXTS, contexts, np.full(len(contexts), i, np.uint64), np.bincount(place, part, len(contexts))))
-    return pa.table({"group": np.concatenate([np.full(len(r[1]), r[0], np.int32) for r in rows]),
-                     **{name: np.concatenate([r[i].astype(kind) for r in rows]).view(np.int64)
-                        for i, name, kind in ((1, "before", np.uint64), (2, "word", np.uint64), (3, "n", np.int64))}})
-
-
-def _discounts(seen: dict[int, int]) -> list[float]:
-    """Modified Kneser-Ney discounts of n-grams not seen, seen once, twice, and more often, from how many have which count."""
-    n1, n2, n3, n4 = (seen.get(i, 0) for i in range(1, 5))
+    apart = _among(counts.before, groups.common)
+    before, word, place = _asked(counts, groups.common)
+    asked = np.stack([before, word, np.bincount(place, np.where(apart, counts.n_before, counts.n_before > 0)).astype(np.uint64)])
+    part = ((word >> np.uint64(32)) * np.uint64(groups.parts) >> np.uint64(32)).astype(np.int64)
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    shared = _among(counts.context, groups.common)
+    return pa.concat_tables([
+        _packed([group] * len(first), part[first].tolist(), [x.tobytes() for x in np.split(asked, first[1:], axis=1)]),
+        _spread(_OF_TRIGRAMS, np.zeros_like(counts.context), counts.n), _spread(_OF_PAIRS, np.zeros_like(counts.before[~apart]), counts.n_before[~apart]),
+        _spread(_OF_CONTEXTS, counts.context[shared], counts.n[shared])])
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """For each group's words, how many different words come before them, and how often they follow the common one."""
+    before, word, n = _unpack(asked.column("words"), 3, np.uint64)
+    _, first, pair = np.unique(_followed(before, word), return_index=True, return_inverse=True)
+    n = np.bincount(pair, n)
+    apart = before[first] > 0
+    words, place = np.unique(word[first], return_inverse=True)
+    alone = np.bincount(place, np.where(apart, n > 0, n))
+    answers = np.stack([alone[place[pair]], n[pair]]).astype(np.uint32)
+    ends = np.cumsum([len(x.as_buffer()) // 24 for x in asked.column("words")])
+    return pa.concat_tables([
+        _packed(asked.column("group").to_pylist(), asked.column("part").to_pylist(), [x.tobytes() for x in np.split(answers, ends[:-1], axis=1)]),
+        _spread(_OF_WORDS, np.zeros_like(words), alone), _spread(_OF_PAIRS, np.zeros_like(before[first][apart]), n[apart]),
+        _spread(_OF_FIRSTS, before[first][apart], n[apart])])
+
+
+def _discounts(seen: list[int]) -> list[float]:
+    """Modified Kneser-Ney discounts of n-grams not seen, seen once, twice, and more often, from their spread."""
+    n1, n2, n3, n4 = seen[1:5]
     share = n1 / (n1 + 2 * n2) if n1 else 0.5
     rest = [(i + 1) * share * more / few if few and more else share for i, (few, more) in enumerate(((n1, n2), (n2, n3), (n3, n4)))]
     return [0.0, *(min(max(i + 1 - part, 0.05), i + 0.95) for i, part in enumerate(rest))]
 
 
-def _cut(discounts: list[float]) -> Column:
-    """What is taken from each count for n-grams not seen."""
-    return F.get(F.array(*map(F.lit, discounts)), F.least("n", F.lit(3)).cast("int"))
-
-
-def _number_by_count(counts: DataFrame) -> dict[int, int]:
-    return dict(counts.where("n between 1 and 4").groupBy("n").count().collect())
+def _left(seen: list[int], discounts: list[float]) -> float:
+    """What the discounts take from all counts of a spread."""
+    return seen[1] * discounts[1] + seen[2] * discounts[2] + seen[5] * discounts[3]
 
 
 class Model(NamedTuple):
-    """What a group needs from others to score its words."""
+    """What all groups need to score their words."""
 
-    shares: DataFrame  # group, key, share: of words alone, and of pairs with a common first word
     trigram_discounts: list[float]
     pair_discounts: list[float]
+    word_discounts: list[float]
+    total: int      # different pairs of words
+    unknown: float  # share of a word that trusted texts lack
     contexts: dict[int, tuple[float, float]]  # of common pairs of words: count, and what is taken from it
+    firsts: dict[int, tuple[float, float]]    # the same of common words
 
 
-def _train(texts: DataFrame, groups: Groups) -> Model:
-    """Learn from the trusted texts.
+def _train(texts: DataFrame, groups: Groups) -> tuple[Model, DataFrame]:
+    """Learn from the trusted texts: what all groups need, and what each asked for.
 
     All counts stay in distributed tables; only sums, and the few contexts too
     common for one group, reach the driver.
     """
     found = reduce(DataFrame.unionByName, [
-        staged(_deal(texts, groups, turn).groupBy("group").applyInArrow(
-            lambda dealt: _summarise(dealt, groups.common), "group int, before bigint, word bigint, n bigint"), "word-counts")
+        staged(_deal(texts, groups, turn, by_document=False).groupBy("group").applyInArrow(lambda dealt: _summarise(dealt, groups), _FOUND), "word-counts")
         for turn in range(groups.turns)])
-    sums = found.where("group < 0").groupBy("group", "before", "word").agg(F.sum("n").alias("n")).collect()
-    found = found.where("group >= 0")
-    pairs = staged(found.where("before != 0").groupBy("before", "word").agg(F.sum("n").alias("n")), "common-pairs")
-    words = staged(found.where("before = 0").select("word", "n").unionByName(pairs.select("word", (F.col("n") > 0).cast("bigint").alias("n")))
-                   .groupBy("word").agg(F.sum("n").alias("n")), "words")
-
-    of_trigrams = _discounts({r.word: r.n for r in sums if r.group == _OF_TRIGRAMS})
-    more = _number_by_count(pairs)
-    of_pairs = _discounts({r.word: r.n + more.get(r.word, 0) for r in sums if r.group == _OF_PAIRS})
-    contexts: dict[int, tuple[float, float]] = {}
-    for r in sums:
-        if r.group == _OF_CONTEXTS:
-            total, left = contexts.get(r.before, (0.0, 0.0))
-            contexts[r.before] = (total + r.n, left) if r.word == 0 else (total, left + r.n * of_trigrams[r.word])
-
-    cut = _cut(_discounts(_number_by_count(words)))
-    different, total, left = words.where("n > 0").agg(F.count("*"), F.sum("n"), F.sum(cut)).first()
-    unknown = (left / total if total else 1.0) / (different + 1)
-    alone = words.select("word", ((F.col("n") - cut) / F.lit(total or 1) + unknown).alias("share"))
-
-    cut = _cut(of_pairs)
-    after = pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum(cut).alias("left"))
-    share = F.when(F.col("total") > 0, (F.col("n") - cut + F.col("left") * F.col("share")) / F.col("total")).otherwise(F.col("share"))
-    together = pairs.join(F.broadcast(after), "before").join(alone, "word").select("before", "word", share.alias("share"))
-    shares = (found.where("before = 0").join(alone, "word").select("group", F.col("word").alias("key"), "share")
-              .unionByName(found.where("before != 0").join(together, ["before", "word"]).select("group", _pair_key("before", "word").alias("key"), "share")))
-    return Model(shares, of_trigrams, of_pairs, contexts)
+    answers = staged(found.where("part is not null").groupBy("part").applyInArrow(_answer, _FOUND), "word-answers")
+    spread: dict[int, dict[int, list[int]]] = {kind: {} for kind in range(_OF_TRIGRAMS, 0)}
+    for r in found.unionByName(answers).where("part is null").groupBy("group", "key", "place").agg(F.sum("n").alias("n")).collect():
+        spread[r.group].setdefault(r.key, [0] * 6)[r.place] = r.n
+
+    of_trigrams, of_pairs, of_words = (_discounts(spread[kind].get(0, [0] * 6)) for kind in (_OF_TRIGRAMS, _OF_PAIRS, _OF_WORDS))
+    words = spread[_OF_WORDS].get(0, [0] * 6)
+    unknown = (_left(words, of_words) / words[0] if words[0] else 1.0) / (words[1] + words[2] + words[5] + 1)
+    contexts, firsts = ({key: (float(seen[0]), _left(seen, discounts)) for key, seen in spread[kind].items()}
+                        for kind, discounts in ((_OF_CONTEXTS, of_trigrams), (_OF_FIRSTS, of_pairs)))
+    return Model(of_trigrams, of_pairs, of_words, words[0] or 1, unknown, contexts, firsts), answers.where("part is not null")
 
 
 def _interpolated(n: np.ndarray, discounts: list[float], context: np.ndarray, shorter: np.ndarray,
@@ -253,14 +276,13 @@ def _interpolated(n: np.ndarray, discounts: list[float], context: np.ndarray, sh
     return np.where(total > 0, (n - cut + left * shorter) / np.maximum(total, 1), shorter)
 
 
-def _score(dealt: pa.Table, shares: pa.Table, model: Model, common: np.ndarray) -> pa.Table:
+def _score(dealt: pa.Table, answers: pa.Table, model: Model, common: np.ndarray) -> pa.Table:
     """``doc_id, log_p, steps``: each document's sum over the group's words."""
     counts = _count(dealt)
-    apart = _among(counts.before, common)
-    keys, share = shares.column("key").to_numpy().view(np.uint64), shares.column("share").to_numpy()
-    order = np.argsort(keys)
-    share = share[order[np.searchsorted(keys, np.where(apart, _followed(counts.before, counts.word), counts.word), sorter=order)]]
-    of_pairs = np.where(apart, share, _interpolated(counts.n_before, model.pair_discounts, counts.before, share, {}))
+    alone, after = _unpack(answers.sort_by("part").column("words"), 2, np.uint32)[:, _asked(counts, common)[2]].astype(np.int64)
+    share = (alone - np.array(model.word_discounts)[np.minimum(alone, 3)]) / model.total + model.unknown
+    n_before = np.where(_among(counts.before, common), after, counts.n_before)
+    of_pairs = _interpolated(n_before, model.pair_discounts, counts.before, share, model.firsts)
     p = _interpolated(counts.n, model.trigram_discounts, counts.context, of_pairs[counts.pair], model.contexts)
     doc_id, place = np.unique(counts.doc_id, return_inverse=True)
     return pa.table({"doc_id": doc_id, "log_p": np.bincount(place, np.log(p)[counts.trigram] * counts.times),
@@ -276,12 +298,11 @@ def perplexity(docs: DataFrame, group_words: int = 500_000) -> DataFrame:
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("trusted").cast("bigint"))
     groups = plan_groups(texts, group_words)
-    model = _train(texts, groups)
-    here, common = model._replace(shares=None), groups.common
+    model, answers = _train(texts, groups)
     sums = [F.sum("log_p").alias("log_p"), F.sum("steps").alias("steps")]
     scored = reduce(DataFrame.unionByName, [
-        staged(_deal(texts, groups, turn).groupBy("group").cogroup(model.shares.where(F.col("group") % groups.turns == turn).groupBy("group"))
-               .applyInArrow(lambda dealt, shares: _score(dealt, shares, here, common), "doc_id bigint, log_p double, steps bigint")
+        staged(_deal(texts, groups, turn, by_document=True).groupBy("group").cogroup(answers.where(F.col("group") % groups.turns == turn).groupBy("group"))
+               .applyInArrow(lambda dealt, own: _score(dealt, own, model, groups.common), "doc_id bigint, log_p double, steps bigint")
                .groupBy("doc_id").agg(*sums), "text-scores")
         for turn in range(groups.turns)]).groupBy("doc_id").agg(*sums)
     return scored.select("doc_id", (F.col("steps") - 1).alias("n_words"), F.exp(-F.col("log_p") / F.col("steps")).alias("perplexity"))

@@ -321,6 +321,13 @@ def test_perplexity_is_exact_however_words_are_dealt(spark, group_words):
     assert found == pytest.approx({i: plain_perplexity(texts[:80], t) for i, t in enumerate(texts)})
 
 
+def test_groups_learn_about_their_words_in_packed_rows(spark):
+    from tarmac.llm.perplexity import _train, plan_groups
+    texts = documents(spark, [" ".join(f"w{i * 100 + k}" for k in range(100)) for i in range(30)]).selectExpr("doc_id", "text", "1L as trusted")
+    groups = plan_groups(texts, 1000)
+    assert groups.number > 1 and _train(texts, groups)[1].count() <= groups.number * groups.parts
+
+
 def test_quality_does_not_judge_languages_without_trusted_text(spark):
     rng = random.Random(6)
     known = documents(spark, [" ".join(f"w{rng.randrange(40)}" for _ in range(60)) for _ in range(100)])
