@@ -18,6 +18,7 @@ The groups take turns, so that the disk holds a part of all words at a time.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import reduce
 from typing import NamedTuple
 
@@ -26,14 +27,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.staging import staged
-from tarmac.llm.words import SPACED_EXACT, Hashes, hash_words, mix, text_slices
+from tarmac.llm.staging import staged, staged_for_now
+from tarmac.llm.words import Hashes, hash_exact_words, mix, text_slices
 
 _BEGIN, _END = 1, 2  # stand for hashes of words: two before every text, one after it
 _TURN = 21  # bits that a hash rotates by when a word follows
 _BROADCAST_IDS = 4_000_000
 _SLICE = 4 << 20
-_TURNS = 4
+_TURNS_TO_LEARN, _TURNS_TO_SCORE = 2, 4
 _OF_TRIGRAMS, _OF_PAIRS, _OF_WORDS, _OF_CONTEXTS, _OF_FIRSTS = range(-5, 0)  # stand for groups: what is summed over all of them
 _FOUND = "group int, part int, words binary, key bigint, place int, n bigint"
 
@@ -48,7 +49,7 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
     Texts without words have none.
     """
-    words = hash_words(texts, SPACED_EXACT)
+    words = hash_exact_words(texts)
     sizes = np.diff(words.first)
     first = np.append(0, np.cumsum(np.where(sizes > 0, sizes + 3, 0)))
     values = np.full(first[-1], _BEGIN, np.uint64)
@@ -61,15 +62,21 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 def _among(keys: np.ndarray, common: np.ndarray) -> np.ndarray:
     """Which keys are in a short sorted array."""
-    return common[np.minimum(np.searchsorted(common, keys), len(common) - 1)] == keys if len(common) else np.zeros(len(keys), bool)
+    if not len(common):
+        return np.zeros(len(keys), bool)
+    begins = np.zeros(1 << 16, bool)
+    begins[common >> np.uint64(48)] = True
+    found = begins[keys >> np.uint64(48)]
+    some = np.flatnonzero(found)
+    found[some] = common[np.minimum(np.searchsorted(common, keys[some]), len(common) - 1)] == keys[some]
+    return found
 
 
 class Groups(NamedTuple):
     """How the words of all texts are dealt."""
 
     number: int
-    turns: int
-    parts: int  # that all words are cut into by their hash, to ask about them
+    parts: int  # that words and documents are cut into by their hashes where groups exchange counts and sums
     common: np.ndarray  # sorted keys of contexts too common for one group
 
     def of(self, a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -100,10 +107,10 @@ def plan_groups(texts: DataFrame, group_words: int) -> Groups:
     rows = counts.where((F.col("n") * 4 > group_words) | F.col("key").isNull()).collect()
     total = sum(r.n for r in rows if r.key is None)
     number = 1 + total // group_words
-    return Groups(number, min(number, _TURNS), 1 + number // 4, np.sort(np.array([r.key for r in rows if r.key is not None], np.int64).view(np.uint64)))
+    return Groups(number, 1 + number // 4, np.sort(np.array([r.key for r in rows if r.key is not None], np.int64).view(np.uint64)))
 
 
-def _deal(texts: DataFrame, groups: Groups, turn: int, by_document: bool) -> DataFrame:
+def _deal(texts: DataFrame, groups: Groups, turn: int, turns: int, by_document: bool) -> DataFrame:
     """``group, words`` for the groups whose turn it is: arrays of the words, their contexts and documents.
 
     Without documents it is what there is to learn: texts that are not trusted
@@ -114,15 +121,18 @@ def _deal(texts: DataFrame, groups: Groups, turn: int, by_document: bool) -> Dat
             for part in text_slices(batch, "text", _SLICE):
                 text, a, b, c = _trigrams(part.column("text"))
                 group = groups.of(a, b, c)
-                own = np.flatnonzero(group % groups.turns == turn)
+                own = np.flatnonzero(group % turns == turn)
                 text, a, b, c, group = text[own], a[own], b[own], c[own], group[own]
                 doc_id, trusted = (part.column(name).cast(pa.int64()).to_numpy().view(np.uint64)[text] for name in ("doc_id", "trusted"))
                 if not by_document:
                     text, doc_id, a = group, np.zeros_like(doc_id), a * trusted
                     b = np.where((trusted > 0) | _among(b, groups.common), b, np.uint64(0))
-                _, place, times = np.unique(_followed(_followed(a, b), c) ^ mix(text.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
-                order = np.lexsort((place, group[place]))
-                place, times = place[order], times[order].astype(np.uint64)
+                key = _followed(_followed(a, b), c) ^ mix(text.astype(np.uint64) + np.uint64(1))
+                # One sort by group, then with neighbours that are alike and take less room, then by key.
+                near = text.astype(np.uint64) & np.uint64(0xFFFFF) if by_document else b >> np.uint64(44)
+                order = np.argsort(group.astype(np.uint64) << np.uint64(44) | near << np.uint64(24) | key >> np.uint64(40))
+                first = np.flatnonzero(np.append(True, key[order[1:]] != key[order[:-1]])) if len(order) else order
+                place, times = order[first], np.diff(np.append(first, len(order))).astype(np.uint64)
                 words = np.stack([a[place], b[place], c[place], doc_id[place], times, trusted[place]])
                 first = np.flatnonzero(np.diff(group[place], prepend=-1))
                 yield pa.RecordBatch.from_arrays(
@@ -146,6 +156,11 @@ class Counts(NamedTuple):
     n_before: np.ndarray  # different words before the pair; at the start of a text there is none, and texts count
 
 
+def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Cut all hashes into ranges."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
 def _unpack(rows: pa.ChunkedArray, columns: int, kind: type) -> np.ndarray:
     return np.concatenate([np.frombuffer(x.as_buffer(), kind).reshape(columns, -1) for x in rows], axis=1)
 
@@ -192,7 +207,7 @@ def _summarise(dealt: pa.Table, groups: Groups) -> pa.Table:
     apart = _among(counts.before, groups.common)
     before, word, place = _asked(counts, groups.common)
     asked = np.stack([before, word, np.bincount(place, np.where(apart, counts.n_before, counts.n_before > 0)).astype(np.uint64)])
-    part = ((word >> np.uint64(32)) * np.uint64(groups.parts) >> np.uint64(32)).astype(np.int64)
+    part = _part(word, groups.parts)
     first = np.flatnonzero(np.diff(part, prepend=-1))
     shared = _among(counts.context, groups.common)
     return pa.concat_tables([
@@ -248,12 +263,16 @@ def _train(texts: DataFrame, groups: Groups) -> tuple[Model, DataFrame]:
     All counts stay in distributed tables; only sums, and the few contexts too
     common for one group, reach the driver.
     """
-    found = reduce(DataFrame.unionByName, [
-        staged(_deal(texts, groups, turn, by_document=False).groupBy("group").applyInArrow(lambda dealt: _summarise(dealt, groups), _FOUND), "word-counts")
-        for turn in range(groups.turns)])
-    answers = staged(found.where("part is not null").groupBy("part").applyInArrow(_answer, _FOUND), "word-answers")
+    turns = min(groups.number, _TURNS_TO_LEARN)
+    with ExitStack() as tables:
+        found = reduce(DataFrame.unionByName, [
+            tables.enter_context(staged_for_now(_deal(texts, groups, turn, turns, by_document=False).groupBy("group").applyInArrow(
+                lambda dealt: _summarise(dealt, groups), _FOUND), "word-counts"))
+            for turn in range(turns)])
+        answers = staged(found.where("part is not null").groupBy("part").applyInArrow(_answer, _FOUND), "word-answers")
+        sums = found.unionByName(answers).where("part is null").groupBy("group", "key", "place").agg(F.sum("n").alias("n")).collect()
     spread: dict[int, dict[int, list[int]]] = {kind: {} for kind in range(_OF_TRIGRAMS, 0)}
-    for r in found.unionByName(answers).where("part is null").groupBy("group", "key", "place").agg(F.sum("n").alias("n")).collect():
+    for r in sums:
         spread[r.group].setdefault(r.key, [0] * 6)[r.place] = r.n
 
     of_trigrams, of_pairs, of_words = (_discounts(spread[kind].get(0, [0] * 6)) for kind in (_OF_TRIGRAMS, _OF_PAIRS, _OF_WORDS))
@@ -276,17 +295,27 @@ def _interpolated(n: np.ndarray, discounts: list[float], context: np.ndarray, sh
     return np.where(total > 0, (n - cut + left * shorter) / np.maximum(total, 1), shorter)
 
 
-def _score(dealt: pa.Table, answers: pa.Table, model: Model, common: np.ndarray) -> pa.Table:
-    """``doc_id, log_p, steps``: each document's sum over the group's words."""
-    counts = _count(dealt)
+def _score(dealt: pa.Table, answers: pa.Table, model: Model, groups: Groups) -> pa.Table:
+    """``part, sums``: each document's sums over the group's words, packed by the document's hash."""
+    counts, common = _count(dealt), groups.common
     alone, after = _unpack(answers.sort_by("part").column("words"), 2, np.uint32)[:, _asked(counts, common)[2]].astype(np.int64)
     share = (alone - np.array(model.word_discounts)[np.minimum(alone, 3)]) / model.total + model.unknown
     n_before = np.where(_among(counts.before, common), after, counts.n_before)
     of_pairs = _interpolated(n_before, model.pair_discounts, counts.before, share, model.firsts)
     p = _interpolated(counts.n, model.trigram_discounts, counts.context, of_pairs[counts.pair], model.contexts)
     doc_id, place = np.unique(counts.doc_id, return_inverse=True)
-    return pa.table({"doc_id": doc_id, "log_p": np.bincount(place, np.log(p)[counts.trigram] * counts.times),
-                     "steps": np.bincount(place, counts.times).astype(np.int64)})
+    sums = np.stack([doc_id.view(np.float64), np.bincount(place, np.log(p)[counts.trigram] * counts.times), np.bincount(place, counts.times)])
+    part = _part(mix(doc_id.view(np.uint64)), groups.parts)
+    order = np.argsort(part, kind="stable")
+    first = np.flatnonzero(np.diff(part[order], prepend=-1))
+    return pa.table({"part": part[order[first]].astype(np.int32), "sums": pa.array([x.tobytes() for x in np.split(sums[:, order], first[1:], axis=1)], pa.binary())})
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """``doc_id, log_p, steps``: each document's sums over all groups that had a turn."""
+    doc_id, log_p, steps = _unpack(rows.column("sums"), 3, np.float64)
+    doc_id, place = np.unique(doc_id.view(np.int64), return_inverse=True)
+    return pa.table({"doc_id": doc_id, "log_p": np.bincount(place, log_p), "steps": np.bincount(place, steps).astype(np.int64)})
 
 
 def perplexity(docs: DataFrame, group_words: int = 500_000) -> DataFrame:
@@ -299,12 +328,13 @@ def perplexity(docs: DataFrame, group_words: int = 500_000) -> DataFrame:
         F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("trusted").cast("bigint"))
     groups = plan_groups(texts, group_words)
     model, answers = _train(texts, groups)
+    turns = min(groups.number, _TURNS_TO_SCORE)
     sums = [F.sum("log_p").alias("log_p"), F.sum("steps").alias("steps")]
     scored = reduce(DataFrame.unionByName, [
-        staged(_deal(texts, groups, turn, by_document=True).groupBy("group").cogroup(answers.where(F.col("group") % groups.turns == turn).groupBy("group"))
-               .applyInArrow(lambda dealt, own: _score(dealt, own, model, groups.common), "doc_id bigint, log_p double, steps bigint")
-               .groupBy("doc_id").agg(*sums), "text-scores")
-        for turn in range(groups.turns)]).groupBy("doc_id").agg(*sums)
+        staged(_deal(texts, groups, turn, turns, by_document=True).groupBy("group").cogroup(answers.where(F.col("group") % turns == turn).groupBy("group"))
+               .applyInArrow(lambda dealt, own: _score(dealt, own, model, groups), "part int, sums binary")
+               .groupBy("part").applyInArrow(_add_up, "doc_id bigint, log_p double, steps bigint"), "text-scores")
+        for turn in range(turns)]).groupBy("doc_id").agg(*sums)
     return scored.select("doc_id", (F.col("steps") - 1).alias("n_words"), F.exp(-F.col("log_p") / F.col("steps")).alias("perplexity"))
 
 

@@ -49,7 +49,8 @@ def byte_codes(separators: set[int], fold: bool = True) -> np.ndarray:
 
 # Words between white space.
 SPACED = byte_codes({0x20, *range(0x09, 0x0E)})
-SPACED_EXACT = byte_codes({0x20, *range(0x09, 0x0E)}, fold=False)
+_NOT_SPACE = SPACED != 0
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 # Words of letters, digits and non-ASCII characters.
 ALPHANUMERIC = byte_codes({*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)})
 
@@ -103,6 +104,27 @@ def hash_words(texts: pa.Array, codes: np.ndarray) -> Hashes:
     return Hashes(mix(values), np.searchsorted(starts, first))
 
 
+def hash_exact_words(texts: pa.Array) -> Hashes:
+    """The hash of every word between white space, with letters as they are, from eight bytes at a time."""
+    data, first = text_bytes(texts)
+    in_word = _NOT_SPACE[data]
+    starts = word_starts(in_word, first)
+    ends = in_word.copy()
+    ends[:-1] &= ~in_word[1:]
+    edges = first[first > 0] - 1
+    ends[edges] = in_word[edges]
+    size = np.flatnonzero(ends) + 1 - starts
+    eight = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    values = mix((eight[starts] & _FIRST_BYTES[np.minimum(size, 8)]) + size.astype(np.uint64) * _GOLDEN)
+    done, longer = 8, np.flatnonzero(size > 8)
+    while len(longer):
+        more = eight[starts[longer] + done] & _FIRST_BYTES[np.minimum(size[longer] - done, 8)]
+        values[longer] = mix(values[longer] * _MULTIPLIER + more)
+        done += 8
+        longer = longer[size[longer] > done]
+    return Hashes(values, np.searchsorted(starts, first))
+
+
 def shingle_sets(words: Hashes, width: int) -> Hashes:
     """Each text's distinct runs of ``width`` words, sorted.
 

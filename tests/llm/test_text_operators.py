@@ -152,6 +152,23 @@ def test_a_staged_table_leaves_no_shuffle_files(spark):
     assert table.count() == 1000
 
 
+def test_a_table_staged_for_now_is_gone_afterwards(spark):
+    from tarmac.llm.staging import staged_for_now
+    with staged_for_now(spark.range(10).toDF("n"), "numbers") as table:
+        folder = os.path.dirname(table.inputFiles()[0].removeprefix("file://"))
+        assert table.count() == 10 and os.path.isdir(folder)
+    assert not os.path.exists(folder)
+
+
+def test_exact_word_hashes_tell_words_apart():
+    from tarmac.llm.words import hash_exact_words
+    texts = ["a A\tab", None, "", "x" * 8 + " " + "x" * 9 + "\n" + "x" * 16 + " " + "x" * 17, "a", "a\0 ab é\r", " "]
+    words = [w for t in texts for w in re.findall(r"[^ \t-\r]+", t or "")]
+    found = hash_exact_words(pa.array(texts))
+    assert np.diff(found.first).tolist() == [len(re.findall(r"[^ \t-\r]+", t or "")) for t in texts]
+    assert len(found.values) == len(words) and len(set(zip(words, found.values.tolist()))) == len(set(words)) == len(set(found.values.tolist()))
+
+
 def test_word_slices_travel_in_short_rows():
     from tarmac.llm.pieces import _slices
     texts = pa.RecordBatch.from_pydict({"doc_id": list(range(500)), "text": [f"word{i} {i * 7919} text" for i in range(500)]})
