@@ -13,6 +13,7 @@ dealt over many groups, how often it follows them.  Each group asks for just its
 own words, in packed rows by the word's hash, and gets the counts in that order.
 
 The groups take turns, so that the disk holds a part of all words at a time.
+Frequent words travel as short places in a list, only the others as their hashes.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ _TURN = 21  # bits that a hash rotates by when a word follows
 _BROADCAST_IDS = 4_000_000
 _SLICE = 4 << 20
 _TURNS_TO_LEARN, _TURNS_TO_SCORE = 2, 4
+_LISTED = 1 << 16  # words and marks that two bytes can tell apart
 _OF_TRIGRAMS, _OF_PAIRS, _OF_WORDS, _OF_CONTEXTS, _OF_FIRSTS = range(-5, 0)  # stand for groups: what is summed over all of them
 _FOUND = "group int, part int, words binary, key bigint, place int, n bigint"
 
@@ -78,6 +80,7 @@ class Groups(NamedTuple):
     number: int
     parts: int  # that words and documents are cut into by their hashes where groups exchange counts and sums
     common: np.ndarray  # sorted keys of contexts too common for one group
+    listed: np.ndarray  # frequent words, which travel as their places here; the first place stands for all others
 
     def of(self, a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
         """By the word before; if that is common by both words before, and then by all three."""
@@ -89,34 +92,75 @@ class Groups(NamedTuple):
         return (mix(place) % np.uint64(self.number)).astype(np.int32)
 
 
+def _places(listed: np.ndarray, words: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Each word's place in the list, or 0."""
+    place = table[mix(words) >> np.uint64(44)]
+    place[listed[place] != words] = 0
+    return place
+
+
+def _place_table(listed: np.ndarray) -> np.ndarray:
+    """Places by the first bits of mixed hashes; where two words share them, the more frequent one stays."""
+    table = np.zeros(1 << 20, np.uint16)
+    table[mix(listed[:0:-1]) >> np.uint64(44)] = np.arange(len(listed) - 1, 0, -1)
+    return table
+
+
 def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Contexts that are common in a slice of the texts; null counts all words."""
+    """``n`` of words that a slice of the texts repeats, ``often`` of contexts that are common there; null counts all words."""
     for batch in batches:
         for part in text_slices(batch, "text", _SLICE):
             _, a, b, _ = _trigrams(part.column("text"))
-            for contexts in (b, _followed(a, b)):
+            for contexts, least in ((b, 3), (_followed(a, b), len(b) + 1)):
                 key, n = np.unique(contexts, return_counts=True)
-                often = n * 4000 >= len(b)
-                yield pa.RecordBatch.from_arrays([pa.array(key[often].view(np.int64)), pa.array(n[often])], ["key", "n"])
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array([len(b)])], ["key", "n"])
+                often, repeated = n * 4000 >= len(b), n >= least
+                some = often | repeated
+                yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (key.view(np.int64), n * repeated, n * often)], ["key", "n", "often"])
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array([len(b)]), pa.array([0])], ["key", "n", "often"])
 
 
 def plan_groups(texts: DataFrame, group_words: int) -> Groups:
     """Groups of about ``group_words`` words."""
-    counts = texts.select("text").mapInArrow(_count_contexts, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    rows = counts.where((F.col("n") * 4 > group_words) | F.col("key").isNull()).collect()
+    counts = texts.select("text").mapInArrow(_count_contexts, "key bigint, n bigint, often bigint").groupBy("key").agg(
+        F.sum("n").alias("n"), F.sum("often").alias("often"))
+    with staged_for_now(counts, "frequent-words") as counts:
+        rows = counts.where((F.col("often") * 4 > group_words) | F.col("key").isNull()).collect()
+        frequent = counts.where("key is not null and n > 0").orderBy(F.desc("n"), "key").limit(_LISTED - 4).select("key").collect()
     total = sum(r.n for r in rows if r.key is None)
     number = 1 + total // group_words
-    return Groups(number, 1 + number // 4, np.sort(np.array([r.key for r in rows if r.key is not None], np.int64).view(np.uint64)))
+    common, words = (np.array(keys, np.int64).view(np.uint64) for keys in ([r.key for r in rows if r.key is not None], [r.key for r in frequent]))
+    return Groups(number, 1 + number // 4, np.sort(common), np.concatenate([np.array([0, 0, _BEGIN, _END], np.uint64), words]))
+
+
+def _cut(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Binary rows that begin at these places of an array."""
+    offsets = (np.append(first, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _joined(rows: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The array that binary rows were cut from."""
+    parts = [np.zeros(0, np.uint8)]
+    for chunk in rows.chunks:
+        _, offsets, data = chunk.buffers()
+        ends = np.frombuffer(offsets, np.int32)[chunk.offset:chunk.offset + len(chunk) + 1] if len(chunk) else [0]
+        if ends[-1] > ends[0]:
+            parts.append(np.frombuffer(data, np.uint8)[ends[0]:ends[-1]])
+    return np.concatenate(parts).view(kind)
 
 
 def _deal(texts: DataFrame, groups: Groups, turn: int, turns: int, by_document: bool) -> DataFrame:
-    """``group, words`` for the groups whose turn it is: arrays of the words, their contexts and documents.
+    """For the groups whose turn it is, packed: words with the two before them, how often, and in which documents.
+
+    ``a``, ``b`` and ``c`` are places in the list of frequent words; ``others``
+    has the hashes of words that are not listed.  Neighbours from one document
+    share an entry in ``docs`` and ``runs`` (twice their number, plus 1 if trusted).
 
     Without documents it is what there is to learn: texts that are not trusted
     then only show which words, and which after common ones, a group will meet.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _place_table(groups.listed)
         for batch in batches:
             for part in text_slices(batch, "text", _SLICE):
                 text, a, b, c = _trigrams(part.column("text"))
@@ -133,13 +177,20 @@ def _deal(texts: DataFrame, groups: Groups, turn: int, turns: int, by_document:
                 order = np.argsort(group.astype(np.uint64) << np.uint64(44) | near << np.uint64(24) | key >> np.uint64(40))
                 first = np.flatnonzero(np.append(True, key[order[1:]] != key[order[:-1]])) if len(order) else order
                 place, times = order[first], np.diff(np.append(first, len(order))).astype(np.uint64)
-                words = np.stack([a[place], b[place], c[place], doc_id[place], times, trusted[place]])
-                first = np.flatnonzero(np.diff(group[place], prepend=-1))
+                group, text, trusted = group[place], text[place], trusted[place]
+                words = np.stack([a[place], b[place], c[place]], axis=1)
+                listed = _places(groups.listed, words, table)
+                first = np.flatnonzero(np.diff(group, prepend=-1))
+                begins = np.flatnonzero((np.diff(group, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0) | (np.diff(trusted.view(np.int64), prepend=-1) != 0))
+                sizes = np.diff(np.append(begins, len(group))).astype(np.uint32) * np.uint32(2) + trusted[begins].astype(np.uint32)
+                others = np.append(0, np.cumsum((listed == 0).sum(axis=1)))[first]
+                runs = np.searchsorted(begins, first)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(group[place[first]]), pa.array([x.tobytes() for x in np.split(words, first[1:], axis=1)] if len(first) else [], pa.binary())],
-                    ["group", "words"])
+                    [pa.array(group[first]), *(_cut(listed[:, i], first) for i in range(3)), _cut(words[listed == 0], others),
+                     _cut(times.astype(np.uint32), first), _cut(doc_id[place[begins]], runs), _cut(sizes, runs)],
+                    ["group", "a", "b", "c", "others", "times", "docs", "runs"])
 
-    return texts.mapInArrow(run, "group int, words binary")
+    return texts.mapInArrow(run, "group int, a binary, b binary, c binary, others binary, times binary, docs binary, runs binary")
 
 
 class Counts(NamedTuple):
@@ -165,8 +216,14 @@ def _unpack(rows: pa.ChunkedArray, columns: int, kind: type) -> np.ndarray:
     return np.concatenate([np.frombuffer(x.as_buffer(), kind).reshape(columns, -1) for x in rows], axis=1)
 
 
-def _count(dealt: pa.Table) -> Counts:
-    a, b, c, doc_id, times, trusted = _unpack(dealt.column("words"), 6, np.uint64)
+def _count(dealt: pa.Table, groups: Groups) -> Counts:
+    places = np.stack([_joined(dealt.column(name), np.uint16) for name in "abc"], axis=1)
+    words = groups.listed[places]
+    words[places == 0] = _joined(dealt.column("others"), np.uint64)
+    a, b, c = np.ascontiguousarray(words.T)
+    runs = _joined(dealt.column("runs"), np.uint32)
+    doc_id, trusted = (np.repeat(x, runs >> np.uint32(1)) for x in (_joined(dealt.column("docs"), np.uint64), runs & np.uint32(1)))
+    times = _joined(dealt.column("times"), np.uint32)
     context = _followed(a, b)
     _, place, trigram = np.unique(_followed(context, c), return_index=True, return_inverse=True)
     n = np.bincount(trigram, times * trusted)
@@ -203,7 +260,7 @@ def _packed(group: list[int], part: list[int], words: list[bytes]) -> pa.Table:
 
 def _summarise(dealt: pa.Table, groups: Groups) -> pa.Table:
     """What a group asks, with its own share of the counts, and how its n-grams' counts are spread."""
-    counts, group = _count(dealt), dealt.column("group")[0].as_py()
+    counts, group = _count(dealt, groups), dealt.column("group")[0].as_py()
     apart = _among(counts.before, groups.common)
     before, word, place = _asked(counts, groups.common)
     asked = np.stack([before, word, np.bincount(place, np.where(apart, counts.n_before, counts.n_before > 0)).astype(np.uint64)])
@@ -297,7 +354,7 @@ def _interpolated(n: np.ndarray, discounts: list[float], context: np.ndarray, sh
 
 def _score(dealt: pa.Table, answers: pa.Table, model: Model, groups: Groups) -> pa.Table:
     """``part, sums``: each document's sums over the group's words, packed by the document's hash."""
-    counts, common = _count(dealt), groups.common
+    counts, common = _count(dealt, groups), groups.common
     alone, after = _unpack(answers.sort_by("part").column("words"), 2, np.uint32)[:, _asked(counts, common)[2]].astype(np.int64)
     share = (alone - np.array(model.word_discounts)[np.minimum(alone, 3)]) / model.total + model.unknown
     n_before = np.where(_among(counts.before, common), after, counts.n_before)

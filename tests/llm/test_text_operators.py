@@ -345,6 +345,15 @@ def test_groups_learn_about_their_words_in_packed_rows(spark):
     assert groups.number > 1 and _train(texts, groups)[1].count() <= groups.number * groups.parts
 
 
+def test_frequent_words_travel_in_few_bytes(spark):
+    from tarmac.llm.perplexity import _deal, plan_groups
+    rng = random.Random(9)
+    texts = documents(spark, [" ".join(f"w{rng.randrange(300)}" for _ in range(200)) for _ in range(50)]).selectExpr("doc_id", "text", "1L as trusted")
+    dealt = _deal(texts, plan_groups(texts, 1_000_000), 0, 1, by_document=True)
+    sizes = [F.sum(F.length(name)) for name, kind in dealt.dtypes if kind == "binary"]
+    assert sum(dealt.agg(*sizes).first()) < 12 * 50 * 201
+
+
 def test_quality_does_not_judge_languages_without_trusted_text(spark):
     rng = random.Random(6)
     known = documents(spark, [" ".join(f"w{rng.randrange(40)}" for _ in range(60)) for _ in range(100)])
