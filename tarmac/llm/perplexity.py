@@ -35,7 +35,7 @@ _BEGIN, _END = 1, 2  # stand for hashes of words: two before every text, one aft
 _TURN = 21  # bits that a hash rotates by when a word follows
 _BROADCAST_IDS = 4_000_000
 _SLICE = 4 << 20
-_TURNS_TO_LEARN, _TURNS_TO_SCORE = 2, 4
+_TURNS_TO_LEARN, _TURNS_TO_ANSWER, _TURNS_TO_SCORE = 2, 2, 4
 _LISTED = 1 << 16  # words and marks that two bytes can tell apart
 _OF_TRIGRAMS, _OF_PAIRS, _OF_WORDS, _OF_CONTEXTS, _OF_FIRSTS = range(-5, 0)  # stand for groups: what is summed over all of them
 _FOUND = "group int, part int, words binary, key bigint, place int, n bigint"
@@ -326,7 +326,9 @@ def _train(texts: DataFrame, groups: Groups) -> tuple[Model, DataFrame]:
             tables.enter_context(staged_for_now(_deal(texts, groups, turn, turns, by_document=False).groupBy("group").applyInArrow(
                 lambda dealt: _summarise(dealt, groups), _FOUND), "word-counts"))
             for turn in range(turns)])
-        answers = staged(found.where("part is not null").groupBy("part").applyInArrow(_answer, _FOUND), "word-answers")
+        answers = reduce(DataFrame.unionByName, [
+            staged(found.where(F.col("part") % _TURNS_TO_ANSWER == turn).groupBy("part").applyInArrow(_answer, _FOUND), "word-answers")
+            for turn in range(_TURNS_TO_ANSWER)])
         sums = found.unionByName(answers).where("part is null").groupBy("group", "key", "place").agg(F.sum("n").alias("n")).collect()
     spread: dict[int, dict[int, list[int]]] = {kind: {} for kind in range(_OF_TRIGRAMS, 0)}
     for r in sums:
